@@ -1,4 +1,4 @@
-"""Operators that reshape columns and need no shuffle of their own."""
+"""Small building blocks for adding, stacking, pivoting and summarising columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -42,3 +42,11 @@ def pivot_last(frame: DataFrame, names: str, values: str, wanted: Mapping[str, s
         for column, name in wanted.items()
     }
     return with_columns(newest_first, **pivoted).drop("_names", "_values")
+
+
+def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """A single row with the number of rows of each named frame, counted in one query."""
+    tagged = stack(frame.selectExpr(f"{no} AS _frame") for no, frame in enumerate(frames.values()))
+    return tagged.selectExpr(
+        *(f"count_if(_frame = {no}) AS {identifier(name)}" for no, name in enumerate(frames))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
-from larder.functions.literals import identifier
+from larder.functions.literals import identifier, quote
 from larder.session import is_local
 from larder.sources.files import Location
 
@@ -53,6 +53,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folders[key]}/{uuid.uuid4().hex}"
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimiser removes from joins and unions."""
+    return spark.sql(f"SELECT inline(array(from_json(string(NULL), {quote(schema)}))) LIMIT 0")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a scan of the result."""
     spark = frame.sparkSession
