@@ -22,3 +22,8 @@ def correlation(first: str, second: str) -> str:
 def means(*columns: str) -> list[str]:
     """One ``avg_<column>`` aggregate per column."""
     return [f"avg({column}) AS avg_{column}" for column in columns]
+
+
+def stable_round(value: str, decimals: int, *, half_even: bool = False) -> str:
+    """Round an aggregate so that the order of summation cannot tip it to either side of a tie."""
+    return f"{'bround' if half_even else 'round'}(round({value}, 10), {decimals})"

@@ -2,8 +2,8 @@
 
 Each write goes to a fresh numbered folder, which readers see only after a marker file names it::
 
-    <dataset>/000000000002-9f3c.../<table>/part-*.parquet
-    <dataset>/_published/000000000002-9f3c...
+    <dataset>/<version>/<table>/part-*.parquet
+    <dataset>/_published/<version>
 
 Nothing is renamed, overwritten or deleted. A stopped write therefore leaves the old version whole,
 on object stores too, and queries that are reading it can finish.
@@ -66,8 +66,7 @@ class Dataset:
 
     def version_paths(self) -> dict[int, str]:
         """The folders of all published versions by number, oldest first."""
-        names = Location(self.spark, f"{self.folder}/{_MARKERS}").children()
-        return {int(name.partition("-")[0]): f"{self.folder}/{name}" for name in names}
+        return {_number(name): f"{self.folder}/{name}" for name in self._markers()}
 
     def exists(self) -> bool:
         return bool(self.version_paths())
@@ -85,10 +84,14 @@ class Dataset:
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[Version]:
-        """Open the next version for writing; it is published if the block ends without error."""
+        """Open the next version for writing; it is published if the block ends without error.
+
+        Giving the ``number`` of an existing version replaces that version.
+        """
+        markers = self._markers()
         if number is None:
-            number = max(self.version_paths(), default=0) + 1
-        name = f"{number:012d}-{uuid.uuid4().hex}"
+            number = max(map(_number, markers), default=0) + 1
+        name = f"{number:010d}-{len(markers):010d}-{uuid.uuid4().hex[:8]}"
         version = Version(self.spark, f"{self.folder}/{name}", notes={"made_from": self.made_from})
         yield version
         manifest = json.dumps({"schemas": version.schemas, "notes": version.notes})
@@ -99,3 +102,10 @@ class Dataset:
         """Replace the dataset with one table and return a scan of it."""
         with self.publishing() as version:
             return version.write(frame)
+
+    def _markers(self) -> list[str]:
+        return Location(self.spark, f"{self.folder}/{_MARKERS}").children()
+
+
+def _number(marker: str) -> int:
+    return int(marker.partition("-")[0])

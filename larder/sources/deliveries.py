@@ -1,9 +1,8 @@
 """The input tables: their declared schemas, as batches and as streams."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.datasets import Dataset
 from larder.sources.files import Location
 
 PRODUCT_NAMES = "array<struct<lang: string, text: string>>"
@@ -39,12 +38,12 @@ SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
 class Deliveries:
-    """A folder with one ``<table>.parquet`` file or folder per input table."""
+    """A folder with one ``<table>.parquet`` file or folder per input table, or a landing zone."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = max(Dataset(spark, folder).version_paths().values(), default=folder)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -74,8 +73,9 @@ class Deliveries:
         # The file source accepts a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
-    def fingerprint(self, table: str) -> str:
-        """A value that changes whenever a file of the table does. No file content is read."""
-        files = self.spark.read.format("binaryFile").load(self.path(table))
+    def fingerprint(self, *tables: str) -> str:
+        """A value that changes whenever a file of these tables does. No file content is read."""
+        paths = [self.path(table) for table in tables if self.has(table)]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
         return "{}:{}".format(*digest.first())

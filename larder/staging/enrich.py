@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.literals import identifier, quote
+from larder.functions.literals import identifier, quote, quote_all
 from larder.operators.columns import stack, with_columns
 from larder.operators.ordering import balanced_head, head_rows
 from larder.sources.datasets import Dataset
@@ -15,6 +15,15 @@ log = logging.getLogger(__name__)
 
 ENRICHED = "enriched_food_data"
 
+# Sources in their fixed order, then rows in delivery order. See ``with_source_key``.
+LOAD_ORDER = ("source_key", "file_pos")
+
+
+def with_source_key(foods: DataFrame) -> DataFrame:
+    """Add ``source_key``: the source's place in the load order from 1, null if it is unknown."""
+    place = f"array_position(array({quote_all(SOURCES)}), source)"
+    return with_columns(foods, source_key=f"nullif({place}, 0)")
+
 
 def total_vitamins(*, corrected: bool = False) -> str:
     """The sum of vitamins C, A, D and E, each in its own unit or, if ``corrected``, in mg."""

@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from larder.functions.literals import quote_all
 from larder.operators.columns import with_columns
 from larder.operators.constraints import ForeignKey, Rule, max_length, not_null, one_of, unique
+from larder.staging.enrich import LOAD_ORDER, with_source_key
 from larder.vocabulary import SOURCES
 from larder.warehouse.design import MAX_NAME_LENGTH, MEASURES
 
-SOURCE_KEY = f"nullif(array_position(array({quote_all(SOURCES)}), source), 0)"
-LOAD_ORDER = ("source_key", "file_pos")
-
 _REJECTING_RULES = (
     not_null("food_id"),
     max_length("food_id", MAX_NAME_LENGTH),
@@ -32,7 +29,7 @@ def load_rules(dim_food: DataFrame) -> list[Rule]:
 def screen(enriched: DataFrame) -> DataFrame:
     """Add ``source_key`` and ``reason``, the first rule that rejects the row or else null."""
     reasons = " ".join(f"WHEN {rule.broken} THEN '{rule.name}'" for rule in _REJECTING_RULES)
-    return with_columns(enriched, source_key=SOURCE_KEY, reason=f"CASE {reasons} END")
+    return with_columns(with_source_key(enriched), reason=f"CASE {reasons} END")
 
 
 def accepted(enriched: DataFrame) -> DataFrame:

@@ -96,10 +96,11 @@ def ask(question: str, facts: DataFrame) -> DataFrame:
     return facts.sparkSession.sql(question, facts=facts)
 
 
-def define_views(star: Version, database: str | None = None) -> None:
+def define_views(star: Version, database: str | None = None) -> dict[str, DataFrame]:
     """Make the stored tables and the marts available to ``spark.sql`` under their names.
 
-    The views are temporary, unless a catalog ``database`` is named to keep them in.
+    The views are temporary, unless a catalog ``database`` is named to keep them in. Returns the
+    marts by name.
     """
     spark = star.spark
     prefix = f"{identifier(database)}." if database else ""
@@ -119,3 +120,4 @@ def define_views(star: Version, database: str | None = None) -> None:
         # The food dimension is as long as the facts, so only the mart that needs it joins it.
         relation = f"{facts} JOIN {foods} USING (food_key)" if "food_name" in mart else facts
         spark.sql(f"{create}{name} AS {mart.format(facts=relation)}")
+    return {name: spark.table(f"{prefix}{name}") for name in MARTS}

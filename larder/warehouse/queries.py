@@ -5,7 +5,6 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import RUN_TIME, output_dataset, output_folder
-from larder.operators.columns import summarize
 from larder.operators.constraints import count_violations
 from larder.operators.ordering import number_rows
 from larder.session import is_local
@@ -21,6 +20,7 @@ from larder.warehouse.dimensions import (
     category_dimension,
     date_dimension,
     food_dimension,
+    food_keys,
     merge_new_foods,
     resolve_keys,
 )
@@ -62,7 +62,7 @@ def insert_new_foods(spark: SparkSession, data_dir: str, output_dir: str | None
 def resolve_fact_keys(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Look up each enriched row's keys in the existing dimensions, and say if it can be loaded."""
     deliveries = Deliveries(spark, data_dir)
-    foods = summarize(deliveries.read("warehouse_foods"), ["food_id"], "min(food_key) AS food_key")
+    foods = food_keys(deliveries.read("warehouse_foods"))
     names = TagDictionary.of(deliveries).entries.selectExpr("category AS category_name").distinct()
     categories = number_rows(names, ["category_name"], "category_key")
     return resolve_keys(enriched_foods(deliveries), foods, categories, strict=strict).selectExpr(
