@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from larder.sources.scratch import Measured, materialize_measured
+from larder.sources.scratch import Measured
 
-# Two numbers per key, so about 24 MB at most. Keys beyond the hottest ones are joined unsplit.
-_MAX_HOT_KEYS = 1_000_000
+# Two numbers per key, so a few megabytes at most. Keys beyond the hottest ones are joined unsplit.
+_MAX_HOT_KEYS = 200_000
 
 
 class HotKeys:
@@ -20,14 +20,16 @@ class HotKeys:
     def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_part: int, part: str) -> None:
         self._key = F.xxhash64(*on)
         self._part = part
-        self._hot = materialize_measured(
+        hot = (
             rows.groupBy(self._key.alias("_hot_key"))
             .count()
             .where(f"count > {rows_per_part}")
             .selectExpr("_hot_key", f"int(ceil(count / {rows_per_part})) AS _parts")
             .orderBy(F.desc("_parts"), "_hot_key")
             .limit(_MAX_HOT_KEYS)
+            .toArrow()
         )
+        self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Put each row in one part of its key, by content so that a retried task agrees."""
@@ -38,10 +40,10 @@ class HotKeys:
         return self._assign(partners, "explode(sequence(0, nvl(_parts, 1) - 1))")
 
     def _assign(self, frame: DataFrame, part: str) -> DataFrame:
-        if not self._hot.rows:
+        if self._hot is None:
             return frame.withColumn(self._part, F.lit(0))
         return (
-            frame.join(F.broadcast(self._hot.frame), self._key == F.col("_hot_key"), "left")
+            frame.join(F.broadcast(self._hot), self._key == F.col("_hot_key"), "left")
             .withColumn(self._part, F.expr(part))
             .drop("_hot_key", "_parts")
         )

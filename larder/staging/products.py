@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 PRODUCTS_CLEANED = "openfoodfacts_cleaned"
 
+ENTRY_NAMES = {each.column: each.product_name for each in NUTRIENTS}
+
 _OPTIONAL_COLUMNS = {
     "product_name": PRODUCT_NAMES,
     "brands": "string",
@@ -85,8 +87,7 @@ def standardize_products(
         "nutriments",
     )
     amounts = {each.column: _amount(each, corrected) for each in NUTRIENTS}
-    entry_names = {each.column: each.product_name for each in NUTRIENTS}
-    return with_columns(declared_amounts(labelled, **entry_names), **amounts).drop("nutriments")
+    return with_columns(declared_amounts(labelled, **ENTRY_NAMES), **amounts).drop("nutriments")
 
 
 def declared_amounts(listings: DataFrame, **entry_names: str) -> DataFrame:
