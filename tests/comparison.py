@@ -21,6 +21,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def table_rows(folder: str, relation: str) -> list[dict]:
+    return run_sql(folder, f"FROM {relation}").to_pylist()
+
+
 def expected_rows(folder: str, spec: str) -> list[dict]:
     return run_sql(folder, spec_sql(spec)).to_pylist()
 
