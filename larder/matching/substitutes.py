@@ -66,7 +66,7 @@ def _linked_foods(enriched: DataFrame, export: DataFrame, nutrients: Sequence[st
     )
     return materialize_measured(
         foods.join(labels, ["source", "file_pos"], "left").selectExpr(
-            f"file_pos * 2 + int(source = '{OPEN_FOOD_FACTS}') AS key",
+            "concat(left(source, 1), file_pos) AS key",
             "source",
             "food_id",
             "description",
@@ -106,7 +106,7 @@ def _describe(found: DataFrame, foods: Measured, nutrients: Sequence[str]) -> Da
     pairs = materialize(
         found.selectExpr(
             "split_part(id, ' ', 1) AS nutrient",
-            "bigint(split_part(id, ' ', 2)) AS key",
+            "split_part(id, ' ', 2) AS key",
             "neighbour",
             "distance",
         )

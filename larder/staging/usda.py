@@ -38,7 +38,10 @@ def standardize_usda(records: DataFrame, *keep: str, corrected: bool = False) ->
         records, _entries=f"filter(food_nutrients, entry -> {is_finite('entry.amount')})"
     )
     if corrected:
-        in_kj = "lower(entry.nutrient.unit_name) <=> 'kj'"
+        in_kj = (
+            f"(entry.nutrient.name <=> {quote(_ENTRY_NAMES['energy_kcal'])}"
+            " AND lower(entry.nutrient.unit_name) <=> 'kj')"
+        )
         converted = f"entry -> struct(entry.nutrient, entry.amount / {KJ_PER_KCAL}d AS amount)"
         usable = with_columns(
             usable,
