@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from larder.functions.text import label_set
-from larder.operators.columns import stack, summarize
+from larder.operators.columns import summarize, with_columns
 
 # HyperLogLog with 2 ** 14 registers has a standard error below 1%.
 _HLL_BITS = 14
@@ -48,16 +48,18 @@ def common_ingredients(export: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tracked = math.ceil(3.5 / (share / 4))
     mentions = export.selectExpr("explode(ingredients_tags) AS item").where("item != ''")
-    # Merging fails when there is no sketch at all, so one row without an item is always present.
-    seeded = stack([mentions, export.sparkSession.sql("SELECT string(NULL) AS item")])
     partial = summarize(
-        seeded.selectExpr("item", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group"),
+        mentions.selectExpr("item", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group"),
         ["merge_group"],
         f"approx_top_k_accumulate(item, {tracked}) AS sketch",
         "count(item) AS mentions",
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(mentions) AS total_mentions"
+    # The constant key keeps tasks without rows from adding a blank sketch, which cannot be merged.
+    merged = summarize(
+        with_columns(partial, merge_group="0"),
+        ["merge_group"],
+        f"approx_top_k_combine(sketch, {tracked}) AS sketch",
+        "sum(mentions) AS total_mentions",
     )
     top = f"approx_top_k_estimate(sketch, {math.ceil(2 / share) + 1})"
     estimates = merged.selectExpr(

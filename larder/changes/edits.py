@@ -68,13 +68,15 @@ def current_products(merged: DataFrame) -> DataFrame:
 def publish_merge(
     products: DataFrame, edits: DataFrame, dictionary: TagDictionary, target: Dataset
 ) -> DataFrame:
-    """Publish the merged table and a quarantine of edits without a code; returns the products."""
-    uncoded = keep_first(edits.where("code IS NULL"), ["edit_id"], ["published_at"])
+    """Publish the merged table, adding edits without a code to its quarantine; returns products."""
+    uncoded = edits.where("code IS NULL")
+    if target.exists():
+        uncoded = target.read(QUARANTINE).unionByName(uncoded)
     with target.publishing() as version:
         merged, _ = run_together(
             target.spark,
             lambda: version.write(merge_edits(products, edits, dictionary)),
-            lambda: version.write(uncoded, QUARANTINE),
+            lambda: version.write(uncoded.dropDuplicates(["edit_id"]), QUARANTINE),
         )
     return current_products(merged)
 

@@ -12,11 +12,10 @@ from larder.functions.literals import constant, identifier, quote, quote_all
 from larder.functions.text import null_if_blank
 from larder.operators.columns import row_counts, stack
 from larder.operators.constraints import enforce, unique
-from larder.operators.ordering import keep_first
 from larder.session import run_together
 from larder.sources.datasets import Dataset, Version
 from larder.sources.scratch import materialize
-from larder.staging.enrich import LOAD_ORDER, with_source_key
+from larder.staging.enrich import one_row_per_id
 
 FOOD_GRAPH = "food_graph"
 
@@ -106,11 +105,9 @@ class DerivedGraph(FoodGraph):
     @classmethod
     def of(cls, enriched: DataFrame) -> "DerivedGraph":
         numeric = [each.name for each in enriched.schema if isinstance(each.dataType, NumericType)]
-        identified = with_source_key(enriched.where("food_id IS NOT NULL"))
-        return cls(
-            keep_first(identified, ["food_id"], LOAD_ORDER).drop("categories_tags", *LOAD_ORDER),
-            [name for name in numeric if name != "file_pos"],
-        )
+        foods = one_row_per_id(enriched.where("food_id IS NOT NULL"))
+        nutrients = [name for name in numeric if name != "file_pos"]
+        return cls(foods.drop("file_pos", "categories_tags"), nutrients)
 
     @property
     def units(self) -> dict[str, str | None]:

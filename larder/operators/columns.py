@@ -36,12 +36,14 @@ def pivot_last(frame: DataFrame, names: str, values: str, wanted: Mapping[str, s
     ``wanted`` maps each new column to a name. The column gets the value at the last occurrence of
     that name, or null. Searching by position stays in generated code, unlike a lambda per column.
     """
-    newest_first = with_columns(frame, _names=f"reverse({names})", _values=f"reverse({values})")
-    pivoted = {
-        column: f"get(_values, int(array_position(_names, {quote(name)})) - 1)"
-        for column, name in wanted.items()
-    }
-    return with_columns(newest_first, **pivoted).drop("_names", "_values")
+    newest_first = frame.selectExpr("*", f"reverse({names}) _names", f"reverse({values}) _values")
+    return newest_first.selectExpr(
+        "* EXCEPT (_names, _values)",
+        *(
+            f"get(_values, int(array_position(_names, {quote(name)})) - 1) AS {column}"
+            for column, name in wanted.items()
+        ),
+    )
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,11 +1,12 @@
 """Relational constraints, checked as queries because Parquet tables cannot enforce them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from larder.functions.literals import quote, quote_all
+from larder.functions.literals import constant, quote, quote_all
 from larder.operators.columns import stack, summarize
 
 
@@ -57,56 +58,59 @@ def unique(column: str) -> Unique:
     return Unique(f"{column}_unique", column)
 
 
-def count_violations(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule, with ``rows_checked`` and ``violations``.
+def count_violations(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> DataFrame:
+    """One row per ``table_name`` and ``rule``, with ``rows_checked`` and ``violations``.
 
-    The table is scanned once per key column, and row checks ride along with the first scan. Rows
-    are counted per key before any join, so a frequent key costs one row.
+    All rules share one aggregation and one scan per table. Each row contributes its value of every
+    key column, and the list of checks that it fails. These are counted before the shuffle, so a
+    frequent key costs one row per task.
     """
-    checks = [rule for rule in rules if isinstance(rule, Check)]
-    scans: dict[str | None, list[Rule]] = {}
-    for rule in rules:
-        if not isinstance(rule, Check):
-            scans.setdefault(rule.column, []).append(rule)
-    scans.setdefault(next(iter(scans), None), []).extend(checks)
-    return stack(_scan(frame, column, its_rules) for column, its_rules in scans.items())
+    values, readings = [], {}
+    slots = count()
+    for table, (frame, rules) in tables.items():
+        checks = [rule for rule in rules if isinstance(rule, Check)]
+        failures = (f"if({rule.broken}, {quote(rule.name)}, NULL)" for rule in checks)
+        failed = f"concat_ws({', '.join([quote(','), *failures])})"
+        keys = dict.fromkeys(rule.column for rule in rules if not isinstance(rule, Check))
+        slot = {value: next(slots) for value in (failed, *keys)}
+        cells = ", ".join(f"{number}, string({value})" for value, number in slot.items())
+        values.append(frame.selectExpr(f"stack({len(slot)}, {cells}) AS (slot, value)", "1 AS own"))
+        for rule in rules:
+            number = slot[failed if isinstance(rule, Check) else rule.column]
+            if isinstance(rule, ForeignKey):
+                parent = (f"{number} AS slot", f"string({rule.column}) AS value", "0 AS own")
+                values.append(rule.parent.selectExpr(*parent))
+            readings.setdefault(number, []).append([table, rule.name, type(rule).__name__])
+    counted = summarize(
+        stack(values), ["slot", "value"], "sum(own) AS copies", "min(own) = 0 AS in_parent"
+    )
+    return _report(counted, readings)
 
 
-def enforce(tables: dict[str, tuple[DataFrame, Sequence[Rule]]]) -> None:
-    """Raise ``ConstraintViolation`` if any of the named tables breaks one of its rules."""
-    report = stack(
-        count_violations(frame, rules).selectExpr(f"{quote(name)} AS table_name", "*")
-        for name, (frame, rules) in tables.items()
+def _report(counted: DataFrame, readings: dict[int, list[list[str]]]) -> DataFrame:
+    """Evaluate each slot's rules on its counted values. A row per slot covers empty tables."""
+    by_slot = [readings.get(slot, []) for slot in range(max(readings) + 1)]
+    every_slot = counted.sparkSession.range(len(by_slot), numPartitions=1).selectExpr("int(id) AS slot", "0L AS copies")
+    applied = stack([counted, every_slot]).selectExpr(
+        "*", f"explode({constant(by_slot, 'array<array<array<string>>>')}[slot]) AS reading"
+    )
+    named = applied.selectExpr("*", "reading[0] AS table_name", "reading[1] AS rule")
+    violations = """CASE
+        WHEN value IS NULL THEN 0
+        WHEN reading[2] = 'Check' THEN if(find_in_set(rule, value) > 0, copies, 0)
+        WHEN reading[2] = 'Unique' THEN greatest(copies - 1, 0)
+        ELSE if(in_parent, 0, copies) END"""
+    return summarize(
+        named, ["table_name", "rule"], "sum(copies) AS rows_checked", f"sum({violations}) AS violations"
     )
+
+
+def enforce(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> None:
+    """Raise ``ConstraintViolation`` if any of the named tables breaks one of its rules."""
     broken = [
         f"{row.table_name}.{row.rule} ({row.violations} rows)"
-        for row in report.where("violations > 0").collect()
+        for row in count_violations(tables).collect()
+        if row.violations
     ]
     if broken:
         raise ConstraintViolation(f"Broken constraints: {', '.join(broken)}")
-
-
-def _scan(frame: DataFrame, column: str | None, rules: Sequence[Rule]) -> DataFrame:
-    numbered = list(enumerate(rules))
-    per_key = summarize(
-        frame,
-        [column] if column else [],
-        "count(*) AS _rows",
-        *(f"count_if({rule.broken}) AS _{no}" for no, rule in numbered if isinstance(rule, Check)),
-    )
-    results = []
-    for no, rule in numbered:
-        if isinstance(rule, Check):
-            violations = f"_{no}"
-        elif isinstance(rule, Unique):
-            violations = f"if({column} IS NULL, 0, _rows - 1)"
-        else:
-            per_key = per_key.join(
-                summarize(rule.parent, [column], f"count(*) AS _{no}"), column, "left"
-            )
-            violations = f"if({column} IS NOT NULL AND _{no} IS NULL, _rows, 0)"
-        results.append(
-            f"struct({quote(rule.name)} AS rule, nvl(sum(_rows), 0) AS rows_checked, "
-            f"nvl(sum({violations}), 0) AS violations)"
-        )
-    return per_key.selectExpr(f"inline(array({', '.join(results)}))")

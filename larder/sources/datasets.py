@@ -10,6 +10,7 @@ on object stores too, and queries that are reading it can finish.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ QUARANTINE = "quarantine"
 
 _MARKERS = "_published"
 _MANIFEST = "_manifest.json"
+_VERSION_NAME = re.compile(r"\d{10}-\d{10}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -103,8 +105,17 @@ class Dataset:
         with self.publishing() as version:
             return version.write(frame)
 
+    def obsolete_paths(self) -> list[str]:
+        """Folders of earlier versions and stopped writes, which may go once nothing reads them."""
+        published = self.version_paths()
+        newest = max(published, default=-1)
+        names = filter(_VERSION_NAME.fullmatch, Location(self.spark, self.folder).children())
+        paths = (f"{self.folder}/{name}" for name in names if _number(name) <= newest)
+        return [path for path in paths if path != published[newest]]
+
     def _markers(self) -> list[str]:
-        return Location(self.spark, f"{self.folder}/{_MARKERS}").children()
+        names = Location(self.spark, f"{self.folder}/{_MARKERS}").children()
+        return list(filter(_VERSION_NAME.fullmatch, names))
 
 
 def _number(marker: str) -> int:

@@ -4,10 +4,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from larder.session import is_local
+from larder.sources.scratch import scratch_path
+
+_SETTING = "spark.larder.jdbc."
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -41,6 +46,25 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database named by ``spark.larder.jdbc.url``, ``.user`` and ``.password``."""
+        names = ("url", "user", "password")
+        given = {name: value for name in names if (value := spark.conf.get(_SETTING + name, None))}
+        if "url" not in given:
+            raise LookupError(f"Set {_SETTING}url to the database's JDBC URL")
+        return cls(spark, given.pop("url"), given)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A new Derby database in a scratch folder, which only this local session can see."""
+        folder = urlparse(scratch_path(spark))
+        if not is_local(spark) or folder.scheme not in ("", "file"):
+            raise LookupError(f"Set {_SETTING}url; executors cannot reach an embedded database")
+        # Derby would otherwise leave its log in the working directory.
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+        return cls(spark, f"jdbc:derby:{folder.path};create=true")
+
     def replace_tables(self, tables: Sequence[tuple[TableDesign, DataFrame]]) -> None:
         """Drop, recreate and load the tables, which are listed parents first.
 

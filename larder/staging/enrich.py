@@ -25,6 +25,16 @@ def with_source_key(foods: DataFrame) -> DataFrame:
     return with_columns(foods, source_key=f"nullif({place}, 0)")
 
 
+def one_row_per_id(foods: DataFrame) -> DataFrame:
+    """The first row of each id in load order, from foods whose ids are unique within a source.
+
+    Only the laboratory ids move: products that were just deduplicated are already in place.
+    """
+    laboratory = foods.where(f"source = {quote(USDA)}")
+    others = foods.where(f"source != {quote(USDA)}")
+    return laboratory.unionByName(others.join(laboratory.select("food_id"), "food_id", "anti"))
+
+
 def total_vitamins(*, corrected: bool = False) -> str:
     """The sum of vitamins C, A, D and E, each in its own unit or, if ``corrected``, in mg."""
     return " + ".join(
@@ -35,9 +45,11 @@ def total_vitamins(*, corrected: bool = False) -> str:
 
 def with_vitamin_density(foods: DataFrame, *, corrected: bool = False) -> DataFrame:
     """Add ``total_vitamins`` and ``vitamin_density``, the total per kcal or 0 without energy."""
-    totalled = with_columns(foods, total_vitamins=total_vitamins(corrected=corrected))
+    total = total_vitamins(corrected=corrected)
     return with_columns(
-        totalled, vitamin_density="if(energy_kcal > 0, total_vitamins / energy_kcal, 0d)"
+        foods,
+        total_vitamins=total,
+        vitamin_density=f"if(energy_kcal > 0, ({total}) / energy_kcal, 0d)",
     )
 
 

@@ -6,6 +6,7 @@ columns that the question uses.
 
 from pyspark.sql import DataFrame
 
+from larder.session import run_together
 from larder.sources.deliveries import Deliveries
 from larder.staging.dictionary import TagDictionary
 from larder.staging.enrich import enrich
@@ -23,11 +24,12 @@ def cleaned_products(deliveries: Deliveries, *, corrected: bool = False) -> Data
 
 
 def enriched_foods(deliveries: Deliveries, *, corrected: bool = False) -> DataFrame:
-    return enrich(
-        cleaned_usda(deliveries, corrected=corrected),
-        cleaned_products(deliveries, corrected=corrected),
-        corrected=corrected,
+    usda, products = run_together(
+        deliveries.spark,
+        lambda: cleaned_usda(deliveries, corrected=corrected),
+        lambda: cleaned_products(deliveries, corrected=corrected),
     )
+    return enrich(usda, products, corrected=corrected)
 
 
 def listed_products(deliveries: Deliveries) -> DataFrame:

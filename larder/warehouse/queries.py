@@ -1,17 +1,13 @@
 """Warehouse queries over a folder of deliveries. Those that write do so below ``output_dir``."""
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import RUN_TIME, output_dataset, output_folder
 from larder.operators.constraints import count_violations
 from larder.operators.ordering import number_rows
-from larder.session import is_local
 from larder.sources.datasets import Version
 from larder.sources.deliveries import Deliveries
 from larder.sources.jdbc import Database
-from larder.sources.scratch import scratch_path
 from larder.staging.dictionary import TagDictionary
 from larder.staging.views import enriched_foods
 from larder.warehouse import marts
@@ -28,8 +24,6 @@ from larder.warehouse.export import export_star
 from larder.warehouse.intake import accepted, load_rules, named_facts
 from larder.warehouse.star import WAREHOUSE, described_facts, load_star, publish_long_facts
 
-JDBC_URL = "spark.larder.jdbc.url"
-
 
 def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the star schema and return its facts with the natural keys of their dimensions."""
@@ -80,7 +74,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the enriched rows that would break each of the warehouse's rules."""
     deliveries = Deliveries(spark, data_dir)
     rules = load_rules(deliveries.read("warehouse_foods"))
-    return count_violations(enriched_foods(deliveries), rules)
+    return count_violations({"load": (enriched_foods(deliveries), rules)}).drop("table_name")
 
 
 def long_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -156,11 +150,7 @@ def _star(spark: SparkSession, data_dir: str, output_dir: str | None) -> Version
 
 
 def _configured_database(spark: SparkSession) -> Database:
-    if url := spark.conf.get(JDBC_URL, None):
-        return Database(spark, url)
-    folder = urlparse(scratch_path(spark))
-    if not is_local(spark) or folder.scheme not in ("", "file"):
-        raise ValueError(f"Pass a database or set {JDBC_URL}")
-    # Derby would otherwise leave its log in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-    return Database(spark, f"jdbc:derby:{folder.path};create=true")
+    try:
+        return Database.from_settings(spark)
+    except LookupError:
+        return Database.embedded(spark)

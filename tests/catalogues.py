@@ -242,3 +242,29 @@ class HostileCatalogue:
         products = [(n.product_name, n.column, "g") for n in NUTRIENTS[1:-1]]
         energy = [("energy-kcal", "energy_kcal", "kcal"), ("energy-kj", "energy_kcal", "kJ")]
         return usda + products + energy
+
+
+def worked_example(folder: Path) -> str:
+    """Three laboratory foods and three products, whose results can be worked out by hand."""
+    oil = [("Energy", 800), ("Total lipid (fat)", 90), ("Sodium, Na", 2), ("Vitamin A, RAE", 10)]
+    vitamin_c = "Vitamin C, total ascorbic acid"
+    apple = [("Energy", 50, "kcal"), ("Energy", 200, "kJ"), (vitamin_c, 5), (vitamin_c, None)]
+    butter = [("energy-kcal", 700), ("fat", 80), ("sodium", 0.5), ("salt", 1.25)]
+    cake = [("energy-kcal", 250), ("vitamin-c", 0.125), ("fat", 3), ("fat", None), ("vitamin-d", 0)]
+    return write_tables(
+        folder,
+        usda_foods=[
+            record(9, 1, "Copy", "Sweets"),
+            record(1, 1, " Olive OIL ", "Fats and Oils", [*oil, ("Vitamin E (alpha-tocopherol)", 14)]),
+            record(2, 2, "Apple", "Fruits", apple),
+            record(3, 3, None, "Sweets"),
+            record(4, 3, "Sugar", "Sweets"),
+            record(5, 4, "Water"),
+        ],
+        off_products=[
+            listing(1, "007", " Butter ", butter, brands="Acme", categories_tags=["x", "en:butters"]),
+            listing(2, "007", "Copy"),
+            listing(3, "008", "", cake, brands="Acme, Co", categories_tags=["en:cakes", "en:milks"]),
+            listing(4, "009"),
+        ],
+    )
