@@ -213,6 +213,8 @@ class HostileCatalogue:
             "published_at": edited_at + timedelta(microseconds=self.pick([0, 3.6e9, 3.6e9 + 1, 1e12])),
             "is_deleted": self.pick([None, False, False, True]),
         }
+        if number % 40 == 1:
+            row["code"] = None
         same = {"product_name": None, "brands": "Acme", "categories_tags": ["en:oils"]}
         return self.hot(row | same, row)
 
