@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.session import run_together
 from larder.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from larder.sources.scratch import Measured
 
@@ -105,8 +106,11 @@ def tile(
 
     Each left row meets each right row of its key in exactly one tile.
     """
-    hot_left = HotKeys(left, on, side, TILE[0])
-    hot_right = HotKeys(right, on, side, TILE[1])
+    hot_left, hot_right = run_together(
+        left.sparkSession,
+        lambda: HotKeys(left, on, side, TILE[0]),
+        lambda: HotKeys(right, on, side, TILE[1]),
+    )
     return (
         hot_right.replicate(hot_left.scatter(left, [left_id])),
         hot_left.replicate(hot_right.scatter(right, [right_id])),

@@ -7,36 +7,41 @@ _BLOCK_PAIRS = 1 << 18
 
 
 class KdTree:
-    """Median cuts to a fixed depth. Every leaf that a point can reach holds one of ``points``."""
+    """Median cuts to a fixed depth. Every leaf that a point can reach holds one of ``points``.
+
+    The root is node 1. From node n, a point goes to node 2n + 1 if it lies above the cut, else 2n.
+    """
 
     def __init__(self, points: np.ndarray, depth: int) -> None:
-        self._depth = depth
-        self._axes = np.zeros(2**depth, dtype=np.int8)
-        self._cuts = np.full(2**depth, np.inf)
+        self.depth = depth
+        self.axes = np.zeros(2**depth, dtype=np.int8)
+        self.cuts = np.full(2**depth, np.inf)
         pending = [(1, points)]
         while pending:
             node, inside = pending.pop()
             if node >= 2**depth or not len(inside) or not np.ptp(inside, axis=0).any():
                 continue
-            axis = self._axes[node] = np.ptp(inside, axis=0).argmax()
+            axis = self.axes[node] = np.ptp(inside, axis=0).argmax()
             values = inside[:, axis]
-            cut = self._cuts[node] = min(np.median(values), values[values < values.max()].max())
-            pending += [(2 * node, inside[values <= cut]), (2 * node + 1, inside[values > cut])]
+            low = (values <= np.median(values)) & (values < values.max())
+            below, above = values[low].max(), values[~low].min()
+            self.cuts[node] = min((below + above) / 2, np.nextafter(above, below))
+            pending += [(2 * node, inside[low]), (2 * node + 1, inside[~low])]
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point lies in."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self._depth):
-            nodes = 2 * nodes + (points[rows, self._axes[nodes]] > self._cuts[nodes])
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
     def other_leaves(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's row and a leaf other than its own that is nearer than its radius."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         gaps = np.zeros_like(points)
-        for _ in range(self._depth):
-            axes = self._axes[nodes]
-            offsets = points[rows, axes] - self._cuts[nodes]
+        for _ in range(self.depth):
+            axes = self.axes[nodes]
+            offsets = points[rows, axes] - self.cuts[nodes]
             nodes = 2 * nodes + (offsets > 0)
             across = gaps.copy()
             across[np.arange(len(rows)), axes] = offsets

@@ -1,7 +1,8 @@
 """The exact nearest-neighbour join of two large tables of points with a few dimensions."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,80 +10,92 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.literals import constant
 from larder.operators import kdtree
-from larder.operators.columns import summarize
+from larder.operators.columns import summarize, with_columns
 from larder.operators.joins import TILE, tile
 from larder.operators.kdtree import KdTree, nearest
 from larder.operators.ordering import keep_first
-from larder.session import run_together
 from larder.settings import ROWS_PER_TASK
 from larder.sources.scratch import materialize, materialize_measured
 
-# Tasks receive the tree's code along with their function, so executors need only NumPy and Arrow.
+# Tasks receive the search code along with their work, so executors need only NumPy and Arrow.
 cloudpickle.register_pickle_by_value(kdtree)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 32
 
+# A search costs far more per row than a join, so its tiles are smaller than a join's tasks.
+_TILES_PER_TASK = 16
+_CELLS_PER_TILE = 16
+
 
 def nearest_neighbours(
     queries: DataFrame, targets: DataFrame, axes: Sequence[str], within: float = math.inf
 ) -> DataFrame:
     """For each query ``id``, the nearest target as ``neighbour`` and its Euclidean ``distance``.
 
-    Both tables have a unique ``id`` and finite ``axes``. A query with no target nearer than
-    ``within`` gets no row.
+    Both tables have a unique ``id`` and finite ``axes``; ``queries`` is read twice. A query with
+    no target nearer than ``within`` gets no row.
 
     A sample of the targets cuts space into cells of even load. Each query first searches its own
     cell, and then only the cells that are nearer than what it found there. Targets at the same
     point count once, and a crowded cell is split into tiles.
     """
-    spark = queries.sparkSession
-    axes = list(axes)
-    tile_rows = max(ROWS_PER_TASK.get(spark) // 32, 32)
+    tile_rows = max(ROWS_PER_TASK.get(queries.sparkSession) // _TILES_PER_TASK, _SAMPLE_PER_CELL)
     points = materialize_measured(summarize(targets, axes, "min(id) AS id"))
-    depth = min((points.rows * 16 // tile_rows).bit_length(), _MAX_DEPTH)
+    depth = min((points.rows * _CELLS_PER_TILE // tile_rows).bit_length(), _MAX_DEPTH)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(points.rows, 1), 1.0)
-
-    def coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return np.column_stack([rows[axis].to_numpy() for axis in axes])
-
-    tree = KdTree(coordinates(points.frame.select(axes).sample(share, seed=0).toArrow()), depth)
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(tree.leaves(coordinates(batch))))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        radii = asking["distance"].to_numpy()
-        found, distances = np.full(len(radii), -1), radii
-        if asking.num_rows and offered.num_rows:
-            offered = offered.sort_by("id")
-            found, distances = nearest(coordinates(asking), coordinates(offered), radii)
-        neighbours = offered["id"].take(pa.array(found, mask=found < 0))
-        answers = asking.select(["id", *axes]).append_column("distance", pa.array(distances))
-        return answers.append_column("neighbour", neighbours)
-
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, cells = tree.other_leaves(coordinates(batch), batch["distance"].to_numpy())
-            yield batch.take(rows).append_column("cell", pa.array(cells))
-
-    def with_cells(rows: DataFrame, router: Callable) -> DataFrame:
-        return materialize(rows.mapInArrow(router, f"{rows.schema.toDDL()}, cell bigint"))
-
-    def visit(visitors: DataFrame) -> DataFrame:
-        asking, offered = tile(visitors, placed, ["cell"], left_id="id", right_id="id", side=tile_rows)
-        neighbour = f"neighbour {targets.schema['id'].dataType.simpleString()}"
-        tiles = asking.groupBy("cell", *TILE).cogroup(offered.groupBy("cell", *TILE))
-        return tiles.applyInArrow(search, f"{visitors.drop('cell').schema.toDDL()}, {neighbour}")
+    sample = points.frame.select(*axes).sample(share, seed=0).toArrow()
+    cells = KdTree(_coordinates(sample, axes), depth)
+    placed = _with_cell(points.frame, axes, cells)
+
+    def visit(visitors: DataFrame, onward: KdTree | None) -> DataFrame:
+        sides = tile(visitors, placed, ["cell"], left_id="id", right_id="id", side=tile_rows)
+        asking, offered = (side.groupBy("cell", *TILE) for side in sides)
+        return asking.cogroup(offered).applyInArrow(
+            lambda left, right: _search(left.drop_columns(list(TILE)), right, axes, onward),
+            f"{visitors.schema.toDDL()}, neighbour {targets.schema['id'].dataType.simpleString()}",
+        )
 
     unanswered = queries.select("id", *axes, F.lit(float(within)).alias("distance"))
-    placed, at_home = run_together(
-        spark, lambda: with_cells(points.frame, locate), lambda: with_cells(unanswered, locate)
-    )
-    best = ["distance", F.asc_nulls_last("neighbour")]
-    first = materialize(keep_first(visit(at_home), ["id"], best))
-    second = visit(with_cells(first.drop("neighbour"), forward))
+    first = materialize(visit(_with_cell(unanswered, axes, cells), onward=cells))
+    second = visit(first.where("cell IS NOT NULL").drop("neighbour"), onward=None)
     answers = first.unionByName(second).where("neighbour IS NOT NULL")
-    return keep_first(answers.select("id", "neighbour", "distance"), ["id"], best)
+    return keep_first(answers.select("id", "neighbour", "distance"), ["id"], ["distance", "neighbour"])
+
+
+def _with_cell(points: DataFrame, axes: Sequence[str], tree: KdTree) -> DataFrame:
+    """Walk the tree in SQL, which saves the rows a trip to Python."""
+    axis = f"{constant(tree.axes.tolist(), 'array<int>')}[node]"
+    cut = f"{constant(tree.cuts.tolist(), 'array<double>')}[node]"
+    step = f"(node, level) -> 2 * node + int(array({', '.join(axes)})[{axis}] > {cut})"
+    return with_columns(points, cell=f"bigint(aggregate(array_repeat(0, {tree.depth}), 1, {step}))")
+
+
+def _search(
+    asking: pa.Table, offered: pa.Table, axes: Sequence[str], onward: KdTree | None
+) -> pa.Table:
+    """Each query's answer in this tile, with a null cell, and a row per cell it must still visit."""
+    origins = _coordinates(asking, axes)
+    found, distances = np.full(len(origins), -1), asking["distance"].to_numpy()
+    if asking.num_rows and offered.num_rows:
+        offered = offered.sort_by("id")
+        found, distances = nearest(origins, _coordinates(offered, axes), distances)
+    rows, cells = onward.other_leaves(origins, distances) if onward else (found[:0], found[:0])
+    neighbours = np.concatenate([found, np.full(len(rows), -1)])
+    cells = np.concatenate([np.full(len(found), -1), cells])
+    rows = np.concatenate([np.arange(len(found)), rows])
+    return pa.table(
+        {
+            **{name: asking[name].take(rows) for name in ("id", *axes)},
+            "distance": distances[rows],
+            "cell": pa.array(cells, mask=cells < 0),
+            "neighbour": offered["id"].take(pa.array(neighbours, mask=neighbours < 0)),
+        }
+    )
+
+
+def _coordinates(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in axes])

@@ -1,7 +1,6 @@
 """Creating, loading and reading tables in a relational database over JDBC."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlparse
@@ -13,6 +12,7 @@ from larder.session import is_local
 from larder.sources.scratch import scratch_path
 
 _SETTING = "spark.larder.jdbc."
+_LOAD_ATTEMPTS = 3
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -33,6 +33,11 @@ class TableDesign:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     nullable: Sequence[str] = ()
 
+    @property
+    def incoming(self) -> str:
+        """The name under which the next version of the table is loaded."""
+        return f"{self.name}_incoming"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -62,25 +67,23 @@ class Database:
         if not is_local(spark) or folder.scheme not in ("", "file"):
             raise LookupError(f"Set {_SETTING}url; executors cannot reach an embedded database")
         # Derby would otherwise leave its log in the working directory.
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-        return cls(spark, f"jdbc:derby:{folder.path};create=true")
+        java_settings = spark._jvm.System.getProperties()
+        java_settings.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+        return cls(spark, f"jdbc:derby:{folder.path};create=true", connections=2)
 
     def replace_tables(self, tables: Sequence[tuple[TableDesign, DataFrame]]) -> None:
-        """Drop, recreate and load the tables, which are listed parents first.
+        """Replace the tables, which are listed parents first and are read more than once.
 
-        Each task inserts its rows in one transaction. Should a task be repeated after it has
-        committed, the primary key fails the load rather than admit duplicates.
+        The rows go into new tables without indexes. One transaction then puts those in place of
+        the old ones and adds the keys, so readers never see a partial load.
         """
-        with self._transaction() as connection:
-            statement = connection.createStatement()
-            for design, _ in reversed(tables):
-                if self._has_table(connection, design.name):
-                    statement.execute(f"DROP TABLE {design.name}")
-            for design, frame in tables:
-                statement.execute(self.create_statement(design, frame))
         for design, frame in tables:
-            writer = frame.write.options(numPartitions=self.connections, batchsize=10_000)
-            writer.jdbc(self.url, design.name, "append", dict(self.properties))
+            self._load(design, frame)
+        designs = [design for design, _ in tables]
+        self._transaction(
+            drop=[design.name for design in reversed(designs)],
+            statements=[each for design in designs for each in self.switch_statements(design)],
+        )
 
     def read_table(self, design: TableDesign) -> DataFrame:
         """The table, read in parallel by ranges of its primary key."""
@@ -102,22 +105,32 @@ class Database:
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
 
     def create_statement(self, design: TableDesign, frame: DataFrame) -> str:
-        parts = [self._column(design, column) for column in frame.schema]
-        parts.append(f'PRIMARY KEY ("{design.primary_key}")')
-        if design.unique in design.lengths and self._is_derby:
-            # Derby takes texts that differ only in trailing spaces for equal.
-            parts.append(f"""exact_text GENERATED ALWAYS AS ("{design.unique}" || '.')""")
-            parts.append("UNIQUE (exact_text)")
-        elif design.unique:
-            parts.append(f'UNIQUE ("{design.unique}")')
+        columns = [self._column(design, column) for column in frame.schema]
+        if (exact := self._unique_column(design)) != design.unique:
+            columns.append(f""""{exact}" GENERATED ALWAYS AS ("{design.unique}" || '.')""")
+        return f"CREATE TABLE {design.incoming} ({', '.join(columns)})"
+
+    def switch_statements(self, design: TableDesign) -> list[str]:
+        """What gives a loaded table its final name and its keys."""
+        additions = [f'PRIMARY KEY ("{design.primary_key}")']
+        if design.unique:
+            additions.append(f'UNIQUE ("{self._unique_column(design)}")')
         for column, parent in design.foreign_keys.items():
-            parts.append(f'FOREIGN KEY ("{column}") REFERENCES {parent} ("{column}")')
-        return f"CREATE TABLE {design.name} ({', '.join(parts)})"
+            additions.append(f'FOREIGN KEY ("{column}") REFERENCES {parent} ("{column}")')
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        return [
+            rename.format(design.incoming, design.name),
+            *(f"ALTER TABLE {design.name} ADD {addition}" for addition in additions),
+        ]
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _unique_column(self, design: TableDesign) -> str | None:
+        """Derby ignores trailing spaces when it compares, so there a terminated copy is unique."""
+        return "exact_text" if self._is_derby and design.unique in design.lengths else design.unique
+
     def _column(self, design: TableDesign, column: StructField) -> str:
         kind = column.dataType.simpleString()
         if column.name in design.lengths:
@@ -129,21 +142,39 @@ class Database:
             sql_type = _SQL_TYPES[kind]
         return f'"{column.name}" {sql_type}{"" if column.name in design.nullable else " NOT NULL"}'
 
-    def _has_table(self, connection: Any, name: str) -> bool:
-        catalog = connection.getMetaData()
-        stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-        return catalog.getTables(None, connection.getSchema(), stored, None).next()
-
-    @contextmanager
-    def _transaction(self) -> Iterator[Any]:
+    def _load(self, design: TableDesign, frame: DataFrame) -> None:
+        """A task that is lost just after its commit runs twice, so the rows are counted."""
+        writer = frame.write.options(numPartitions=self.connections, batchsize=10_000)
+        for _ in range(_LOAD_ATTEMPTS):
+            self._transaction([design.incoming], [self.create_statement(design, frame)])
+            writer.jdbc(self.url, design.incoming, "append", dict(self.properties))
+            loaded = self.query(f"SELECT count(*) AS loaded FROM {design.incoming}").first()[0]
+            if loaded == frame.count():
+                return
+        raise RuntimeError(f"Every attempt to load {design.name} left a wrong number of rows")
+
+    def _transaction(self, drop: Sequence[str], statements: Sequence[str]) -> None:
+        """Drop those of the named tables that exist and run the statements, all or nothing."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
         try:
-            connection.setAutoCommit(False)
-            yield connection
+            drops = [f"DROP TABLE {name}" for name in drop if _has_table(connection, name)]
+            for statement in (*drops, *statements):
+                connection.createStatement().execute(statement)
             connection.commit()
         finally:
             connection.rollback()
             connection.close()
+
+
+def _has_table(connection: Any, name: str) -> bool:
+    catalog = connection.getMetaData()
+    stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    tables = catalog.getTables(None, connection.getSchema(), stored, None)
+    try:
+        return tables.next()
+    finally:
+        tables.close()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from larder.sources import scratch
 from larder.sources.batches import AppendTable, UpsertTable
@@ -115,9 +116,9 @@ def test_database_round_trip_keeps_every_value_and_enforces_keys(spark):
     database = Database.embedded(spark)
     for _ in range(2):
         database.replace_tables([(parent, parents), (child, children)])
-    assert rows(database.read_table(parent), *parents.columns) == rows(parents)
     with pytest.raises(Py4JJavaError, match="(?i)foreign key"):
         database.replace_tables([(parent, parents.where("key < 90")), (child, children)])
+    assert rows(database.read_table(parent), *parents.columns) == rows(parents)
 
 
 def test_database_settings_stay_out_of_logs_and_shape_the_tables(spark):
@@ -128,7 +129,23 @@ def test_database_settings_stay_out_of_logs_and_shape_the_tables(spark):
     assert database.properties == {"password": "made-up"}
     assert "made-up" not in repr(database)
     design = TableDesign("t", "id", "name", {"name": 9}, nullable=("note",))
-    assert database.create_statement(design, frame(spark, "id bigint, name string, note string", [])) == (
-        'CREATE TABLE t ("id" BIGINT NOT NULL, "name" VARCHAR(9) NOT NULL, "note" TEXT, '
-        'PRIMARY KEY ("id"), UNIQUE ("name"))'
-    )
+    table = frame(spark, "id bigint, name string, note string", [])
+    assert [database.create_statement(design, table), *database.switch_statements(design)] == [
+        'CREATE TABLE t_incoming ("id" BIGINT NOT NULL, "name" VARCHAR(9) NOT NULL, "note" TEXT)',
+        "ALTER TABLE t_incoming RENAME TO t",
+        'ALTER TABLE t ADD PRIMARY KEY ("id")',
+        'ALTER TABLE t ADD UNIQUE ("name")',
+    ]
+
+
+def test_a_table_whose_task_ran_twice_is_loaded_again(spark, monkeypatch):
+    real_write, repeats = DataFrameWriter.jdbc, iter([2, 1])
+
+    def write(*arguments):
+        for _ in range(next(repeats)):
+            real_write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    database, design = Database.embedded(spark), TableDesign("numbers", "id")
+    database.replace_tables([(design, spark.range(3))])
+    assert rows(database.read_table(design)) == [(0,), (1,), (2,)]
