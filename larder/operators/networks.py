@@ -1,36 +1,44 @@
 """Ranking, labelling and partitioning the nodes of a weighted, undirected graph."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.columns import summarize
+from larder.operators.columns import stack, summarize
 from larder.operators.components import connected_components
 from larder.operators.joins import SkewedRows, lookup
 from larder.operators.ordering import keep_first
 from larder.sources.scratch import Measured, materialize, materialize_measured
 
-_STEPS_PER_CHECKPOINT = 6
+# Steps that run as one query before the state is written down.
+_RANK_STEPS = 7
+_SPREAD_STEPS = 4
 
 
 class Network:
-    """A graph given as rows of two different nodes and a positive weight, each pair once."""
+    """A graph given as rows of two different nodes and a positive weight, each pair once.
+
+    ``routes`` has a row from each ``node`` to each ``neighbour``, and one of weight 0 to itself
+    over which a node keeps its own state. Hubs are salted when the state is too large to broadcast.
+    """
 
     def __init__(self, edges: DataFrame) -> None:
-        stored = materialize(edges.toDF("a", "b", "weight"))
-        self.arcs = stored.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
+        routes = edges.toDF("a", "b", "w").selectExpr(
+            "stack(4, a, b, w, b, a, w, a, a, 0L, b, b, 0L) AS (node, neighbour, weight)"
+        )
+        self.routes = materialize(routes.distinct())
+        self.arcs = self.routes.where("weight > 0")
         self.nodes = materialize_measured(
             summarize(self.arcs, ["node"], "count(*) AS degree", "sum(weight) AS strength"),
             strength="sum(strength)",
         )
         self.total_strength = self.nodes.totals["strength"] or 1
-        loops = self.nodes.frame.selectExpr("node", "node AS neighbour", "0L AS weight")
-        self._senders = SkewedRows(self.arcs.unionByName(loops), ["node"], ["neighbour"])
+        self._senders = _senders(self.routes)
 
     def send(self, state: Measured) -> DataFrame:
-        """Deliver each ``node``'s row of state to every ``neighbour``, and at weight 0 to itself."""
+        """Put each node's row of state on all of its routes."""
         return self._senders.join(state)
 
 
@@ -45,61 +53,63 @@ def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01)
     uniform = 1 / max(network.nodes.rows, 1)
     share = f"strength / {network.total_strength}d"
     restart = f"{(1 - damping) * uniform}d"
-    start = f"{restart} + {damping}d * {share}"
-    # Every step has the columns and nodes of the first, so one measurement bounds them all.
-    state = materialize_measured(
-        network.nodes.frame.selectExpr("*", *(f"{start} AS {n}" for n in ("score", "old", "plain")))
+    error_bound = (
+        f"max(abs(plain - old) / ({uniform}d + {share})) / {1 - damping}d"
+        f" * (1 + max({share} / greatest(plain, {restart})))"
     )
+    start = f"{restart} + {damping}d * {share}"
+    state = network.nodes.frame.selectExpr("*", f"{start} AS score", f"{start} AS old")
+    with_scores = network.nodes.widened(3 * 8)
     weights = _chebyshev_weights(damping)
     error = 1.0
     while error > tolerance * (1 - tolerance):
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            received = summarize(
-                network.send(state),
+        for weight in islice(weights, _RANK_STEPS):
+            state = summarize(
+                network.send(with_scores.narrowed(state)),
                 ["neighbour"],
                 "count(*) - 1 AS degree",
                 "sum(weight) AS strength",
-                "max(if(node = neighbour, score, NULL)) AS old",
-                "max(if(node = neighbour, old, NULL)) AS older",
+                "max(if(weight = 0, score, NULL)) AS old",
+                "max(if(weight = 0, old, NULL)) AS older",
                 f"{restart} + {damping}d * sum(score * weight / strength) AS plain",
+            ).selectExpr(
+                "neighbour AS node",
+                "* EXCEPT (neighbour, older)",
+                f"older + {weight}d * (plain - older) AS score",
             )
-            score = f"older + {weight}d * (plain - older) AS score"
-            state = state.narrowed(
-                received.selectExpr("neighbour AS node", "degree", "strength", score, "old", "plain")
-            )
-        state = materialize_measured(
-            state.frame,
-            error=f"max(abs(plain - old) / ({uniform}d + {share})) / {1 - damping}d"
-            f" * (1 + max({share} / greatest(plain, {restart})))",
-        )
-        error = state.totals["error"] or 0.0
-    return state.frame.selectExpr("node", "degree", "strength", "plain AS score")
+        stored = materialize_measured(state, error=error_bound)
+        state, error = stored.frame, stored.totals["error"] or 0.0
+    return state.selectExpr("node", "degree", "strength", "plain AS score")
 
 
 def spread_labels(network: Network, seeds: DataFrame) -> DataFrame:
     """Give each node the ``label`` that its neighbours one hop nearer to a seed favour by weight.
 
     ``seeds`` has every ``node`` with its label or null. ``hops`` is the distance to the nearest
-    labelled seed; both are null where there is no path. Ties go to the first label.
+    labelled seed; both are null where there is no path. Ties go to the first label. Routes to
+    settled nodes are dropped along the way, so a long thin tail costs little.
     """
-    state = seeds.selectExpr("node", "label", "if(label IS NOT NULL, 0, NULL) AS hops")
-    for hops in count():
-        known = materialize_measured(
-            state, reached=f"count_if(hops = {hops})", open="count_if(hops IS NULL)"
-        )
-        if not (known.totals["reached"] and known.totals["open"]):
-            break
-        frontier = known.narrowed(known.frame.where(f"hops = {hops}"))
-        votes = summarize(network.send(frontier), ["neighbour", "label"], "sum(weight) AS votes")
-        winners = keep_first(votes, ["neighbour"], [F.desc("votes"), "label"])
-        state = known.frame.join(
-            winners.selectExpr("neighbour AS node", "label AS favoured"), "node", "left"
-        ).selectExpr(
-            "node",
-            "nvl(label, favoured) AS label",
-            f"nvl(hops, if(favoured IS NOT NULL, {hops + 1}, NULL)) AS hops",
-        )
-    return known.frame
+    progress = {"farthest": "max(hops)", "open": "count_if(hops IS NULL)"}
+    known = materialize_measured(
+        seeds.selectExpr("node", "label", "if(label IS NOT NULL, 0, NULL) AS hops"),
+        **progress,
+        longest="nvl(max(octet_length(label)), 0)",
+    )
+    label_bytes = known.totals["longest"]
+    routes, settled, hops = network.routes, [], 0
+    while known.totals["open"] and known.totals["farthest"] == hops:
+        if hops:
+            settled.append(known.frame.where("hops IS NOT NULL"))
+            unsettled = known.narrowed(known.frame.where("hops IS NULL").selectExpr("node neighbour"))
+            routes = materialize(
+                lookup(routes, unsettled, ["neighbour"], spread_by=["node"], how="semi")
+            )
+        senders, state = _senders(routes), known.widened(label_bytes)
+        for _ in range(_SPREAD_STEPS):
+            state = state.narrowed(_count_votes(senders.join(state)))
+        known = materialize_measured(state.frame, **progress)
+        hops += _SPREAD_STEPS
+    return stack([*settled, known.frame])
 
 
 def communities(network: Network, min_gain: float = 0.01) -> DataFrame:
@@ -118,9 +128,9 @@ def communities(network: Network, min_gain: float = 0.01) -> DataFrame:
             best = moved
         if gain < min_gain:
             break
-    if best.modularity < 0:
-        return connected_components(network.arcs, "node", "neighbour").frame.toDF("node", "community")
-    return best.members.frame
+    if best.modularity >= 0:
+        return best.members.frame
+    return connected_components(network.arcs, "node", "neighbour").frame.toDF("node", "community")
 
 
 class _Partition:
@@ -134,7 +144,7 @@ class _Partition:
                 network.send(self.members),
                 ["neighbour", "community"],
                 "sum(weight) AS tie",
-                "bool_or(node = neighbour) AS at_home",
+                "min(weight) = 0 AS at_home",
             ).withColumnRenamed("neighbour", "node")
         )
         total = f"{network.total_strength}d"
@@ -159,6 +169,22 @@ class _Partition:
         )
 
 
+def _senders(routes: DataFrame) -> SkewedRows:
+    return SkewedRows(routes, ["node"], spread_by=["neighbour"])
+
+
+def _count_votes(heard: DataFrame) -> DataFrame:
+    """A labelled node keeps its label, as its own message has no weight and so sorts first."""
+    offers = heard.where("label IS NOT NULL OR weight = 0").selectExpr(
+        "neighbour AS node", "label", "hops + int(weight > 0) AS hops", "weight"
+    )
+    votes = summarize(
+        offers, ["node", "label", "hops"], "min(weight) > 0 AS foreign", "sum(weight) AS votes"
+    )
+    order = [F.asc_nulls_last("hops"), "foreign", F.desc("votes"), "label"]
+    return keep_first(votes, ["node"], order).select("node", "label", "hops")
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0

@@ -37,6 +37,10 @@ class Measured:
         """Pass the bounds on to ``frame``, which has at most these rows and no wider ones."""
         return replace(self, frame=frame)
 
+    def widened(self, row_bytes: int) -> "Measured":
+        """The bounds after each row has grown by up to that many bytes."""
+        return replace(self, size=self.size + self.rows * row_bytes)
+
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that every executor can reach."""
