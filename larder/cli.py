@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.catalog import all_queries
 from larder.plans.all_stages import Zones, run_all
-from larder.plans.graph_load import load_graph, stored_graph
+from larder.plans.graph_load import cache_statistics, load_graph, stored_graph
 from larder.plans.ingestion import land, land_downloads
 from larder.plans.production import produce, warehouse
 from larder.plans.staging import stage
@@ -69,6 +69,12 @@ def _load_graph(spark: SparkSession, options: Options) -> DataFrame:
     return load_graph(spark, zones.staging, zones.graph, options.at, sample=options.sample)
 
 
+def _refresh_statistics(spark: SparkSession, options: Options) -> DataFrame:
+    """Renew only the category statistics, which expire after an hour."""
+    zones = Zones.under(options.root)
+    return cache_statistics(spark, zones.staging, zones.graph, options.at)
+
+
 def _run_all(spark: SparkSession, options: Options) -> DataFrame:
     """Run all four jobs on a folder of raw tables."""
     return run_all(spark, options.raw, options.root, options.at, corrected=options.corrected)
@@ -146,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_stage, "root", "--corrected", "--max-products")
     add(_produce, "root", "--at", "--database")
     add(_load_graph, "root", "--at", "--sample")
+    add(_refresh_statistics, "root", "--at")
     add(_export, "root")
     add(_sql, "root", "statement")
     add(_graph_sql, "root", "statement")

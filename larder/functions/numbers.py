@@ -26,5 +26,5 @@ def parse_decimal(text: str) -> str:
 
     Stricter than a cast, which also accepts ``3d``, ``0x1p3`` and ``NaN``.
     """
-    digits = f"nullif(regexp_extract({strip(text)}, {quote(_DECIMAL)}, 0), '')"
+    digits = f"get(regexp_extract_all({strip(text)}, {quote(_DECIMAL)}, 0), 0)"
     return finite_or(f"try_cast({digits} AS double)")

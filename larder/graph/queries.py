@@ -10,6 +10,7 @@ from larder.graph.statistics import STATISTICS, refresh_statistics
 from larder.sources.deliveries import Deliveries
 from larder.sources.expiring import ExpiringStore
 from larder.staging.dictionary import TagDictionary
+from larder.staging.enrich import preview_sample
 from larder.staging.views import enriched_foods, listed_products
 
 
@@ -26,6 +27,14 @@ def validate_food_graph(
     return questions.validation_report(stored)
 
 
+def preview_graph_size(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a graph of the balanced sample, small enough to draw, and count its nodes and edges."""
+    sample = preview_sample(enriched_foods(Deliveries(spark, data_dir))).drop("sample_no")
+    return DerivedGraph.of(sample).publish(output_dataset(spark, output_dir, "preview")).size()
+
+
 def food_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nodes of the food graph with their properties."""
     return _graph(spark, data_dir).nodes()

@@ -1,6 +1,5 @@
 """Statistics per category, kept as key-value entries that expire."""
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,8 +8,6 @@ from larder.functions.stats import stable_round
 from larder.operators.columns import summarize
 from larder.sources.expiring import ExpiringStore
 
-log = logging.getLogger(__name__)
-
 STATISTICS = "category_statistics"
 LIFETIME = timedelta(hours=1)
 
@@ -37,9 +34,7 @@ def as_entries(statistics: DataFrame) -> DataFrame:
     )
 
 
-def refresh_statistics(enriched: DataFrame | None, store: ExpiringStore, now: datetime) -> None:
-    """Put fresh statistics into the store; without categorised foods, leave it as it is."""
-    if enriched is None or "category" not in enriched.columns:
-        log.warning("No categorised foods, so the statistics store is left as it is")
-        return
-    store.put(as_entries(category_statistics(enriched)), now, LIFETIME)
+def refresh_statistics(enriched: DataFrame, store: ExpiringStore, now: datetime) -> None:
+    """Put fresh statistics into the store for an hour; without a category column, do nothing."""
+    if "category" in enriched.columns:
+        store.put(as_entries(category_statistics(enriched)), now, LIFETIME)

@@ -13,6 +13,7 @@ from larder.models.features import (
     amount_tokens,
     bag,
     labelled_token,
+    one_partition_per_core,
     word_tokens,
 )
 from larder.operators.columns import with_columns
@@ -72,4 +73,4 @@ def _classify(examples: DataFrame, classes: list[str]) -> DataFrame:
         label=f"array_position({constant(classes, 'array<string>')}, known_category) - 1d",
     )
     learner = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    return learner.fit(training).transform(vectors)
+    return learner.fit(one_partition_per_core(training)).transform(vectors)

@@ -16,6 +16,7 @@ from larder.models.features import (
     bag,
     common_tokens,
     labelled_token,
+    one_partition_per_core,
     vectorizer,
     word_tokens,
 )
@@ -128,4 +129,5 @@ def _fit(examples: DataFrame, name: str, label: str) -> Transformer:
         regParam=10 / training.count(),
         standardization=False,
     )
-    return PipelineModel([features, learner.fit(features.transform(training))])
+    model = learner.fit(one_partition_per_core(features.transform(training)))
+    return PipelineModel([features, model])

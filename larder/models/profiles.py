@@ -10,6 +10,9 @@ from larder.sources.datasets import Dataset
 from larder.sources.scratch import materialize, materialize_measured
 from larder.vocabulary import MACRONUTRIENTS
 
+# Grid cells per standard distance of the foods from their mean; about one gram on real food.
+_CELLS_PER_SPREAD = 40
+
 
 def with_plausible_profile(enriched: DataFrame) -> DataFrame:
     """The foods whose five macronutrients all lie between 0 and 100 g and are not all 0."""
@@ -22,25 +25,17 @@ def with_plausible_profile(enriched: DataFrame) -> DataFrame:
 def cluster_profiles(enriched: DataFrame, centres: Dataset, count: int = 12) -> DataFrame:
     """Assign each food to one of ``count`` k-means clusters, and publish their centres and sizes.
 
-    The iterations run on weighted cells of one gram per nutrient, whose number levels off as the
-    data grows. Every food is then assigned by its own values, and centres are true means.
+    The iterations run on the weighted cells of a fine grid, whose number levels off as the data
+    grows. Every food is then assigned by its own values, and the centres are true means.
     """
-    foods = materialize(
-        with_plausible_profile(enriched).select("source", "file_pos", "food_id", *MACRONUTRIENTS)
-    )
-    means = (F.avg(name).alias(name) for name in MACRONUTRIENTS)
-    cells = materialize_measured(
-        foods.groupBy(*map(F.floor, MACRONUTRIENTS))
-        .agg(F.count("*").alias("weight"), *means)
-        .select("weight", *MACRONUTRIENTS)
+    foods = materialize_measured(
+        with_plausible_profile(enriched).select("source", "file_pos", "food_id", *MACRONUTRIENTS),
+        spread=f"sqrt({' + '.join(f'var_pop({name})' for name in MACRONUTRIENTS)})",
     )
-    if cells.rows:
-        point = array_to_vector(F.array(*MACRONUTRIENTS))
-        learner = KMeans(k=count, weightCol="weight", predictionCol="cluster_id", seed=1, tol=0.1, maxIter=50)
-        model = learner.fit(cells.frame.withColumn("features", point))
-        assigned = model.transform(foods.withColumn("features", point))
+    if spread := foods.totals["spread"]:
+        assigned = _assign(foods.frame, count, cell_width=max(spread / _CELLS_PER_SPREAD, 1e-9))
     else:
-        assigned = with_columns(foods, cluster_id="0")
+        assigned = with_columns(foods.frame, cluster_id="0")
     middles = (f"avg({name}) AS avg_{name}" for name in MACRONUTRIENTS)
     stored = centres.publish(summarize(assigned, ["cluster_id"], "count(*) AS food_count", *middles))
     squares = " + ".join(f"pow({name} - avg_{name}, 2)" for name in MACRONUTRIENTS)
@@ -48,3 +43,15 @@ def cluster_profiles(enriched: DataFrame, centres: Dataset, count: int = 12) ->
     return assigned.join(F.broadcast(stored), "cluster_id").selectExpr(
         "source", "file_pos", "food_id", "cluster_id", f"sqrt({squares}) AS distance"
     )
+
+
+def _assign(foods: DataFrame, count: int, cell_width: float) -> DataFrame:
+    cells = materialize(
+        foods.groupBy(*(F.floor(F.col(name) / cell_width) for name in MACRONUTRIENTS))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in MACRONUTRIENTS))
+        .select("weight", *MACRONUTRIENTS)
+    )
+    point = array_to_vector(F.array(*MACRONUTRIENTS))
+    learner = KMeans(k=count, weightCol="weight", seed=1, tol=cell_width / 2, maxIter=50)
+    model = learner.fit(cells.withColumn("features", point)).setPredictionCol("cluster_id")
+    return model.transform(foods.withColumn("features", point))

@@ -20,6 +20,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_part: int, part: str) -> None:
         self._key = F.xxhash64(*on)
+        self._key_types = {name: rows.schema[name].dataType.simpleString() for name in on}
         self._part = part
         hot = (
             rows.groupBy(self._key.alias("_hot_key"))
@@ -38,6 +39,8 @@ class HotKeys:
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Copy each row of the other side into every part of its key."""
+        if not self._key_types.items() <= dict(partners.dtypes).items():
+            raise TypeError(f"Keys only hash alike if both sides have the types {self._key_types}")
         return self._assign(partners, "explode(sequence(0, nvl(_parts, 1) - 1))")
 
     def _assign(self, frame: DataFrame, part: str) -> DataFrame:
@@ -90,6 +93,16 @@ def lookup(
     return SkewedRows(rows, on, spread_by).join(table, how)
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``others``, for ``rows`` that were just deduplicated.
+
+    Spark would push an anti join below the deduplication, where the key is still hot and the rows
+    are still raw. An outer join stays in place and reuses the partitioning.
+    """
+    present = others.selectExpr(key, f"{key} AS _present")
+    return rows.join(present, key, "left").where("_present IS NULL").drop("_present")
+
+
 TILE = ("_left_part", "_right_part")
 
 

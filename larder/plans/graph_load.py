@@ -12,7 +12,7 @@ from larder.plans.staging import staged_foods
 from larder.plans.tasks import ensure
 from larder.sources.datasets import Dataset
 from larder.sources.expiring import ExpiringStore
-from larder.staging.enrich import preview_sample
+from larder.staging.enrich import ENRICHED, preview_sample
 
 log = logging.getLogger(__name__)
 
@@ -34,26 +34,42 @@ def load_graph(
     preview graph from that many foods per source and in total; statistics always cover all foods.
     """
     staged = staged_foods(spark, staging_dir)
-    foods, statistics, validation = (
-        Dataset(spark, f"{graph_dir}/{name}") for name in (FOOD_GRAPH, STATISTICS, VALIDATION)
-    )
+    foods, validation = (Dataset(spark, f"{graph_dir}/{name}") for name in (FOOD_GRAPH, VALIDATION))
 
     def build(target: Dataset) -> None:
         rows = preview_sample(staged.read(), *sample).drop("sample_no") if sample else staged.read()
         DerivedGraph.of(rows).publish(target)
 
-    def cache(target: Dataset) -> None:
-        refresh_statistics(staged.read(), ExpiringStore(target, initial_statistics), run_time)
-
     built = ensure(foods, build, enriched=staged.path, sample=sample)
-    ensure(statistics, cache, enriched=staged.path, run_time=run_time)
+    live_entries = cache_statistics(spark, staging_dir, graph_dir, run_time, initial_statistics)
     graph = StoredGraph(built)
     report = ensure(
         validation, lambda target: target.publish(validation_report(graph)), graph=built.path
     )
     for answer in report.read().collect():
         log.info("%s finds %d rows; the largest value is %s", *answer)
-    return graph.size(live_cache_keys=ExpiringStore(statistics).live(run_time))
+    return graph.size(live_cache_keys=live_entries)
+
+
+def cache_statistics(
+    spark: SparkSession,
+    staging_dir: str,
+    graph_dir: str,
+    run_time: datetime,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Renew the category statistics if there are staged foods; returns the store's live entries."""
+    enriched = Dataset(spark, f"{staging_dir}/{ENRICHED}")
+    statistics = Dataset(spark, f"{graph_dir}/{STATISTICS}")
+
+    def refresh(target: Dataset) -> None:
+        refresh_statistics(enriched.read(), ExpiringStore(target, initial), run_time)
+
+    if enriched.exists() and "category" in enriched.read().columns:
+        ensure(statistics, refresh, enriched=enriched.current().path, run_time=run_time)
+    else:
+        log.warning("No categorised foods are staged, so the statistics are left as they are")
+    return ExpiringStore(statistics, initial).live(run_time)
 
 
 def stored_graph(spark: SparkSession, graph_dir: str) -> StoredGraph:

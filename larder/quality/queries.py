@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import output_dataset
 from larder.quality import audits
+from larder.quality.consistency import contradictions, convention_effects
 from larder.quality.outliers import FLAGS, far_out_amounts, split_outliers
 from larder.sources.deliveries import Deliveries
 from larder.sources.scratch import materialize
@@ -25,6 +26,18 @@ def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return far_out_amounts(materialize(enriched_foods(Deliveries(spark, data_dir)).select(*columns)))
 
 
+def nutrient_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, sodium and sugar values that the food's other nutrients rule out, with a cause."""
+    return contradictions(enriched_foods(Deliveries(spark, data_dir), corrected=True))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values, and how much of each mean, the corrected cleaning would change."""
+    deliveries = Deliveries(spark, data_dir)
+    corrected = enriched_foods(deliveries, corrected=True)
+    return convention_effects(enriched_foods(deliveries), corrected)
+
+
 def nutrient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every nutrient name in the raw sources."""
     tables = ("usda_foods", "off_products", "nutrient_aliases")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from larder.operators.columns import summarize, with_columns
 from larder.operators.joins import lookup
-from larder.recipes.nutrition import WEIGHED
-from larder.sources.scratch import Measured, materialize_measured
+from larder.recipes.nutrition import WEIGHED, Cookbook
+from larder.sources.scratch import Measured, materialize, materialize_measured
 
 
 class Expansion(NamedTuple):
@@ -50,6 +50,13 @@ def expand_recipes(recipe_lines: DataFrame) -> Expansion:
     return Expansion(foods, _cyclic(paths).select("dish_id"))
 
 
+def flatten(cookbook: Cookbook) -> Cookbook:
+    """The dishes that can be resolved, each with one line per basic food."""
+    expansion = expand_recipes(cookbook.lines)
+    dishes = cookbook.dishes.join(expansion.cyclic, "dish_id", "anti")
+    return Cookbook(dishes, materialize(expansion.foods), cookbook.foods)
+
+
 def _all_paths(uses: DataFrame) -> Measured:
     """The ``share`` of each ``part`` that ends up in each dish, at any depth.
 

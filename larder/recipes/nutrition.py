@@ -31,7 +31,7 @@ class Cookbook:
     """Dishes, their recipe lines and the cleaned laboratory foods that the lines name.
 
     Lines that are equal in all columns count once. A line is usable if it has a positive weight
-    and a known food. Sub-dishes are not followed; ``expand_recipes`` flattens them beforehand.
+    and a known food. Sub-dishes are not followed; ``nesting.flatten`` resolves them beforehand.
     """
 
     dishes: DataFrame

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import output_dataset
 from larder.recipes.dish_types import sodium_per_dish_type
-from larder.recipes.nesting import expand_recipes
+from larder.recipes.nesting import expand_recipes, flatten
 from larder.recipes.nutrition import Cookbook
 from larder.sources.deliveries import Deliveries
 from larder.staging.views import cleaned_products, cleaned_usda, enriched_foods
@@ -46,6 +46,12 @@ def expand_nested_recipes(
     return expansion.foods
 
 
+def nested_dish_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``dish_totals``, but following sub-dishes; dishes that lead into a cycle are left out."""
+    totals = flatten(_cookbook(spark, data_dir)).totals().drop("dish_type", "category")
+    return totals.withColumnsRenamed({"line_count": "food_count", "used_lines": "known_foods"})
+
+
 def _cookbook(spark: SparkSession, data_dir: str) -> Cookbook:
     deliveries = Deliveries(spark, data_dir)
     return Cookbook(

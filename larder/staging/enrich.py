@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.literals import identifier, quote, quote_all
 from larder.operators.columns import stack, with_columns
+from larder.operators.joins import without_keys
 from larder.operators.ordering import balanced_head, head_rows
 from larder.sources.datasets import Dataset
 from larder.vocabulary import SOURCES, USDA, VITAMINS
@@ -32,7 +33,7 @@ def one_row_per_id(foods: DataFrame) -> DataFrame:
     """
     laboratory = foods.where(f"source = {quote(USDA)}")
     others = foods.where(f"source != {quote(USDA)}")
-    return laboratory.unionByName(others.join(laboratory.select("food_id"), "food_id", "anti"))
+    return laboratory.unionByName(without_keys(others, laboratory, "food_id"))
 
 
 def total_vitamins(*, corrected: bool = False) -> str:

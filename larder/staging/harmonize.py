@@ -29,8 +29,7 @@ def harmonize(usda: DataFrame, export: DataFrame, aliases: DataFrame) -> DataFra
     with_units = named.selectExpr(
         "*", f"{unit} AS unit", "substring_index(nutrient, '_', -1) AS target"
     )
-    scales = (constant(scale, "map<string, double>") for scale in _SCALES)
-    conversions = ", ".join(f"quantity * ({scale}[target] / {scale}[unit])" for scale in scales)
+    conversions = ", ".join(map(_converted, _SCALES))
     converted = with_units.selectExpr("*", f"coalesce({conversions}) AS value")
     return summarize(
         converted.where("value IS NOT NULL"),
@@ -39,6 +38,12 @@ def harmonize(usda: DataFrame, export: DataFrame, aliases: DataFrame) -> DataFra
     )
 
 
+def _converted(scale: dict[str, float]) -> str:
+    """The quantity in the target unit if the scale has both units, with a single rounding."""
+    given, wanted = (f"{constant(scale, 'map<string, double>')}[{u}]" for u in ("unit", "target"))
+    return f"if({wanted} >= {given}, quantity * ({wanted} / {given}), quantity / ({given} / {wanted}))"
+
+
 def _usda_entries(records: DataFrame) -> DataFrame:
     return records.selectExpr("file_pos", "posexplode(food_nutrients) AS (place, entry)").selectExpr(
         f"{quote(USDA)} AS source",

@@ -1,7 +1,9 @@
-"""The record of every delivered file: its size, its checksum and whether it brought anything new."""
+"""The record of every delivered file: its size, its checksum and whether it was new."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from larder.operators.columns import stack
 from larder.operators.ordering import keep_first
 from larder.sources.datasets import Dataset
 from larder.sources.scratch import materialize
@@ -25,8 +27,8 @@ def update_manifest(files: DataFrame, manifest: Dataset) -> DataFrame:
         "sha2(body, 256) AS checksum",
     )
     if manifest.exists():
-        recorded = manifest.read().drop("status")
-        entries = recorded.unionByName(entries.join(recorded, "file_id", "anti"))
+        both = stack([manifest.read(), entries])
+        entries = keep_first(both, ["file_id"], [F.asc_nulls_last("status")]).drop("status")
     return manifest.publish(_with_status(materialize(entries)))
 
 

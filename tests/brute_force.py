@@ -12,7 +12,7 @@ import numpy as np
 import regex
 from pytest import approx
 
-from larder.vocabulary import MACRONUTRIENTS, OPEN_FOOD_FACTS, USDA
+from larder.vocabulary import COMMON_NUTRIENTS, MACRONUTRIENTS, OPEN_FOOD_FACTS, USDA
 from tests.comparison import expected_rows, table_rows
 
 
@@ -110,11 +110,10 @@ def _assert_fifth_held_out(rows, label):
     return [row for row in labelled if not row["held_out"]], held_out
 
 
-def expand_nested_recipes(rows, folder):
-    recipes = grouped(
-        table_rows(folder, "(SELECT DISTINCT * FROM recipe_lines WHERE isfinite(grams) AND grams > 0)"),
-        "dish_id",
-    )
+def _resolved_recipes(folder):
+    """Each sound dish's grams and depth per food, and the dishes that lead into a cycle."""
+    weighed = "(SELECT DISTINCT * FROM recipe_lines WHERE isfinite(grams) AND grams > 0)"
+    recipes = grouped(table_rows(folder, weighed), "dish_id")
     uses = {
         dish: [line for line in lines if line["fdc_id"] is None and line["sub_dish_id"] in recipes]
         for dish, lines in recipes.items()
@@ -136,6 +135,25 @@ def expand_nested_recipes(rows, folder):
                 if food is not None:
                     total, least = resolved[dish].get(food, (0, depth))
                     resolved[dish][food] = (total + grams, min(least, depth))
+    return resolved, recipes.keys() - resolved.keys()
+
+
+def nested_dish_totals(rows, folder):
+    resolved, cyclic = _resolved_recipes(folder)
+    foods = keyed(expected_rows(folder, "clean_usda_foods"), "food_id")
+    dishes = keyed(table_rows(folder, "dishes"), "dish_id")
+    assert keyed(rows, "dish_id").keys() == dishes.keys() - cyclic
+    for row in rows:
+        reached = resolved.get(row["dish_id"], {})
+        known = [(foods[food], grams) for food, (grams, _) in reached.items() if food in foods]
+        assert (row["food_count"], row["known_foods"]) == (len(reached), len(known))
+        assert row["total_grams"] == approx(sum(grams for _, grams in known))
+        for name in COMMON_NUTRIENTS:
+            assert row[name] == approx(sum(food[name] * grams / 100 for food, grams in known))
+
+
+def expand_nested_recipes(rows, folder):
+    resolved, _ = _resolved_recipes(folder)
     actual = keyed(rows, "dish_id", "fdc_id")
     assert actual.keys() == {(dish, food) for dish, foods in resolved.items() for food in foods}
     for (dish, food), row in actual.items():

@@ -75,7 +75,6 @@ def test_units_come_from_names():
 
 def test_statistics_need_a_category_but_not_every_measure(spark, enriched, tmp_path):
     store = ExpiringStore(Dataset(spark, str(tmp_path)))
-    refresh_statistics(None, store, RUN_TIME)
     refresh_statistics(enriched.drop("category"), store, RUN_TIME)
     assert not store.dataset.exists()
     oils = enriched.where("category = 'fats and oils'").drop("vitamin_density")

@@ -11,6 +11,7 @@ from larder import cli
 from larder.defaults import RUN_TIME
 from larder.plans import production, staging
 from larder.plans.all_stages import Zones, run_all
+from larder.plans.graph_load import cache_statistics
 from larder.plans.ingestion import land, land_downloads
 from larder.sources.deliveries import Deliveries
 from tests.catalogues import arrow_table, listing, worked_example
@@ -103,6 +104,14 @@ def test_a_stopped_run_continues_with_its_first_unfinished_task(spark, example,
     assert len(production.snapshots(spark, zones.production).run_times()) == 2
 
 
+def test_statistics_stay_as_they_are_while_nothing_is_staged(spark, hostile, tmp_path):
+    entries = Deliveries(spark, hostile).read("cache_entries")
+    zones = Zones.under(str(tmp_path))
+    live = cache_statistics(spark, zones.staging, zones.graph, RUN_TIME, entries)
+    assert rows(live, "cache_key") == [("category:dairy:count",), ("category:staying:count",)]
+    assert not published(tmp_path)
+
+
 @pytest.fixture
 def downloads(tmp_path):
     foods = [{"fdcId": 5, "description": name} for name in ("First", "Second")]

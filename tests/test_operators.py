@@ -141,6 +141,12 @@ def test_lookup_broadcasts_small_tables_and_spreads_hot_keys_otherwise(spark, as
         assert largest_partition(lookup(table, names, ["key"], spread_by=["id"])) < 1200
 
 
+def test_salting_refuses_keys_that_would_hash_differently(spark, large):
+    narrow = measure(spark.range(3).selectExpr("int(id) AS id"))
+    with pytest.raises(TypeError, match="bigint"):
+        lookup(spark.range(3), narrow, ["id"], spread_by=["id"])
+
+
 def test_tiled_join_meets_every_pair_once_and_spreads_them(spark, large):
     left = spark.range(60).selectExpr("id AS a", "id DIV 50 AS key")
     right = spark.range(60).selectExpr("id AS b", "id DIV 55 AS key")

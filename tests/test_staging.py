@@ -1,5 +1,6 @@
 """Cleaning and merging, on rows whose results were worked out by hand."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,7 @@ from larder.sources.datasets import Dataset
 from larder.sources.deliveries import Deliveries
 from larder.staging import queries
 from larder.staging.dictionary import TagDictionary
-from larder.staging.enrich import enrich
+from larder.staging.enrich import enrich, one_row_per_id
 from larder.staging.exports import union_exports
 from larder.staging.manifest import update_manifest
 from larder.staging.products import clean_products
@@ -17,7 +18,7 @@ from larder.staging.releases import broken_documents, nutrient_rows
 from larder.staging.views import cleaned_products, cleaned_usda, enriched_foods
 from tests.catalogues import NAN, frame
 from tests.comparison import assert_matches_spec
-from tests.support import physical_plan, rows
+from tests.support import configured, physical_plan, rows
 
 
 def test_worked_example(enriched):
@@ -120,6 +121,14 @@ def test_a_question_reads_only_the_columns_it_needs(spark, example):
     assert plan.count(") Exchange") == 2
 
 
+def test_products_are_shuffled_once_and_only_after_local_deduplication(spark, example):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(one_row_per_id(enriched_foods(Deliveries(spark, example))))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len([columns for columns in shuffled if "brands" in columns]) == 1
+    assert not [columns for columns in shuffled if "nutriments" in columns]
+
+
 def releases(spark, *files):
     return frame(
         spark,
