@@ -39,7 +39,8 @@ def density_distribution(enriched: DataFrame) -> DataFrame:
         "max(vitamin_density) AS max_density",
     )
     percentiles = exact_quantiles(enriched, ["food_type"], "vitamin_density", shares)
-    return moments.join(percentiles, "food_type").select(*moments.columns[:-1], *shares, "max_density")
+    columns = (*moments.columns[:-1], *shares, "max_density")
+    return moments.join(percentiles, "food_type").select(*columns)
 
 
 def estimated_quantiles(enriched: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -86,7 +87,7 @@ def richest_per_category(
     nutrients: Sequence[str] = ("protein_g", "magnesium_mg", "vitamin_c_mg"),
     count: int = 10,
 ) -> DataFrame:
-    """The foods richest in each nutrient per source and category, with their multiple of the mean."""
+    """The foods richest in each nutrient per source and category, as multiples of the mean."""
     amounts = reported_amounts(
         enriched, "source", "category", "file_pos", "food_id", "description", nutrients=nutrients
     )

@@ -35,7 +35,8 @@ def cube(enriched: DataFrame) -> DataFrame:
         "count(DISTINCT brands) AS brand_count",
         *(f"try_divide(sum({name}), sum(with_{name})) AS avg_{name}" for name in _CUBE_NUTRIENTS),
     )
-    cells = seeded.groupingSets(list(_CUBE_LEVELS.values()), *_CUBE_KEYS).agg(*map(F.expr, aggregates))
+    groups = seeded.groupingSets(list(_CUBE_LEVELS.values()), *_CUBE_KEYS)
+    cells = groups.agg(*map(F.expr, aggregates))
     return cells.where("food_count > 0 OR level = 'total'").selectExpr("level", "* EXCEPT (level)")
 
 

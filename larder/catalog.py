@@ -22,7 +22,7 @@ AREAS = (
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every area's ``queries`` module; each takes a session and a folder."""
+    """The public functions of all ``queries`` modules; each takes a session and a folder."""
     modules = [importlib.import_module(f"larder.{area}.queries") for area in AREAS]
     return {
         name: member

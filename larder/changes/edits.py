@@ -85,4 +85,5 @@ def without_withdrawn(enriched: DataFrame, edits: DataFrame) -> DataFrame:
     """The enriched foods except for products whose latest edit is a deletion."""
     latest = keep_first(edits.where("code IS NOT NULL"), ["code"], newest_first())
     withdrawn = latest.where("is_deleted").select("code")
-    return enriched.join(withdrawn, F.expr(f"food_id = code AND source = '{OPEN_FOOD_FACTS}'"), "anti")
+    same_product = F.expr(f"food_id = code AND source = '{OPEN_FOOD_FACTS}'")
+    return enriched.join(withdrawn, same_product, "anti")

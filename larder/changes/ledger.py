@@ -107,7 +107,10 @@ class CategoryLedger:
 
     def _summarize(self, entries: DataFrame) -> DataFrame:
         balances = summarize(
-            entries, ["category", "measure", "band"], "sum(products) AS products", "sum(total) AS total"
+            entries,
+            ["category", "measure", "band"],
+            "sum(products) AS products",
+            "sum(total) AS total",
         )
 
         def of(measure: str, column: str) -> str:

@@ -57,14 +57,18 @@ def refresh_category_mart(
 ) -> DataFrame:
     """Store the export's means per category, update them from the feed, and show what moved."""
     products, edits, dictionary = _inputs(spark, data_dir)
-    ledger = CategoryLedger(spark, f"{output_folder(spark, output_dir)}/category_mart", MAIN_MEASURES)
+    ledger = CategoryLedger(
+        spark, f"{output_folder(spark, output_dir)}/category_mart", MAIN_MEASURES
+    )
     if not ledger.is_open():
         ledger.open_with(products)
     ledger.apply(latest_versions(edits, dictionary))
     return ledger.read()
 
 
-def snapshot_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Snapshot the enriched table before and after the feed's withdrawals, and total each copy."""
     deliveries = Deliveries(spark, data_dir)
     snapshots = Snapshots(spark, output_folder(spark, output_dir), ENRICHED)

@@ -1,4 +1,4 @@
-"""The command line: run a job under a root folder, or any ready-made query on a folder of tables."""
+"""The command line: run a job under a root folder, or a ready-made query on input tables."""
 
 import argparse
 import logging

@@ -18,7 +18,9 @@ def publish_ingredient_graph(products: DataFrame, target: Dataset) -> DataFrame:
     labels = materialize(products.selectExpr("code AS food_id", "ingredients_tags"))
     links = labels.selectExpr("*", "explode(array_distinct(ingredients_tags)) AS ingredient")
     links = links.where("ingredient != ''").selectExpr(
-        "food_id", "ingredient", "int(array_position(ingredients_tags, ingredient)) AS label_position"
+        "food_id",
+        "ingredient",
+        "int(array_position(ingredients_tags, ingredient)) AS label_position",
     )
     with target.publishing() as version:
         nodes = version.write(

@@ -59,7 +59,9 @@ NODE_TABLES = (FOOD_NODES, NUTRIENT_NODES, *(link.node_table for link in LINKS))
 def infer_unit(name: str) -> str | None:
     """The unit that a nutrient's name suggests."""
     name = name.lower()
-    hints = {"g": name.endswith("_g"), "kcal": "kcal" in name or "energy" in name, "mg": "mg" in name}
+    hints = {
+        "g": name.endswith("_g"), "kcal": "kcal" in name or "energy" in name, "mg": "mg" in name
+    }
     return next((unit for unit, applies in hints.items() if applies), None)
 
 
@@ -83,7 +85,7 @@ class FoodGraph(ABC):
 
     @abstractmethod
     def amounts(self, nutrients: Sequence[str], *details: str) -> DataFrame:
-        """One row per edge to these nutrients: ``food_id``, ``nutrient``, ``amount``, the details."""
+        """The edges to these nutrients: ``food_id``, ``nutrient``, ``amount`` and the details."""
 
     def nutrient_nodes(self) -> DataFrame:
         units = constant(self.units, "map<string, string>")
@@ -120,7 +122,9 @@ class DerivedGraph(FoodGraph):
         known = [name for name in nutrients if name in self._nutrients]
         values = ", ".join(map(identifier, known))
         wide = self._rows.selectExpr(
-            "food_id", *self._expressions(details), f"cast(array({values}) AS array<double>) AS cells"
+            "food_id",
+            *self._expressions(details),
+            f"cast(array({values}) AS array<double>) AS cells",
         )
         cells = wide.selectExpr("*", "posexplode_outer(cells) AS (place, amount)")
         return cells.where("amount IS NOT NULL AND NOT isnan(amount)").selectExpr(
@@ -139,7 +143,8 @@ class DerivedGraph(FoodGraph):
         """Replace the whole stored graph, provided that node names are unique per label."""
         tables = DerivedGraph(materialize(self._rows), self._nutrients)._tables()
         with target.publishing() as version:
-            run_together(self.spark, *(partial(version.write, tables[name], name) for name in tables))
+            writes = (partial(version.write, table, name) for name, table in tables.items())
+            run_together(self.spark, *writes)
             stored = StoredGraph(version)
             names = stored.nodes().selectExpr("concat(label, ':', node_name) AS name")
             enforce({"nodes": (names, [unique("name")])})

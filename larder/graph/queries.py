@@ -14,7 +14,9 @@ from larder.staging.enrich import preview_sample
 from larder.staging.views import enriched_foods, listed_products
 
 
-def build_food_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_food_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the stored food graph and return all of its edges."""
     return _graph(spark, data_dir).publish(output_dataset(spark, output_dir, FOOD_GRAPH)).edges()
 
@@ -105,7 +107,9 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_families(tags.tag_network(_products(spark, data_dir)))
 
 
-def ingredient_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingredient_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the ingredient graph and return its product-to-ingredient edges."""
     target = output_dataset(spark, output_dir, "ingredient_graph")
     return publish_ingredient_graph(_products(spark, data_dir), target)

@@ -55,17 +55,15 @@ def category_breakdown(
 ) -> DataFrame:
     """The positive amounts of the given nutrients for all foods of a category, by source."""
     edges = graph.amounts(nutrients, "category", "source", "description")
-    return edges.where(f"category = {quote(category)} AND source IS NOT NULL AND amount > 0").select(
-        "category", "source", "food_id", "description", "nutrient", "amount"
-    )
+    wanted = edges.where(f"category = {quote(category)} AND source IS NOT NULL AND amount > 0")
+    return wanted.select("category", "source", "food_id", "description", "nutrient", "amount")
 
 
 def source_gaps(graph: FoodGraph, count: int = 50) -> DataFrame:
     """Each nutrient's mean in both sources, 0 without edges, with the widest gaps first."""
     # The nodes ride along as rows without an amount, so a nutrient without edges is reported too.
-    edges = stack(
-        [graph.amounts(list(graph.units), "source"), graph.nutrient_nodes().toDF("nutrient", "unit")]
-    )
+    nodes = graph.nutrient_nodes().selectExpr("name AS nutrient")
+    edges = stack([graph.amounts(list(graph.units), "source"), nodes])
     means = summarize(
         edges,
         ["nutrient"],

@@ -23,7 +23,8 @@ def category_statistics(enriched: DataFrame) -> DataFrame:
         for name, decimals in _DECIMALS.items()
         if name in present
     )
-    return summarize(enriched.where("category IS NOT NULL"), ["category"], "count(*) AS count", *means)
+    categorized = enriched.where("category IS NOT NULL")
+    return summarize(categorized, ["category"], "count(*) AS count", *means)
 
 
 def as_entries(statistics: DataFrame) -> DataFrame:

@@ -50,4 +50,5 @@ def tag_families(network: Network) -> DataFrame:
     """Each tag with its community, named by its first tag, and the size of that community."""
     members = communities(network).toDF("tag", "family")
     families = summarize(members, ["family"], "min(tag) AS community", "count(*) AS community_size")
-    return lookup(members, materialize_measured(families), ["family"], spread_by=["tag"]).drop("family")
+    named = lookup(members, materialize_measured(families), ["family"], spread_by=["tag"])
+    return named.drop("family")

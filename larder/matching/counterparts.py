@@ -15,13 +15,16 @@ from larder.vocabulary import MACRONUTRIENTS, OPEN_FOOD_FACTS, USDA
 def nearest_by_profile(enriched: DataFrame) -> DataFrame:
     """For each product with a plausible profile, the laboratory food nearest in macronutrients."""
     products, foods = _sides(with_plausible_profile(enriched), "food_id AS id", *MACRONUTRIENTS)
-    return nearest_neighbours(products, foods, MACRONUTRIENTS).toDF("food_id", "raw_food_id", "distance")
+    nearest = nearest_neighbours(products, foods, MACRONUTRIENTS)
+    return nearest.toDF("food_id", "raw_food_id", "distance")
 
 
 def closest_by_name(enriched: DataFrame, threshold: Fraction = Fraction(3, 10)) -> DataFrame:
     """For each product, the laboratory food with the most similar words, and the gap in sodium."""
     products, foods = _sides(
-        enriched, "struct(food_id, sodium_mg) AS id", f"array_distinct({words('description')}) AS tokens"
+        enriched,
+        "struct(food_id, sodium_mg) AS id",
+        f"array_distinct({words('description')}) AS tokens",
     )
     return best_matches(products, foods, threshold).selectExpr(
         "left_id.food_id",

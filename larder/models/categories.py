@@ -67,7 +67,8 @@ def predict_categories(products: DataFrame, dictionary: TagDictionary) -> DataFr
 
 
 def _classify(examples: DataFrame, classes: list[str]) -> DataFrame:
-    vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES).transform(examples)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
+    vectors = hashing.transform(examples)
     training = with_columns(
         vectors.where("known_category IS NOT NULL AND NOT held_out"),
         label=f"array_position({constant(classes, 'array<string>')}, known_category) - 1d",

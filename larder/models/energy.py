@@ -37,11 +37,11 @@ def energy_factors(enriched: DataFrame, min_foods: int = 20, penalty: float = 1)
     equations = summarize(foods, _GROUP, "count(*) AS food_count", *sums)
     fitted = _solve(equations.where(f"food_count >= {min_foods}"), list(_FACTORS.values()))
     factors = materialize_measured(fitted.select(*_GROUP, "food_count", *_FACTORS.values()))
-    error = " - ".join(["energy_kcal", *(f"{name} * {factor}" for name, factor in _FACTORS.items())])
+    explained = " + ".join(f"{name} * {factor}" for name, factor in _FACTORS.items())
     return summarize(
         lookup(foods, factors, _GROUP, spread_by=["file_pos"]),
         factors.frame.columns,
-        f"sqrt(avg(pow({error}, 2))) AS rmse",
+        f"sqrt(avg(pow(energy_kcal - ({explained}), 2))) AS rmse",
     )
 
 

@@ -31,7 +31,9 @@ log = logging.getLogger(__name__)
 # The normal equations take one pass over the data and memory in the square of this number.
 _VOCABULARY = 800
 
-_SCORE_NUTRIENTS = ("energy_kcal", "protein_g", "fat_g", "fiber_g", "sugar_g", "sodium_mg", "salt_g")
+_SCORE_NUTRIENTS = (
+    "energy_kcal", "protein_g", "fat_g", "fiber_g", "sugar_g", "sodium_mg", "salt_g"
+)
 _SCORE_ENTRIES = {name: ENTRY_NAMES[name] for name in _SCORE_NUTRIENTS} | {
     "saturated_fat_g": "saturated-fat",
     "energy_kj": "energy-kj",
@@ -63,7 +65,7 @@ def predict_scores(products: DataFrame) -> DataFrame:
 def impute_nutrients(
     products: DataFrame, nutrients: Sequence[str] = ("fiber_g", "magnesium_mg", "vitamin_c_mg")
 ) -> DataFrame:
-    """Per cleaned product and nutrient, the reported value and an estimate; logs the held-out errors.
+    """Per product and nutrient, the reported value and an estimate; logs the held-out errors.
 
     Each nutrient's logarithm is learned from the category, tags, name and other nutrients.
     """
@@ -89,7 +91,8 @@ def impute_nutrients(
     )
     result = materialize_measured(
         _regress(examples, labels).selectExpr(
-            "food_id", f"stack({len(nutrients)}, {cells}) AS (nutrient, reported, held_out, estimate)"
+            "food_id",
+            f"stack({len(nutrients)}, {cells}) AS (nutrient, reported, held_out, estimate)",
         ),
         **{
             name: f"avg(if(held_out AND nutrient = '{name}', abs(ln(estimate / reported)), NULL))"
@@ -120,7 +123,8 @@ def _regress(examples: DataFrame, labels: dict[str, str]) -> DataFrame:
 
 def _fit(examples: DataFrame, name: str, label: str) -> Transformer:
     training = with_columns(examples, label=f"double({label})").where("label IS NOT NULL")
-    allowed = [each for each in common_tokens(training, _VOCABULARY) if not each.startswith(f"{name}=")]
+    common = common_tokens(training, _VOCABULARY)
+    allowed = [token for token in common if not token.startswith(f"{name}=")]
     features = vectorizer(allowed, f"{name}_features")
     learner = LinearRegression(
         featuresCol=features.getOutputCol(),

@@ -51,5 +51,5 @@ def vectorizer(vocabulary: list[str], output: str) -> CountVectorizerModel:
 
 
 def one_partition_per_core(training: DataFrame) -> DataFrame:
-    """Every partition returns sums as large as the model, so their number must not follow the data."""
+    """Each partition returns sums as large as the model, so their number must stay bounded."""
     return training.coalesce(training.sparkSession.sparkContext.defaultParallelism)

@@ -37,7 +37,9 @@ def cluster_profiles(enriched: DataFrame, centres: Dataset, count: int = 12) ->
     else:
         assigned = with_columns(foods.frame, cluster_id="0")
     middles = (f"avg({name}) AS avg_{name}" for name in MACRONUTRIENTS)
-    stored = centres.publish(summarize(assigned, ["cluster_id"], "count(*) AS food_count", *middles))
+    stored = centres.publish(
+        summarize(assigned, ["cluster_id"], "count(*) AS food_count", *middles)
+    )
     squares = " + ".join(f"pow({name} - avg_{name}, 2)" for name in MACRONUTRIENTS)
     # There is one centre per cluster.
     return assigned.join(F.broadcast(stored), "cluster_id").selectExpr(

@@ -54,6 +54,5 @@ def _rename(rows: DataFrame, column: str, names: Measured, spread_by: str) -> Da
     """Replace the nodes in ``column`` by their entry in ``names``, if they have one."""
     table = names.narrowed(names.frame.toDF(column, "_renamed"))
     joined = lookup(rows, table, [column], spread_by=[spread_by], how="left")
-    return joined.selectExpr(
-        *(f"nvl(_renamed, {column}) AS {column}" if name == column else name for name in rows.columns)
-    )
+    renamed = f"nvl(_renamed, {column}) AS {column}"
+    return joined.selectExpr(*(renamed if name == column else name for name in rows.columns))

@@ -90,7 +90,8 @@ def count_violations(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) ->
 def _report(counted: DataFrame, readings: dict[int, list[list[str]]]) -> DataFrame:
     """Evaluate each slot's rules on its counted values. A row per slot covers empty tables."""
     by_slot = [readings.get(slot, []) for slot in range(max(readings) + 1)]
-    every_slot = counted.sparkSession.range(len(by_slot), numPartitions=1).selectExpr("int(id) AS slot", "0L AS copies")
+    numbers = counted.sparkSession.range(0, len(by_slot), numPartitions=1)
+    every_slot = numbers.selectExpr("int(id) AS slot", "0L AS copies")
     applied = stack([counted, every_slot]).selectExpr(
         "*", f"explode({constant(by_slot, 'array<array<array<string>>>')}[slot]) AS reading"
     )
@@ -101,7 +102,10 @@ def _report(counted: DataFrame, readings: dict[int, list[list[str]]]) -> DataFra
         WHEN reading[2] = 'Unique' THEN greatest(copies - 1, 0)
         ELSE if(in_parent, 0, copies) END"""
     return summarize(
-        named, ["table_name", "rule"], "sum(copies) AS rows_checked", f"sum({violations}) AS violations"
+        named,
+        ["table_name", "rule"],
+        "sum(copies) AS rows_checked",
+        f"sum({violations}) AS violations",
     )
 
 

@@ -51,7 +51,8 @@ def frequent_sets(
     promising = lookup(grown, pairs, ["a", "b"], spread_by=["rest"], how="semi")
     triples = summarize(_grow(promising, "c", total), ["a", "b", "c"], *counts).where(frequent)
 
-    columns = ("baskets", f"baskets / {total}d AS support", f"baskets / {total}d / expected AS lift")
+    support = f"baskets / {total}d"
+    columns = ("baskets", f"{support} AS support", f"{support} / expected AS lift")
     return pairs.frame.selectExpr("array(a, b) AS members", *columns).unionByName(
         triples.selectExpr("array(a, b, c) AS members", *columns)
     )

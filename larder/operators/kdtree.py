@@ -55,7 +55,7 @@ class KdTree:
 def nearest(
     queries: np.ndarray, targets: np.ndarray, radii: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's nearest target and its distance; -1 and the radius if none is nearer than that."""
+    """Each query's nearest target and its distance, or -1 and the radius if none is nearer."""
     tree = KdTree(targets, (len(targets) // _LEAF_POINTS).bit_length())
     members = dict(_grouped(np.arange(len(targets)), tree.leaves(targets)))
     found, distances = np.full(len(queries), -1), radii.copy()
@@ -63,7 +63,8 @@ def nearest(
     def search(rows: np.ndarray, leaves: np.ndarray) -> None:
         for leaf, visitors in _grouped(rows, leaves):
             candidates = members[leaf]
-            for block in np.array_split(visitors, len(visitors) * len(candidates) // _BLOCK_PAIRS + 1):
+            blocks = len(visitors) * len(candidates) // _BLOCK_PAIRS + 1
+            for block in np.array_split(visitors, blocks):
                 steps = queries[block, None] - targets[candidates]
                 squares = np.einsum("qtd,qtd->qt", steps, steps)
                 least = np.sqrt(squares.min(axis=1))

@@ -62,8 +62,8 @@ def nearest_neighbours(
     unanswered = queries.select("id", *axes, F.lit(float(within)).alias("distance"))
     first = materialize(visit(_with_cell(unanswered, axes, cells), onward=cells))
     second = visit(first.where("cell IS NOT NULL").drop("neighbour"), onward=None)
-    answers = first.unionByName(second).where("neighbour IS NOT NULL")
-    return keep_first(answers.select("id", "neighbour", "distance"), ["id"], ["distance", "neighbour"])
+    answers = first.unionByName(second).select("id", "neighbour", "distance")
+    return keep_first(answers.where("neighbour IS NOT NULL"), ["id"], ["distance", "neighbour"])
 
 
 def _with_cell(points: DataFrame, axes: Sequence[str], tree: KdTree) -> DataFrame:
@@ -77,7 +77,7 @@ def _with_cell(points: DataFrame, axes: Sequence[str], tree: KdTree) -> DataFram
 def _search(
     asking: pa.Table, offered: pa.Table, axes: Sequence[str], onward: KdTree | None
 ) -> pa.Table:
-    """Each query's answer in this tile, with a null cell, and a row per cell it must still visit."""
+    """Each query's answer in this tile, with a null cell, and a row per cell still to visit."""
     origins = _coordinates(asking, axes)
     found, distances = np.full(len(origins), -1), asking["distance"].to_numpy()
     if asking.num_rows and offered.num_rows:

@@ -100,7 +100,8 @@ def spread_labels(network: Network, seeds: DataFrame) -> DataFrame:
     while known.totals["open"] and known.totals["farthest"] == hops:
         if hops:
             settled.append(known.frame.where("hops IS NOT NULL"))
-            unsettled = known.narrowed(known.frame.where("hops IS NULL").selectExpr("node neighbour"))
+            waiting = known.frame.where("hops IS NULL").selectExpr("node AS neighbour")
+            unsettled = known.narrowed(waiting)
             routes = materialize(
                 lookup(routes, unsettled, ["neighbour"], spread_by=["node"], how="semi")
             )

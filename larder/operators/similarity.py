@@ -35,7 +35,10 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     Both sides have a unique ``id`` and distinct ``tokens`` without spaces, and are read more than
     once. Pairs of short sets are never listed; pairs with a long set go through a prefix join.
     """
-    sides = stack(_mentions(sets).selectExpr("token", f"{no} AS side") for no, sets in enumerate([left, right]))
+    sides = stack(
+        _mentions(sets).selectExpr("token", f"{no} AS side")
+        for no, sets in enumerate([left, right])
+    )
     counts = summarize(sides, ["token"], "count(*) AS frequency", "min(side) < max(side) AS shared")
     vocabulary = materialize_measured(counts.where("shared").drop("shared"))
     lefts, rights = run_together(
@@ -81,7 +84,9 @@ def _scored(pairs: DataFrame, threshold: Fraction) -> DataFrame:
 def _prepare(sets: DataFrame, vocabulary: Measured, threshold: Fraction) -> Measured:
     sharable = lookup(_mentions(sets), vocabulary, ["token"], spread_by=["id"])
     ranked = summarize(
-        sharable, ["id", "size"], "sort_array(collect_list(struct(frequency, token))).token AS tokens"
+        sharable,
+        ["id", "size"],
+        "sort_array(collect_list(struct(frequency, token))).token AS tokens",
     )
     return materialize_measured(
         ranked.where(f"size(tokens) >= {_least_overlap(threshold)}"),
@@ -143,4 +148,5 @@ def _subset_join(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
 
     smallest = keep_first(subsets(right, "right"), ["subset"], ["right_size", "right_id"])
     index = materialize_measured(smallest.drop("overlap"))
-    return _scored(lookup(subsets(left, "left"), index, ["subset"], spread_by=["left_id"]), threshold)
+    found = lookup(subsets(left, "left"), index, ["subset"], spread_by=["left_id"])
+    return _scored(found, threshold)

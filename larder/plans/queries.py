@@ -11,7 +11,9 @@ from larder.plans.staging import stage
 from larder.sources.deliveries import Deliveries
 
 
-def land_raw_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_raw_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the raw deliveries unchanged and report the rows, ids and content of each."""
     return land(spark, data_dir, _zones(spark, output_dir).landing)
 
@@ -29,7 +31,7 @@ def run_production(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def run_graph_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the deliveries, rebuild and validate the graph and statistics, and report their size."""
+    """Stage the deliveries, rebuild the graph and statistics, validate, and report their size."""
     zones = _zones(spark, output_dir)
     stage(spark, data_dir, zones.staging)
     entries = Deliveries(spark, data_dir).read("cache_entries")

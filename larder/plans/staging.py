@@ -26,7 +26,8 @@ def stage(
     landed = Deliveries(spark, landing_dir)
     landed.require("usda_foods", "off_products")
     usda, products, enriched = (
-        Dataset(spark, f"{staging_dir}/{name}") for name in (USDA_CLEANED, PRODUCTS_CLEANED, ENRICHED)
+        Dataset(spark, f"{staging_dir}/{name}")
+        for name in (USDA_CLEANED, PRODUCTS_CLEANED, ENRICHED)
     )
 
     def clean_laboratory_foods(target: Dataset) -> None:

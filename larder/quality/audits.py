@@ -14,7 +14,7 @@ from larder.vocabulary import OPEN_FOOD_FACTS, USDA
 
 
 def entry_profile(usda: DataFrame, export: DataFrame, aliases: DataFrame) -> DataFrame:
-    """For every nutrient name in either source: its meaning, and how often and how well it is given."""
+    """Per source and nutrient name: its meaning, and how often and how well it is given."""
     profiles = _entry_counts(
         usda, USDA, "food_nutrients.nutrient.name", "food_nutrients.amount"
     ).unionByName(_entry_counts(export, OPEN_FOOD_FACTS, "nutriments.name", "nutriments.`100g`"))
@@ -45,7 +45,7 @@ def _entry_counts(rows: DataFrame, source: str, names: str, values: str) -> Data
 
 
 def missing_tags(products: DataFrame, dictionary: TagDictionary) -> DataFrame:
-    """The tags that the dictionary lacks, ranked by how many products they would give a category."""
+    """The tags that the dictionary lacks, ranked by the products they would give a category."""
     tagged = products.selectExpr("file_pos", f"{label_set('categories_tags')} AS tag")
     mentions = dictionary.translate(tagged, "tag", "category", row_id="file_pos").selectExpr(
         "array_max(category) IS NULL AS uncovered", "inline(arrays_zip(tag, category))"
@@ -56,7 +56,8 @@ def missing_tags(products: DataFrame, dictionary: TagDictionary) -> DataFrame:
         "count(*) AS product_count",
         "count_if(uncovered) AS uncovered_count",
     )
-    return number_rows(counts, [F.desc("uncovered_count"), F.desc("product_count"), "tag"], "priority")
+    most_useful_first = [F.desc("uncovered_count"), F.desc("product_count"), "tag"]
+    return number_rows(counts, most_useful_first, "priority")
 
 
 def mapping_conflicts(products: DataFrame, dictionary: TagDictionary) -> DataFrame:

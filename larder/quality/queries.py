@@ -23,7 +23,8 @@ def flag_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nutrient values far outside the usual range of their category and source."""
     columns = ("source", "file_pos", "food_id", "category", *COMMON_NUTRIENTS)
-    return far_out_amounts(materialize(enriched_foods(Deliveries(spark, data_dir)).select(*columns)))
+    foods = enriched_foods(Deliveries(spark, data_dir)).select(*columns)
+    return far_out_amounts(materialize(foods))
 
 
 def nutrient_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def sodium_per_dish_type(enriched: DataFrame, dishes: DataFrame) -> DataFrame:
         ),
         lengths="collect_set(size(split(phrase, ' ')))",
     )
-    foods = enriched.selectExpr("source", "file_pos", "sodium_mg", f"{words('description')} AS words")
+    foods = enriched.selectExpr(
+        "source", "file_pos", "sodium_mg", f"{words('description')} AS words"
+    )
     mentions = foods.selectExpr(
         "* EXCEPT (words)", f"explode({_phrases('words', types.totals['lengths'])}) AS phrase"
     )

@@ -11,7 +11,7 @@ from larder.sources.scratch import Measured, materialize, materialize_measured
 
 
 class Expansion(NamedTuple):
-    """The basic ``foods`` of all sound dishes, and the ``cyclic`` dishes that cannot be resolved."""
+    """The basic ``foods`` of all sound dishes, and the ``cyclic`` dishes that have none."""
 
     foods: DataFrame
     cyclic: DataFrame
@@ -29,7 +29,11 @@ def expand_recipes(recipe_lines: DataFrame) -> Expansion:
     )
     paths = _all_paths(
         uses.selectExpr(
-            "dish_id", "sub_dish_id AS part", "grams / weight AS share", "1 AS depth", "true AS open"
+            "dish_id",
+            "sub_dish_id AS part",
+            "grams / weight AS share",
+            "1 AS depth",
+            "true AS open",
         )
     )
 
@@ -69,7 +73,9 @@ def _all_paths(uses: DataFrame) -> Measured:
         sound = _without_cyclic(paths.frame, paths)
         known = sound.unionByName(_cyclic(paths))
         onward = known.selectExpr("dish_id AS part", "struct(part, share, depth, open) AS next")
-        longer = lookup(sound.where("open"), paths.narrowed(onward), ["part"], spread_by=["dish_id"])
+        longer = lookup(
+            sound.where("open"), paths.narrowed(onward), ["part"], spread_by=["dish_id"]
+        )
         paths = _combine(
             longer.selectExpr(
                 "dish_id",

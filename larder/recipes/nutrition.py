@@ -53,7 +53,7 @@ class Cookbook:
         return self.dishes.join(sums, "dish_id", "left").fillna(0, subset=sums.columns)
 
     def versus_products(self, products: DataFrame) -> DataFrame:
-        """Protein, magnesium and vitamins per 100 g of each dish, beside its category's products."""
+        """Protein, magnesium and vitamins per 100 g of each dish and of its category's products."""
         premade = summarize(
             products.where("category != ''"),
             ["category"],
@@ -85,7 +85,10 @@ class Cookbook:
         known = materialize_measured(sums.join(self.dishes, "dish_id", "semi"))
         return lookup(amounts, known, ["dish_id"], spread_by=["fdc_id"]).selectExpr(
             *amounts.columns,
-            *(f"try_divide(100 * {name}, all_{name}) AS {share}" for name, share in _TRACED.items()),
+            *(
+                f"try_divide(100 * {name}, all_{name}) AS {share}"
+                for name, share in _TRACED.items()
+            ),
         )
 
     def top_ingredients(self, count: int = 5) -> DataFrame:

@@ -40,14 +40,14 @@ def sodium_by_dish_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_nested_recipes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Resolve nested dishes into grams of basic foods, quarantining those that lead into a cycle."""
+    """Resolve nested dishes into grams of basic foods; quarantine those leading into a cycle."""
     expansion = expand_recipes(Deliveries(spark, data_dir).read("recipe_lines"))
     output_dataset(spark, output_dir, "cyclic_dishes").publish(expansion.cyclic)
     return expansion.foods
 
 
 def nested_dish_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``dish_totals``, but following sub-dishes; dishes that lead into a cycle are left out."""
+    """The nutrient totals of all dishes that can be resolved, with their sub-dishes included."""
     totals = flatten(_cookbook(spark, data_dir)).totals().drop("dish_type", "category")
     return totals.withColumnsRenamed({"line_count": "food_count", "used_lines": "known_foods"})
 

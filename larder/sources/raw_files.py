@@ -27,7 +27,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet rows with a ``file_pos`` that follows file paths and row order, unless they have one."""
+    """Parquet rows with their own ``file_pos``, or one that follows file paths and row order."""
     export = spark.read.option("mergeSchema", "true").parquet(path)
     if "file_pos" in export.columns:
         return export

@@ -28,7 +28,9 @@ class TagDictionary:
         text = files(__package__).joinpath("default_tag_categories.csv").read_text("utf-8")
         pairs = list(csv.reader(line for line in text.splitlines() if not line.startswith("#")))
         numbered = spark.sql(f"SELECT posexplode({constant(pairs, 'array<array<string>>')})")
-        return cls(numbered.selectExpr("pos + 1L AS entry_no", "col[0] AS tag", "col[1] AS category"))
+        return cls(
+            numbered.selectExpr("pos + 1L AS entry_no", "col[0] AS tag", "col[1] AS category")
+        )
 
     @classmethod
     def of(cls, deliveries: Deliveries) -> "TagDictionary":

@@ -73,4 +73,5 @@ def with_numeric_nutrients(export: DataFrame) -> DataFrame:
     unreadable = " + ".join(
         f"int({text} IS NOT NULL AND {name} IS NULL)" for name, text in _TYPED_AMOUNTS.items()
     )
-    return with_columns(parsed, **filled, unreadable_count=unreadable).drop(*_TYPED_AMOUNTS.values())
+    numeric = with_columns(parsed, **filled, unreadable_count=unreadable)
+    return numeric.drop(*_TYPED_AMOUNTS.values())

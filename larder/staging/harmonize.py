@@ -5,7 +5,7 @@ import string
 from pyspark.sql import DataFrame
 
 from larder.functions.literals import constant, quote
-from larder.functions.numbers import finite_or, is_finite
+from larder.functions.numbers import finite_or, positive_or_null
 from larder.operators.columns import summarize
 from larder.operators.joins import lookup
 from larder.sources.scratch import measure
@@ -20,43 +20,63 @@ def harmonize(usda: DataFrame, export: DataFrame, aliases: DataFrame) -> DataFra
 
     Of several usable entries, one that is not in kJ wins, and then the last in the list.
     """
-    entries = _usda_entries(usda).unionByName(_product_entries(export)).where("quantity IS NOT NULL")
-    named = lookup(entries, measure(aliases), ["entry_name"], spread_by=["file_pos"])
-    unit = (
-        "translate(nvl(unit_name, default_unit), "
-        f"'{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    conversions = measure(_conversions(aliases))
+    entries = _usda_entries(usda).unionByName(_product_entries(export))
+    usable = lookup(
+        entries.where("quantity IS NOT NULL"),
+        conversions,
+        ["entry_name", "unit", "stated"],
+        spread_by=["file_pos"],
     )
-    with_units = named.selectExpr(
-        "*", f"{unit} AS unit", "substring_index(nutrient, '_', -1) AS target"
-    )
-    conversions = ", ".join(map(_converted, _SCALES))
-    converted = with_units.selectExpr("*", f"coalesce({conversions}) AS value")
     return summarize(
-        converted.where("value IS NOT NULL"),
+        usable,
         ["source", "file_pos", "nutrient"],
-        f"max_by(value, if(unit = 'kj', place, place + {2**31}L)) AS value_per_100g",
+        f"max_by(quantity * times / per, if(in_kj, place, place + {2**31}L)) AS value_per_100g",
     )
 
 
-def _converted(scale: dict[str, float]) -> str:
-    """The quantity in the target unit if the scale has both units, with a single rounding."""
-    given, wanted = (f"{constant(scale, 'map<string, double>')}[{u}]" for u in ("unit", "target"))
-    return f"if({wanted} >= {given}, quantity * ({wanted} / {given}), quantity / ({given} / {wanted}))"
+def _conversions(aliases: DataFrame) -> DataFrame:
+    """A row for each alias and convertible unit that an entry may state, and one for its default.
+
+    Either ``times`` or ``per`` is 1, so that converting rounds only once.
+    """
+    factors = [
+        {"given": given, "wanted": wanted, "times": max(new / old, 1), "per": max(old / new, 1)}
+        for scale in _SCALES
+        for given, old in scale.items()
+        for wanted, new in scale.items()
+    ]
+    kind = "array<struct<given: string, wanted: string, times: double, per: double>>"
+    options = aliases.selectExpr("*", f"inline({constant(factors, kind)})").where(
+        "wanted = substring_index(nutrient, '_', -1)"
+    )
+    ways = f"if(given = {_ascii_lower('default_unit')}, array(true, false), array(true))"
+    return options.selectExpr("*", f"explode({ways}) AS stated").selectExpr(
+        "entry_name",
+        "if(stated, given, '') AS unit",
+        "stated",
+        "nutrient",
+        "times",
+        "per",
+        "given = 'kj' AS in_kj",
+    )
 
 
 def _usda_entries(records: DataFrame) -> DataFrame:
-    return records.selectExpr("file_pos", "posexplode(food_nutrients) AS (place, entry)").selectExpr(
+    entries = records.selectExpr("file_pos", "posexplode(food_nutrients) AS (place, entry)")
+    return entries.selectExpr(
         f"{quote(USDA)} AS source",
         "file_pos",
         "place",
         "entry.nutrient.name AS entry_name",
-        "entry.nutrient.unit_name AS unit_name",
+        f"nvl({_ascii_lower('entry.nutrient.unit_name')}, '') AS unit",
+        "entry.nutrient.unit_name IS NOT NULL AS stated",
         f"{finite_or('entry.amount')} AS quantity",
     )
 
 
 def _product_entries(export: DataFrame) -> DataFrame:
-    serving = f"if({is_finite('serving_quantity')} AND serving_quantity > 0, serving_quantity, NULL)"
+    serving = positive_or_null(finite_or("serving_quantity"))
     entries = export.selectExpr(
         "file_pos", f"{serving} AS serving_g", "posexplode(nutriments) AS (place, entry)"
     )
@@ -66,6 +86,11 @@ def _product_entries(export: DataFrame) -> DataFrame:
         "file_pos",
         "place",
         "entry.name AS entry_name",
-        "string(NULL) AS unit_name",
+        "'' AS unit",
+        "false AS stated",
         f"{finite_or('entry.`100g`', from_serving)} AS quantity",
     )
+
+
+def _ascii_lower(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

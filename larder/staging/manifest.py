@@ -36,7 +36,8 @@ def _with_status(entries: DataFrame) -> DataFrame:
     received = entries.where("checksum IS NOT NULL")
 
     def earliest_with(column: str) -> DataFrame:
-        return keep_first(received, [column], _ARRIVAL).selectExpr("file_id", f"true AS new_{column}")
+        earliest = keep_first(received, [column], _ARRIVAL)
+        return earliest.selectExpr("file_id", f"true AS new_{column}")
 
     flagged = entries.join(earliest_with("checksum"), "file_id", "left")
     flagged = flagged.join(earliest_with("file_name"), "file_id", "left")

@@ -17,7 +17,9 @@ from larder.staging.usda import USDA_CLEANED, publish_usda
 from larder.staging.views import cleaned_products, enriched_foods
 
 
-def clean_usda_foods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_usda_foods(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stage the laboratory foods: flat, deduplicated and with 16 nutrient columns."""
     records = Deliveries(spark, data_dir).read("usda_foods")
     return publish_usda(records, output_dataset(spark, output_dir, USDA_CLEANED))

@@ -26,13 +26,16 @@ class GraphUpdates(StreamJob):
         self._edges = UpsertTable(
             spark,
             f"{folder}/edges",
-            "food_id string, edge_type string, target string, edit_id bigint, edited_at timestamp_ntz",
+            "food_id string, edge_type string, target string, "
+            "edit_id bigint, edited_at timestamp_ntz",
             ["food_id", "edge_type"],
             newest_first(),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        versions = with_columns(latest_versions(batch, self._dictionary), source=f"'{OPEN_FOOD_FACTS}'")
+        versions = with_columns(
+            latest_versions(batch, self._dictionary), source=f"'{OPEN_FOOD_FACTS}'"
+        )
         targets = ", ".join(
             f"'{link.edge_type}', if(is_deleted, NULL, {null_if_blank(link.enriched_column)})"
             for link in LINKS
@@ -50,7 +53,9 @@ class CategoryStatistics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dictionary: TagDictionary) -> None:
         super().__init__(folder)
         self._dictionary = dictionary
-        self._ledger = CategoryLedger(spark, folder, ("energy_kcal", "protein_g", "vitamin_density"))
+        self._ledger = CategoryLedger(
+            spark, folder, ("energy_kcal", "protein_g", "vitamin_density")
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._ledger.apply(with_vitamin_density(latest_versions(batch, self._dictionary)))

@@ -15,7 +15,7 @@ from larder.vocabulary import COMMON_NUTRIENTS, NUTRIENT_COLUMNS
 
 
 class ProductCleaning(StreamJob):
-    """The cleaned products from chunks of an export: per code, the earliest listing of any chunk."""
+    """The cleaned products from chunks of an export: per code, the earliest listing of all."""
 
     def __init__(self, spark: SparkSession, folder: str, dictionary: TagDictionary) -> None:
         super().__init__(folder)

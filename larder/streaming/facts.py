@@ -51,7 +51,9 @@ class FactLoad(StreamJob):
         keyed = lookup(
             cleaned.distinct(), self._food_keys, ["food_id"], spread_by=["edit_id"], how="left"
         )
-        arrived = materialize_measured(keyed, low="nvl(min(edit_id), 0)", high="nvl(max(edit_id), 0)")
+        arrived = materialize_measured(
+            keyed, low="nvl(min(edit_id), 0)", high="nvl(max(edit_id), 0)"
+        )
         facts = arrived.frame.where("food_key IS NOT NULL AND NOT is_deleted")
         rejected = arrived.frame.where("food_key IS NULL").selectExpr(
             "*", "if(food_id IS NULL, 'missing code', 'unknown code') AS reason"
@@ -69,7 +71,8 @@ class FactLoad(StreamJob):
 def _append_unseen(table: AppendTable, batch_id: int, edits: Measured) -> None:
     """Only the stored ids within the batch's range are read; file statistics skip the others."""
     ids = edits.narrowed(edits.frame.select("edit_id"))
-    nearby = table.read(before=batch_id).where("edit_id BETWEEN {low} AND {high}".format(**ids.totals))
+    low, high = edits.totals["low"], edits.totals["high"]
+    nearby = table.read(before=batch_id).where(f"edit_id BETWEEN {low} AND {high}")
     seen = lookup(nearby.select("edit_id"), ids, ["edit_id"], spread_by=["edit_id"], how="semi")
     unseen = lookup(edits.frame, ids.narrowed(seen), ["edit_id"], spread_by=["edit_id"], how="anti")
     table.write(batch_id, unseen)

@@ -39,7 +39,11 @@ class DailyQuality(StreamJob):
         super().__init__(folder)
         counts = ", ".join(f"{name} bigint" for name in ("edit_count", "product_count", *_FINDINGS))
         self._days = UpsertTable(
-            spark, f"{folder}/days", f"edit_date date, {counts}", ["edit_date"], [F.desc("edit_count")]
+            spark,
+            f"{folder}/days",
+            f"edit_date date, {counts}",
+            ["edit_date"],
+            [F.desc("edit_count")],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

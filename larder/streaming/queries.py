@@ -52,7 +52,9 @@ def stream_category_stats(
     return job.catch_up(deliveries.stream("product_edits"))
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fact_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append exactly one nutrition fact per edit of a product that the warehouse knows."""
     deliveries = Deliveries(spark, data_dir)
     folder = _folder(spark, output_dir, "edit_facts")

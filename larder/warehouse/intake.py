@@ -44,7 +44,9 @@ def measures(rows: DataFrame, *, corrected: bool = False) -> list[str]:
     """
     present = rows.columns
     origins = {name: name.replace("_mcg", "_ug") if corrected else name for name in MEASURES}
-    return [f"{origin if origin in present else '0d'} AS {name}" for name, origin in origins.items()]
+    return [
+        f"{origin if origin in present else '0d'} AS {name}" for name, origin in origins.items()
+    ]
 
 
 def named_facts(enriched: DataFrame, *, corrected: bool = False) -> DataFrame:

@@ -25,7 +25,9 @@ from larder.warehouse.intake import accepted, load_rules, named_facts
 from larder.warehouse.star import WAREHOUSE, described_facts, load_star, publish_long_facts
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the star schema and return its facts with the natural keys of their dimensions."""
     return described_facts(_star(spark, data_dir, output_dir))
 
@@ -45,7 +47,9 @@ def dim_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_dimension(Deliveries(spark, data_dir).read("product_edits"), "published_at")
 
 
-def insert_new_foods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insert_new_foods(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the unseen foods of a load to the food dimension, which starts as ``warehouse_foods``."""
     deliveries = Deliveries(spark, data_dir)
     target = output_dataset(spark, output_dir, "dim_food")

@@ -301,7 +301,9 @@ def match_products_to_raw_foods(rows, folder):
         assert (food_id in actual) == (best >= 0.3)
         if row := actual.get(food_id):
             assert row["similarity"] == similarities[row["raw_food_id"]] == best
-            assert row["sodium_gap_mg"] == product["sodium_mg"] - raw[row["raw_food_id"]]["sodium_mg"]
+            assert row["sodium_gap_mg"] == product["sodium_mg"] - raw[
+                row["raw_food_id"]
+            ]["sodium_mg"]
 
 
 def suggest_food_substitutes(rows, folder):
@@ -339,7 +341,9 @@ def suggest_food_substitutes(rows, folder):
 def predict_category(rows, folder):
     known = {entry["tag"]: entry["category"] for entry in expected_rows(folder, "tags_in_force")}
     assert {code: row["known_category"] for code, row in keyed(rows, "code").items()} == {
-        product["code"]: next((known[t] for t in product["categories_tags"] or [] if t in known), None)
+        product["code"]: next(
+            (known[t] for t in product["categories_tags"] or [] if t in known), None
+        )
         for product in expected_rows(folder, "listed_products")
     }
     assert {row["predicted_category"] for row in rows} <= set(known.values())

@@ -31,7 +31,7 @@ TAG_ROWS = [
 
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
-    """Rows are tuples, or dicts whose absent columns are null; ``schema`` may name an input table."""
+    """Rows are tuples, or dicts whose absent columns are null. ``schema`` may name a table."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(struct))
@@ -130,7 +130,9 @@ class HostileCatalogue:
 
     def text(self):
         words = self.some(self.WORDS, self.rarely(4, 40))
-        return self.rarely(self.pick([" ", ", ", "-"]).join(words), None, "\xa0", " Oil\n", "🍙é " * 90)
+        return self.rarely(
+            self.pick([" ", ", ", "-"]).join(words), None, "\xa0", " Oil\n", "🍙é " * 90
+        )
 
     def code(self):
         number = self.random.randint(1, 900)
@@ -145,7 +147,9 @@ class HostileCatalogue:
         typical = dict(zip(names, self.pick(self.PROFILES)), energy_kcal=300)
         for nutrient in self.shuffled([*NUTRIENTS, self.pick(NUTRIENTS)])[2:]:
             amount = typical.get(nutrient.column, 0) + self.random.randint(0, 24) / 8
-            yield nutrient, self.rarely(amount, None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -1.5, 4096.0)
+            yield nutrient, self.rarely(
+                amount, None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -1.5, 4096.0
+            )
 
     def record(self, place):
         units = ["g", "MG", "µg", "kJ", "KCAL", "IU", " g", None]
@@ -160,9 +164,15 @@ class HostileCatalogue:
 
     def release(self, number):
         def entry(nutrient, amount):
-            named = {"name": self.rarely(nutrient.usda_name, 5), "unitName": self.pick(["g", [], None])}
-            finite = amount if amount and abs(amount) < INFINITY else self.pick([None, "3", True, 2])
-            return self.rarely({"nutrient": self.rarely(named, "x", [named]), "amount": finite}, 1, None)
+            named = {
+                "name": self.rarely(nutrient.usda_name, 5), "unitName": self.pick(["g", [], None])
+            }
+            finite = amount if amount and abs(amount) < INFINITY else self.pick(
+                [None, "3", True, 2]
+            )
+            return self.rarely(
+                {"nutrient": self.rarely(named, "x", [named]), "amount": finite}, 1, None
+            )
 
         def food():
             whole = {
@@ -173,7 +183,9 @@ class HostileCatalogue:
             }
             return self.rarely(whole, {}, None, json.dumps(whole), [whole])
 
-        body = json.dumps({"FoundationFoods": [food() for _ in range(4)]}, indent=self.pick([None, 1]))
+        body = json.dumps(
+            {"FoundationFoods": [food() for _ in range(4)]}, indent=self.pick([None, 1])
+        )
         broken = (None, "", body[:-1], body + "x", body * 2, f"[{body}]", body.replace('"', "'"))
         body = self.hot('{"FoundationFoods": 3}', self.hot(self.pick(broken), body))
         return number, self.pick("abcdefgh"), datetime(2025, 10, self.random.randint(1, 4)), body
@@ -189,10 +201,16 @@ class HostileCatalogue:
             "product_name": self.rarely(names, None, [], [None]),
             "brands": self.hot("Acme", self.pick([None, "", " ", "acme ", *self.WORDS])),
             "categories_tags": self.rarely(
-                self.some(tags, 4), None, [None], ["y:1", "y:2"], *[[f"x:{link}", f"x:{link + 1}"]] * 5
+                self.some(tags, 4),
+                None,
+                [None],
+                ["y:1", "y:2"],
+                *[[f"x:{link}", f"x:{link + 1}"]] * 5,
             ),
             "main_category": self.category(),
-            "ingredients_tags": self.rarely(self.shuffled(pantry)[link % 4 :] + ["", None, "d"], None),
+            "ingredients_tags": self.rarely(
+                self.shuffled(pantry)[link % 4 :] + ["", None, "d"], None
+            ),
             "serving_quantity": self.pick([30.0, 0.0, None, NAN, -5.0]),
             "nutrition_score": self.pick([None, self.random.randint(-10, 30)]),
             "last_modified": self.rarely(datetime(2024, 1, self.random.randint(1, 5)), None),
@@ -201,7 +219,9 @@ class HostileCatalogue:
 
     def flat_listing(self, place):
         names = [None, "", "7 up", "[1] x", "1664", '{"en": "b", "main": 3}', '[2, {"text": "a"}]']
-        amounts = [None, "", " 1.5\xa0", "1,5", ".5", "3.", "-2E2", "3d", "NaN", "1e999", "٣", "4\n"]
+        amounts = [
+            None, "", " 1.5\xa0", "1,5", ".5", "3.", "-2E2", "3d", "NaN", "1e999", "٣", "4\n"
+        ]
         row = (place, self.code(), self.pick(names), None, self.category())
         return (*row, *self.random.choices(amounts, k=7))
 
@@ -210,7 +230,9 @@ class HostileCatalogue:
         row = self.listing(None) | {
             "edit_id": (number * 37) % 1009,
             "edited_at": edited_at,
-            "published_at": edited_at + timedelta(microseconds=self.pick([0, 3.6e9, 3.6e9 + 1, 1e12])),
+            "published_at": edited_at + timedelta(
+                microseconds=self.pick([0, 3.6e9, 3.6e9 + 1, 1e12])
+            ),
             "is_deleted": self.pick([None, False, False, True]),
         }
         if number % 40 == 1:
@@ -226,10 +248,12 @@ class HostileCatalogue:
         dish = self.hot(1, self.random.randint(0, 55))
         grams = self.rarely(self.random.randint(1, 400) / 2, None, 0.0, -5.0, NAN, INFINITY)
         part = self.rarely(None, self.random.randint(0, 60))
-        return dish, self.pick([1, 2, None]), None if part and dish % 3 else self.fdc_id(), part, grams
+        return dish, self.pick(
+            [1, 2, None]
+        ), None if part and dish % 3 else self.fdc_id(), part, grams
 
     def nested_lines(self):
-        """A deep chain, a long cycle with a dish that leads into it, and a dish that uses itself."""
+        """A deep chain, a long cycle with a dish leading into it, and a dish that uses itself."""
         uses = [(dish, dish + 1) for dish in (*range(100, 120), *range(200, 211))]
         uses += [(100, 110), (211, 201), (300, 300)]
         foods = [(dish, 1, dish % 5, None, 10.0) for dish in (*range(100, 121), 200, 300)]
@@ -257,16 +281,22 @@ def worked_example(folder: Path) -> str:
         folder,
         usda_foods=[
             record(9, 1, "Copy", "Sweets"),
-            record(1, 1, " Olive OIL ", "Fats and Oils", [*oil, ("Vitamin E (alpha-tocopherol)", 14)]),
+            record(
+                1, 1, " Olive OIL ", "Fats and Oils", [*oil, ("Vitamin E (alpha-tocopherol)", 14)]
+            ),
             record(2, 2, "Apple", "Fruits", apple),
             record(3, 3, None, "Sweets"),
             record(4, 3, "Sugar", "Sweets"),
             record(5, 4, "Water"),
         ],
         off_products=[
-            listing(1, "007", " Butter ", butter, brands="Acme", categories_tags=["x", "en:butters"]),
+            listing(
+                1, "007", " Butter ", butter, brands="Acme", categories_tags=["x", "en:butters"]
+            ),
             listing(2, "007", "Copy"),
-            listing(3, "008", "", cake, brands="Acme, Co", categories_tags=["en:cakes", "en:milks"]),
+            listing(
+                3, "008", "", cake, brands="Acme, Co", categories_tags=["en:cakes", "en:milks"]
+            ),
             listing(4, "009"),
         ],
     )

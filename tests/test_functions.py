@@ -68,7 +68,9 @@ def test_literals_survive_quotes_backslashes_and_variables(spark):
 
 def test_is_json_takes_only_one_whole_standard_value(spark):
     valid = ["0", "-1.5e3", " null\n", '"a"', "[]", '{"a": 1, "a": {"b": [2]}}']
-    invalid = ["", "7 up", "[1] x", "{} {}", "1, 2", "1]", "0042", "[NaN]", "{'a': 1}", "[1,]", '"\t"']
+    invalid = [
+        "", "7 up", "[1] x", "{} {}", "1, 2", "1]", "0042", "[NaN]", "{'a': 1}", "[1,]", '"\t"'
+    ]
     assert_maps(spark, is_json("x"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
@@ -89,7 +91,9 @@ def test_names_in_plain_and_json_text(spark):
 
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.sampled_from(["", "main", "en", ',"{', "é\n"]),
-    lambda inner: st.lists(inner) | st.dictionaries(st.sampled_from(["lang", "text", "main", "en"]), inner),
+    lambda inner: st.lists(inner) | st.dictionaries(
+        st.sampled_from(["lang", "text", "main", "en"]), inner
+    ),
     max_leaves=12,
 )
 
@@ -102,9 +106,13 @@ def test_json_names_agree_with_a_plain_reading(spark, values):
             return next((value[key] for key in keys if isinstance(value.get(key), str)), None)
         entries = [e for e in value if isinstance(e, dict)] if isinstance(value, list) else []
         entries.sort(key=lambda entry: (entry.get("lang") != "main", entry.get("lang") != "en"))
-        return next((e["text"] for e in entries if isinstance(e.get("text"), str) and e["text"]), None)
+        return next(
+            (e["text"] for e in entries if isinstance(e.get("text"), str) and e["text"]), None
+        )
 
-    assert evaluate(spark, name_from_text("x"), map(json.dumps, values)) == list(map(expected, values))
+    assert evaluate(
+        spark, name_from_text("x"), map(json.dumps, values)
+    ) == list(map(expected, values))
 
 
 @pytest.mark.parametrize(

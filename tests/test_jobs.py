@@ -45,7 +45,9 @@ def test_landing_keeps_every_value_and_replaces_earlier_copies(spark, example, h
     land(spark, example, str(tmp_path))
     land(spark, hostile, str(tmp_path))
     for table in ("usda_foods", "usda_releases", "off_products"):
-        raw, landed = (Deliveries(spark, str(at)).read_as_delivered(table) for at in (hostile, tmp_path))
+        raw, landed = (
+            Deliveries(spark, str(at)).read_as_delivered(table) for at in (hostile, tmp_path)
+        )
         assert landed.schema == raw.schema
         assert rows(landed, "to_json(struct(*))") == rows(raw, "to_json(struct(*))")
 
@@ -73,7 +75,9 @@ def test_staging_redoes_only_what_new_input_affects(spark, tmp_path):
     assert datasets(published(zone) - before) == ["enriched_food_data", "openfoodfacts_cleaned"]
 
 
-def test_a_stopped_run_continues_with_its_first_unfinished_task(spark, example, tmp_path, monkeypatch):
+def test_a_stopped_run_continues_with_its_first_unfinished_task(
+    spark, example, tmp_path, monkeypatch
+):
     root = str(tmp_path)
     fail(monkeypatch, staging, "publish_products", times=3)
     fail(monkeypatch, production, "load_star", times=3)
@@ -130,7 +134,15 @@ def test_from_downloaded_files_to_sql_on_the_command_line(spark, downloads, tmp_
     cli.main(["stage", root, "--max-products", "1"])
     cli.main(["stage", root])
     cli.main(["produce", root, "--at", "2026-01-25T12:00:00"])
-    cli.main(["sql", root, "SELECT food_name, category_name FROM mart_nutrition_overview", "--save", answer])
+    cli.main(
+        [
+            "sql",
+            root,
+            "SELECT food_name, category_name FROM mart_nutrition_overview",
+            "--save",
+            answer,
+        ]
+    )
     assert rows(spark.read.parquet(answer)) == [
         ("early", "beverages"),
         ("first", "unknown"),
@@ -142,7 +154,9 @@ def test_from_downloaded_files_to_sql_on_the_command_line(spark, downloads, tmp_
     shown = capsys.readouterr().out
     assert "brand Other" in shown and "brand Early" not in shown
     cli.main(["obsolete", root])
-    assert [Path(line).parent.name for line in capsys.readouterr().out.split()] == ["enriched_food_data"]
+    assert [
+        Path(line).parent.name for line in capsys.readouterr().out.split()
+    ] == ["enriched_food_data"]
 
 
 def test_a_malformed_download_is_not_landed(spark, downloads, tmp_path):

@@ -21,7 +21,9 @@ def products(spark):
         spark,
         "off_products",
         [
-            listing(no, str(no), name, [("fiber", fiber)], categories_tags=[tag], nutrition_score=score)
+            listing(
+                no, str(no), name, [("fiber", fiber)], categories_tags=[tag], nutrition_score=score
+            )
             for no, (name, tag, fiber, score) in enumerate(kinds)
         ],
     )
@@ -30,7 +32,9 @@ def products(spark):
 def test_categories_ignore_the_tags_of_held_out_products(products, dictionary):
     tags = f"if({HELD_OUT}, array('en:oils'), categories_tags)"
     predicted = predict_categories(with_columns(products, categories_tags=tags), dictionary)
-    assert set(rows(predicted, "code % 2", "predicted_category")) == {(0, "dairy"), (1, "Baked Products ")}
+    assert set(rows(predicted, "code % 2", "predicted_category")) == {
+        (0, "dairy"), (1, "Baked Products ")
+    }
     assert set(rows(predicted.where("held_out"), "known_category")) == {("fats and oils",)}
 
 
@@ -42,7 +46,9 @@ def test_scores_ignore_held_out_labels(products):
 
 def test_an_estimate_never_sees_its_own_nutrient(products, dictionary):
     cleaned = clean_products(products, dictionary)
-    estimated = impute_nutrients(with_columns(cleaned, fiber_g=f"if({HELD_OUT}, 9 - fiber_g, fiber_g)"))
+    estimated = impute_nutrients(
+        with_columns(cleaned, fiber_g=f"if({HELD_OUT}, 9 - fiber_g, fiber_g)")
+    )
     assert sorted(set(rows(estimated, "nutrient", "food_id % 2", "estimate")))[:4] == [
         ("fiber_g", 0, approx(1, rel=0.1)),
         ("fiber_g", 1, approx(8, rel=0.1)),
@@ -54,13 +60,17 @@ def test_an_estimate_never_sees_its_own_nutrient(products, dictionary):
 def test_a_single_training_product_is_enough(products, dictionary):
     single = products.where(f"NOT {HELD_OUT} AND nutrition_score = 20").limit(1)
     assert rows(predict_scores(single), "predicted_score") == [(20,)]
-    assert rows(predict_categories(single, dictionary), "predicted_category") == [("Baked Products ",)]
+    assert rows(
+        predict_categories(single, dictionary), "predicted_category"
+    ) == [("Baked Products ",)]
 
 
 def test_substitutes_prefer_foods_with_the_same_links(spark, tmp_path):
     def dairy(number, code, sodium, fat, ingredient):
         amounts = [("sodium", sodium), ("fat", fat)]
-        return listing(number, code, code, amounts, categories_tags=["en:milks"], ingredients_tags=[ingredient])
+        return listing(
+            number, code, code, amounts, categories_tags=["en:milks"], ingredients_tags=[ingredient]
+        )
 
     folder = write_tables(
         tmp_path,

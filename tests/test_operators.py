@@ -27,7 +27,13 @@ from larder.operators.diff import diff_tables
 from larder.operators.joins import lookup, tiled_join
 from larder.operators.neighbours import nearest_neighbours
 from larder.operators.networks import Network, communities, page_rank
-from larder.operators.ordering import balanced_head, head_rows, keep_first, number_rows, top_per_group
+from larder.operators.ordering import (
+    balanced_head,
+    head_rows,
+    keep_first,
+    number_rows,
+    top_per_group,
+)
 from larder.operators.quantiles import exact_quantiles
 from larder.operators.sequences import scan_blocks, split_into_blocks
 from larder.operators.similarity import best_matches, similar_pairs
@@ -127,7 +133,9 @@ def test_exact_quantiles_equal_numpy(spark, large, values):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(spark, large, how):
     table = keyed_rows(spark, ["hot"] * 200 + [None] * 80 + ["unknown"] * 60 + ["a", "b"])
-    names = frame(spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "")])
+    names = frame(
+        spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "")]
+    )
     joined = lookup(table, measure(names), ["key"], spread_by=["place"], how=how)
     assert "SortMergeJoin" in physical_plan(joined)
     assert rows(joined) == rows(table.join(names, "key", how))
@@ -156,10 +164,15 @@ def test_tiled_join_meets_every_pair_once_and_spreads_them(spark, large):
 
 
 def test_violations_are_counted_per_rule(spark):
-    table = frame(spark, "id string", [("a",), ("a",), ("a",), (None,), (None,), ("🍙🍙",), ("long",)])
+    table = frame(
+        spark, "id string", [("a",), ("a",), ("a",), (None,), (None,), ("🍙🍙",), ("long",)]
+    )
     parent = frame(spark, "id string", [("a",), ("a",), ("unused",)])
     rules = [not_null("id"), unique("id"), max_length("id", 2), one_of("id", ["a", "long"])]
-    tables = {"t": (table, [*rules, ForeignKey("known", "id", parent)]), "none": (table.limit(0), rules[:1])}
+    tables = {
+        "t": (table, [*rules, ForeignKey("known", "id", parent)]),
+        "none": (table.limit(0), rules[:1]),
+    }
     assert rows(count_violations(tables)) == [
         ("none", "id_not_null", 0, 0),
         ("t", "id_exists", 7, 3),
@@ -198,7 +211,9 @@ def test_page_rank_keeps_its_tolerance_on_slowly_mixing_graphs(spark):
     star = [(100, 101 + leaf, 1) for leaf in range(60)] + [(200, 201, 10**9)]
     network = Network(frame(spark, "a int, b int, weight bigint", path + star))
     scores = dict(rows(page_rank(network, tolerance=1e-3), "node", "score"))
-    assert scores == pytest.approx(brute_force.page_rank(brute_force.adjacency(path + star)), rel=1e-3)
+    assert scores == pytest.approx(
+        brute_force.page_rank(brute_force.adjacency(path + star)), rel=1e-3
+    )
 
 
 def test_communities_are_never_worse_than_no_split(spark):
@@ -223,9 +238,15 @@ def test_set_joins_miss_nothing(spark, threshold):
     lefts, rights = random_sets(1, 80), random_sets(2, 40)
     left, right = (frame(spark, "id int, tokens array<string>", each) for each in (lefts, rights))
     scored = [(a, b, jaccard(x, y)) for (a, x), (b, y) in combinations(lefts, 2)]
-    assert rows(similar_pairs(left, threshold)) == [(a, b, float(s)) for a, b, s in scored if s >= threshold]
-    best = [max(((a, b, jaccard(x, y)) for b, y in rights), key=lambda row: row[2]) for a, x in lefts]
-    assert rows(best_matches(left, right, threshold)) == [(a, b, float(s)) for a, b, s in best if s >= threshold]
+    assert rows(similar_pairs(left, threshold)) == [
+        (a, b, float(s)) for a, b, s in scored if s >= threshold
+    ]
+    best = [
+        max(((a, b, jaccard(x, y)) for b, y in rights), key=lambda row: row[2]) for a, x in lefts
+    ]
+    assert rows(best_matches(left, right, threshold)) == [
+        (a, b, float(s)) for a, b, s in best if s >= threshold
+    ]
 
 
 @given(st.integers(1, 700), st.integers(1, 4), st.sampled_from([2, 1000]))
@@ -242,11 +263,14 @@ def test_nearest_neighbours_with_a_crowded_spot_and_a_radius(spark, large):
     chance = random.Random(5)
 
     def points(count):
-        return [(no, *((1.0, 1.0) if no % 3 == 0 else (chance.uniform(0, 30), chance.uniform(0, 30)))) for no in range(count)]
+        spread = [(no, chance.uniform(0, 30), chance.uniform(0, 30)) for no in range(count)]
+        return [point if point[0] % 3 else (point[0], 1.0, 1.0) for point in spread]
 
     queries, targets = points(300), points(120)
     tables = (frame(spark, "id int, x double, y double", each) for each in (queries, targets))
     nearest = [(q[0], *min((math.dist(q[1:], t[1:]), t[0]) for t in targets)) for q in queries]
     assert rows(nearest_neighbours(*tables, ["x", "y"], within=2)) == [
-        (query, target, pytest.approx(distance)) for query, distance, target in nearest if distance < 2
+        (query, target, pytest.approx(distance))
+        for query, distance, target in nearest
+        if distance < 2
     ]

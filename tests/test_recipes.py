@@ -13,15 +13,21 @@ from tests.support import rows
 def test_nested_dishes_are_scaled_and_cycles_set_aside(spark, example):
     dressing = [(1, 1, 1, None, 30.0), (1, 2, 4, None, 70.0)]
     salad = [(2, 1, 2, None, 200.0), (2, 2, None, 1, 50.0), (2, 3, 1, None, 5.0)]
-    cyclic = [(3, 1, None, 4, 1.0), (4, 1, None, 3, 1.0), (5, 1, None, 3, 1.0), (5, 2, 1, None, 1.0)]
+    cyclic = [
+        (3, 1, None, 4, 1.0), (4, 1, None, 3, 1.0), (5, 1, None, 3, 1.0), (5, 2, 1, None, 1.0)
+    ]
     lines = frame(spark, "recipe_lines", dressing + salad + salad + cyclic)
     expansion = expand_recipes(lines)
     assert rows(expansion.cyclic) == [(3,), (4,), (5,)]
-    assert rows(expansion.foods.where("dish_id > 1")) == [(2, 1, 20, 0), (2, 2, 200, 0), (2, 4, 35, 1)]
+    assert rows(expansion.foods.where("dish_id > 1")) == [
+        (2, 1, 20, 0), (2, 2, 200, 0), (2, 4, 35, 1)
+    ]
 
     dishes = frame(spark, "dishes", [(2, "Apple salad", "salad", None)])
     cookbook = flatten(Cookbook(dishes, lines, cleaned_usda(Deliveries(spark, example))))
-    assert rows(cookbook.totals(), "total_grams", "energy_kcal", "fat_g") == [approx((255, 560, 18))]
+    assert rows(cookbook.totals(), "total_grams", "energy_kcal", "fat_g") == [
+        approx((255, 560, 18))
+    ]
     assert rows(cookbook.contributions(), "fdc_id", "fat_pct", "sugar_pct") == [
         (1, 100, None),
         (2, 0, None),

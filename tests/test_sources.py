@@ -54,7 +54,9 @@ def test_only_a_local_session_may_do_without_a_checkpoint_folder(spark, monkeypa
 
 
 def test_measured_size_counts_long_values(spark):
-    table = frame(spark, "text string, tags array<string>", [("é" * 500, ["x" * 2000]), (None, None)])
+    table = frame(
+        spark, "text string, tags array<string>", [("é" * 500, ["x" * 2000]), (None, None)]
+    )
     for measured in (scratch.measure(table), scratch.materialize_measured(table)):
         assert measured.rows == 2
         assert 3000 < measured.size < 3200
@@ -71,7 +73,9 @@ def test_a_replayed_batch_replaces_itself(spark, tmp_path):
 
 
 def test_compaction_drops_replaced_rows_and_keeps_the_result(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, age int", ["id"], ["age"], compact_every=2)
+    table = UpsertTable(
+        spark, str(tmp_path), "id bigint, age int", ["id"], ["age"], compact_every=2
+    )
     for batch_id, age in enumerate([5, 3, 9, 1, 4]):
         table.upsert(batch_id, spark.range(batch_id + 1).selectExpr("id", f"{age} AS age"))
     assert rows(table.read()) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
@@ -123,7 +127,9 @@ def test_database_round_trip_keeps_every_value_and_enforces_keys(spark):
 
 def test_database_settings_stay_out_of_logs_and_shape_the_tables(spark):
     # The address and the password are made up; no connection is opened.
-    made_up = {"spark.larder.jdbc.url": "jdbc:postgresql:x", "spark.larder.jdbc.password": "made-up"}
+    made_up = {
+        "spark.larder.jdbc.url": "jdbc:postgresql:x", "spark.larder.jdbc.password": "made-up"
+    }
     with configured(spark, made_up):
         database = Database.from_settings(spark)
     assert database.properties == {"password": "made-up"}

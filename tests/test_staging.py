@@ -107,10 +107,14 @@ def test_text_names_text_amounts_and_flat_columns(spark, dictionary):
 
 def test_the_default_dictionary_lets_later_entries_win(spark):
     dictionary = TagDictionary.default(spark)
-    tags = frame(spark, "id int, tags array<string>", [(1, ["en:peppers", "EN:FRUITS", "en:milks"])])
+    tags = frame(
+        spark, "id int, tags array<string>", [(1, ["en:peppers", "EN:FRUITS", "en:milks"])]
+    )
     translated = dictionary.translate(tags, "tags", "found", row_id="id").first().found
     assert translated == ["spices and herbs", None, "dairy and egg products"]
-    assert rows(dictionary.entries, "count(DISTINCT tag)", "count(DISTINCT category)") == [(111, 19)]
+    assert rows(
+        dictionary.entries, "count(DISTINCT tag)", "count(DISTINCT category)"
+    ) == [(111, 19)]
 
 
 def test_a_question_reads_only_the_columns_it_needs(spark, example):
@@ -140,7 +144,8 @@ def releases(spark, *files):
 def test_broken_documents_are_set_aside_and_wrong_types_are_null(spark):
     # These damaged documents are made up for the test.
     sound = """{"FoundationFoods": [7, {"fdcId": "1", "description": "a", "description": "\\u00e9",
-        "foodNutrients": ["x", {"nutrient": 3, "amount": 2}, {"nutrient": {"name": "Ash"}, "amount": "2"}]}]}"""
+        "foodNutrients": ["x", {"nutrient": 3, "amount": 2},
+        {"nutrient": {"name": "Ash"}, "amount": "2"}]}]}"""
     bodies = [sound, None, sound[:-1], sound + "x", f"[{sound}]", "{}"]
     documents = releases(spark, *((no, "f", 1, body) for no, body in enumerate(bodies)))
     assert rows(broken_documents(documents), "file_id", "reason") == [

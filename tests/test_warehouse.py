@@ -87,7 +87,9 @@ def test_strict_lookup_aborts_on_an_unknown_food(spark, example):
         queries.resolve_fact_keys(spark, example, strict=True).collect()
 
 
-@pytest.mark.parametrize("name", ["nutrient_comparison", "fat_gap_by_category", "sodium_comparison"])
+@pytest.mark.parametrize(
+    "name", ["nutrient_comparison", "fat_gap_by_category", "sodium_comparison"]
+)
 def test_reports_come_in_order(spark, sample_tables, name):
     folder = str(sample_tables / "sf0.001")
     expected = [tuple(row.values())[:2] for row in expected_rows(folder, name)]
