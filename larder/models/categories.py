@@ -20,10 +20,12 @@ from larder.operators.columns import with_columns
 from larder.sources.scratch import materialize_measured
 from larder.staging.dictionary import TagDictionary, first_category
 from larder.staging.products import ENTRY_NAMES, declared_amounts
+from larder.vocabulary import MACRONUTRIENTS
 
 log = logging.getLogger(__name__)
 
 _FEATURES = 2**15
+_ENTRIES = {name: ENTRY_NAMES[name] for name in (*MACRONUTRIENTS, "energy_kcal", "sodium_mg")}
 
 
 def predict_categories(products: DataFrame, dictionary: TagDictionary) -> DataFrame:
@@ -37,10 +39,10 @@ def predict_categories(products: DataFrame, dictionary: TagDictionary) -> DataFr
         word_tokens(ALL_NAMES),
         labelled_token("brand", "brands"),
         "ingredients_tags",
-        amount_tokens(ENTRY_NAMES),
+        amount_tokens(_ENTRIES),
     )
     examples = materialize_measured(
-        declared_amounts(translated, **ENTRY_NAMES).selectExpr(
+        declared_amounts(translated, **_ENTRIES).selectExpr(
             "code",
             f"{first_category('mapped')} AS known_category",
             f"known_category IS NOT NULL AND {HELD_OUT} AS held_out",

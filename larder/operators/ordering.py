@@ -15,6 +15,9 @@ Order = Sequence[str | Column]
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
+# Sampled rows expected within the head of a table; enough that twice as many all but never are.
+_CUTOFF_SAMPLE = 50
+
 
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Order, count: int, place: str = "place"
@@ -59,14 +62,24 @@ def number_rows(frame: DataFrame, order: Order, name: str, *, after: int = 0) ->
     return ranges.frame.withColumn(name, F.expr(number))
 
 
-def head_rows(frame: DataFrame, order: Order, count: int, name: str = "row_no") -> DataFrame:
-    """The first ``count`` rows, numbered from 1; all rows if ``count`` is 0 or less."""
-    numbered = number_rows(frame, order, name)
-    return numbered.where(f"{name} <= {count}") if count > 0 else numbered
+def head_rows(frame: DataFrame, position: str, count: int, name: str = "row_no") -> DataFrame:
+    """The first ``count`` rows by a unique column, numbered from 1; all if ``count`` is 0 or less.
+
+    A sample locates a position about twice as far in, so only that part of the table is sorted.
+    """
+    if count > 0:
+        marks = min(count, _CUTOFF_SAMPLE)
+        sample = frame.select(position).sample(marks / count, seed=0)
+        cutoff = sample.orderBy(position).offset(2 * marks).first()
+        if cutoff:
+            head = _numbered_head(frame.where(F.col(position) < cutoff[0]), [position], count, name)
+            if head.count() == count:
+                return head
+    return _numbered_head(frame, [position], count, name)
 
 
 def balanced_head(
-    frame: DataFrame, group: str, order: Order, per_group: int, total: int, name: str = "sample_no"
+    frame: DataFrame, group: str, position: str, per_group: int, total: int, name: str = "sample_no"
 ) -> DataFrame:
     """A repeatable sample: the first rows of each group, groups in order, cut to ``total``.
 
@@ -74,8 +87,13 @@ def balanced_head(
     """
     if group in frame.columns:
         grouped = frame.where(F.col(group).isNotNull())
-        leaders = top_per_group(grouped, [group], order, per_group, name).drop(name)
-        sample = head_rows(leaders, [group, *order], total, name)
+        leaders = top_per_group(grouped, [group], [position], per_group, name).drop(name)
+        sample = _numbered_head(leaders, [group, position], total, name)
         if not sample.isEmpty() or not grouped.isEmpty():
             return sample
-    return head_rows(frame, order, total, name)
+    return head_rows(frame, position, total, name)
+
+
+def _numbered_head(frame: DataFrame, order: Order, count: int, name: str) -> DataFrame:
+    numbered = number_rows(frame, order, name)
+    return numbered.where(f"{name} <= {count}") if count > 0 else numbered

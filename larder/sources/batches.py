@@ -1,6 +1,7 @@
 """Tables that grow by one batch at a time, at a cost that follows the batch and not the table."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,27 +32,30 @@ class AppendTable:
         self._compactions = Dataset(spark, f"{folder}/compacted")
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch; all batches with a lower number must be final."""
+        """Store a batch in which every row counts; all batches with a lower number must be final."""
         self._compact_if_due(batch_id)
         with self._batches.publishing(batch_id) as version:
             version.write(rows.select(StructType.fromDDL(self._schema).names))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it was before a batch."""
-        return self.resolve(self.scan(before))
+        folders = list(chain(*self._folders(before)))
+        return self.resolve(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def scan(self, before: int | None = None) -> DataFrame:
         """The stored rows as they were written, so that a filter can precede ``resolve``."""
-        compacted, loose = self._folders(before)
-        if not compacted and not loose:
-            return empty_table(self._spark, self._schema)
-        paths = (f"{folder}/{MAIN}" for folder in compacted + loose)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._scan(list(chain(*self._folders(before))))
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """The rows that count among the stored ones."""
         return rows
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        paths = (f"{folder}/{MAIN}" for folder in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """A compaction is numbered like the first batch that it does not hold."""
         limit = float("inf") if before is None else before

@@ -62,7 +62,7 @@ def enrich(
     A positive ``max_products`` keeps only that many products, in delivery order, for trial runs.
     """
     if max_products > 0:
-        products = head_rows(products, ["file_pos"], max_products).drop("row_no")
+        products = head_rows(products, "file_pos", max_products).drop("row_no")
     # Without the cast, the union would turn barcodes into numbers and lose their leading zeros.
     foods = stack([products, with_columns(usda, food_id="string(food_id)")])
     return with_columns(
@@ -92,4 +92,4 @@ def publish_enriched(
 
 def preview_sample(enriched: DataFrame, per_source: int = 50, total: int = 200) -> DataFrame:
     """The first foods of every source, numbered in ``sample_no``: the input of a preview graph."""
-    return balanced_head(enriched, "source", ["file_pos"], per_source, total)
+    return balanced_head(enriched, "source", "file_pos", per_source, total)

@@ -58,7 +58,7 @@ def head_products(spark: SparkSession, data_dir: str, count: int = 300_000) -> D
     """The first ``count`` cleaned products in delivery order."""
     columns = ("file_pos", "food_id", "description", "category")
     products = cleaned_products(Deliveries(spark, data_dir)).select(*columns)
-    return head_rows(products, ["file_pos"], count).select("row_no", *columns)
+    return head_rows(products, "file_pos", count).select("row_no", *columns)
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:

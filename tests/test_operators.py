@@ -77,15 +77,23 @@ def test_number_rows_is_dense_whatever_the_gaps(spark, large, values):
 
 def test_head_rows_is_a_prefix_and_zero_means_all(spark, large):
     table = keyed_rows(spark, list("abcdefghij"))
-    assert rows(head_rows(table, ["place"], 3), "row_no", "key") == [(1, "a"), (2, "b"), (3, "c")]
-    assert head_rows(table, ["place"], 0).count() == 10
+    assert rows(head_rows(table, "place", 3), "row_no", "key") == [(1, "a"), (2, "b"), (3, "c")]
+    assert head_rows(table, "place", 0).count() == 10
+
+
+@pytest.mark.parametrize("misleading", [False, True])
+def test_head_of_a_long_table_does_not_depend_on_the_sample(spark, monkeypatch, misleading):
+    table = spark.range(50_000).selectExpr("id * id AS place").repartition(3)
+    if misleading:
+        monkeypatch.setattr(type(table), "sample", lambda self, *share, seed: self)
+    assert rows(head_rows(table, "place", 700)) == [(no * no, no + 1) for no in range(700)]
 
 
 def test_balanced_head_takes_groups_in_order(spark):
     table = keyed_rows(spark, ["b", None, "b", "a", "b", "a", "a"])
 
     def places(frame, total):
-        sample = balanced_head(frame, "key", ["place"], 2, total)
+        sample = balanced_head(frame, "key", "place", 2, total)
         return [place for _, place in rows(sample, "sample_no", "place")]
 
     assert places(table, total=3) == [3, 5, 0]

@@ -43,9 +43,10 @@ def test_worked_example(enriched):
 
 def test_corrected_mode_converts_units_and_keeps_gaps(spark, example):
     foods = enriched_foods(Deliveries(spark, example), corrected=True)
-    assert rows(foods.where("food_id < 9"), "food_id", "energy_kcal", "fat_g", "total_vitamins") == [
+    assert rows(foods, "food_id", "energy_kcal", "fat_g", "total_vitamins") == [
         ("007", 700, 80, 0),
         ("008", 250, None, 125),
+        ("009", None, None, 0),
         ("1", 800, 90, approx(14.01)),
         ("2", 50, None, 5),
         ("4", None, None, 0),
