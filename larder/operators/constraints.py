@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 
 from larder.functions.literals import constant, quote, quote_all
-from larder.operators.columns import stack, summarize
+from larder.operators.columns import stack, summarize, with_columns
+
+_CHECKS = " checks"
 
 
 class ConstraintViolation(ValueError):
@@ -61,51 +62,31 @@ def unique(column: str) -> Unique:
 def count_violations(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> DataFrame:
     """One row per ``table_name`` and ``rule``, with ``rows_checked`` and ``violations``.
 
-    All rules share one aggregation and one scan per table. Each row contributes its value of every
-    key column, and the list of checks that it fails. These are counted before the shuffle, so a
-    frequent key costs one row per task.
+    Every rule is about a subject: a key column, or the list of checks that a row fails. The values
+    of all subjects are counted in one aggregation, in which a frequent key costs a row per task.
     """
-    values, readings = [], {}
-    slots = count()
-    for table, (frame, rules) in tables.items():
-        checks = [rule for rule in rules if isinstance(rule, Check)]
-        failures = (f"if({rule.broken}, {quote(rule.name)}, NULL)" for rule in checks)
-        failed = f"concat_ws({', '.join([quote(','), *failures])})"
-        keys = dict.fromkeys(rule.column for rule in rules if not isinstance(rule, Check))
-        slot = {value: next(slots) for value in (failed, *keys)}
-        cells = ", ".join(f"{number}, string({value})" for value, number in slot.items())
-        values.append(frame.selectExpr(f"stack({len(slot)}, {cells}) AS (slot, value)", "1 AS own"))
-        for rule in rules:
-            number = slot[failed if isinstance(rule, Check) else rule.column]
-            if isinstance(rule, ForeignKey):
-                parent = (f"{number} AS slot", f"string({rule.column}) AS value", "0 AS own")
-                values.append(rule.parent.selectExpr(*parent))
-            readings.setdefault(number, []).append([table, rule.name, type(rule).__name__])
-    counted = summarize(
-        stack(values), ["slot", "value"], "sum(own) AS copies", "min(own) = 0 AS in_parent"
-    )
-    return _report(counted, readings)
-
-
-def _report(counted: DataFrame, readings: dict[int, list[list[str]]]) -> DataFrame:
-    """Evaluate each slot's rules on its counted values. A row per slot covers empty tables."""
-    by_slot = [readings.get(slot, []) for slot in range(max(readings) + 1)]
-    numbers = counted.sparkSession.range(0, len(by_slot), numPartitions=1)
-    every_slot = numbers.selectExpr("int(id) AS slot", "0L AS copies")
-    applied = stack([counted, every_slot]).selectExpr(
-        "*", f"explode({constant(by_slot, 'array<array<array<string>>>')}[slot]) AS reading"
+    values = stack(_subject_values(name, *table) for name, table in tables.items())
+    counted = summarize(values, ["subject", "value"], "sum(own) AS copies", "min(own) = 0 AS known")
+    tallies = summarize(
+        with_columns(counted, failed=f"if(endswith(subject, '{_CHECKS}'), value, NULL)"),
+        ["subject", "failed"],
+        "sum(copies) AS copies",
+        "sum(if(value IS NULL, 0, greatest(copies - 1, 0))) AS repeats",
+        "sum(if(value IS NULL OR known, 0, copies)) AS orphans",
     )
-    named = applied.selectExpr("*", "reading[0] AS table_name", "reading[1] AS rule")
-    violations = """CASE
-        WHEN value IS NULL THEN 0
-        WHEN reading[2] = 'Check' THEN if(find_in_set(rule, value) > 0, copies, 0)
-        WHEN reading[2] = 'Unique' THEN greatest(copies - 1, 0)
-        ELSE if(in_parent, 0, copies) END"""
+    described = [
+        {"table_name": name, "rule": r.name, "kind": type(r).__name__, "subject": _subject(name, r)}
+        for name, (_, rules) in tables.items()
+        for r in rules
+    ]
+    kind = "array<struct<table_name: string, rule: string, kind: string, subject: string>>"
+    rules = values.sparkSession.sql(f"SELECT inline({constant(described, kind)})")
     return summarize(
-        named,
+        rules.join(tallies, "subject", "left"),
         ["table_name", "rule"],
-        "sum(copies) AS rows_checked",
-        f"sum({violations}) AS violations",
+        "nvl(sum(copies), 0) AS rows_checked",
+        "nvl(sum(CASE WHEN kind = 'Unique' THEN repeats WHEN kind = 'ForeignKey' THEN orphans"
+        " WHEN find_in_set(rule, failed) > 0 THEN copies END), 0) AS violations",
     )
 
 
@@ -118,3 +99,26 @@ def enforce(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> None:
     ]
     if broken:
         raise ConstraintViolation(f"Broken constraints: {', '.join(broken)}")
+
+
+def _subject(table: str, rule: Rule) -> str:
+    return table + (_CHECKS if isinstance(rule, Check) else f".{rule.column}")
+
+
+def _subject_values(table: str, frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The table's ``own`` values of each subject from one scan, and those its parents offer."""
+    failures = [f"if({r.broken}, {quote(r.name)}, NULL)" for r in rules if isinstance(r, Check)]
+    failed = f"concat_ws(',', {', '.join(failures)})"
+    subjects = {_subject(table, r): failed if isinstance(r, Check) else r.column for r in rules}
+    cells = ", ".join(f"{quote(subject)}, string({value})" for subject, value in subjects.items())
+    own = frame.selectExpr(f"stack({len(subjects)}, {cells}) AS (subject, value)", "1 AS own")
+    offered = (
+        rule.parent.selectExpr(
+            f"{quote(_subject(table, rule))} AS subject",
+            f"string({rule.column}) AS value",
+            "0 AS own",
+        )
+        for rule in rules
+        if isinstance(rule, ForeignKey)
+    )
+    return stack([own, *offered])

@@ -32,7 +32,7 @@ class AppendTable:
         self._compactions = Dataset(spark, f"{folder}/compacted")
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch in which every row counts; all batches with a lower number must be final."""
+        """Store a batch in which every row counts. Batches with lower numbers must be final."""
         self._compact_if_due(batch_id)
         with self._batches.publishing(batch_id) as version:
             version.write(rows.select(StructType.fromDDL(self._schema).names))

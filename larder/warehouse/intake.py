@@ -13,6 +13,9 @@ _REJECTING_RULES = (
     max_length("food_id", MAX_NAME_LENGTH),
     max_length("category", MAX_NAME_LENGTH),
 )
+_REASON = "CASE {} END".format(
+    " ".join(f"WHEN {rule.broken} THEN '{rule.name}'" for rule in _REJECTING_RULES)
+)
 
 
 def load_rules(dim_food: DataFrame) -> list[Rule]:
@@ -26,15 +29,14 @@ def load_rules(dim_food: DataFrame) -> list[Rule]:
     ]
 
 
-def screen(enriched: DataFrame) -> DataFrame:
-    """Add ``source_key`` and ``reason``, the first rule that rejects the row or else null."""
-    reasons = " ".join(f"WHEN {rule.broken} THEN '{rule.name}'" for rule in _REJECTING_RULES)
-    return with_columns(with_source_key(enriched), reason=f"CASE {reasons} END")
+def accepted(enriched: DataFrame) -> DataFrame:
+    """The rows that become facts, with their ``source_key``."""
+    return with_source_key(enriched.where(f"{_REASON} IS NULL"))
 
 
-def accepted(enriched: DataFrame) -> DataFrame:
-    """The rows that become facts."""
-    return screen(enriched).where("reason IS NULL").drop("reason")
+def rejected(enriched: DataFrame) -> DataFrame:
+    """The other rows, each with the first rule that it breaks as its ``reason``."""
+    return with_columns(enriched, reason=_REASON).where("reason IS NOT NULL")
 
 
 def measures(rows: DataFrame, *, corrected: bool = False) -> list[str]:

@@ -8,6 +8,7 @@ from larder.operators.ordering import number_rows
 from larder.sources.datasets import Version
 from larder.sources.deliveries import Deliveries
 from larder.sources.jdbc import Database
+from larder.sources.scratch import materialize
 from larder.staging.dictionary import TagDictionary
 from larder.staging.views import enriched_foods
 from larder.warehouse import marts
@@ -150,7 +151,7 @@ def _ask(question: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _star(spark: SparkSession, data_dir: str, output_dir: str | None) -> Version:
     target = output_dataset(spark, output_dir, WAREHOUSE)
-    return load_star(_enriched(spark, data_dir), target, RUN_TIME)
+    return load_star(materialize(_enriched(spark, data_dir)), target, RUN_TIME)
 
 
 def _configured_database(spark: SparkSession) -> Database:
