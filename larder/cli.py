@@ -1,6 +1,7 @@
 """The command line: run a job under a root folder, or a ready-made query on input tables."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -20,18 +21,25 @@ from larder.sources.jdbc import Database
 from larder.warehouse.export import export_star
 from larder.warehouse.marts import define_views
 
+log = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is _query and options.output_dir and not _stores_tables(options.name):
+        parser.error(f"{options.name} stores no tables, so it takes no --output-dir")
     if options.command is None:
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
+    if "at" in options:
+        log.info("To resume this run, pass --at %s", options.at.isoformat())
     spark = SparkSession.getActiveSession() or build_session(options.master)
     result = options.command(spark, options)
     if result is not None and options.save:
@@ -113,6 +121,10 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return all_queries()[options.name](spark, options.raw, **outputs)
 
 
+def _stores_tables(query: str) -> bool:
+    return "output_dir" in inspect.signature(all_queries()[query]).parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -40,11 +40,13 @@ def cluster_profiles(enriched: DataFrame, centres: Dataset, count: int = 12) ->
     stored = centres.publish(
         summarize(assigned, ["cluster_id"], "count(*) AS food_count", *middles)
     )
+    identity = ("source", "file_pos", "food_id", "cluster_id")
+    if not spread:
+        return assigned.selectExpr(*identity, "0d AS distance")
     squares = " + ".join(f"pow({name} - avg_{name}, 2)" for name in MACRONUTRIENTS)
-    # There is one centre per cluster.
-    return assigned.join(F.broadcast(stored), "cluster_id").selectExpr(
-        "source", "file_pos", "food_id", "cluster_id", f"sqrt({squares}) AS distance"
-    )
+    # The centres are ``count`` rows at most.
+    centred = assigned.join(F.broadcast(stored), "cluster_id")
+    return centred.selectExpr(*identity, f"sqrt({squares}) AS distance")
 
 
 def _assign(foods: DataFrame, count: int, cell_width: float) -> DataFrame:

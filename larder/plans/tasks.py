@@ -6,8 +6,10 @@ import time
 from collections.abc import Callable
 from dataclasses import replace
 
+from larder.functions.literals import as_utc
 from larder.settings import RETRY_DELAY_SECONDS
 from larder.sources.datasets import Dataset, Version
+from larder.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -17,16 +19,17 @@ RETRIES = 2
 def ensure(output: Dataset, build: Callable[[Dataset], object], **inputs: object) -> Version:
     """Have ``build`` publish ``output``, unless its current version came from the same ``inputs``.
 
-    The inputs are recorded in the same step that publishes the data, so a job that is stopped
-    anywhere continues with its first unfinished task, and new input is never mistaken for done.
+    The inputs, plain values or times, are recorded in the same step that publishes the data. So a
+    stopped job continues with its first unfinished task, and new input is never mistaken for done.
     """
-    made_from = json.dumps(inputs, sort_keys=True, default=str)
+    made_from = json.dumps(inputs, sort_keys=True, default=lambda moment: str(as_utc(moment)))
     if output.exists() and (current := output.current()).notes["made_from"] == made_from:
         log.info("%s is up to date", output.folder)
         return current
     for retries_left in range(RETRIES, -1, -1):
         try:
-            build(replace(output, made_from=made_from))
+            with scratch_scope(output.spark):
+                build(replace(output, made_from=made_from))
             break
         except Exception:
             if not retries_left:

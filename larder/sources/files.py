@@ -1,5 +1,8 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +10,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -17,7 +21,11 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Joined in the JVM, since a long-running stream has too many entries for a call each.
+        entries = self._system.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
@@ -38,9 +46,16 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A newly made folder with a random name, removed when the application ends or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/larder-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,13 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result down cuts its lineage, survives the loss of any executor and gives the optimiser
-its true size. The tables are removed when the application ends.
+its true size. The tables are removed when their scope ends, or else with the application.
 """
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -17,11 +19,12 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Numer
 
 from larder.functions.literals import identifier, quote
 from larder.session import is_local
-from larder.sources.files import Location
+from larder.sources.files import TemporaryFolder
 
 _WORD_BYTES = 8
 _application_folders: dict[tuple[str, str | None], str] = {}
 _folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -44,17 +47,19 @@ class Measured:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that every executor can reach."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    key = (context.applicationId, shared)
-    with _folders_lock:
-        if key not in _application_folders:
-            folder = f"{shared or tempfile.gettempdir()}/larder-{uuid.uuid4().hex}"
-            Location(spark, folder).make_temporary_folder()
-            _application_folders[key] = folder
-    return f"{_application_folders[key]}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block as soon as it ends."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -82,6 +87,18 @@ def measure(frame: DataFrame, **totals: str) -> Measured:
     return _measured(frame, frame.agg(*_metrics(frame, totals)).first().asDict())
 
 
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    key = (context.applicationId, shared)
+    with _folders_lock:
+        if key not in _application_folders:
+            _application_folders[key] = TemporaryFolder(spark, shared or tempfile.gettempdir()).path
+        return _application_folders[key]
+
+
 def _metrics(frame: DataFrame, totals: Mapping[str, str]) -> list[Column]:
     payloads = (_payload_bytes(identifier(each.name), each.dataType) for each in frame.schema)
     row_bytes = [f"{_WORD_BYTES * (len(frame.schema) + 1)}L"]

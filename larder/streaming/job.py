@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.sources.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """Keeps tables below ``folder`` up to date from a stream.
@@ -35,7 +37,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -45,3 +47,7 @@ class StreamJob(ABC):
         """Process all input that has not been seen yet and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.store(batch, batch_id)

@@ -32,7 +32,7 @@ class DailyQuality(StreamJob):
 
     Spark's state store remembers the edits and the products seen per day, and emits only the days
     that a batch changes. There is no watermark, because no edit may be dropped however late it is;
-    run it with the RocksDB state store, which keeps that state on disk.
+    ``build_session`` selects the RocksDB state store, which keeps that state on disk.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -1,7 +1,7 @@
 """The end-to-end jobs and the command line: reruns, restarts, retries and new input."""
 
 import json
-from datetime import timedelta
+from datetime import timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -96,8 +96,8 @@ def test_a_stopped_run_continues_with_its_first_unfinished_task(
         "openfoodfacts_cleaned",
         "validation",
     ]
-    for _ in range(2):
-        assert rows(run_all(spark, example, root, RUN_TIME)) == [
+    for run_time in (RUN_TIME, RUN_TIME.replace(hour=13, tzinfo=timezone(timedelta(hours=1)))):
+        assert rows(run_all(spark, example, root, run_time)) == [
             ("OpenFoodFacts", 4, 3, 3, 0, 3, 3),
             ("USDA", 6, 3, 3, 0, 3, 3),
         ]
@@ -172,3 +172,6 @@ def test_listing_and_running_a_query_on_the_command_line(spark, example, capsys)
     assert "fat_gap_by_category: The ten categories" in capsys.readouterr().out
     cli.main(["query", "fat_gap_by_category", example])
     assert "fats and oils" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["query", "fat_gap_by_category", example, "--output-dir", "anywhere"])
+    assert "stores no tables" in capsys.readouterr().err

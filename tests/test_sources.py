@@ -2,12 +2,14 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from larder.session import run_together
 from larder.sources import scratch
 from larder.sources.batches import AppendTable, UpsertTable
 from larder.sources.datasets import Dataset
@@ -53,6 +55,16 @@ def test_only_a_local_session_may_do_without_a_checkpoint_folder(spark, monkeypa
         scratch.scratch_path(spark)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def written():
+        return Path(urlparse(scratch.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = written()
+    with scratch.scratch_scope(spark):
+        inside = [written(), *run_together(spark, written)]
+    assert [path.exists() for path in (before, *inside, written())] == [True, False, False, True]
+
+
 def test_measured_size_counts_long_values(spark):
     table = frame(
         spark, "text string, tags array<string>", [("é" * 500, ["x" * 2000]), (None, None)]

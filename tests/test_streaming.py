@@ -33,7 +33,8 @@ def deliver(source: str, table: str, inbox: Path, chunk: int) -> None:
     whole = pq.read_table(f"{source}/{table}.parquet")
     (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
     part = whole.take(list(range(chunk, whole.num_rows, CHUNKS)))
-    pq.write_table(part, inbox / f"{table}.parquet" / f"chunk-{chunk}.parquet")
+    pq.write_table(part, inbox / "upload")
+    (inbox / "upload").rename(inbox / f"{table}.parquet" / f"chunk-{chunk}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -82,3 +83,17 @@ def test_edits_of_unknown_products_are_quarantined_once(spark, hostile, dictiona
     edits = deliveries.read("product_edits").selectExpr("edit_id", "code AS food_id").distinct()
     unknown = rows(edits.join(foods, "food_id", "anti"), "edit_id", "food_id IS NULL")
     assert rows(job.quarantine.read(), "edit_id", "reason = 'missing code'") == unknown != []
+
+
+def test_a_running_job_picks_up_new_files(spark, hostile, tmp_path):
+    job = SodiumChanges(spark, str(tmp_path / "output"))
+    deliver(hostile, "product_edits", tmp_path, 0)
+    query = job.start(Deliveries(spark, str(tmp_path)).stream("product_edits"), every="1 second")
+    try:
+        for chunk in range(1, CHUNKS):
+            query.processAllAvailable()
+            deliver(hostile, "product_edits", tmp_path, chunk)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_spec(job.read(), hostile, "stream_sodium_changes")
