@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from larder.functions.literals import constant, quote
 from larder.functions.numbers import finite_or, positive_or_null
-from larder.operators.columns import summarize
+from larder.operators.columns import stack, summarize
 from larder.operators.joins import lookup
-from larder.sources.scratch import measure
+from larder.sources.scratch import Measured, measure
 from larder.vocabulary import KJ_PER_KCAL, OPEN_FOOD_FACTS, UNITS_PER_GRAM, USDA
 
 # How many of each unit make one gram, and one kilocalorie.
@@ -21,7 +21,14 @@ def harmonize(usda: DataFrame, export: DataFrame, aliases: DataFrame) -> DataFra
     Of several usable entries, one that is not in kJ wins, and then the last in the list.
     """
     conversions = measure(_conversions(aliases))
-    entries = _usda_entries(usda).unionByName(_product_entries(export))
+    # Grouping the rows before their lists are unpacked shuffles each row once, not once per entry.
+    return stack(
+        _best_values(entries(rows.repartition("file_pos")), conversions)
+        for entries, rows in ((_usda_entries, usda), (_product_entries, export))
+    )
+
+
+def _best_values(entries: DataFrame, conversions: Measured) -> DataFrame:
     usable = lookup(
         entries.where("quantity IS NOT NULL"),
         conversions,
