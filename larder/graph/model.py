@@ -60,7 +60,9 @@ def infer_unit(name: str) -> str | None:
     """The unit that a nutrient's name suggests."""
     name = name.lower()
     hints = {
-        "g": name.endswith("_g"), "kcal": "kcal" in name or "energy" in name, "mg": "mg" in name
+        "g": name.endswith("_g"),
+        "kcal": "kcal" in name or "energy" in name,
+        "mg": "mg" in name,
     }
     return next((unit for unit, applies in hints.items() if applies), None)
 

@@ -13,10 +13,9 @@ from larder.models.features import (
     amount_tokens,
     bag,
     labelled_token,
-    one_partition_per_core,
     word_tokens,
 )
-from larder.operators.columns import with_columns
+from larder.operators.columns import one_partition_per_core, with_columns
 from larder.sources.scratch import materialize_measured
 from larder.staging.dictionary import TagDictionary, first_category
 from larder.staging.products import ENTRY_NAMES, declared_amounts

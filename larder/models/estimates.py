@@ -16,11 +16,10 @@ from larder.models.features import (
     bag,
     common_tokens,
     labelled_token,
-    one_partition_per_core,
     vectorizer,
     word_tokens,
 )
-from larder.operators.columns import with_columns
+from larder.operators.columns import one_partition_per_core, with_columns
 from larder.session import run_together
 from larder.sources.scratch import materialize_measured
 from larder.staging.products import ENTRY_NAMES, declared_amounts

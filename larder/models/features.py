@@ -48,8 +48,3 @@ def common_tokens(training: DataFrame, count: int) -> list[str]:
 def vectorizer(vocabulary: list[str], output: str) -> CountVectorizerModel:
     """Turns ``tokens`` into a vector that marks the ones in the vocabulary."""
     return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", output)
-
-
-def one_partition_per_core(training: DataFrame) -> DataFrame:
-    """Each partition returns sums as large as the model, so their number must stay bounded."""
-    return training.coalesce(training.sparkSession.sparkContext.defaultParallelism)

@@ -1,7 +1,7 @@
 """Exact Jaccard joins between token sets. Two sets count as similar only if they share two tokens.
 
-All functions work on prepared sets: rows of ``id``, the ``size`` of the set, and those of its
-``tokens`` that another set can share, rarest first.
+Sets are first prepared as rows of ``id``, the ``size`` of the set, and those of its ``tokens``
+that another set can share, rarest first.
 """
 
 from fractions import Fraction
@@ -25,7 +25,8 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has a unique ``id`` and distinct ``tokens``, and is read more than once.
     """
     counts = summarize(_mentions(sets), ["token"], "count(*) AS frequency")
-    prepared = _prepare(sets, materialize_measured(counts.where("frequency > 1")), threshold)
+    vocabulary = materialize_measured(counts.where("frequency > 1"))
+    prepared = _store(_prepare(sets, vocabulary, threshold))
     return _prefix_join(prepared, prepared, threshold, only="left_id < right_id")
 
 
@@ -33,7 +34,8 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     """For each left set, the most similar right set if that reaches the threshold.
 
     Both sides have a unique ``id`` and distinct ``tokens`` without spaces, and are read more than
-    once. Pairs of short sets are never listed; pairs with a long set go through a prefix join.
+    once. Of equal right sets only the first takes part. Pairs of short sets are never listed, and
+    pairs with a long set go through a prefix join.
     """
     sides = stack(
         _mentions(sets).selectExpr("token", f"{no} AS side")
@@ -43,8 +45,10 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     vocabulary = materialize_measured(counts.where("shared").drop("shared"))
     lefts, rights = run_together(
         left.sparkSession,
-        lambda: _prepare(left, vocabulary, threshold),
-        lambda: _prepare(right, vocabulary, threshold),
+        lambda: _store(_prepare(left, vocabulary, threshold)),
+        lambda: _store(
+            keep_first(_prepare(right, vocabulary, threshold), ["size", "tokens"], ["id"])
+        ),
     )
 
     def short(sets: Measured) -> Measured:
@@ -81,17 +85,18 @@ def _scored(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _prepare(sets: DataFrame, vocabulary: Measured, threshold: Fraction) -> Measured:
+def _prepare(sets: DataFrame, vocabulary: Measured, threshold: Fraction) -> DataFrame:
     sharable = lookup(_mentions(sets), vocabulary, ["token"], spread_by=["id"])
     ranked = summarize(
         sharable,
         ["id", "size"],
         "sort_array(collect_list(struct(frequency, token))).token AS tokens",
     )
-    return materialize_measured(
-        ranked.where(f"size(tokens) >= {_least_overlap(threshold)}"),
-        long=f"count_if(size(tokens) > {_SHORT})",
-    )
+    return ranked.where(f"size(tokens) >= {_least_overlap(threshold)}")
+
+
+def _store(prepared: DataFrame) -> Measured:
+    return materialize_measured(prepared, long=f"count_if(size(tokens) > {_SHORT})")
 
 
 def _prefix_join(

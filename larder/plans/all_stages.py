@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.literals import quote, quote_all
 from larder.operators.columns import stack, summarize
@@ -56,7 +57,8 @@ def reconcile(spark: SparkSession, zones: Zones) -> DataFrame:
     """One row per source with its number of rows in every zone, counted on the stored tables."""
     landed = Deliveries(spark, zones.landing)
     star = warehouse(spark, zones.production).current()
-    facts = star.read(FACT.name).join(star.read("dim_source"), "source_key")
+    # The source dimension has one row per entry of SOURCES.
+    facts = star.read(FACT.name).join(F.broadcast(star.read("dim_source")), "source_key")
     places = {
         "rows_landed": stack(
             landed.read(table).selectExpr(f"{quote(source)} AS source")

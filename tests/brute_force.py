@@ -301,9 +301,8 @@ def match_products_to_raw_foods(rows, folder):
         assert (food_id in actual) == (best >= 0.3)
         if row := actual.get(food_id):
             assert row["similarity"] == similarities[row["raw_food_id"]] == best
-            assert row["sodium_gap_mg"] == product["sodium_mg"] - raw[
-                row["raw_food_id"]
-            ]["sodium_mg"]
+            match = raw[row["raw_food_id"]]
+            assert row["sodium_gap_mg"] == product["sodium_mg"] - match["sodium_mg"]
 
 
 def suggest_food_substitutes(rows, folder):

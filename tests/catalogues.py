@@ -147,9 +147,8 @@ class HostileCatalogue:
         typical = dict(zip(names, self.pick(self.PROFILES)), energy_kcal=300)
         for nutrient in self.shuffled([*NUTRIENTS, self.pick(NUTRIENTS)])[2:]:
             amount = typical.get(nutrient.column, 0) + self.random.randint(0, 24) / 8
-            yield nutrient, self.rarely(
-                amount, None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -1.5, 4096.0
-            )
+            odd = (None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -1.5, 4096.0)
+            yield nutrient, self.rarely(amount, *odd)
 
     def record(self, place):
         units = ["g", "MG", "µg", "kJ", "KCAL", "IU", " g", None]
@@ -167,9 +166,8 @@ class HostileCatalogue:
             named = {
                 "name": self.rarely(nutrient.usda_name, 5), "unitName": self.pick(["g", [], None])
             }
-            finite = amount if amount and abs(amount) < INFINITY else self.pick(
-                [None, "3", True, 2]
-            )
+            is_finite = amount and abs(amount) < INFINITY
+            finite = amount if is_finite else self.pick([None, "3", True, 2])
             return self.rarely(
                 {"nutrient": self.rarely(named, "x", [named]), "amount": finite}, 1, None
             )
@@ -230,9 +228,7 @@ class HostileCatalogue:
         row = self.listing(None) | {
             "edit_id": (number * 37) % 1009,
             "edited_at": edited_at,
-            "published_at": edited_at + timedelta(
-                microseconds=self.pick([0, 3.6e9, 3.6e9 + 1, 1e12])
-            ),
+            "published_at": edited_at + timedelta(seconds=self.pick([0, 3600, 3600.000001, 1e6])),
             "is_deleted": self.pick([None, False, False, True]),
         }
         if number % 40 == 1:
@@ -248,9 +244,8 @@ class HostileCatalogue:
         dish = self.hot(1, self.random.randint(0, 55))
         grams = self.rarely(self.random.randint(1, 400) / 2, None, 0.0, -5.0, NAN, INFINITY)
         part = self.rarely(None, self.random.randint(0, 60))
-        return dish, self.pick(
-            [1, 2, None]
-        ), None if part and dish % 3 else self.fdc_id(), part, grams
+        line_no = self.pick([1, 2, None])
+        return dish, line_no, None if part and dish % 3 else self.fdc_id(), part, grams
 
     def nested_lines(self):
         """A deep chain, a long cycle with a dish leading into it, and a dish that uses itself."""

@@ -28,9 +28,8 @@ def test_merging_in_batches_equals_merging_at_once(spark, hostile, dictionary, t
         products = target.read()
     assert_matches_spec(current, hostile, "apply_product_edits")
     uncoded = Deliveries(spark, hostile).read("product_edits").where("code IS NULL")
-    assert rows(target.read(QUARANTINE), "edit_id") == rows(
-        uncoded.select("edit_id").distinct()
-    ) != []
+    expected = rows(uncoded.select("edit_id").distinct())
+    assert rows(target.read(QUARANTINE), "edit_id") == expected != []
 
 
 def test_the_ledger_in_batches_equals_a_rebuild(spark, hostile, dictionary, tmp_path):

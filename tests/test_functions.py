@@ -89,11 +89,10 @@ def test_names_in_plain_and_json_text(spark):
     assert_maps(spark, name_from_text("x", keep_scalars=True), {"1664": "1664", "[]": None})
 
 
+json_keys = st.sampled_from(["lang", "text", "main", "en"])
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.sampled_from(["", "main", "en", ',"{', "é\n"]),
-    lambda inner: st.lists(inner) | st.dictionaries(
-        st.sampled_from(["lang", "text", "main", "en"]), inner
-    ),
+    lambda inner: st.lists(inner) | st.dictionaries(json_keys, inner),
     max_leaves=12,
 )
 
@@ -110,9 +109,8 @@ def test_json_names_agree_with_a_plain_reading(spark, values):
             (e["text"] for e in entries if isinstance(e.get("text"), str) and e["text"]), None
         )
 
-    assert evaluate(
-        spark, name_from_text("x"), map(json.dumps, values)
-    ) == list(map(expected, values))
+    names = evaluate(spark, name_from_text("x"), map(json.dumps, values))
+    assert names == list(map(expected, values))
 
 
 @pytest.mark.parametrize(

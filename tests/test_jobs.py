@@ -134,15 +134,8 @@ def test_from_downloaded_files_to_sql_on_the_command_line(spark, downloads, tmp_
     cli.main(["stage", root, "--max-products", "1"])
     cli.main(["stage", root])
     cli.main(["produce", root, "--at", "2026-01-25T12:00:00"])
-    cli.main(
-        [
-            "sql",
-            root,
-            "SELECT food_name, category_name FROM mart_nutrition_overview",
-            "--save",
-            answer,
-        ]
-    )
+    question = "SELECT food_name, category_name FROM mart_nutrition_overview"
+    cli.main(["sql", root, question, "--save", answer])
     assert rows(spark.read.parquet(answer)) == [
         ("early", "beverages"),
         ("first", "unknown"),
@@ -154,9 +147,8 @@ def test_from_downloaded_files_to_sql_on_the_command_line(spark, downloads, tmp_
     shown = capsys.readouterr().out
     assert "brand Other" in shown and "brand Early" not in shown
     cli.main(["obsolete", root])
-    assert [
-        Path(line).parent.name for line in capsys.readouterr().out.split()
-    ] == ["enriched_food_data"]
+    obsolete = capsys.readouterr().out.split()
+    assert [Path(folder).parent.name for folder in obsolete] == ["enriched_food_data"]
 
 
 def test_a_malformed_download_is_not_landed(spark, downloads, tmp_path):

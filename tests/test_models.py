@@ -60,9 +60,8 @@ def test_an_estimate_never_sees_its_own_nutrient(products, dictionary):
 def test_a_single_training_product_is_enough(products, dictionary):
     single = products.where(f"NOT {HELD_OUT} AND nutrition_score = 20").limit(1)
     assert rows(predict_scores(single), "predicted_score") == [(20,)]
-    assert rows(
-        predict_categories(single, dictionary), "predicted_category"
-    ) == [("Baked Products ",)]
+    predicted = predict_categories(single, dictionary)
+    assert rows(predicted, "predicted_category") == [("Baked Products ",)]
 
 
 def test_substitutes_prefer_foods_with_the_same_links(spark, tmp_path):

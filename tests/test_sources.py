@@ -1,5 +1,6 @@
 """Stored tables: what a stop, a replay or the passing of time leaves behind."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -129,7 +130,7 @@ def test_database_round_trip_keeps_every_value_and_enforces_keys(spark):
         ],
     )
     children = frame(spark, "id bigint, key bigint", [(1, 90)])
-    database = Database.embedded(spark)
+    database = replace(Database.embedded(spark), properties={"user": "app"})
     for _ in range(2):
         database.replace_tables([(parent, parents), (child, children)])
     with pytest.raises(Py4JJavaError, match="(?i)foreign key"):

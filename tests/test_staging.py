@@ -113,9 +113,8 @@ def test_the_default_dictionary_lets_later_entries_win(spark):
     )
     translated = dictionary.translate(tags, "tags", "found", row_id="id").first().found
     assert translated == ["spices and herbs", None, "dairy and egg products"]
-    assert rows(
-        dictionary.entries, "count(DISTINCT tag)", "count(DISTINCT category)"
-    ) == [(111, 19)]
+    sizes = rows(dictionary.entries, "count(DISTINCT tag)", "count(DISTINCT category)")
+    assert sizes == [(111, 19)]
 
 
 def test_a_question_reads_only_the_columns_it_needs(spark, example):
