@@ -25,5 +25,8 @@ ROWS_PER_TASK = Setting("spark.larder.rowsPerTask", 1_000_000)
 # Largest hand-kept dictionary that is written into the query plan instead of being joined.
 INLINE_ENTRIES = Setting("spark.larder.inlineEntries", 1_000)
 
+# Input files that one batch of a stream takes, and so the most work that a stop can cost.
+BATCH_BYTES = Setting("spark.larder.batchBytes", 64 * 1024**3)
+
 # Pause before a failed task of a job is tried again.
 RETRY_DELAY_SECONDS = Setting("spark.larder.retryDelaySeconds", 10)

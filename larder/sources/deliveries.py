@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.settings import BATCH_BYTES
 from larder.sources.datasets import Dataset
 from larder.sources.files import Location
 
@@ -64,12 +65,11 @@ class Deliveries:
         """The table with whichever columns and types its files have."""
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its present and future files."""
+    def stream(self, table: str) -> DataFrame:
+        """The table as a stream of its present and future files, in batches of bounded size."""
         self.require(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.get(self.spark))
         # The file source accepts a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 

@@ -11,16 +11,17 @@ from larder.functions.json_text import (
     parse_document,
     parse_element,
 )
-from larder.functions.literals import identifier
+from larder.functions.literals import identifier, quote
+from larder.operators.columns import with_columns
 
 ROOT = "FoundationFoods"
 
-# The declared schema of a record and of a nutrient entry; leaves are typed after parsing.
+# The declared schema of a nutrient entry and of a record; leaves are typed after parsing.
+_ENTRY = "struct<nutrient: struct<name: variant, unitName: variant>, amount: variant>"
 _RECORD = (
-    "fdcId variant, description variant, foodCategory struct<description: variant>, "
-    "foodNutrients array<string>"
+    "struct<fdcId: variant, description: variant, foodCategory: struct<description: variant>, "
+    "foodNutrients: array<{entry}>>"
 )
-_ENTRY = "nutrient struct<name: variant, unitName: variant>, amount variant"
 
 _PROBLEM = (
     "CASE WHEN body IS NULL THEN 'missing body' "
@@ -40,16 +41,13 @@ def parse_records(documents: DataFrame, *keep: str, root: str = ROOT) -> DataFra
 
     ``record_no`` counts from 1. Absent keys and values of the wrong type are null.
     """
-    document = parse_document(
-        f"if({_PROBLEM} IS NULL, body, NULL)", f"{identifier(root)} array<string>"
-    )
-    elements = documents.selectExpr(
-        *keep, f"posexplode({document}.{identifier(root)}) AS (_index, _element)"
-    )
-    records = elements.selectExpr(
-        *keep, "_index", f"inline(array({parse_element('_element', _RECORD)}))"
-    )
-    entries = f"transform(foodNutrients, raw -> {parse_element('raw', _ENTRY)})"
+    array = identifier(root)
+    schema = f"{array} array<{_RECORD.format(entry=_ENTRY)}>, _misfit string"
+    sound = f"if({_PROBLEM} IS NULL, body, NULL)"
+    options = "map('columnNameOfCorruptRecord', '_misfit')"
+    parsed = with_columns(documents, _whole=f"from_json({sound}, {quote(schema)}, {options})")
+    found = f"if(_whole._misfit IS NULL, _whole.{array}, {_records_one_by_one(array)})"
+    records = parsed.selectExpr(*keep, f"posexplode({found}) AS (_index, record)")
     typed_entry = (
         f"struct(struct({json_string('entry.nutrient.name')} AS name,"
         f" {json_string('entry.nutrient.unitName')} AS unit_name) AS nutrient,"
@@ -58,10 +56,10 @@ def parse_records(documents: DataFrame, *keep: str, root: str = ROOT) -> DataFra
     return records.selectExpr(
         *keep,
         "_index + 1 AS record_no",
-        f"{json_integer('fdcId')} AS fdc_id",
-        f"{json_string('description')} AS description",
-        f"struct({json_string('foodCategory.description')} AS description) AS food_category",
-        f"transform({entries}, entry -> {typed_entry}) AS food_nutrients",
+        f"{json_integer('record.fdcId')} AS fdc_id",
+        f"{json_string('record.description')} AS description",
+        f"struct({json_string('record.foodCategory.description')} AS description) AS food_category",
+        f"transform(record.foodNutrients, entry -> {typed_entry}) AS food_nutrients",
     )
 
 
@@ -81,3 +79,12 @@ def nutrient_rows(documents: DataFrame) -> DataFrame:
         "entry.nutrient.unit_name AS unit_name",
         "entry.amount AS amount",
     )
+
+
+def _records_one_by_one(array: str) -> str:
+    """The slower way for a document that does not fit the schema, which loses only what misfits."""
+    elements = f"{parse_document('body', f'{array} array<string>')}.{array}"
+    shallow = parse_element("raw", _RECORD.format(entry="string"))
+    entries = f"transform(it.foodNutrients, raw -> {parse_element('raw', _ENTRY)})"
+    deep = f"struct(it.fdcId, it.description, it.foodCategory, {entries} AS foodNutrients)"
+    return f"transform(transform({elements}, raw -> {shallow}), it -> {deep})"

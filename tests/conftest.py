@@ -38,6 +38,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
+            "spark.stage.maxConsecutiveAttempts": "1000",
             RETRY_DELAY_SECONDS.key: "0",
         },
     )

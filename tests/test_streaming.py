@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larder.settings import BATCH_BYTES
 from larder.sources.deliveries import Deliveries
 from larder.staging.releases import broken_documents
 from larder.streaming import queries
@@ -65,14 +66,16 @@ def test_chunks_stops_and_replays_do_not_matter(spark, hostile, tmp_path, monkey
 def one_file_at_a_time(spark, source, table, inbox):
     for chunk in range(CHUNKS):
         deliver(source, table, inbox, chunk)
-    return Deliveries(spark, str(inbox)).stream(table, files_per_batch=1)
+    with configured(spark, {BATCH_BYTES.key: "1"}):
+        return Deliveries(spark, str(inbox)).stream(table)
 
 
 def test_broken_releases_are_quarantined(spark, hostile, tmp_path):
     job = ReleaseCleaning(spark, str(tmp_path / "output"))
     job.catch_up(one_file_at_a_time(spark, hostile, "usda_releases", tmp_path))
     broken = broken_documents(Deliveries(spark, hostile).read("usda_releases"))
-    assert rows(job.quarantine.read()) == rows(broken) != []
+    assert rows(job.quarantine.read()) == rows(broken)
+    assert 0 < job.quarantine.read(before=1).count() < broken.count()
 
 
 def test_edits_of_unknown_products_are_quarantined_once(spark, hostile, dictionary, tmp_path):
