@@ -153,8 +153,9 @@ class DerivedGraph(FoodGraph):
         return stored
 
     def _tables(self) -> dict[str, DataFrame]:
+        amounts = self.amounts(self._nutrients, "source")
         tables = {
-            NUTRIENT_EDGES: self.amounts(self._nutrients).withColumnRenamed("nutrient", "target"),
+            NUTRIENT_EDGES: amounts.withColumnRenamed("nutrient", "target"),
             FOOD_NODES: self._food_nodes(),
             NUTRIENT_NODES: self.nutrient_nodes(),
         }
@@ -178,7 +179,11 @@ class DerivedGraph(FoodGraph):
 
 
 class StoredGraph(FoodGraph):
-    """A published graph. Paths are joins on ``food_id``, where no key has more than a few rows."""
+    """A published graph. Paths are joins on ``food_id``, where no key has more than a few rows.
+
+    The nutrient edges, by far the longest table, repeat their food's ``source``. That takes next to
+    no space and lets the sources be compared without shuffling every edge.
+    """
 
     def __init__(self, version: Version) -> None:
         self.spark = version.spark
@@ -209,10 +214,11 @@ class StoredGraph(FoodGraph):
 
     def edges(self) -> DataFrame:
         """All edges under one schema; only nutrient edges have an ``amount``."""
-        return stack(
-            self.tables[table].selectExpr("food_id", f"'{kind}' AS edge_type", "* EXCEPT (food_id)")
+        typed = stack(
+            self.tables[table].selectExpr("*", f"'{kind}' AS edge_type")
             for kind, table in EDGE_TABLES.items()
         )
+        return typed.select("food_id", "edge_type", "target", "amount")
 
     def size(self, **others: DataFrame) -> DataFrame:
         """One row with the number of nodes per label, of edges, and of rows in any other tables."""
@@ -229,7 +235,7 @@ class StoredGraph(FoodGraph):
 
     def _with_links(self, rows: DataFrame, details: Sequence[str]) -> DataFrame:
         for link in LINKS:
-            if link.name in details:
+            if link.name in details and link.name not in rows.columns:
                 edges = self.tables[link.edge_table].toDF("food_id", link.name)
                 rows = rows.join(edges, "food_id", "left")
         return rows

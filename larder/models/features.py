@@ -1,11 +1,12 @@
 """Products as bags of tokens, which every model can take whatever is missing or absurd."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.literals import quote_all
 from larder.functions.numbers import is_finite
 from larder.functions.text import normalize, words
 
@@ -23,14 +24,14 @@ def labelled_token(label: str, text: str) -> str:
     return f"array(concat('{label}=', {normalize(text)}))"
 
 
-def amount_tokens(columns: Iterable[str], steps_per_doubling: int = 2) -> str:
+def amount_tokens(columns: Collection[str], steps_per_doubling: int = 2) -> str:
     """One token per column that names its amount on a logarithmic scale, or zero, or nothing."""
-    tokens = (
-        f"concat('{name}=', CASE WHEN {name} = 0 THEN 'zero' WHEN {name} > 0 AND {is_finite(name)}"
-        f" THEN string(floor({steps_per_doubling} * log2({name}))) ELSE 'none' END)"
-        for name in columns
+    level = (
+        f"CASE WHEN amount = 0 THEN 'zero' WHEN amount > 0 AND {is_finite('amount')}"
+        f" THEN string(floor({steps_per_doubling} * log2(amount))) ELSE 'none' END"
     )
-    return f"array({', '.join(tokens)})"
+    names, amounts = f"array({quote_all(columns)})", f"array({', '.join(columns)})"
+    return f"zip_with({names}, {amounts}, (name, amount) -> concat(name, '=', {level}))"
 
 
 def bag(*token_lists: str) -> str:
