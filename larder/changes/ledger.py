@@ -51,14 +51,14 @@ class CategoryLedger:
         self._products.write(0, with_columns(identified, **UNEDITED, opening_category="category"))
         opening = with_columns(self._products.scan(before=1), sign="1")
         with self._mart.publishing(0) as version:
-            version.write(self._summarize(self._entries(opening, opening="1d")))
+            version.write(self._summarize(self._entries(opening, _opening="1d")))
 
     def apply(self, versions: DataFrame) -> None:
         """Book one batch, given as the result of ``latest_versions`` with the measure columns."""
         step = max(self._mart.version_paths(), default=-1) + 1
         changes = materialize(self._changes(versions, step))
         sides = changes.selectExpr("stack(2, -1, old, 1, new) AS (sign, version)")
-        entries = [self._entries(sides.select("sign", "version.*"), opening="0d")]
+        entries = [self._entries(sides.select("sign", "version.*"))]
         if step:
             entries.append(self._mart.read().selectExpr("category", "inline(entries)"))
         with self._mart.publishing(step) as version:
@@ -79,7 +79,8 @@ class CategoryLedger:
         stored = self._products.scan(before=step)
         columns = [name for name in stored.columns if name != "opening_category"]
         arrived = materialize_measured(versions.select(*columns))
-        touched = lookup(stored, arrived, ["food_id"], spread_by=["edit_id"], how="semi")
+        ids = arrived.select("food_id")
+        touched = lookup(stored, ids, ["food_id"], spread_by=["edit_id"], how="semi")
         old = self._products.resolve(touched).selectExpr("food_id", "struct(*) AS old")
         both = with_columns(
             arrived.frame.join(old, "food_id", "left"), opening_category="old.opening_category"
@@ -87,17 +88,19 @@ class CategoryLedger:
         new = f"struct({', '.join(stored.columns)}) AS new"
         return both.selectExpr("old", new).where(supersedes("new", "old"))
 
-    def _entries(self, versions: DataFrame, opening: str) -> DataFrame:
-        values = {
-            **{name: name for name in self._measures},
-            "_opening": opening,
-            "_entered": "double(NOT category <=> opening_category)",
-        }
+    def _entries(self, versions: DataFrame, **marks: str) -> DataFrame:
+        """What each version adds to its category, or takes from it if its ``sign`` is -1.
+
+        Head counts are booked like measures: ``_entered`` is 1 or 0 for every product, and
+        ``_opening`` is 1 for the products that the ledger starts with.
+        """
+        entered = "double(NOT category <=> opening_category)"
+        values = {**{name: name for name in self._measures}, "_entered": entered, **marks}
         pairs = ", ".join(f"'{name}', {value}" for name, value in values.items())
         cells = versions.where("NOT is_deleted").selectExpr(
             "category", "sign", f"stack({len(values)}, {pairs}) AS (measure, value)"
         )
-        return cells.where("value IS NOT NULL AND (measure != '_opening' OR value > 0)").selectExpr(
+        return cells.where("value IS NOT NULL").selectExpr(
             "category",
             "measure",
             f"floor(log2(abs(value)) / {_BAND_BITS}) AS band",

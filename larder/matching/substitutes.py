@@ -35,10 +35,8 @@ def lighter_substitutes(
     category or a plausible profile take no part.
     """
     foods = _linked_foods(enriched, export, nutrients)
-    points = materialize(
-        foods.frame.select("key", "category", *nutrients).join(_embed(foods), "key")
-    )
-    amounts = reported_amounts(points, "key", "category", *_AXES, nutrients=nutrients)
+    points = foods.frame.join(_embed(foods), "key")
+    amounts = materialize(reported_amounts(points, "key", "category", *_AXES, nutrients=nutrients))
     offers = with_columns(amounts, id="key", step="floor(log2(amount))")
     wishes = with_columns(
         amounts,
@@ -57,15 +55,15 @@ def lighter_substitutes(
 
 
 def _linked_foods(enriched: DataFrame, export: DataFrame, nutrients: Sequence[str]) -> Measured:
-    """The foods that take part, with a ``key`` and their category, brand and ingredient links."""
+    """The foods that take part, with a ``key`` and hashed category, brand and ingredient links."""
     foods = with_plausible_profile(enriched).where(
         f"food_id IS NOT NULL AND category NOT IN ('', '{UNKNOWN_CATEGORY}')"
     )
     labels = export.selectExpr(f"'{OPEN_FOOD_FACTS}' AS source", "file_pos", "ingredients_tags")
     brand = f"nullif({normalize('brands')}, '')"
     links = (
-        f"array_compact(array('category:' || category, 'brand:' || {brand}))"
-        f" || transform({label_set('ingredients_tags')}, name -> 'ingredient:' || name)"
+        f"array_compact(array(xxhash64(0, category), nvl2({brand}, xxhash64(1, {brand}), NULL)))"
+        f" || transform({label_set('ingredients_tags')}, ingredient -> xxhash64(2, ingredient))"
     )
     return materialize_measured(
         foods.join(labels, ["source", "file_pos"], "left").selectExpr(

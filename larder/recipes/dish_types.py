@@ -30,7 +30,9 @@ def sodium_per_dish_type(enriched: DataFrame, dishes: DataFrame) -> DataFrame:
     mentions = foods.selectExpr(
         "* EXCEPT (words)", f"explode({_phrases('words', types.totals['lengths'])}) AS phrase"
     )
-    matches = lookup(mentions, types, ["phrase"], spread_by=["file_pos"], how="semi")
+    matches = lookup(
+        mentions, types.select("phrase"), ["phrase"], spread_by=["file_pos"], how="semi"
+    )
     usda, products = (f"FILTER (WHERE source = '{name}')" for name in (USDA, OPEN_FOOD_FACTS))
     per_phrase = summarize(
         matches,

@@ -101,5 +101,5 @@ def _cyclic(paths: Measured) -> DataFrame:
 
 
 def _without_cyclic(rows: DataFrame, paths: Measured) -> DataFrame:
-    cyclic = paths.narrowed(_cyclic(paths).select("dish_id"))
+    cyclic = paths.narrowed(_cyclic(paths)).select("dish_id")
     return lookup(rows, cyclic, ["dish_id"], spread_by=rows.columns, how="anti")

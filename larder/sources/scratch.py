@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,8 +33,18 @@ class Measured:
 
     frame: DataFrame
     rows: int
-    size: int
-    totals: Mapping[str, Any] = field(default_factory=dict)
+    column_bytes: Mapping[str, int]
+    totals: Mapping[str, Any]
+    row_overhead: int = _WORD_BYTES
+
+    @property
+    def size(self) -> int:
+        return self.rows * self.row_overhead + sum(self.column_bytes.values())
+
+    def select(self, *columns: str) -> "Measured":
+        """Some of the measured columns, with their own smaller bound."""
+        kept = {name: self.column_bytes[name] for name in columns}
+        return replace(self, frame=self.frame.select(*columns), column_bytes=kept)
 
     def narrowed(self, frame: DataFrame) -> "Measured":
         """Pass the bounds on to ``frame``, which has at most these rows and no wider ones."""
@@ -42,7 +52,7 @@ class Measured:
 
     def widened(self, row_bytes: int) -> "Measured":
         """The bounds after each row has grown by up to that many bytes."""
-        return replace(self, size=self.size + self.rows * row_bytes)
+        return replace(self, row_overhead=self.row_overhead + row_bytes)
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -100,10 +110,10 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _metrics(frame: DataFrame, totals: Mapping[str, str]) -> list[Column]:
-    payloads = (_payload_bytes(identifier(each.name), each.dataType) for each in frame.schema)
-    row_bytes = [f"{_WORD_BYTES * (len(frame.schema) + 1)}L"]
-    row_bytes += [f"greatest({payload}, 0)" for payload in payloads if payload]
-    metrics = {"_rows": "count(*)", "_size": f"coalesce(sum({' + '.join(row_bytes)}), 0)", **totals}
+    metrics = {"_rows": "count(*)", **totals}
+    for column in frame.schema:
+        if payload := _payload_bytes(identifier(column.name), column.dataType):
+            metrics[f"_bytes_{column.name}"] = f"nvl(sum({payload}), 0)"
     return [F.expr(f"{aggregate} AS {identifier(name)}") for name, aggregate in metrics.items()]
 
 
@@ -121,4 +131,6 @@ def _payload_bytes(column: str, data_type: DataType) -> str | None:
 
 
 def _measured(frame: DataFrame, metrics: dict[str, Any]) -> Measured:
-    return Measured(frame, metrics.pop("_rows"), metrics.pop("_size"), metrics)
+    rows = metrics.pop("_rows")
+    sizes = {name: rows * _WORD_BYTES + metrics.pop(f"_bytes_{name}", 0) for name in frame.columns}
+    return Measured(frame, rows, sizes, metrics)

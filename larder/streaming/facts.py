@@ -70,7 +70,7 @@ class FactLoad(StreamJob):
 
 def _append_unseen(table: AppendTable, batch_id: int, edits: Measured) -> None:
     """Only the stored ids within the batch's range are read; file statistics skip the others."""
-    ids = edits.narrowed(edits.frame.select("edit_id"))
+    ids = edits.select("edit_id")
     low, high = edits.totals["low"], edits.totals["high"]
     nearby = table.read(before=batch_id).where(f"edit_id BETWEEN {low} AND {high}")
     seen = lookup(nearby.select("edit_id"), ids, ["edit_id"], spread_by=["edit_id"], how="semi")
