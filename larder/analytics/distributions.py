@@ -11,20 +11,9 @@ from larder.functions.stats import correlation, sample_deviation
 from larder.operators.columns import one_partition_per_core, summarize
 from larder.operators.ordering import top_per_group
 from larder.operators.quantiles import exact_quantiles
+from larder.staging.selections import NUTRIENT_GROUP, reported_amounts
 from larder.vocabulary import COMMON_NUTRIENTS
 
-NUTRIENT_GROUP = ("source", "category", "nutrient")
-
-
-def reported_amounts(
-    enriched: DataFrame, *keep: str, nutrients: Sequence[str] = COMMON_NUTRIENTS
-) -> DataFrame:
-    """One row per food and ``nutrient`` with an ``amount`` above zero, as zero can mean missing."""
-    cells = enriched.selectExpr(*keep, f"posexplode(array({', '.join(nutrients)})) AS (no, amount)")
-    return cells.where("amount > 0").selectExpr(
-        *keep, f"array({quote_all(nutrients)})[no] AS nutrient", "amount"
-    )
-
 
 def density_distribution(enriched: DataFrame) -> DataFrame:
     """Mean, spread and exact percentiles of vitamin density, for raw and for processed foods."""

@@ -15,9 +15,8 @@ from larder.plans.ingestion import land, land_downloads
 from larder.plans.production import produce, warehouse
 from larder.plans.staging import stage
 from larder.session import build_session
-from larder.sources.datasets import Dataset
-from larder.sources.files import Location
 from larder.sources.jdbc import Database
+from larder.sources.retention import obsolete_folders
 from larder.warehouse.export import export_star
 from larder.warehouse.marts import define_views
 
@@ -28,6 +27,7 @@ Command = Callable[[SparkSession, Options], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; the arguments default to those of the process."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command is _query and options.output_dir and not _stores_tables(options.name):
@@ -108,11 +108,9 @@ def _graph_sql(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _obsolete(spark: SparkSession, options: Options) -> None:
-    """Print the folders that later runs have replaced. Nothing is deleted."""
-    for zone in vars(Zones.under(options.root)).values():
-        for folder in (zone, *(f"{zone}/{name}" for name in Location(spark, zone).children())):
-            for path in Dataset(spark, folder).obsolete_paths():
-                print(path)
+    """Print the folders that later runs or compactions have replaced. Nothing is deleted."""
+    for path in obsolete_folders(spark, options.root):
+        print(path)
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:

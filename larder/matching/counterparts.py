@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from larder.functions.text import words
-from larder.models.profiles import with_plausible_profile
 from larder.operators.neighbours import nearest_neighbours
 from larder.operators.similarity import best_matches
 from larder.sources.scratch import materialize
+from larder.staging.selections import with_plausible_profile
 from larder.vocabulary import MACRONUTRIENTS, OPEN_FOOD_FACTS, USDA
 
 

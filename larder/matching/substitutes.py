@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from larder.analytics.distributions import reported_amounts
 from larder.functions.text import label_set, normalize
-from larder.models.profiles import with_plausible_profile
 from larder.operators.columns import summarize, with_columns
 from larder.operators.joins import lookup
 from larder.operators.neighbours import nearest_neighbours
 from larder.operators.ordering import number_rows
 from larder.sources.scratch import Measured, materialize, materialize_measured, measure
+from larder.staging.selections import reported_amounts, with_plausible_profile
 from larder.vocabulary import MACRONUTRIENTS, OPEN_FOOD_FACTS, UNKNOWN_CATEGORY
 
 _AXES = [f"axis_{name}" for name in MACRONUTRIENTS]

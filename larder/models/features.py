@@ -17,10 +17,12 @@ ALL_NAMES = "array_join(product_name.text, ' ')"
 
 
 def word_tokens(text: str) -> str:
+    """The words of the text in lower case."""
     return words(f"lower({text})")
 
 
 def labelled_token(label: str, text: str) -> str:
+    """The whole text as one token, marked so that it cannot be taken for a word."""
     return f"array(concat('{label}=', {normalize(text)}))"
 
 

@@ -8,20 +8,13 @@ from pyspark.sql import functions as F
 from larder.operators.columns import summarize, with_columns
 from larder.sources.datasets import Dataset
 from larder.sources.scratch import materialize, materialize_measured
+from larder.staging.selections import with_plausible_profile
 from larder.vocabulary import MACRONUTRIENTS
 
 # Grid cells per standard distance of the foods from their mean; about one gram on real food.
 _CELLS_PER_SPREAD = 40
 
 
-def with_plausible_profile(enriched: DataFrame) -> DataFrame:
-    """The foods whose five macronutrients all lie between 0 and 100 g and are not all 0."""
-    values = ", ".join(MACRONUTRIENTS)
-    return enriched.dropna(subset=MACRONUTRIENTS).where(
-        f"least({values}) >= 0 AND greatest({values}) > 0 AND greatest({values}) <= 100"
-    )
-
-
 def cluster_profiles(enriched: DataFrame, centres: Dataset, count: int = 12) -> DataFrame:
     """Assign each food to one of ``count`` k-means clusters, and publish their centres and sizes.
 

@@ -20,6 +20,7 @@ def summarize(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFr
 
 
 def require_columns(frame: DataFrame, *names: str) -> None:
+    """Raise ``ValueError`` unless ``frame`` has all of these columns."""
     missing = [name for name in names if name not in frame.columns]
     if missing:
         raise ValueError(f"Required columns are missing: {', '.join(missing)}")

@@ -44,18 +44,22 @@ Rule = Check | Unique | ForeignKey
 
 
 def not_null(column: str) -> Check:
+    """The column must have a value."""
     return Check(f"{column}_not_null", f"{column} IS NULL")
 
 
 def max_length(column: str, characters: int) -> Check:
+    """The column may hold at most that many code points."""
     return Check(f"{column}_length", f"length({column}) > {characters}")
 
 
 def one_of(column: str, values: Iterable[str]) -> Check:
+    """The column must have one of the values."""
     return Check(f"{column}_exists", f"({column} IN ({quote_all(values)})) IS NOT TRUE")
 
 
 def unique(column: str) -> Unique:
+    """No value of the column may occur twice."""
     return Unique(f"{column}_unique", column)
 
 

@@ -46,10 +46,12 @@ def produce(
 
 
 def warehouse(spark: SparkSession, production_dir: str) -> Dataset:
+    """The star schema of a production zone."""
     return Dataset(spark, f"{production_dir}/{WAREHOUSE}")
 
 
 def snapshots(spark: SparkSession, production_dir: str) -> Snapshots:
+    """The snapshots of the enriched table in a production zone."""
     return Snapshots(spark, production_dir, ENRICHED)
 
 

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from larder.analytics.distributions import NUTRIENT_GROUP, reported_amounts
 from larder.operators.columns import stack, with_columns
 from larder.operators.joins import lookup
 from larder.operators.quantiles import exact_quantiles
 from larder.session import run_together
 from larder.sources.datasets import QUARANTINE, Dataset
 from larder.sources.scratch import materialize_measured
+from larder.staging.selections import NUTRIENT_GROUP, reported_amounts
 from larder.vocabulary import MACRONUTRIENTS, NUTRIENT_COLUMNS
 
 FLAGS = ("negative_nutrient", "over_100_g", "extreme_energy", "extreme_density", "is_outlier")

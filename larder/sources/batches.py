@@ -50,6 +50,16 @@ class AppendTable:
         """The rows that count among the stored ones."""
         return rows
 
+    def exists(self) -> bool:
+        return self._batches.exists()
+
+    def obsolete_paths(self) -> list[str]:
+        """Folders whose rows the last compaction holds, which may go once nothing reads them."""
+        start = max(self._compactions.version_paths(), default=0)
+        compacted = [path for no, path in self._batches.version_paths().items() if no < start]
+        present = set(self._batches.obsolete_paths())
+        return [path for path in compacted if path in present] + self._compactions.obsolete_paths()
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._schema)

@@ -13,6 +13,7 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)")
 
 @cache
 def statements() -> dict[str, str]:
+    """The text of every statement by name."""
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 

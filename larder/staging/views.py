@@ -15,15 +15,18 @@ from larder.staging.usda import clean_usda
 
 
 def cleaned_usda(deliveries: Deliveries, *, corrected: bool = False) -> DataFrame:
+    """The cleaned laboratory foods."""
     return clean_usda(deliveries.read("usda_foods"), corrected=corrected)
 
 
 def cleaned_products(deliveries: Deliveries, *, corrected: bool = False) -> DataFrame:
+    """The cleaned products, from whichever columns the export has."""
     export = deliveries.read_as_delivered("off_products")
     return clean_products(export, TagDictionary.of(deliveries), corrected=corrected)
 
 
 def enriched_foods(deliveries: Deliveries, *, corrected: bool = False) -> DataFrame:
+    """Both cleaned sources, merged and enriched."""
     usda, products = run_together(
         deliveries.spark,
         lambda: cleaned_usda(deliveries, corrected=corrected),

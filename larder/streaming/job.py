@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.sources.retention import STREAM_CHECKPOINT
 from larder.sources.scratch import scratch_scope
 
 
@@ -38,7 +39,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._store_and_tidy)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{STREAM_CHECKPOINT}")
             .trigger(**trigger)
             .start()
         )

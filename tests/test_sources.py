@@ -16,6 +16,7 @@ from larder.sources.batches import AppendTable, UpsertTable
 from larder.sources.datasets import Dataset
 from larder.sources.expiring import ExpiringStore
 from larder.sources.jdbc import Database, TableDesign
+from larder.sources.retention import obsolete_folders
 from larder.sources.snapshots import Snapshots
 from tests.catalogues import frame
 from tests.support import configured, rows
@@ -95,6 +96,10 @@ def test_compaction_drops_replaced_rows_and_keeps_the_result(spark, tmp_path):
     assert rows(table.read(before=3)) == [(0, 3), (1, 3), (2, 9)]
     assert table.scan().count() == 4 + 5
 
+    obsolete = obsolete_folders(spark, str(tmp_path))
+    assert [Path(path).parent.name for path in obsolete] == ["batches"] * 4 + ["compacted"]
+    assert not [path for path in obsolete for file in table.scan().inputFiles() if path in file]
+
 
 def test_entries_live_until_they_expire(spark, tmp_path):
     def values(**entries):

@@ -106,7 +106,7 @@ def test_text_names_text_amounts_and_flat_columns(spark, dictionary):
     assert rows(corrected, "description", "fat_g") == [("1664", None), ("tea", 1.5)]
 
 
-def test_the_default_dictionary_lets_later_entries_win(spark):
+def test_the_default_dictionary_matches_tags_exactly(spark):
     dictionary = TagDictionary.default(spark)
     tags = frame(
         spark, "id int, tags array<string>", [(1, ["en:peppers", "EN:FRUITS", "en:milks"])]
