@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,30 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import run_together
-from larder.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from larder.settings import BROADCAST_THRESHOLD, MIN_PART_ROWS, SHUFFLE_PARTITIONS
 from larder.sources.scratch import Measured
 
-# Two numbers per key, so a few megabytes at most. Keys beyond the hottest ones are joined unsplit.
-_MAX_HOT_KEYS = 200_000
+# Spark holds its broadcast threshold against Parquet sizes, which are a fraction of measured ones.
+_COMPRESSION = 4
+
+# A salted key's parts are this much smaller than an average task, so that they even out.
+_PARTS_PER_TASK = 4
+
+# Bounds the list of hot keys, two numbers each, to a few megabytes.
+_MAX_PARTS = 200_000
 
 
 class HotKeys:
-    """The keys of a table that are too large for one task, and the parts each is cut into."""
+    """The keys of a table that are too large for one task, and the parts each is cut into.
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_part: int, part: str) -> None:
+    A part holds one of ``shares`` equal shares of all rows, or ``min_rows`` if that is more. So at
+    most ``shares`` keys are hot. The number of a row's part goes into the column ``part``.
+    """
+
+    def __init__(
+        self, rows: DataFrame, on: Sequence[str], part: str, min_rows: int, shares: int = _MAX_PARTS
+    ) -> None:
         self._key = F.xxhash64(*on)
         self._key_types = {name: rows.schema[name].dataType.simpleString() for name in on}
         self._part = part
-        hot = (
-            rows.groupBy(self._key.alias("_hot_key"))
-            .count()
-            .where(f"count > {rows_per_part}")
-            .selectExpr("_hot_key", f"int(ceil(count / {rows_per_part})) AS _parts")
-            .orderBy(F.desc("_parts"), "_hot_key")
-            .limit(_MAX_HOT_KEYS)
-            .toArrow()
-        )
-        self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+        # The rollup's grand total has the highest count, and so comes first.
+        counts = rows.select(self._key.alias("_hot_key")).rollup("_hot_key").count()
+        largest = counts.where(f"count > {min_rows}").orderBy(F.desc("count"), "_hot_key")
+        found = largest.limit(shares + 1).toArrow()
+        self._hot = None
+        if found.num_rows > 1:
+            part_rows = max(min_rows, found["count"][0].as_py() // shares)
+            self._hot = rows.sparkSession.createDataFrame(found.slice(1)).selectExpr(
+                "_hot_key", f"int(ceil(count / {part_rows})) AS _parts"
+            )
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Put each row in one part of its key, by content so that a retried task agrees."""
@@ -67,14 +78,16 @@ class SkewedRows:
 
     @cached_property
     def _hot_keys(self) -> HotKeys:
-        return HotKeys(self._rows, self._on, ROWS_PER_TASK.get(self._rows.sparkSession), "_part")
+        spark = self._rows.sparkSession
+        shares = min(_PARTS_PER_TASK * SHUFFLE_PARTITIONS.get(spark), _MAX_PARTS)
+        return HotKeys(self._rows, self._on, "_part", MIN_PART_ROWS.get(spark), shares)
 
     def join(self, table: Measured, how: str = "inner") -> DataFrame:
         """Broadcast ``table`` if its measured size allows; else shuffle with hot keys salted.
 
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
         """
-        if table.size <= BROADCAST_BYTES.get(self._rows.sparkSession):
+        if table.size <= _COMPRESSION * BROADCAST_THRESHOLD.get(self._rows.sparkSession):
             return self._rows.join(F.broadcast(table.frame), self._on, how)
         scattered = self._hot_keys.scatter(self._rows, self._spread_by)
         replicated = self._hot_keys.replicate(table.frame).hint("merge")
@@ -121,8 +134,8 @@ def tile(
     """
     hot_left, hot_right = run_together(
         left.sparkSession,
-        lambda: HotKeys(left, on, side, TILE[0]),
-        lambda: HotKeys(right, on, side, TILE[1]),
+        lambda: HotKeys(left, on, TILE[0], side),
+        lambda: HotKeys(right, on, TILE[1], side),
     )
     return (
         hot_right.replicate(hot_left.scatter(left, [left_id])),
@@ -134,6 +147,6 @@ def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], *, left_id: str, right_id: str
 ) -> DataFrame:
     """An inner join whose output is spread evenly even where a key is frequent on both sides."""
-    side = math.isqrt(ROWS_PER_TASK.get(left.sparkSession))
+    side = MIN_PART_ROWS.get(left.sparkSession)
     left, right = tile(left, right, on, left_id=left_id, right_id=right_id, side=side)
     return left.join(right.hint("merge"), [*on, *TILE]).drop(*TILE)

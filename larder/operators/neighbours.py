@@ -16,7 +16,7 @@ from larder.operators.columns import summarize, with_columns
 from larder.operators.joins import TILE, tile
 from larder.operators.kdtree import KdTree, nearest
 from larder.operators.ordering import keep_first
-from larder.settings import ROWS_PER_TASK
+from larder.settings import MIN_PART_ROWS
 from larder.sources.scratch import materialize, materialize_measured
 
 # Tasks receive the search code along with their work, so executors need only NumPy and Arrow.
@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 32
 
-# A search costs far more per row than a join, so its tiles are smaller than a join's tasks.
-_TILES_PER_TASK = 16
+# A tile is searched with a tree rather than pair by pair, so it can be larger than a join's.
+_PARTS_PER_TILE = 64
 _CELLS_PER_TILE = 16
 
 
@@ -43,7 +43,7 @@ def nearest_neighbours(
     cell, and then only the cells that are nearer than what it found there. Targets at the same
     point count once, and a crowded cell is split into tiles.
     """
-    tile_rows = max(ROWS_PER_TASK.get(queries.sparkSession) // _TILES_PER_TASK, _SAMPLE_PER_CELL)
+    tile_rows = _PARTS_PER_TILE * MIN_PART_ROWS.get(queries.sparkSession)
     points = materialize_measured(summarize(targets, axes, "min(id) AS id"))
     depth = min((points.rows * _CELLS_PER_TILE // tile_rows).bit_length(), _MAX_DEPTH)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(points.rows, 1), 1.0)

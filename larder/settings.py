@@ -1,32 +1,40 @@
 """Tuning knobs, read from the Spark session. They change how work is split, never the result."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_SIZE_PREFIXES = ["", "k", "m", "g", "t", "p"]
+
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole number that can be overridden with ``--conf``."""
+    """A whole number, or a size such as ``64g``, that can be set with ``--conf``."""
 
     key: str
-    default: int
+    default: str
 
     def get(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+        text = spark.conf.get(self.key, self.default)
+        number = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower())
+        if not number:
+            raise ValueError(f"{self.key} must be a whole number or a size, not {text!r}")
+        return int(number[1]) * 1024 ** _SIZE_PREFIXES.index(number[2])
 
 
-# Largest measured, uncompressed table that is copied to every executor.
-BROADCAST_BYTES = Setting("spark.larder.broadcastBytes", 32 * 1024 * 1024)
+# Spark's own limits, which the operators follow.
+BROADCAST_THRESHOLD = Setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", "200")
 
-# Rows of one key that a task takes before the key is split over several tasks.
-ROWS_PER_TASK = Setting("spark.larder.rowsPerTask", 1_000_000)
+# The smallest part into which the rows of a hot key are cut.
+MIN_PART_ROWS = Setting("spark.larder.minPartRows", "1000")
 
 # Largest hand-kept dictionary that is written into the query plan instead of being joined.
-INLINE_ENTRIES = Setting("spark.larder.inlineEntries", 1_000)
+INLINE_ENTRIES = Setting("spark.larder.inlineEntries", "1000")
 
-# Input files that one batch of a stream takes, and so the most work that a stop can cost.
-BATCH_BYTES = Setting("spark.larder.batchBytes", 64 * 1024**3)
+# Input that one batch of a stream takes, and so the most work that a stop can cost.
+BATCH_BYTES = Setting("spark.larder.batchBytes", "64g")
 
 # Pause before a failed task of a job is tried again.
-RETRY_DELAY_SECONDS = Setting("spark.larder.retryDelaySeconds", 10)
+RETRY_DELAY_SECONDS = Setting("spark.larder.retryDelaySeconds", "10")

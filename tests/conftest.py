@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import build_session
-from larder.settings import BROADCAST_BYTES, INLINE_ENTRIES, RETRY_DELAY_SECONDS, ROWS_PER_TASK
+from larder.settings import BROADCAST_THRESHOLD, INLINE_ENTRIES, MIN_PART_ROWS, RETRY_DELAY_SECONDS
 from larder.sources.deliveries import Deliveries
 from larder.sources.scratch import materialize
 from larder.staging.dictionary import TagDictionary
@@ -57,9 +57,9 @@ def sample_tables() -> Path:
 def as_if_large() -> dict[str, str]:
     """Settings under which small tables take the paths meant for huge ones."""
     return {
-        BROADCAST_BYTES.key: "-1",
+        BROADCAST_THRESHOLD.key: "-1",
         INLINE_ENTRIES.key: "0",
-        ROWS_PER_TASK.key: "25",
+        MIN_PART_ROWS.key: "2",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -274,7 +274,7 @@ def test_nearest_neighbours_with_a_crowded_spot_and_a_radius(spark, large):
         spread = [(no, chance.uniform(0, 30), chance.uniform(0, 30)) for no in range(count)]
         return [point if point[0] % 3 else (point[0], 1.0, 1.0) for point in spread]
 
-    queries, targets = points(300), points(120)
+    queries, targets = points(600), points(120)
     tables = (frame(spark, "id int, x double, y double", each) for each in (queries, targets))
     nearest = [(q[0], *min((math.dist(q[1:], t[1:]), t[0]) for t in targets)) for q in queries]
     assert rows(nearest_neighbours(*tables, ["x", "y"], within=2)) == [

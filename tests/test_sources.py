@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from larder.session import run_together
+from larder.settings import Setting
 from larder.sources import scratch
 from larder.sources.batches import AppendTable, UpsertTable
 from larder.sources.datasets import Dataset
@@ -67,6 +68,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert [path.exists() for path in (before, *inside, written())] == [True, False, False, True]
 
 
+def test_settings_take_numbers_and_sizes(spark):
+    assert Setting("unset", "2MB").get(spark) == 2 * 1024**2
+    assert Setting("unset", "-1").get(spark) == -1
+    with pytest.raises(ValueError, match="unset"):
+        Setting("unset", "many").get(spark)
+
+
 def test_measured_size_counts_long_values(spark):
     table = frame(
         spark, "text string, tags array<string>", [("é" * 500, ["x" * 2000]), (None, None)]
