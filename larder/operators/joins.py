@@ -13,8 +13,8 @@ from larder.sources.scratch import Measured
 # Spark holds its broadcast threshold against Parquet sizes, which are a fraction of measured ones.
 _COMPRESSION = 4
 
-# A salted key's parts are this much smaller than an average task, so that they even out.
-_PARTS_PER_TASK = 4
+# Parts reach tasks by hash, so each task needs many small ones for the load to even out.
+_PARTS_PER_TASK = 32
 
 # Bounds the list of hot keys, two numbers each, to a few megabytes.
 _MAX_PARTS = 200_000

@@ -26,9 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 32
 
-# A tile is searched with a tree rather than pair by pair, so it can be larger than a join's.
-_PARTS_PER_TILE = 64
-_CELLS_PER_TILE = 16
+# A tile has room for several average cells, so that only crowded ones are split. Cells grow once
+# the tree is at full depth, and tiles grow with them for as long as they fit a task's memory.
+_PARTS_PER_CELL = 4
+_CELLS_PER_TILE = 8
+_MAX_TILE_ROWS = 4_000_000
 
 
 def nearest_neighbours(
@@ -43,9 +45,10 @@ def nearest_neighbours(
     cell, and then only the cells that are nearer than what it found there. Targets at the same
     point count once, and a crowded cell is split into tiles.
     """
-    tile_rows = _PARTS_PER_TILE * MIN_PART_ROWS.get(queries.sparkSession)
+    cell_rows = _PARTS_PER_CELL * MIN_PART_ROWS.get(queries.sparkSession)
     points = materialize_measured(summarize(targets, axes, "min(id) AS id"))
-    depth = min((points.rows * _CELLS_PER_TILE // tile_rows).bit_length(), _MAX_DEPTH)
+    depth = min((points.rows // cell_rows).bit_length(), _MAX_DEPTH)
+    tile_rows = min(_CELLS_PER_TILE * max(cell_rows, points.rows >> depth), _MAX_TILE_ROWS)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(points.rows, 1), 1.0)
     sample = points.frame.select(*axes).sample(share, seed=0).toArrow()
     cells = KdTree(_coordinates(sample, axes), depth)

@@ -11,6 +11,9 @@ from larder.functions.stats import correlation, means, sample_deviation
 from larder.sources.datasets import Version
 from larder.vocabulary import OPEN_FOOD_FACTS, USDA
 from larder.warehouse.design import FACT, TABLES
+from larder.warehouse.star import stored_facts
+
+_FOOD_NAME = "description AS food_name"
 
 MAIN_MEASURES = (
     "energy_kcal",
@@ -102,22 +105,33 @@ def define_views(star: Version, database: str | None = None) -> dict[str, DataFr
     The views are temporary, unless a catalog ``database`` is named to keep them in. Returns the
     marts by name.
     """
-    spark = star.spark
-    prefix = f"{identifier(database)}." if database else ""
-    create = f"CREATE OR REPLACE {'VIEW' if database else 'TEMPORARY VIEW'} {prefix}"
+    if database:
+        return _define_catalog_views(star, identifier(database))
+    for table in TABLES:
+        star.read(table.name).createOrReplaceTempView(table.name)
+    plain, with_food = stored_facts(star), stored_facts(star, _FOOD_NAME)
+    marts = {
+        name: ask(sql, with_food if "food_name" in sql else plain) for name, sql in MARTS.items()
+    }
+    for name, mart in marts.items():
+        mart.createOrReplaceTempView(name)
+    return marts
+
+
+def _define_catalog_views(star: Version, database: str) -> dict[str, DataFrame]:
+    """A stored view is plain SQL, so here a hot category is left to Spark's adaptive skew join."""
+
+    def define(name: str, sql: str) -> None:
+        star.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
+
     for table in TABLES:
-        if database:
-            files = identifier(star.table_path(table.name))
-            spark.sql(f"{create}{table.name} AS SELECT * FROM parquet.{files}")
-        else:
-            star.read(table.name).createOrReplaceTempView(table.name)
-    facts = (
-        f"{prefix}{FACT.name} JOIN {prefix}dim_category USING (category_key)"
-        f" JOIN {prefix}dim_source USING (source_key)"
+        define(table.name, f"SELECT * FROM parquet.{identifier(star.table_path(table.name))}")
+    plain = (
+        f"{database}.{FACT.name} JOIN {database}.dim_category USING (category_key)"
+        f" JOIN (SELECT /*+ BROADCAST */ * FROM {database}.dim_source) USING (source_key)"
     )
-    foods = f"(SELECT food_key, description AS food_name FROM {prefix}dim_food)"
-    for name, mart in MARTS.items():
-        # The food dimension is as long as the facts, so only the mart that needs it joins it.
-        relation = f"{facts} JOIN {foods} USING (food_key)" if "food_name" in mart else facts
-        spark.sql(f"{create}{name} AS {mart.format(facts=relation)}")
-    return {name: spark.table(f"{prefix}{name}") for name in MARTS}
+    foods = f"SELECT food_key, {_FOOD_NAME} FROM {database}.dim_food"
+    with_food = f"{plain} JOIN ({foods}) USING (food_key)"
+    for name, sql in MARTS.items():
+        define(name, sql.format(facts=with_food if "food_name" in sql else plain))
+    return {name: star.spark.table(f"{database}.{name}") for name in MARTS}

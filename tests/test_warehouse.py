@@ -51,6 +51,12 @@ def test_catalog_views_over_the_stored_tables_serve_other_sessions(spark, star,
         assert_matches_spec(other.table(f"nutrition.{name}"), hostile, name)
 
 
+def test_temporary_views_hold_the_marts_even_without_broadcasts(spark, star, hostile, large):
+    marts.define_views(star)
+    for name in marts.MARTS:
+        assert_matches_spec(spark.table(name), hostile, name)
+
+
 def test_rejected_rows_are_quarantined_with_their_reason(star, hostile):
     def reason(food):
         if food["food_id"] is None:
