@@ -305,36 +305,52 @@ def match_products_to_raw_foods(rows, folder):
             assert row["sodium_gap_mg"] == product["sodium_mg"] - match["sodium_mg"]
 
 
+def _embedding(foods, folder):
+    """Each food's links, and its place halfway between its own profile and that of its links."""
+    listings = keyed(table_rows(folder, "off_products"), "file_pos")
+    links, members = {}, defaultdict(list)
+    for key, food in foods.items():
+        label = listings[food["file_pos"]]["ingredients_tags"] if key[0] != USDA else []
+        links[key] = {("category", food["category"])}
+        links[key] |= {("brand", name) for name in labels([_normal(food["brands"])])}
+        links[key] |= {("ingredient", name) for name in labels(label)}
+        for link in links[key]:
+            members[link].append(np.sqrt(_profile(food)))
+    typical = {link: np.mean(profiles, axis=0) for link, profiles in members.items()}
+    points = {}
+    for key, own in links.items():
+        weights = [math.log(1 + len(foods) / len(members[link])) for link in own]
+        context = np.average([typical[link] for link in own], axis=0, weights=weights)
+        points[key] = (np.sqrt(_profile(foods[key])) + context) / 2
+    return links, points
+
+
 def suggest_food_substitutes(rows, folder):
-    foods = keyed(
-        [
-            food
-            for food in _profiled_foods(folder)
-            if food["food_id"] is not None and food["category"] not in ("", "unknown")
-        ],
-        "source",
-        "food_id",
-    )
-    amounts = [
-        (key, food["category"], nutrient, food[nutrient])
-        for key, food in foods.items()
-        for nutrient in ("sodium_mg", "sugar_g", "fat_g")
-        if food[nutrient] > 0
-    ]
-    pools = {(*pool, math.floor(math.log2(amount))) for _, *pool, amount in amounts}
-    assert keyed(rows, "source", "food_id", "nutrient").keys() == {
-        (*key, nutrient)
-        for key, category, nutrient, amount in amounts
-        if (category, nutrient, math.floor(math.log2(0.75 * amount)) - 1) in pools
+    foods = {
+        (food["source"], food["food_id"]): food
+        for food in _profiled_foods(folder)
+        if food["food_id"] is not None and food["category"] not in ("", "unknown")
     }
-    for row in rows:
-        food = foods[row["source"], row["food_id"]]
-        substitute = foods[row["substitute_source"], row["substitute_id"]]
-        assert row["category"] == food["category"] == substitute["category"]
-        assert row["amount"] == food[row["nutrient"]]
-        assert row["substitute_amount"] == substitute[row["nutrient"]]
-        assert 0.18 * row["amount"] < row["substitute_amount"] <= 0.75 * row["amount"]
-        assert row["shared_links"] >= 1
+    links, points = _embedding(foods, folder)
+    pools, wishes = defaultdict(list), {}
+    for key, food in foods.items():
+        for nutrient in ("sodium_mg", "sugar_g", "fat_g"):
+            if (amount := food[nutrient]) > 0:
+                kind = (food["category"], nutrient)
+                pools[*kind, math.floor(math.log2(amount))].append(key)
+                wishes[*key, nutrient] = (*kind, math.floor(math.log2(0.75 * amount)) - 1)
+    actual = keyed(rows, "source", "food_id", "nutrient")
+    assert actual.keys() == {wish for wish, pool in wishes.items() if pool in pools}
+    pool_points = {pool: np.array([points[key] for key in keys]) for pool, keys in pools.items()}
+    for wish, row in actual.items():
+        own, other = wish[:2], (row["substitute_source"], row["substitute_id"])
+        assert other in pools[wishes[wish]]
+        nearest = np.linalg.norm(pool_points[wishes[wish]] - points[own], axis=1).min()
+        distances = [row["distance"], math.dist(points[own], points[other])]
+        assert distances == approx([nearest, nearest], abs=1e-5)
+        assert row["amount"] == foods[own][row["nutrient"]]
+        assert row["substitute_amount"] == foods[other][row["nutrient"]] <= 0.75 * row["amount"]
+        assert row["shared_links"] == len(links[own] & links[other])
 
 
 def predict_category(rows, folder):
