@@ -55,7 +55,8 @@ def _land(spark: SparkSession, options: Options) -> DataFrame:
 
 def _land_downloads(spark: SparkSession, options: Options) -> DataFrame:
     """Land downloaded laboratory JSON files and a Parquet product export."""
-    return land_downloads(spark, options.json, options.parquet, Zones.under(options.root).landing)
+    paths = (options.json, options.parquet, Zones.under(options.root).landing)
+    return land_downloads(spark, *paths, json_lines=options.json_lines)
 
 
 def _stage(spark: SparkSession, options: Options) -> DataFrame:
@@ -139,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
             "default": datetime.now(timezone.utc).replace(microsecond=0),
             "help": "run time in UTC (default: now); give the same one to resume a run",
         },
+        "--json-lines": {"action": "store_true", "help": "the JSON has one record per line"},
         "--corrected": {"action": "store_true", "help": "true units, and no zero fill"},
         "--max-products": {"type": int, "default": 0, "help": "merge only the first products"},
         "--database": {"help": "catalog database in which to keep the views"},
@@ -158,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_run_all, "raw", "root", "--at", "--corrected")
     add(_land, "raw", "root")
-    add(_land_downloads, "json", "parquet", "root")
+    add(_land_downloads, "json", "parquet", "root", "--json-lines")
     add(_stage, "root", "--corrected", "--max-products")
     add(_produce, "root", "--at", "--database")
     add(_load_graph, "root", "--at", "--sample")

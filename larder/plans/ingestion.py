@@ -5,13 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.columns import stack
+from larder.operators.columns import stack, with_columns
 from larder.plans.tasks import ensure
 from larder.session import run_together
 from larder.sources.datasets import Dataset, Version
 from larder.sources.deliveries import Deliveries
-from larder.sources.raw_files import file_position, read_documents, read_export
-from larder.staging.releases import broken_documents, parse_records
+from larder.sources.raw_files import read_documents, read_export
+from larder.staging.releases import ROOT, broken_documents, parse_records
+
+# Room for the records of one document.
+_RECORD_BITS = 24
 
 # For each landed table, its id column and how its content is measured.
 _ACCOUNTS = {
@@ -39,21 +42,29 @@ def land(spark: SparkSession, raw_dir: str, landing_dir: str) -> DataFrame:
 
 
 def land_downloads(
-    spark: SparkSession, usda_json: str, products_parquet: str, landing_dir: str
+    spark: SparkSession,
+    usda_json: str,
+    products_parquet: str,
+    landing_dir: str,
+    *,
+    json_lines: bool = False,
 ) -> DataFrame:
     """Land the sources as they are downloaded: laboratory JSON files and a Parquet product export.
 
     Each path is a file, a folder or a pattern. Rows get their ``file_pos`` here, while the order
-    of the files is still known. A malformed JSON file fails the job.
+    of the files is still known. A malformed JSON file fails the job. With ``json_lines``, the
+    laboratory files hold one record per line, which suits deliveries too large for one task.
     """
-    documents = read_documents(spark, usda_json)
+    documents = read_documents(spark, usda_json, per_line=json_lines)
+    if json_lines:
+        documents = with_columns(documents, body=f"""concat('{{"{ROOT}": [', body, ']}}')""")
     export = read_export(spark, products_parquet)
     with Dataset(spark, landing_dir).publishing() as version:
         landed = version.write(documents, "usda_releases.parquet")
         if broken := broken_documents(landed).select("file_name", "reason").first():
             raise ValueError(f"Cannot read {broken.file_name}: {broken.reason}")
         records = parse_records(landed, "file_id").selectExpr(
-            f"{file_position('file_id', 'record_no')} AS file_pos", "* EXCEPT (file_id, record_no)"
+            f"(file_id << {_RECORD_BITS}) + record_no AS file_pos", "* EXCEPT (file_id, record_no)"
         )
         _write_all(version, {"usda_foods": records, "off_products": export})
     return landing_report(Deliveries(spark, landing_dir))

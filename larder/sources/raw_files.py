@@ -6,24 +6,28 @@ from larder.operators.joins import lookup
 from larder.operators.ordering import number_rows
 from larder.sources.scratch import measure
 
-_POSITION_BITS = 36
+# Room for the rows of one Parquet file.
+_ROW_BITS = 36
 
 
-def file_position(file_id: str, index: str) -> str:
-    """A ``file_pos`` that orders rows by file and then by their index within it."""
-    return f"({file_id} << {_POSITION_BITS}) + {index}"
+def read_documents(spark: SparkSession, path: str, *, per_line: bool = False) -> DataFrame:
+    """One row per text file, shaped like ``usda_releases`` and numbered in order of path.
 
-
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text file, shaped like ``usda_releases``; files are numbered by path."""
+    With ``per_line``, every non-blank line is a document, so many tasks can share one large file.
+    """
     modified = "convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz))"
-    files = spark.read.text(path, wholetext=True).selectExpr(
+    texts = spark.read.text(path, wholetext=not per_line).selectExpr(
         "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS line",
         "_metadata.file_name",
         f"{modified} AS received_at",
         "value AS body",
     )
-    return _with_file_id(files, "file_name").select("file_id", "file_name", "received_at", "body")
+    if per_line:
+        texts = texts.where("trim(body) != ''")
+    numbered = number_rows(texts, ["file_path", "file_block_start", "line"], "file_id")
+    return numbered.select("file_id", "file_name", "received_at", "body")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -32,11 +36,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     if "file_pos" in export.columns:
         return export
     rows = export.selectExpr("_metadata.file_path", "_metadata.row_index", "struct(*) AS listing")
-    return _with_file_id(rows, "row_index").selectExpr(
-        f"{file_position('file_id', 'row_index')} AS file_pos", "listing.*"
-    )
-
-
-def _with_file_id(rows: DataFrame, spread_by: str) -> DataFrame:
-    files = number_rows(rows.select("file_path").distinct(), ["file_path"], "file_id")
-    return lookup(rows, measure(files), ["file_path"], spread_by=[spread_by])
+    files = number_rows(rows.select("file_path").distinct(), ["file_path"], "file_no")
+    placed = lookup(rows, measure(files), ["file_path"], spread_by=["row_index"])
+    return placed.selectExpr(f"(file_no << {_ROW_BITS}) + row_index AS file_pos", "listing.*")

@@ -23,7 +23,8 @@ _FINDINGS = {
     "negative_count": "array_min(nutriments.`100g`) < 0",
 }
 
-# The edits of one product and day are first deduplicated in this many groups.
+# Repeats are first removed within this many groups, so that a hot product or an edit that is
+# delivered over and over does not land in one task.
 _SALTS = 64
 
 
@@ -47,19 +48,19 @@ class DailyQuality(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = "to_date(edited_at) AS edit_date"
-        findings = (f"{test} AS {name}" for name, test in _FINDINGS.items())
-        edits = stream.selectExpr("edit_id", day, *findings).dropDuplicates(["edit_id"])
-        salted = stream.where("code IS NOT NULL").selectExpr(
-            day, "code", f"pmod(xxhash64(edit_id), {_SALTS}) AS salt"
+        """Each row is seen once as an edit and once as a product of its day; first sights count."""
+        findings = ", ".join(f"{test} AS {name}" for name, test in _FINDINGS.items())
+        sights = stream.selectExpr(
+            "to_date(edited_at) AS edit_date",
+            f"stack(2, struct(edit_id, {findings}), NULL, NULL, code) AS (edit, product)",
+            f"pmod(xxhash64(edit_id, spark_partition_id()), {_SALTS}) AS salt",
         )
-        products = salted.dropDuplicates().drop("salt").dropDuplicates()
         return summarize(
-            stack([edits, products]),
+            sights.dropDuplicates().drop("salt").dropDuplicates(),
             ["edit_date"],
-            "count(edit_id) AS edit_count",
-            "count(code) AS product_count",
-            *(f"count_if({name}) AS {name}" for name in _FINDINGS),
+            "count(edit) AS edit_count",
+            "count(product) AS product_count",
+            *(f"count_if(edit.{name}) AS {name}" for name in _FINDINGS),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from larder.plans.graph_load import cache_statistics
 from larder.plans.ingestion import land, land_downloads
 from larder.sources.deliveries import Deliveries
 from tests.catalogues import arrow_table, listing, worked_example
-from tests.support import rows
+from tests.support import configured, rows
 
 
 def published(root):
@@ -151,6 +151,15 @@ def test_from_downloaded_files_to_sql_on_the_command_line(spark, downloads, tmp_
     assert [Path(folder).parent.name for folder in obsolete] == ["enriched_food_data"]
 
 
+def test_json_lines_keep_their_order_across_tasks(spark, downloads, tmp_path):
+    records = (json.dumps({"fdcId": number, "description": "x"}) for number in range(300))
+    Path(downloads[0]).write_text("\n \n".join(records))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        land_downloads(spark, *downloads, str(tmp_path / "landing"), json_lines=True)
+    landed = Deliveries(spark, str(tmp_path / "landing")).read("usda_foods")
+    assert [food for _, food in rows(landed, "file_pos", "fdc_id")] == list(range(300))
+
+
 def test_a_malformed_download_is_not_landed(spark, downloads, tmp_path):
     # A download that was cut off, made up for the test.
     Path(downloads[0]).write_text('{"FoundationFoods": [')
