@@ -11,6 +11,7 @@ from larder.functions.stats import correlation, sample_deviation
 from larder.operators.columns import one_partition_per_core, summarize
 from larder.operators.ordering import top_per_group
 from larder.operators.quantiles import exact_quantiles
+from larder.sources.scratch import materialize
 from larder.staging.selections import NUTRIENT_GROUP, reported_amounts
 from larder.vocabulary import COMMON_NUTRIENTS
 
@@ -18,8 +19,9 @@ from larder.vocabulary import COMMON_NUTRIENTS
 def density_distribution(enriched: DataFrame) -> DataFrame:
     """Mean, spread and exact percentiles of vitamin density, for raw and for processed foods."""
     shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    densities = materialize(enriched.select("food_type", "vitamin_density"))
     moments = summarize(
-        enriched,
+        densities,
         ["food_type"],
         "count(*) AS food_count",
         "avg(vitamin_density) AS avg_density",
@@ -27,7 +29,7 @@ def density_distribution(enriched: DataFrame) -> DataFrame:
         "min(vitamin_density) AS min_density",
         "max(vitamin_density) AS max_density",
     )
-    percentiles = exact_quantiles(enriched, ["food_type"], "vitamin_density", shares)
+    percentiles = exact_quantiles(densities, ["food_type"], "vitamin_density", shares)
     columns = (*moments.columns[:-1], *shares, "max_density")
     return moments.join(percentiles, "food_type").select(*columns)
 
@@ -77,9 +79,9 @@ def richest_per_category(
     count: int = 10,
 ) -> DataFrame:
     """The foods richest in each nutrient per source and category, as multiples of the mean."""
-    amounts = reported_amounts(
-        enriched, "source", "category", "file_pos", "food_id", "description", nutrients=nutrients
-    )
+    details = ("source", "category", "file_pos", "food_id", "description")
+    foods = materialize(enriched.select(*details, *nutrients))
+    amounts = reported_amounts(foods, *details, nutrients=nutrients)
     leaders = top_per_group(amounts, NUTRIENT_GROUP, [F.desc("amount"), "file_pos"], count)
     means = summarize(amounts, NUTRIENT_GROUP, "avg(amount) AS mean")
     return leaders.join(means, list(NUTRIENT_GROUP)).selectExpr(

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import distributions, sketches, summaries
 from larder.sources.deliveries import Deliveries
-from larder.sources.scratch import materialize
 from larder.staging.views import enriched_foods, listed_products
 
 
 def density_by_food_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of vitamin density among raw and among processed foods."""
-    densities = _enriched(spark, data_dir).select("food_type", "vitamin_density")
-    return distributions.density_distribution(materialize(densities))
+    return distributions.density_distribution(_enriched(spark, data_dir))
 
 
 def nutrient_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from larder.operators.joins import lookup
 from larder.operators.quantiles import exact_quantiles
 from larder.session import run_together
 from larder.sources.datasets import QUARANTINE, Dataset
-from larder.sources.scratch import materialize_measured
+from larder.sources.scratch import materialize, materialize_measured
 from larder.staging.selections import NUTRIENT_GROUP, reported_amounts
-from larder.vocabulary import MACRONUTRIENTS, NUTRIENT_COLUMNS
+from larder.vocabulary import COMMON_NUTRIENTS, MACRONUTRIENTS, NUTRIENT_COLUMNS
 
 FLAGS = ("negative_nutrient", "over_100_g", "extreme_energy", "extreme_density", "is_outlier")
 
@@ -39,7 +39,10 @@ def with_flags(enriched: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def split_outliers(enriched: DataFrame, target: Dataset, limits: Limits = Limits()) -> DataFrame:
-    """Publish the plausible foods and a quarantine of the others; returns all with their flags."""
+    """Publish the plausible foods and a quarantine of the others; returns all with their flags.
+
+    ``enriched`` should be a stored table, since it is read once for each of the two.
+    """
     flagged = with_flags(enriched, limits)
     with target.publishing() as version:
         tables = run_together(
@@ -55,7 +58,8 @@ def far_out_amounts(enriched: DataFrame, reach: float = 3, min_values: int = 20)
 
     These are Tukey's outer fences, over the reported values of a source, category and nutrient.
     """
-    amounts = reported_amounts(enriched, "source", "file_pos", "food_id", "category")
+    details = ("source", "file_pos", "food_id", "category")
+    amounts = reported_amounts(materialize(enriched.select(*details, *COMMON_NUTRIENTS)), *details)
     quartiles = exact_quantiles(
         amounts, NUTRIENT_GROUP, "amount", {"q1": 0.25, "q3": 0.75}, interpolate=False
     )

@@ -10,7 +10,6 @@ from larder.sources.deliveries import Deliveries
 from larder.sources.scratch import materialize
 from larder.staging.dictionary import TagDictionary
 from larder.staging.views import enriched_foods, listed_products
-from larder.vocabulary import COMMON_NUTRIENTS
 
 
 def flag_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,9 +21,7 @@ def flag_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nutrient values far outside the usual range of their category and source."""
-    columns = ("source", "file_pos", "food_id", "category", *COMMON_NUTRIENTS)
-    foods = enriched_foods(Deliveries(spark, data_dir)).select(*columns)
-    return far_out_amounts(materialize(foods))
+    return far_out_amounts(enriched_foods(Deliveries(spark, data_dir)))
 
 
 def nutrient_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,9 @@ def standardize_products(
         "array_join(nullif(array_compact(categories_tags), array()), ', '), 'unknown product')"
     )
     category = f"coalesce({first_category('_mapped')}, main_category, {quote(UNKNOWN_CATEGORY)})"
+    translated = dictionary.translate(listings, "categories_tags", "_mapped", row_id=row_id)
     # The lambdas get a step of their own, which keeps the nutrient columns in generated code.
-    labelled = dictionary.translate(listings, "categories_tags", "_mapped", row_id=row_id)
-    labelled = labelled.selectExpr(
+    labelled = translated.selectExpr(
         row_id,
         *keep,
         "string(code) AS food_id",

@@ -32,6 +32,9 @@ class GraphUpdates(StreamJob):
             newest_first(),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("product_name", "nutriments")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         versions = with_columns(
             latest_versions(batch, self._dictionary), source=f"'{OPEN_FOOD_FACTS}'"
@@ -57,6 +60,9 @@ class CategoryStatistics(StreamJob):
             spark, folder, ("energy_kcal", "protein_g", "vitamin_density")
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("product_name", "brands")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._ledger.apply(with_vitamin_density(latest_versions(batch, self._dictionary)))
 

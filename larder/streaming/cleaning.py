@@ -29,6 +29,11 @@ class ProductCleaning(StreamJob):
             ["file_pos"],
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop(
+            "ingredients_tags", "serving_quantity", "nutrition_score", "last_modified"
+        )
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._products.write(batch_id, clean_products(batch, self._dictionary))
 

@@ -39,6 +39,9 @@ class FactLoad(StreamJob):
             f"category string, {doubles(COMMON_NUTRIENTS)}",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("product_name", "brands")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = standardize_edits(batch, self._dictionary).selectExpr(
             "edit_id",

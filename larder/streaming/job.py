@@ -21,7 +21,10 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs as streaming operators, ahead of ``store``."""
+        """The part of the work that runs as streaming operators, ahead of ``store``.
+
+        Spark cannot see which columns ``store`` uses, so unneeded ones must be dropped here.
+        """
         return stream
 
     @abstractmethod
