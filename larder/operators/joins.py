@@ -44,6 +44,9 @@ class HotKeys:
                 "_hot_key", f"int(ceil(count / {part_rows})) AS _parts"
             )
 
+    def __bool__(self) -> bool:
+        return self._hot is not None
+
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Put each row in one part of its key, by content so that a retried task agrees."""
         return self._assign(rows, f"int(pmod(xxhash64({', '.join(spread_by)}), nvl(_parts, 1)))")
@@ -137,10 +140,13 @@ def tile(
         lambda: HotKeys(left, on, TILE[0], side),
         lambda: HotKeys(right, on, TILE[1], side),
     )
-    return (
-        hot_right.replicate(hot_left.scatter(left, [left_id])),
-        hot_left.replicate(hot_right.scatter(right, [right_id])),
-    )
+    left = hot_right.replicate(hot_left.scatter(left, [left_id]))
+    right = hot_left.replicate(hot_right.scatter(right, [right_id]))
+    if not (hot_left or hot_right):
+        return left, right
+    # A tile has few bytes but much work. A fixed count keeps Spark from merging them by size.
+    tasks = SHUFFLE_PARTITIONS.get(left.sparkSession)
+    return left.repartition(tasks, *on, *TILE), right.repartition(tasks, *on, *TILE)
 
 
 def tiled_join(

@@ -37,6 +37,7 @@ from larder.operators.ordering import (
 from larder.operators.quantiles import exact_quantiles
 from larder.operators.sequences import scan_blocks, split_into_blocks
 from larder.operators.similarity import best_matches, similar_pairs
+from larder.settings import MIN_PART_ROWS
 from larder.sources.scratch import measure
 from tests import brute_force
 from tests.catalogues import frame
@@ -171,6 +172,15 @@ def test_tiled_join_meets_every_pair_once_and_spreads_them(spark, large):
     assert largest_partition(joined) < 50 * 55 / 2
 
 
+def test_tiles_stay_apart_although_their_input_is_tiny(spark):
+    left, right = (
+        spark.range(400).selectExpr(f"id AS {name}", "id DIV 400 AS key") for name in "ab"
+    )
+    with configured(spark, {MIN_PART_ROWS.key: "50"}):
+        joined = tiled_join(left, right, ["key"], left_id="a", right_id="b")
+    assert largest_partition(joined) < 400 * 400 / 3
+
+
 def test_violations_are_counted_per_rule(spark):
     table = frame(
         spark, "id string", [("a",), ("a",), ("a",), (None,), (None,), ("🍙🍙",), ("long",)]
