@@ -37,6 +37,10 @@ class AppendTable:
         with self._batches.publishing(batch_id) as version:
             version.write(rows.select(StructType.fromDDL(self._schema).names))
 
+    def append(self, rows: DataFrame) -> None:
+        """Store a batch after the last one."""
+        self.write(max(self._batches.version_paths(), default=-1) + 1, rows)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it was before a batch."""
         folders = list(chain(*self._folders(before)))

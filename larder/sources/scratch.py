@@ -22,6 +22,7 @@ from larder.session import is_local
 from larder.sources.files import TemporaryFolder
 
 _WORD_BYTES = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _application_folders: dict[tuple[str, str | None], str] = {}
 _folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -72,6 +73,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser removes from joins and unions."""
     return spark.sql(f"SELECT inline(array(from_json(string(NULL), {quote(schema)}))) LIMIT 0")
