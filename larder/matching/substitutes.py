@@ -14,7 +14,10 @@ from larder.staging.selections import reported_amounts, with_plausible_profile
 from larder.vocabulary import MACRONUTRIENTS, OPEN_FOOD_FACTS, UNKNOWN_CATEGORY
 
 _AXES = [f"axis_{name}" for name in MACRONUTRIENTS]
-_POOL = ["category", "nutrient", "step"]
+_CATEGORY = f"nullif(nullif(category, ''), '{UNKNOWN_CATEGORY}')"
+
+# Foods are compared within pools. Those of the empty category hold all foods.
+_POOL = ["category", "nutrient"]
 
 # Farther than any two foods can be apart, since each axis runs from 0 to 10.
 _POOL_SPACING = 100
@@ -26,42 +29,45 @@ def lighter_substitutes(
     nutrients: Sequence[str] = ("sodium_mg", "sugar_g", "fat_g"),
     least_saving: float = 0.25,
 ) -> DataFrame:
-    """Per food and reported nutrient, the most alike food of its category that is a step lighter.
+    """Per food and reported nutrient, the most alike food that saves at least ``least_saving``.
 
-    Amounts are grouped into steps that double. A food's substitute comes from the highest step in
-    which every food saves at least ``least_saving``; that keeps the change modest and rules out
-    amounts that are tiny by mistake. Within that pool the search is exact. Foods without an id, a
-    category or a plausible profile take no part.
+    The search is exact, among all foods of the same category that report the nutrient; a food
+    without a category chooses among all foods. Foods need an id and a plausible profile.
     """
     foods = _linked_foods(enriched, export, nutrients)
     points = foods.frame.join(_embed(foods), "key")
     amounts = materialize(reported_amounts(points, "key", "category", *_AXES, nutrients=nutrients))
-    offers = with_columns(amounts, id="key", step="floor(log2(amount))")
+    own_pool = f"nvl({_CATEGORY}, '')"
+    offers = with_columns(
+        amounts, id="key", category=f"explode(array_distinct(array({own_pool}, '')))"
+    )
     wishes = with_columns(
         amounts,
         id="concat(nutrient, ' ', key)",
-        step=f"floor(log2(amount * {1 - least_saving}d)) - 1",
+        category=own_pool,
+        amount=f"amount * {1 - least_saving}d",
     )
-    pools = measure(number_rows(offers.select(_POOL).distinct(), _POOL, "pool"))
+    pools = measure(number_rows(wishes.select(_POOL).distinct(), _POOL, "pool"))
 
     def in_pools(rows: DataFrame) -> DataFrame:
         """One more axis sets the pools far apart, so that one search serves them all."""
         numbered = lookup(rows, pools, _POOL, spread_by=["key"])
         return with_columns(numbered, pool=f"pool * {2 * _POOL_SPACING}d")
 
-    found = nearest_neighbours(in_pools(wishes), in_pools(offers), [*_AXES, "pool"], _POOL_SPACING)
+    found = nearest_neighbours(
+        in_pools(wishes), in_pools(offers), [*_AXES, "pool"], _POOL_SPACING, level="amount"
+    )
     return _describe(found, foods, nutrients)
 
 
 def _linked_foods(enriched: DataFrame, export: DataFrame, nutrients: Sequence[str]) -> Measured:
     """The foods that take part, with a ``key`` and hashed category, brand and ingredient links."""
-    foods = with_plausible_profile(enriched).where(
-        f"food_id IS NOT NULL AND category NOT IN ('', '{UNKNOWN_CATEGORY}')"
-    )
+    foods = with_plausible_profile(enriched).where("food_id IS NOT NULL")
     labels = export.selectExpr(f"'{OPEN_FOOD_FACTS}' AS source", "file_pos", "ingredients_tags")
     brand = f"nullif({normalize('brands')}, '')"
+    named = (f"nvl2({to}, xxhash64({no}, {to}), NULL)" for no, to in enumerate((_CATEGORY, brand)))
     links = (
-        f"array_compact(array(xxhash64(0, category), nvl2({brand}, xxhash64(1, {brand}), NULL)))"
+        f"array_compact(array({', '.join(named)}))"
         f" || transform({label_set('ingredients_tags')}, ingredient -> xxhash64(2, ingredient))"
     )
     return materialize_measured(
@@ -82,21 +88,23 @@ def _embed(foods: Measured) -> DataFrame:
 
     This is one step of graph convolution. A link learns the mean profile of its foods, and counts
     by its inverse document frequency, so a niche ingredient says more than salt does. Profiles are
-    square roots of grams, which keeps the largest nutrient from deciding alone.
+    square roots of grams, which keeps the largest nutrient from deciding alone. A food without links
+    stays at its own profile.
     """
     profile = (f"sqrt({name}) AS {name}" for name in MACRONUTRIENTS)
-    edges = foods.frame.selectExpr("key", "explode(links) AS link", *profile)
+    edges = foods.frame.selectExpr("key", "explode_outer(links) AS link", *profile)
     learned = summarize(
-        edges,
+        edges.where("link IS NOT NULL"),
         ["link"],
         f"ln(1 + {foods.rows} / count(*)) AS weight",
         *(f"avg({name}) AS typical_{name}" for name in MACRONUTRIENTS),
     )
     return summarize(
-        lookup(edges, materialize_measured(learned), ["link"], spread_by=["key"]),
+        lookup(edges, materialize_measured(learned), ["link"], spread_by=["key"], how="left"),
         ["key"],
         *(
-            f"round((max({name}) + sum(weight * typical_{name}) / sum(weight)) / 2, 6) AS {axis}"
+            f"round((max({name}) + nvl(sum(weight * typical_{name}) / sum(weight), max({name})))"
+            f" / 2, 6) AS {axis}"
             for name, axis in zip(MACRONUTRIENTS, _AXES)
         ),
     )

@@ -16,6 +16,7 @@ class KdTree:
         self.depth = depth
         self.axes = np.zeros(2**depth, dtype=np.int8)
         self.cuts = np.full(2**depth, np.inf)
+        self.floors = np.full(2 ** (depth + 1), -np.inf)
         pending = [(1, points)]
         while pending:
             node, inside = pending.pop()
@@ -28,15 +29,24 @@ class KdTree:
             self.cuts[node] = min((below + above) / 2, np.nextafter(above, below))
             pending += [(2 * node, inside[low]), (2 * node + 1, inside[~low])]
 
-    def leaves(self, points: np.ndarray) -> np.ndarray:
-        """The leaf that each point lies in."""
+    def set_floors(self, leaves: np.ndarray, levels: np.ndarray) -> None:
+        """Record the least level below each node, given the levels found in the leaves."""
+        self.floors[:] = np.inf
+        for height in range(self.depth + 1):
+            np.minimum.at(self.floors, leaves >> height, levels)
+
+    def leaves(self, points: np.ndarray, limits: np.ndarray | float = 0.0) -> np.ndarray:
+        """The leaf of each point, which turns aside wherever all levels are above its limit."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
+            nodes ^= self.floors[nodes] > limits
         return nodes
 
-    def other_leaves(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a leaf other than its own that is nearer than its radius."""
+    def other_leaves(
+        self, points: np.ndarray, radii: np.ndarray, limits: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's row and another leaf within both its radius and its limit."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
@@ -45,19 +55,32 @@ class KdTree:
             nodes = 2 * nodes + (offsets > 0)
             across = gaps.copy()
             across[np.arange(len(rows)), axes] = offsets
-            reached = np.square(across).sum(axis=1) < np.square(radii[rows])
-            rows = np.concatenate([rows, rows[reached]])
-            nodes = np.concatenate([nodes, nodes[reached] ^ 1])
-            gaps = np.concatenate([gaps, across[reached]])
-        return rows[len(points) :], nodes[len(points) :]
+            near = self.floors[nodes] <= limits[rows]
+            far = self.floors[nodes ^ 1] <= limits[rows]
+            far &= np.square(across).sum(axis=1) < np.square(radii[rows])
+            rows = np.concatenate([rows[near], rows[far]])
+            nodes = np.concatenate([nodes[near], nodes[far] ^ 1])
+            gaps = np.concatenate([gaps[near], across[far]])
+        other = nodes != self.leaves(points, limits)[rows]
+        return rows[other], nodes[other]
 
 
 def nearest(
-    queries: np.ndarray, targets: np.ndarray, radii: np.ndarray
+    queries: np.ndarray,
+    targets: np.ndarray,
+    radii: np.ndarray,
+    limits: np.ndarray | float = 0.0,
+    levels: np.ndarray | float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's nearest target and its distance, or -1 and the radius if none is nearer."""
+    """Each query's nearest target and its distance, or -1 and the radius if none is nearer.
+
+    Only targets whose level is at most the query's limit count.
+    """
+    limits, levels = np.broadcast_to(limits, len(queries)), np.broadcast_to(levels, len(targets))
     tree = KdTree(targets, (len(targets) // _LEAF_POINTS).bit_length())
-    members = dict(_grouped(np.arange(len(targets)), tree.leaves(targets)))
+    homes = tree.leaves(targets)
+    tree.set_floors(homes, levels)
+    members = dict(_grouped(np.arange(len(targets)), homes))
     found, distances = np.full(len(queries), -1), radii.copy()
 
     def search(rows: np.ndarray, leaves: np.ndarray) -> None:
@@ -67,13 +90,15 @@ def nearest(
             for block in np.array_split(visitors, blocks):
                 steps = queries[block, None] - targets[candidates]
                 squares = np.einsum("qtd,qtd->qt", steps, steps)
+                squares[levels[candidates] > limits[block, None]] = np.inf
                 least = np.sqrt(squares.min(axis=1))
                 better = least < distances[block]
                 found[block[better]] = candidates[squares.argmin(axis=1)[better]]
                 distances[block[better]] = least[better]
 
-    search(np.arange(len(queries)), tree.leaves(queries))
-    search(*tree.other_leaves(queries, distances))
+    hopeful = np.flatnonzero(limits >= levels.min())
+    search(hopeful, tree.leaves(queries[hopeful], limits[hopeful]))
+    search(*tree.other_leaves(queries, distances, limits))
     return found, distances
 
 

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.functions.literals import constant
 from larder.operators import kdtree
@@ -34,25 +33,37 @@ _MAX_TILE_ROWS = 4_000_000
 
 
 def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, axes: Sequence[str], within: float = math.inf
+    queries: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[str],
+    within: float = math.inf,
+    level: str | None = None,
 ) -> DataFrame:
     """For each query ``id``, the nearest target as ``neighbour`` and its Euclidean ``distance``.
 
     Both tables have a unique ``id`` and finite ``axes``; ``queries`` is read twice. A query with
-    no target nearer than ``within`` gets no row.
+    no target nearer than ``within`` gets no row. With ``level``, a column of both tables, a target
+    only counts if its value is at most that of the query.
 
     A sample of the targets cuts space into cells of even load. Each query first searches its own
-    cell, and then only the cells that are nearer than what it found there. Targets at the same
-    point count once, and a crowded cell is split into tiles.
+    cell, and then only the cells that are nearer than what it found there; cells whose least level
+    is too high are passed over. Targets at one point count once, and a crowded cell is tiled.
     """
     cell_rows = _PARTS_PER_CELL * MIN_PART_ROWS.get(queries.sparkSession)
-    points = materialize_measured(summarize(targets, axes, "min(id) AS id"))
+    height = f"double({level or 0})"
+    lowest = f"min(struct({height}, id)).id" if level else "min(id)"
+    points = materialize_measured(
+        summarize(targets, axes, f"{lowest} AS id", f"min({height}) AS level")
+    )
     depth = min((points.rows // cell_rows).bit_length(), _MAX_DEPTH)
     tile_rows = min(_CELLS_PER_TILE * max(cell_rows, points.rows >> depth), _MAX_TILE_ROWS)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(points.rows, 1), 1.0)
     sample = points.frame.select(*axes).sample(share, seed=0).toArrow()
     cells = KdTree(_coordinates(sample, axes), depth)
     placed = _with_cell(points.frame, axes, cells)
+    if level and depth:
+        floors = placed.groupBy("cell").min("level").toArrow()
+        cells.set_floors(*(column.to_numpy() for column in floors.columns))
 
     def visit(visitors: DataFrame, onward: KdTree | None) -> DataFrame:
         sides = tile(visitors, placed, ["cell"], left_id="id", right_id="id", side=tile_rows)
@@ -62,7 +73,7 @@ def nearest_neighbours(
             f"{visitors.schema.toDDL()}, neighbour {targets.schema['id'].dataType.simpleString()}",
         )
 
-    unanswered = queries.select("id", *axes, F.lit(float(within)).alias("distance"))
+    unanswered = queries.selectExpr("id", *axes, f"{height} level", f"double('{within}') distance")
     first = materialize(visit(_with_cell(unanswered, axes, cells), onward=cells))
     second = visit(first.where("cell IS NOT NULL").drop("neighbour"), onward=None)
     answers = first.unionByName(second).select("id", "neighbour", "distance")
@@ -73,7 +84,10 @@ def _with_cell(points: DataFrame, axes: Sequence[str], tree: KdTree) -> DataFram
     """Walk the tree in SQL, which saves the rows a trip to Python."""
     axis = f"{constant(tree.axes.tolist(), 'array<int>')}[node]"
     cut = f"{constant(tree.cuts.tolist(), 'array<double>')}[node]"
-    step = f"(node, level) -> 2 * node + int(array({', '.join(axes)})[{axis}] > {cut})"
+    child = f"(2 * node + int(array({', '.join(axes)})[{axis}] > {cut}))"
+    if tree.floors.max() > -np.inf:
+        child += f" ^ int({constant(tree.floors.tolist(), 'array<double>')}[{child}] > level)"
+    step = f"(node, step) -> {child}"
     return with_columns(points, cell=f"bigint(aggregate(array_repeat(0, {tree.depth}), 1, {step}))")
 
 
@@ -81,18 +95,19 @@ def _search(
     asking: pa.Table, offered: pa.Table, axes: Sequence[str], onward: KdTree | None
 ) -> pa.Table:
     """Each query's answer in this tile, with a null cell, and a row per cell still to visit."""
-    origins = _coordinates(asking, axes)
+    origins, limits = _coordinates(asking, axes), asking["level"].to_numpy()
     found, distances = np.full(len(origins), -1), asking["distance"].to_numpy()
     if asking.num_rows and offered.num_rows:
         offered = offered.sort_by("id")
-        found, distances = nearest(origins, _coordinates(offered, axes), distances)
-    rows, cells = onward.other_leaves(origins, distances) if onward else (found[:0], found[:0])
+        points, levels = _coordinates(offered, axes), offered["level"].to_numpy()
+        found, distances = nearest(origins, points, distances, limits, levels)
+    rows, cells = onward.other_leaves(origins, distances, limits) if onward else (found[:0],) * 2
     neighbours = np.concatenate([found, np.full(len(rows), -1)])
     cells = np.concatenate([np.full(len(found), -1), cells])
     rows = np.concatenate([np.arange(len(found)), rows])
     return pa.table(
         {
-            **{name: asking[name].take(rows) for name in ("id", *axes)},
+            **{name: asking[name].take(rows) for name in ("id", *axes, "level")},
             "distance": distances[rows],
             "cell": pa.array(cells, mask=cells < 0),
             "neighbour": offered["id"].take(pa.array(neighbours, mask=neighbours < 0)),
