@@ -5,19 +5,26 @@ that another set can share, rarest first.
 """
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.columns import stack, summarize
+from larder.operators.columns import stack, summarize, with_columns
 from larder.operators.joins import lookup, tiled_join
-from larder.operators.ordering import keep_first
+from larder.operators.ordering import keep_first, top_per_group
 from larder.session import run_together
 from larder.sources.scratch import Measured, materialize, materialize_measured
 
 # Sets with up to this many sharable tokens are matched through their 2 ** n subsets.
 _SHORT = 8
 
+# Right sets that a left set is compared with under one signature.
+_LISTED = 4
+
+# A signature can grow in 2 ** n ways if n tokens follow it. Beyond this many it is joined in full.
+_MAX_REST = 10
+
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs ``left_id < right_id`` whose ``similarity`` reaches the threshold.
@@ -27,7 +34,9 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     counts = summarize(_mentions(sets), ["token"], "count(*) AS frequency")
     vocabulary = materialize_measured(counts.where("frequency > 1"))
     prepared = _store(_prepare(sets, vocabulary, threshold))
-    return _prefix_join(prepared, prepared, threshold, only="left_id < right_id")
+    sides = (_leading_pairs(prepared, side, threshold) for side in ("left", "right"))
+    pairs = _candidates(_all_meetings(*sides).where("left_id < right_id"), threshold)
+    return _verified(pairs, prepared, prepared, threshold)
 
 
 def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -35,7 +44,7 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
 
     Both sides have a unique ``id`` and distinct ``tokens`` without spaces, and are read more than
     once. Of equal right sets only the first takes part. Pairs of short sets are never listed, and
-    pairs with a long set go through a prefix join.
+    pairs with a long set only a few per signature.
     """
     sides = stack(
         _mentions(sets).selectExpr("token", f"{no} AS side")
@@ -59,10 +68,10 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
 
     matches = [_subset_join(short(lefts).frame, short(rights).frame, threshold)]
     if lefts.totals["long"]:
-        matches.append(_prefix_join(long(lefts), rights, threshold))
+        matches.append(_signature_search(long(lefts), rights, threshold))
     if rights.totals["long"]:
-        matches.append(_prefix_join(short(lefts), long(rights), threshold))
-    return keep_first(stack(matches), ["left_id"], [F.desc("similarity"), "right_id"])
+        matches.append(_signature_search(short(lefts), long(rights), threshold))
+    return _most_similar(matches)
 
 
 def _mentions(sets: DataFrame) -> DataFrame:
@@ -99,41 +108,99 @@ def _store(prepared: DataFrame) -> Measured:
     return materialize_measured(prepared, long=f"count_if(size(tokens) > {_SHORT})")
 
 
-def _prefix_join(
-    left: Measured, right: Measured, threshold: Fraction, only: str = "true"
-) -> DataFrame:
+def _leading_pairs(sets: Measured, side: str, threshold: Fraction) -> DataFrame:
     """Prefix and position filtering (Xiao et al. 2008), with pairs of tokens as signatures.
 
     If two sets share at least k tokens, then at least k - 2 follow their two rarest shared ones.
     So only the leading pairs of each set need to be joined, and frequent tokens are rarely in them.
+    ``best`` is the overlap if the signature and all tokens after it are shared.
     """
+    prefix = f"slice(tokens, 1, size(tokens) - {_least_overlap(threshold)} + 2)"
+    seconds = sets.frame.selectExpr("*", f"posexplode({prefix}) AS (place, second)")
+    return seconds.selectExpr("*", "explode(slice(tokens, 1, place)) AS first").selectExpr(
+        "xxhash64(first, second) AS signature",
+        f"id AS {side}_id",
+        f"size AS {side}_size",
+        f"size(tokens) - place + 1 AS {side}_best",
+    )
 
-    def signatures(sets: DataFrame, side: str) -> DataFrame:
-        prefix = f"slice(tokens, 1, size(tokens) - {_least_overlap(threshold)} + 2)"
-        seconds = sets.selectExpr("*", f"posexplode({prefix}) AS (place, second)")
-        return seconds.selectExpr("*", "explode(slice(tokens, 1, place)) AS first").selectExpr(
-            "xxhash64(first, second) AS signature",
-            f"id AS {side}_id",
-            f"size AS {side}_size",
-            f"size(tokens) - place + 1 AS {side}_best",
-        )
 
-    meetings = tiled_join(
-        signatures(left.frame, "left"),
-        signatures(right.frame, "right"),
-        ["signature"],
-        left_id="left_id",
-        right_id="right_id",
-    )
-    hopeful = meetings.where(only).where(_reaches(threshold, "least(left_best, right_best)"))
-    pairs = materialize(hopeful.select("left_id", "right_id").distinct())
+def _longer(rows: DataFrame, sets: Measured, side: str, length: int) -> DataFrame:
+    """Each signature of ``length`` tokens with one later token added, in every possible way."""
+    rest = f"slice({side}_tokens, {length} - {side}_best, {side}_best - {length})"
+    growing = _with_tokens(rows.where(f"{side}_best > {length}"), sets, side, ["signature"])
+    return with_columns(
+        growing.selectExpr("*", f"posexplode({rest}) AS (skipped, token)"),
+        **{"signature": "xxhash64(signature, token)", f"{side}_best": f"{side}_best - skipped"},
+    ).select(rows.columns)
+
+
+def _with_tokens(rows: DataFrame, sets: Measured, side: str, spread_by: list[str]) -> DataFrame:
+    tokens = sets.narrowed(sets.frame.selectExpr(f"id AS {side}_id", f"tokens AS {side}_tokens"))
+    return lookup(rows, tokens, [f"{side}_id"], spread_by=spread_by)
+
+
+def _all_meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    return tiled_join(asking, offered, ["signature"], left_id="left_id", right_id="right_id")
+
+
+def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    hopeful = meetings.where(_reaches(threshold, "least(left_best, right_best)"))
+    return materialize(hopeful.select("left_id", "right_id", "left_size", "right_size").distinct())
+
+
+def _verified(pairs: DataFrame, left: Measured, right: Measured, threshold: Fraction) -> DataFrame:
     for side, sets in (("left", left), ("right", right)):
-        renamed = sets.narrowed(sets.frame.toDF(*(f"{side}_{name}" for name in sets.frame.columns)))
-        pairs = lookup(pairs, renamed, [f"{side}_id"], spread_by=["left_id", "right_id"])
+        pairs = _with_tokens(pairs, sets, side, ["left_id", "right_id"])
     overlap = "size(array_intersect(left_tokens, right_tokens)) AS overlap"
     return _scored(pairs.selectExpr("*", overlap), threshold)
 
 
+def _most_similar(matches: list[DataFrame]) -> DataFrame:
+    return keep_first(stack(matches), ["left_id"], [F.desc("similarity"), "right_id"])
+
+
+def _signature_search(left: Measured, right: Measured, threshold: Fraction) -> DataFrame:
+    """The best match of each left set, which meets only a few right sets per signature.
+
+    A signature lists its smallest right sets. Any other can only be better by sharing a further
+    token, so a crowded signature grows by one token on both sides, until it is no longer crowded
+    or cannot beat the left set's best match so far.
+    """
+    asking = _leading_pairs(left, "left", threshold)
+    offered = _leading_pairs(right, "right", threshold)
+    matches = []
+    for length in count(2):
+        order = ["right_size", F.desc("right_best"), "right_id"]
+        listed = materialize_measured(top_per_group(offered, ["signature"], order, _LISTED))
+        meetings = lookup(asking, listed, ["signature"], spread_by=["left_id"])
+        found = _verified(_candidates(meetings, threshold), left, right, threshold)
+        matches = [materialize(_most_similar([*matches, found]))]
+
+        crowded = meetings.where(f"place = {_LISTED} AND left_best > {length}")
+        so_far = matches[0].selectExpr("left_id", "similarity AS to_beat")
+        bounded = crowded.selectExpr(*asking.columns, "right_size AS least_size")
+        reachable = "left_best / (left_size + greatest(least_size - left_best, 0))"
+        promising = f"{reachable} >= {float(threshold)}D AND {reachable} > nvl(to_beat, 0)"
+        undecided = materialize_measured(
+            bounded.join(so_far, "left_id", "left").where(promising),
+            longest=f"max(left_best) - {length}",
+        )
+        if not undecided.rows:
+            return matches[0]
+
+        growing = f"left_best - {length} <= {_MAX_REST}"
+        if undecided.totals["longest"] > _MAX_REST:
+            others = _all_meetings(undecided.frame.where(f"NOT {growing}"), offered)
+            matches.append(_verified(_candidates(others, threshold), left, right, threshold))
+        wanted = undecided.frame.where(growing)
+        asking = _longer(wanted, left, "left", length).where(promising).select(asking.columns)
+        signatures = undecided.narrowed(wanted.dropDuplicates(["signature"])).select("signature")
+        kept = lookup(offered, signatures, ["signature"], spread_by=["right_id"], how="semi")
+        longer = _longer(kept, right, "right", length)
+        offered = materialize(longer.where(f"right_best / right_size >= {float(threshold)}D"))
+
+
 def _subset_join(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Matches for each left set, the best of which is its true best, with its true similarity.
 
