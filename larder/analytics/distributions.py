@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.literals import quote_all
 from larder.functions.numbers import positive_or_null
 from larder.functions.stats import correlation, sample_deviation
-from larder.operators.columns import one_partition_per_core, summarize
+from larder.operators.columns import summarize
 from larder.operators.ordering import top_per_group
 from larder.operators.quantiles import exact_quantiles
 from larder.sources.scratch import materialize
@@ -46,7 +46,7 @@ def estimated_quantiles(enriched: DataFrame, rank_error: float = 0.001) -> DataF
         for name in COMMON_NUTRIENTS
     )
     groups = summarize(
-        one_partition_per_core(enriched),
+        enriched,
         ["source", "category"],
         f"stack({len(COMMON_NUTRIENTS)}, {sketches}) AS (nutrient, value_count, at)",
     )

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from larder.functions.literals import constant
@@ -12,10 +11,11 @@ from larder.models.features import (
     HELD_OUT,
     amount_tokens,
     bag,
+    hashed,
     labelled_token,
     word_tokens,
 )
-from larder.operators.columns import one_partition_per_core, with_columns
+from larder.operators.columns import with_columns
 from larder.sources.scratch import materialize_measured
 from larder.staging.dictionary import TagDictionary, first_category
 from larder.staging.products import ENTRY_NAMES, declared_amounts
@@ -68,11 +68,10 @@ def predict_categories(products: DataFrame, dictionary: TagDictionary) -> DataFr
 
 
 def _classify(examples: DataFrame, classes: list[str]) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
-    vectors = hashing.transform(examples)
+    vectors = hashed(examples, "tokens", "features", _FEATURES)
     training = with_columns(
         vectors.where("known_category IS NOT NULL AND NOT held_out"),
         label=f"array_position({constant(classes, 'array<string>')}, known_category) - 1d",
     )
     learner = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    return learner.fit(one_partition_per_core(training)).transform(vectors)
+    return learner.fit(training).transform(vectors)

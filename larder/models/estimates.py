@@ -14,12 +14,11 @@ from larder.models.features import (
     HELD_OUT,
     amount_tokens,
     bag,
-    common_tokens,
+    hashed,
     labelled_token,
-    vectorizer,
     word_tokens,
 )
-from larder.operators.columns import one_partition_per_core, with_columns
+from larder.operators.columns import with_columns
 from larder.session import run_together
 from larder.sources.scratch import materialize_measured
 from larder.staging.products import ENTRY_NAMES, declared_amounts
@@ -27,8 +26,11 @@ from larder.vocabulary import NUTRIENT_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# The normal equations take one pass over the data and memory in the square of this number.
-_VOCABULARY = 800
+_FEATURES = 2**16
+
+# The solver stops once its error changes by less than this share.
+_TOLERANCE = 1e-3
+_MAX_PASSES = 500
 
 _SCORE_NUTRIENTS = (
     "energy_kcal", "protein_g", "fat_g", "fiber_g", "sugar_g", "sodium_mg", "salt_g"
@@ -111,8 +113,12 @@ def _regress(examples: DataFrame, labels: dict[str, str]) -> DataFrame:
     ranges = {name: f"array(min({label}), max({label}))" for name, label in labels.items()}
     stored = materialize_measured(examples, **ranges)
     trainable = {name: label for name, label in labels.items() if None not in stored.totals[name]}
-    fits = (partial(_fit, stored.frame, name, label) for name, label in trainable.items())
-    predicted = PipelineModel(run_together(examples.sparkSession, *fits)).transform(stored.frame)
+    vectors = stored.frame
+    for name in trainable:
+        allowed = f"filter(tokens, token -> NOT startswith(token, '{name}='))"
+        vectors = hashed(vectors, allowed, f"{name}_features", _FEATURES)
+    fits = (partial(_fit, vectors, name, label) for name, label in trainable.items())
+    predicted = PipelineModel(run_together(examples.sparkSession, *fits)).transform(vectors)
     bounded = {
         name: f"least(greatest({name}, {low}d), {high}d)" if name in trainable else "double(NULL)"
         for name, (low, high) in stored.totals.items()
@@ -120,17 +126,18 @@ def _regress(examples: DataFrame, labels: dict[str, str]) -> DataFrame:
     return with_columns(predicted, **bounded)
 
 
-def _fit(examples: DataFrame, name: str, label: str) -> Transformer:
-    training = with_columns(examples, label=f"double({label})").where("label IS NOT NULL")
-    common = common_tokens(training, _VOCABULARY)
-    allowed = [token for token in common if not token.startswith(f"{name}=")]
-    features = vectorizer(allowed, f"{name}_features")
+def _fit(vectors: DataFrame, name: str, label: str) -> Transformer:
+    training = with_columns(vectors, label=f"double({label})").where("label IS NOT NULL")
     learner = LinearRegression(
-        featuresCol=features.getOutputCol(),
+        featuresCol=f"{name}_features",
         predictionCol=name,
-        solver="normal",
+        solver="l-bfgs",
         regParam=10 / training.count(),
         standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_MAX_PASSES,
     )
-    model = learner.fit(one_partition_per_core(features.transform(training)))
-    return PipelineModel([features, model])
+    model = learner.fit(training)
+    if model.summary.totalIterations >= _MAX_PASSES:
+        log.warning("The model of %s has not converged after %d passes", name, _MAX_PASSES)
+    return model

@@ -2,13 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.functions.literals import quote_all
 from larder.functions.numbers import is_finite
 from larder.functions.text import normalize, words
+from larder.operators.columns import with_columns
 
 # About a fifth of all products, chosen by their place in the delivery and not by their content.
 HELD_OUT = "pmod(xxhash64(file_pos), 5) = 0"
@@ -42,12 +42,7 @@ def bag(*token_lists: str) -> str:
     return f"array_except(concat({lists}), array('', NULL))"
 
 
-def common_tokens(training: DataFrame, count: int) -> list[str]:
-    """The ``count`` most frequent ``tokens``; this bounds a model's size whatever the data's."""
-    counts = training.selectExpr("explode(tokens) AS token").groupBy("token").count()
-    return counts.orderBy(F.desc("count"), "token").limit(count).toArrow()["token"].to_pylist()
-
-
-def vectorizer(vocabulary: list[str], output: str) -> CountVectorizerModel:
-    """Turns ``tokens`` into a vector that marks the ones in the vocabulary."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", output)
+def hashed(examples: DataFrame, tokens: str, output: str, size: int) -> DataFrame:
+    """Add a vector that marks every token, which bounds a model's size without leaving any out."""
+    hashing = HashingTF(inputCol="_tokens", outputCol=output, numFeatures=size)
+    return hashing.transform(with_columns(examples, _tokens=tokens)).drop("_tokens")

@@ -1,5 +1,7 @@
 """Macronutrient profiles, and the groups that foods form by them."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,10 @@ from larder.sources.scratch import materialize, materialize_measured
 from larder.staging.selections import with_plausible_profile
 from larder.vocabulary import MACRONUTRIENTS
 
+log = logging.getLogger(__name__)
+
+_MAX_PASSES = 1000
+
 # Grid cells per standard distance of the foods from their mean; about one gram on real food.
 _CELLS_PER_SPREAD = 40
 
@@ -49,6 +55,8 @@ def _assign(foods: DataFrame, count: int, cell_width: float) -> DataFrame:
         .select("weight", *MACRONUTRIENTS)
     )
     point = array_to_vector(F.array(*MACRONUTRIENTS))
-    learner = KMeans(k=count, weightCol="weight", seed=1, tol=cell_width / 2, maxIter=50)
+    learner = KMeans(k=count, weightCol="weight", seed=1, tol=cell_width / 2, maxIter=_MAX_PASSES)
     model = learner.fit(cells.withColumn("features", point)).setPredictionCol("cluster_id")
+    if model.summary.numIter >= _MAX_PASSES:
+        log.warning("The cluster centres are still moving after %d passes", _MAX_PASSES)
     return model.transform(foods.withColumn("features", point))

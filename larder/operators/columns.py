@@ -53,8 +53,3 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.selectExpr(
         *(f"count_if(_frame = {no}) AS {identifier(name)}" for no, name in enumerate(frames))
     )
-
-
-def one_partition_per_core(frame: DataFrame) -> DataFrame:
-    """Bound the partial results of an aggregate whose state is large, like a sketch or a model."""
-    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)

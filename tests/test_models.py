@@ -7,8 +7,10 @@ from larder.matching.queries import suggest_food_substitutes
 from larder.models.categories import predict_categories
 from larder.models.estimates import impute_nutrients, predict_scores
 from larder.models.features import HELD_OUT
+from larder.models.queries import impute_missing_nutrients
 from larder.operators.columns import with_columns
 from larder.staging.products import clean_products
+from tests import brute_force
 from tests.catalogues import frame, listing, write_tables
 from tests.support import rows
 
@@ -82,5 +84,22 @@ def test_substitutes_prefer_foods_with_the_same_links(spark, tmp_path):
     )
     suggested = suggest_food_substitutes(spark, folder)
     assert rows(suggested, "food_id", "nutrient", "substitute_id", "shared_links") == [
-        ("salty cheese", "sodium_mg", "mild cheese", 2)
+        ("mild cheese", "fat_g", "lean yogurt", 1),
+        ("rich yogurt", "fat_g", "lean yogurt", 2),
+        ("salty cheese", "fat_g", "lean yogurt", 1),
+        ("salty cheese", "sodium_mg", "mild cheese", 2),
     ]
+
+
+def test_a_rare_token_reaches_the_model_among_thousands_of_commoner_ones(spark):
+    filler = [" ".join(f"w{(no * 40 + at) % 1000}" for at in range(40)) for no in range(1000)]
+    listings = [listing(no, str(no), name, nutrition_score=0) for no, name in enumerate(filler)]
+    listings += [listing(no, str(no), "lard", nutrition_score=30) for no in range(1000, 1020)]
+    predicted = predict_scores(frame(spark, "off_products", listings))
+    assert rows(predicted.where("nutrition_score = 30"), "min(predicted_score)")[0][0] > 15
+
+
+def test_every_imputed_nutrient_beats_the_median_on_enough_held_out_rows(spark, sample_tables):
+    folder = str(sample_tables / "sf0.1")
+    estimates = impute_missing_nutrients(spark, folder).toArrow().to_pylist()
+    assert len(brute_force.impute_missing_nutrients(estimates, folder)) == 3
