@@ -37,20 +37,27 @@ def one_row_per_id(foods: DataFrame) -> DataFrame:
 
 
 def total_vitamins(*, corrected: bool = False) -> str:
-    """The sum of vitamins C, A, D and E, each in its own unit or, if ``corrected``, in mg."""
-    return " + ".join(
+    """The sum of vitamins C, A, D and E, each in its own unit.
+
+    If ``corrected``, the sum is in mg, and null for a food that reports none of them.
+    """
+    total = " + ".join(
         f"nvl({name}, 0d) / 1000" if corrected and name.endswith("_ug") else f"nvl({name}, 0d)"
         for name in VITAMINS
     )
+    return f"nvl2(coalesce({', '.join(VITAMINS)}), {total}, NULL)" if corrected else total
 
 
 def with_vitamin_density(foods: DataFrame, *, corrected: bool = False) -> DataFrame:
-    """Add ``total_vitamins`` and ``vitamin_density``, the total per kcal or 0 without energy."""
-    total = total_vitamins(corrected=corrected)
+    """Add ``total_vitamins`` and ``vitamin_density``, the total per kcal.
+
+    Without energy the density is 0 or, if ``corrected``, null.
+    """
+    total, unknown = total_vitamins(corrected=corrected), "NULL" if corrected else "0d"
     return with_columns(
         foods,
         total_vitamins=total,
-        vitamin_density=f"if(energy_kcal > 0, ({total}) / energy_kcal, 0d)",
+        vitamin_density=f"if(energy_kcal > 0, ({total}) / energy_kcal, {unknown})",
     )
 
 

@@ -17,6 +17,7 @@ from larder.sources.datasets import Dataset
 from larder.sources.deliveries import NUTRIMENTS, PRODUCT_NAMES
 from larder.staging.dictionary import TagDictionary, first_category
 from larder.vocabulary import (
+    KJ_PER_KCAL,
     NUTRIENTS,
     OPEN_FOOD_FACTS,
     UNITS_PER_GRAM,
@@ -62,7 +63,8 @@ def standardize_products(
     """Give each listing or edit an id, a description, a category and 17 nutrients.
 
     ``row_id`` and the ``keep`` columns are passed through. With ``corrected``, vitamins A and D
-    are converted to micrograms, missing nutrients stay null and names like ``1664`` are kept.
+    are converted to micrograms, energy falls back to the kJ entry, missing nutrients stay null and
+    names like ``1664`` are kept.
     """
     present = listings.columns
     absent = {name: kind for name, kind in _OPTIONAL_COLUMNS.items() if name not in present}
@@ -87,7 +89,11 @@ def standardize_products(
         "nutriments",
     )
     amounts = {each.column: _amount(each, corrected) for each in NUTRIENTS}
-    return with_columns(declared_amounts(labelled, **ENTRY_NAMES), **amounts).drop("nutriments")
+    declared = declared_amounts(labelled, **ENTRY_NAMES, _energy_kj="energy-kj")
+    if corrected:
+        from_kj = f"{finite_or('_energy_kj')} / {KJ_PER_KCAL}d"
+        amounts["energy_kcal"] = f"nvl({amounts['energy_kcal']}, {from_kj})"
+    return with_columns(declared, **amounts).drop("nutriments", "_energy_kj")
 
 
 def declared_amounts(listings: DataFrame, **entry_names: str) -> DataFrame:

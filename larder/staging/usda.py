@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.literals import quote
+from larder.functions.literals import constant, quote
 from larder.functions.numbers import is_finite
 from larder.functions.text import normalize
 from larder.operators.columns import pivot_last, with_columns
@@ -16,8 +16,10 @@ from larder.vocabulary import (
     COMMON_NUTRIENTS,
     KJ_PER_KCAL,
     NUTRIENTS,
+    UNITS_PER_GRAM,
     UNKNOWN_CATEGORY,
     USDA,
+    VITAMIN_D_IU_PER_UG,
 )
 
 log = logging.getLogger(__name__)
@@ -26,28 +28,33 @@ USDA_CLEANED = "usda_cleaned"
 
 _ENTRY_NAMES = {each.column: each.usda_name for each in NUTRIENTS if each.usda_name}
 
+# Micrograms are written with the micro sign or the Greek letter, or spelled out.
+_MASS_UNITS = UNITS_PER_GRAM | dict.fromkeys(("µg", "μg", "mcg"), UNITS_PER_GRAM["ug"])
+
+# By entry name and unit, how many of that unit make one of the column's. No unit means the latter.
+_PREFERRED_UNITS = {
+    each.usda_name: {"": 1, each.unit: 1}
+    | {u: n / _MASS_UNITS[each.unit] for u, n in _MASS_UNITS.items() if each.unit in _MASS_UNITS}
+    for each in NUTRIENTS
+    if each.usda_name
+}
+_FALLBACK_UNITS = {
+    _ENTRY_NAMES["energy_kcal"]: {"kj": KJ_PER_KCAL},
+    _ENTRY_NAMES["vitamin_d_ug"]: {"iu": VITAMIN_D_IU_PER_UG},
+}
+
 
 def standardize_usda(records: DataFrame, *keep: str, corrected: bool = False) -> DataFrame:
     """Flatten each nested record into ``keep``, an id, a description, a category and 16 nutrients.
 
     A nutrient is the last finite amount under its name, whatever the unit, and 0 if there is none.
-    With ``corrected``, energy in kJ is converted and used only if no other is given, and missing
-    nutrients stay null.
+    With ``corrected``, every amount is converted from its own unit, one in kJ or IU is used only if
+    there is no other, one that cannot be converted is not used, and missing nutrients stay null.
     """
+    entries = _in_true_units("food_nutrients") if corrected else "food_nutrients"
     usable = with_columns(
-        records, _entries=f"filter(food_nutrients, entry -> {is_finite('entry.amount')})"
+        records, _entries=f"filter({entries}, entry -> {is_finite('entry.amount')})"
     )
-    if corrected:
-        in_kj = (
-            f"(entry.nutrient.name <=> {quote(_ENTRY_NAMES['energy_kcal'])}"
-            " AND lower(entry.nutrient.unit_name) <=> 'kj')"
-        )
-        converted = f"entry -> struct(entry.nutrient, entry.amount / {KJ_PER_KCAL}d AS amount)"
-        usable = with_columns(
-            usable,
-            _entries=f"concat(transform(filter(_entries, entry -> {in_kj}), {converted}),"
-            f" filter(_entries, entry -> NOT {in_kj}))",
-        )
     pivoted = pivot_last(usable, "_entries.nutrient.name", "_entries.amount", _ENTRY_NAMES)
     category = f"coalesce(food_category.description, {quote(UNKNOWN_CATEGORY)})"
     return pivoted.selectExpr(
@@ -87,6 +94,17 @@ def publish_usda(records: DataFrame, target: Dataset, *, corrected: bool = False
     return stored
 
 
+def _in_true_units(entries: str) -> str:
+    """The entries converted, fallbacks first; an amount is null where its unit does not apply."""
+    unit = "nvl(lower(trim(entry.nutrient.unit_name)), '')"
+    return " || ".join(
+        f"transform({entries}, entry -> struct(entry.nutrient, entry.amount"
+        f" / {constant(units, 'map<string, map<string, double>>')}[entry.nutrient.name][{unit}]"
+        " AS amount))"
+        for units in (_FALLBACK_UNITS, _PREFERRED_UNITS)
+    )
+
+
 def _first_records(records: DataFrame, corrected: bool) -> DataFrame:
     flat = standardize_usda(records, f"{quote(USDA)} AS source", "file_pos", corrected=corrected)
     return keep_first(flat, ["food_id"], ["file_pos"])

@@ -55,3 +55,4 @@ MACRONUTRIENTS = ("protein_g", "fat_g", "carbohydrate_g", "sugar_g", "fiber_g")
 # Unit conversions.
 KJ_PER_KCAL = 4.184
 UNITS_PER_GRAM = {"g": 1, "mg": 1_000, "ug": 1_000_000}
+VITAMIN_D_IU_PER_UG = 40

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pytest import approx
 
+from larder.quality.queries import correction_impact
 from larder.sources.datasets import Dataset
 from larder.sources.deliveries import Deliveries
 from larder.staging import queries
@@ -16,7 +17,7 @@ from larder.staging.manifest import update_manifest
 from larder.staging.products import clean_products
 from larder.staging.releases import broken_documents, nutrient_rows
 from larder.staging.views import cleaned_products, cleaned_usda, enriched_foods
-from tests.catalogues import NAN, frame
+from tests.catalogues import NAN, frame, listing, record, write_tables
 from tests.comparison import assert_matches_spec
 from tests.support import configured, physical_plan, rows
 
@@ -43,16 +44,36 @@ def test_worked_example(enriched):
 
 def test_corrected_mode_converts_units_and_keeps_gaps(spark, example):
     foods = enriched_foods(Deliveries(spark, example), corrected=True)
-    assert rows(foods, "food_id", "energy_kcal", "fat_g", "total_vitamins") == [
-        ("007", 700, 80, 0),
-        ("008", 250, None, 125),
-        ("009", None, None, 0),
-        ("1", 800, 90, approx(14.01)),
-        ("2", 50, None, 5),
-        ("4", None, None, 0),
+    assert rows(foods, "food_id", "energy_kcal", "fat_g", "total_vitamins", "vitamin_density") == [
+        ("007", 700, 80, None, None),
+        ("008", 250, None, 125, 0.5),
+        ("009", None, None, None, None),
+        ("1", 800, 90, approx(14.01), approx(14.01 / 800)),
+        ("2", 50, None, 5, 0.1),
+        ("4", None, None, None, None),
     ]
 
 
+def test_corrected_mode_honours_every_unit_and_its_impact_is_counted(spark, tmp_path):
+    entries = [("Vitamin D (D2 + D3)", 400, "IU"), ("Sodium, Na", 0.5, "G"), ("Protein", 3, "IU")]
+    folder = write_tables(
+        tmp_path,
+        usda_foods=[record(1, 1, "Cod liver", None, entries)],
+        off_products=[listing(1, "7", "Rusk", [("energy-kj", 418.4)])],
+    )
+    foods = queries.enrich_foods_corrected(spark, folder)
+    measures = ("vitamin_d_ug", "sodium_mg", "protein_g", "energy_kcal", "vitamin_density")
+    assert rows(foods, "food_id", *measures) == [
+        ("1", 10, 500, None, None, None),
+        ("7", None, None, None, approx(100), None),
+    ]
+    impact = {row[:2]: row[3:] for row in correction_impact(spark, folder).collect()}
+    assert impact["USDA", "vitamin_d_ug"] == (0, 1, 400, 10)
+    assert impact["USDA", "vitamin_density"] == (1, 0, 0, None)
+    assert impact["OpenFoodFacts", "energy_kcal"] == (0, 1, 0, approx(100))
+    assert impact["OpenFoodFacts", "total_vitamins"] == (1, 0, 0, None)
+
+
 def test_odd_rows_with_the_dictionary_inlined(spark, hostile):
     assert_matches_spec(enriched_foods(Deliveries(spark, hostile)), hostile, "enrich_foods")
 
