@@ -55,12 +55,21 @@ def expand_recipes(recipe_lines: DataFrame) -> Expansion:
 
 
 def flatten(cookbook: Cookbook) -> Cookbook:
-    """The dishes that can be resolved, each with one line per basic food."""
+    """The dishes with one line per basic food; those that ``is_cyclic`` marks have none."""
     expansion = expand_recipes(cookbook.lines)
-    dishes = cookbook.dishes.join(expansion.cyclic, "dish_id", "anti")
+    cyclic = with_columns(expansion.cyclic.distinct(), is_cyclic="true")
+    dishes = cookbook.dishes.join(cyclic, "dish_id", "left").fillna(False, ["is_cyclic"])
     return Cookbook(dishes, materialize(expansion.foods), cookbook.foods)
 
 
+def nested_totals(cookbook: Cookbook) -> DataFrame:
+    """The totals of every dish with its sub-dishes; null for one that leads into a cycle."""
+    flat = flatten(cookbook)
+    totals = flat.totals()
+    sums = [name for name in totals.columns if name not in flat.dishes.columns]
+    return with_columns(totals, **{name: f"if(is_cyclic, NULL, {name})" for name in sums})
+
+
 def _all_paths(uses: DataFrame) -> Measured:
     """The ``share`` of each ``part`` that ends up in each dish, at any depth.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import output_dataset
 from larder.recipes.dish_types import sodium_per_dish_type
-from larder.recipes.nesting import expand_recipes, flatten
+from larder.recipes.nesting import expand_recipes, nested_totals
 from larder.recipes.nutrition import Cookbook
 from larder.sources.deliveries import Deliveries
 from larder.staging.views import cleaned_products, cleaned_usda, enriched_foods
@@ -47,8 +47,8 @@ def expand_nested_recipes(
 
 
 def nested_dish_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nutrient totals of all dishes that can be resolved, with their sub-dishes included."""
-    totals = flatten(_cookbook(spark, data_dir)).totals().drop("dish_type", "category")
+    """The nutrient totals of all dishes with their sub-dishes; cyclic ones are flagged."""
+    totals = nested_totals(_cookbook(spark, data_dir)).drop("dish_type", "category")
     return totals.withColumnsRenamed({"line_count": "food_count", "used_lines": "known_foods"})
 
 

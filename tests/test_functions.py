@@ -77,6 +77,7 @@ def test_is_json_takes_only_one_whole_standard_value(spark):
 def test_names_in_plain_and_json_text(spark):
     unchanged = {text: text for text in ("7 up", "[1] x", "", " Tea ", "true blue", '{"text": "a"')}
     nameless = dict.fromkeys([None, "1664", "true", '"quoted"', "[]", '{"text": null, "en": "b"}'])
+    nameless['{"text": {"a": 1, "a": 2}, "en": "b"}'] = None
     named = [
         '{"en": "b", "main": "a"}',
         '{"main": 1, "en": "a"}',
