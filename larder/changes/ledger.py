@@ -38,6 +38,7 @@ class CategoryLedger:
             f"category string, opening_category string, {doubles(measures)}",
             ["food_id"],
             newest_first(),
+            bucket_by="food_id",
         )
 
     def is_open(self) -> bool:
@@ -76,9 +77,9 @@ class CategoryLedger:
 
     def _changes(self, versions: DataFrame, step: int) -> DataFrame:
         """The ``old`` and ``new`` version of each product that the batch changes."""
-        stored = self._products.scan(before=step)
-        columns = [name for name in stored.columns if name != "opening_category"]
+        columns = ("food_id", "edit_id", "edited_at", "is_deleted", "category", *self._measures)
         arrived = materialize_measured(versions.select(*columns))
+        stored = self._products.scan_for(arrived.frame, before=step)
         ids = arrived.select("food_id")
         touched = lookup(stored, ids, ["food_id"], spread_by=["edit_id"], how="semi")
         old = self._products.resolve(touched).selectExpr("food_id", "struct(*) AS old")

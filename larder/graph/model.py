@@ -145,7 +145,10 @@ class DerivedGraph(FoodGraph):
         """Replace the whole stored graph, provided that node names are unique per label."""
         tables = DerivedGraph(materialize(self._rows), self._nutrients)._tables()
         with target.publishing() as version:
-            writes = (partial(version.write, table, name) for name, table in tables.items())
+            writes = (
+                partial(version.write, table, name, "target" if name == NUTRIENT_EDGES else None)
+                for name, table in tables.items()
+            )
             run_together(self.spark, *writes)
             stored = StoredGraph(version)
             names = stored.nodes().selectExpr("concat(label, ':', node_name) AS name")
@@ -181,8 +184,9 @@ class DerivedGraph(FoodGraph):
 class StoredGraph(FoodGraph):
     """A published graph. Paths are joins on ``food_id``, where no key has more than a few rows.
 
-    The nutrient edges, by far the longest table, repeat their food's ``source``. That takes next to
-    no space and lets the sources be compared without shuffling every edge.
+    The nutrient edges, by far the longest table, are stored by nutrient, so a question reads only
+    its own. They repeat their food's ``source``, which takes next to no space and lets the sources
+    be compared without shuffling every edge.
     """
 
     def __init__(self, version: Version) -> None:

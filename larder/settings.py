@@ -36,5 +36,8 @@ INLINE_ENTRIES = Setting("spark.larder.inlineEntries", "1000")
 # Input that one batch of a stream takes, and so the most work that a stop can cost.
 BATCH_BYTES = Setting("spark.larder.batchBytes", "64g")
 
+# Rows per folder in the stored tables of streams; a batch reads only the folders that it touches.
+BUCKET_ROWS = Setting("spark.larder.bucketRows", "1m")
+
 # Pause before a failed task of a job is tried again.
 RETRY_DELAY_SECONDS = Setting("spark.larder.retryDelaySeconds", "10")

@@ -7,27 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larder.operators.ordering import Order, keep_first
-from larder.sources.datasets import MAIN, Dataset
+from larder.settings import BUCKET_ROWS
+from larder.sources.datasets import MAIN, Dataset, Version
 from larder.sources.files import Location
-from larder.sources.scratch import empty_table
+from larder.sources.scratch import empty_table, materialize_measured
 
 # Loose batches are compacted once they outweigh the last compaction, or there are this many.
 _MAX_LOOSE_BATCHES = 1024
 
+# A batch in n buckets, a power of two, numbers them from n to 2n - 1 by the low bits of a hash.
+_BUCKET = "bucket"
+
 
 class AppendTable:
     """Rows in numbered batches. Writing a batch again replaces it, so a replay adds nothing.
 
     Every ``compact_every`` batches it is checked whether the earlier ones should be rewritten as
     one. As that waits for the table to double, each row is rewritten only a few times.
+
+    With ``bucket_by``, large batches and compactions are split into folders of a bounded mean size
+    by the hash of that column, so that ``scan_for`` reads what it is asked for and little else.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        compact_every: int = 16,
+        bucket_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._schema = schema
         self._compact_every = compact_every
+        self._bucket_by = bucket_by
         self._batches = Dataset(spark, f"{folder}/batches")
         self._compactions = Dataset(spark, f"{folder}/compacted")
 
@@ -35,7 +48,7 @@ class AppendTable:
         """Store a batch in which every row counts. Batches with lower numbers must be final."""
         self._compact_if_due(batch_id)
         with self._batches.publishing(batch_id) as version:
-            version.write(rows.select(StructType.fromDDL(self._schema).names))
+            self._store(version, rows.select(StructType.fromDDL(self._schema).names))
 
     def append(self, rows: DataFrame) -> None:
         """Store a batch after the last one."""
@@ -50,6 +63,20 @@ class AppendTable:
         """The stored rows as they were written, so that a filter can precede ``resolve``."""
         return self._scan(list(chain(*self._folders(before))))
 
+    def scan_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``scan``, but only the folders that can hold a ``bucket_by`` value of ``wanted``."""
+        paths, buckets = [], {}
+        for folder in (f"{version}/{MAIN}" for version in chain(*self._folders(before))):
+            names = [n for n in Location(self._spark, folder).children() if n.startswith(_BUCKET)]
+            buckets |= {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+            paths += [] if names else [folder]
+        if buckets:
+            counts = {1 << number.bit_length() - 1 for number in buckets.values()}
+            numbers = wanted.selectExpr(f"explode(array({', '.join(map(self._bucket, counts))}))")
+            touched = {row[0] for row in numbers.distinct().collect()}
+            paths += [path for path, number in buckets.items() if number in touched]
+        return self._read(paths)
+
     def resolve(self, rows: DataFrame) -> DataFrame:
         """The rows that count among the stored ones."""
         return rows
@@ -64,11 +91,28 @@ class AppendTable:
         present = set(self._batches.obsolete_paths())
         return [path for path in compacted if path in present] + self._compactions.obsolete_paths()
 
+    def _store(self, version: Version, rows: DataFrame) -> None:
+        count = 1
+        if self._bucket_by:
+            counted = materialize_measured(rows)
+            rows = counted.frame
+            count <<= (counted.rows // BUCKET_ROWS.get(self._spark)).bit_length()
+        if count == 1:
+            version.write(rows)
+        else:
+            numbered = rows.selectExpr("*", f"{self._bucket(count)} AS {_BUCKET}")
+            version.write(numbered.hint("rebalance", _BUCKET), split_by=_BUCKET)
+
+    def _bucket(self, count: int) -> str:
+        return f"{count} + (xxhash64({self._bucket_by}) & {count - 1})"
+
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        return self._read([f"{folder}/{MAIN}" for folder in folders])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return empty_table(self._spark, self._schema)
-        paths = (f"{folder}/{MAIN}" for folder in folders)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """A compaction is numbered like the first batch that it does not hold."""
@@ -85,7 +129,7 @@ class AppendTable:
         if len(loose) >= _MAX_LOOSE_BATCHES or self._size(loose) >= self._size(compacted):
             rows = self.read(batch_id)
             with self._compactions.publishing(batch_id) as version:
-                version.write(rows)
+                self._store(version, rows)
 
     def _size(self, folders: list[str]) -> int:
         return sum(Location(self._spark, folder).size() for folder in folders)
@@ -102,8 +146,9 @@ class UpsertTable(AppendTable):
         key: Sequence[str],
         order: Order,
         compact_every: int = 16,
+        bucket_by: str | None = None,
     ) -> None:
-        super().__init__(spark, folder, schema, compact_every)
+        super().__init__(spark, folder, schema, compact_every, bucket_by)
         self._key = key
         self._order = order
 

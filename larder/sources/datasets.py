@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from larder.functions.literals import identifier
 from larder.sources.files import Location
 
 MAIN = "rows"
@@ -42,9 +43,12 @@ class Version:
     def table_path(self, table: str = MAIN) -> str:
         return f"{self.path}/{table}"
 
-    def write(self, frame: DataFrame, table: str = MAIN) -> DataFrame:
-        """Add a table to a version that is being published, and return a scan of it."""
-        frame.write.parquet(self.table_path(table))
+    def write(self, frame: DataFrame, table: str = MAIN, split_by: str | None = None) -> DataFrame:
+        """Add a table to a version that is being published, and return a scan of it.
+
+        Each value of ``split_by`` gets a folder of its own, which filters on that column can skip.
+        """
+        frame.write.parquet(self.table_path(table), partitionBy=split_by)
         self.schemas[table] = frame.schema.jsonValue()
         return self.read(table)
 
@@ -52,7 +56,9 @@ class Version:
         if table not in self.schemas:
             raise FileNotFoundError(f"{self.path} has no table {table}")
         schema = StructType.fromJson(self.schemas[table])
-        return self.spark.read.schema(schema).parquet(self.table_path(table))
+        scan = self.spark.read.schema(schema).parquet(self.table_path(table))
+        # Spark lists a partition column last.
+        return scan if scan.columns == schema.names else scan.select(*map(identifier, schema.names))
 
 
 @dataclass(frozen=True)

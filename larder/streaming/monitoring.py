@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.changes.edits import newest_first
+from larder.functions.literals import quote_all
 from larder.functions.numbers import is_finite
 from larder.operators.columns import stack, summarize
 from larder.operators.joins import lookup
 from larder.operators.ordering import keep_first
 from larder.operators.sequences import scan_blocks, split_into_blocks
-from larder.sources.batches import UpsertTable
-from larder.sources.scratch import materialize_measured
+from larder.session import run_together
+from larder.sources.batches import AppendTable, UpsertTable
+from larder.sources.scratch import Measured, materialize, materialize_measured
 from larder.staging.products import declared_amounts
 from larder.streaming.job import StreamJob
 from larder.vocabulary import UNITS_PER_GRAM
@@ -22,54 +24,70 @@ _FINDINGS = {
     "late_count": "published_at > edited_at + INTERVAL 1 HOUR",
     "negative_count": "array_min(nutriments.`100g`) < 0",
 }
-
-# Repeats are first removed within this many groups, so that a hot product or an edit that is
-# delivered over and over does not land in one task.
-_SALTS = 64
+_COUNTS = ("edit_count", "product_count", *_FINDINGS)
 
 
 class DailyQuality(StreamJob):
     """Volume, deletions, late rows and impossible values per day of editing.
 
-    Spark's state store remembers the edits and the products seen per day, and emits only the days
-    that a batch changes. There is no watermark, because no edit may be dropped however late it is;
-    ``build_session`` selects the RocksDB state store, which keeps that state on disk.
+    No edit may be dropped however late it is, so no watermark could bound a state store. Instead
+    two tables hold the edits and the products seen per day. A batch reads only its own days of
+    them, and adds what is new to the rows of those days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        counts = ", ".join(f"{name} bigint" for name in ("edit_count", "product_count", *_FINDINGS))
+        self._edits, self._products = (
+            AppendTable(spark, f"{folder}/{name}", f"edit_date date, {key}", bucket_by="edit_date")
+            for name, key in (("edits", "edit_id bigint"), ("products", "code string"))
+        )
         self._days = UpsertTable(
             spark,
             f"{folder}/days",
-            f"edit_date date, {counts}",
+            f"edit_date date, {', '.join(f'{name} bigint' for name in _COUNTS)}",
             ["edit_date"],
             [F.desc("edit_count")],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each row is seen once as an edit and once as a product of its day; first sights count."""
-        findings = ", ".join(f"{test} AS {name}" for name, test in _FINDINGS.items())
-        sights = stream.selectExpr(
-            "to_date(edited_at) AS edit_date",
-            f"stack(2, struct(edit_id, {findings}), NULL, NULL, code) AS (edit, product)",
-            f"pmod(xxhash64(edit_id, spark_partition_id()), {_SALTS}) AS salt",
-        )
-        return summarize(
-            sights.dropDuplicates().drop("salt").dropDuplicates(),
-            ["edit_date"],
-            "count(edit) AS edit_count",
-            "count(product) AS product_count",
-            *(f"count_if(edit.{name}) AS {name}" for name in _FINDINGS),
-        )
+        findings = (f"{test} AS {name}" for name, test in _FINDINGS.items())
+        return stream.selectExpr("to_date(edited_at) AS edit_date", "edit_id", "code", *findings)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.write(batch_id, batch)
+        arrived = materialize_measured(batch.distinct(), days="collect_set(string(edit_date))")
+        days = f"edit_date IN ({quote_all(arrived.totals['days']) or 'NULL'})"
+        edited = arrived.narrowed(arrived.frame.select("edit_date", "code").dropna().distinct())
+        edits, products = run_together(
+            batch.sparkSession,
+            lambda: _note_unseen(self._edits, batch_id, arrived, "edit_id"),
+            lambda: _note_unseen(self._products, batch_id, edited, "code"),
+        )
+        findings = (f"bigint({name}) AS {name}" for name in _FINDINGS)
+        counts = [
+            self._days.read(before=batch_id).where(days),
+            edits.selectExpr("edit_date", "1L AS edit_count", *findings),
+            products.selectExpr("edit_date", "1L AS product_count"),
+        ]
+        sums = (f"nvl(sum({name}), 0) AS {name}" for name in _COUNTS)
+        self._days.write(batch_id, summarize(stack(counts), ["edit_date"], *sums))
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
+def _note_unseen(table: AppendTable, batch_id: int, rows: Measured, key: str) -> DataFrame:
+    """Add to the table the rows whose day and key it lacks, and return them."""
+    on, unseen = ["edit_date", key], rows.frame
+    if batch_id and rows.rows:
+        days = ", ".join(f"DATE '{day}'" for day in rows.totals["days"])
+        stored = table.scan_for(rows.frame, before=batch_id).where(f"edit_date IN ({days})")
+        keys = rows.select(*on)
+        seen = lookup(stored, keys, on, spread_by=[key], how="semi")
+        unseen = materialize(lookup(unseen, keys.narrowed(seen), on, spread_by=[key], how="anti"))
+    table.write(batch_id, unseen)
+    return unseen
+
+
 class SodiumChanges(StreamJob):
     """The edits whose declared sodium differs from that of the product's edit before.
 
@@ -86,6 +104,7 @@ class SodiumChanges(StreamJob):
             "previous struct<edited_at: timestamp_ntz, edit_id: bigint, sodium_mg: double>",
             ["edit_id"],
             [F.desc("previous")],
+            bucket_by="code",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -100,7 +119,7 @@ class SodiumChanges(StreamJob):
         arrived = materialize_measured(batch)
         starts = summarize(arrived.frame, ["code"], "min(struct(edited_at, edit_id)) AS start")
         stored = lookup(
-            self._readings.scan(before=batch_id),
+            self._readings.scan_for(arrived.frame, before=batch_id),
             arrived.narrowed(starts),
             ["code"],
             spread_by=["edit_id"],

@@ -7,7 +7,13 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import build_session
-from larder.settings import BROADCAST_THRESHOLD, INLINE_ENTRIES, MIN_PART_ROWS, RETRY_DELAY_SECONDS
+from larder.settings import (
+    BROADCAST_THRESHOLD,
+    BUCKET_ROWS,
+    INLINE_ENTRIES,
+    MIN_PART_ROWS,
+    RETRY_DELAY_SECONDS,
+)
 from larder.sources.deliveries import Deliveries
 from larder.sources.scratch import materialize
 from larder.staging.dictionary import TagDictionary
@@ -50,6 +56,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +66,7 @@ def as_if_large() -> dict[str, str]:
     """Settings under which small tables take the paths meant for huge ones."""
     return {
         BROADCAST_THRESHOLD.key: "-1",
+        BUCKET_ROWS.key: "40",
         INLINE_ENTRIES.key: "0",
         MIN_PART_ROWS.key: "2",
         "spark.sql.shuffle.partitions": "4",

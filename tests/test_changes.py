@@ -6,13 +6,14 @@ from pytest import approx
 from larder.changes import ledger as ledger_module
 from larder.changes.edits import latest_versions, publish_merge
 from larder.changes.ledger import CategoryLedger
+from larder.settings import BUCKET_ROWS
 from larder.sources.datasets import QUARANTINE, Dataset
 from larder.sources.deliveries import Deliveries
 from larder.staging.views import cleaned_products
 from larder.warehouse.marts import MAIN_MEASURES
 from tests.catalogues import edit, frame
 from tests.comparison import assert_matches_spec
-from tests.support import rows
+from tests.support import configured, rows
 
 
 def shuffled_batches(spark, folder):
@@ -70,3 +71,21 @@ def test_a_batch_that_stops_halfway_leaves_no_trace(book_fat, monkeypatch):
         book_fat((9, "a", 7.0))
     assert book_fat((2, "b", 3.0)) == [(2, 2.0)]
     assert book_fat((9, "a", 7.0)) == [(2, 5.0)]
+
+
+def test_a_batch_of_one_product_reads_a_small_part_of_the_ledger(
+    spark, dictionary, tmp_path, monkeypatch
+):
+    ledger, join, read = CategoryLedger(spark, str(tmp_path), ["fat_g"]), ledger_module.lookup, []
+
+    def counting(stored, *arguments, **options):
+        read.append(stored.count())
+        return join(stored, *arguments, **options)
+
+    monkeypatch.setattr(ledger_module, "lookup", counting)
+    products = spark.range(3000).selectExpr("string(id) food_id", "'dairy' category", "1d fat_g")
+    with configured(spark, {BUCKET_ROWS.key: "200"}):
+        ledger.open_with(products)
+    ledger.apply(latest_versions(frame(spark, "product_edits", [edit(1, "7", 1)]), dictionary))
+    assert rows(ledger.read(), "category", "food_count") == [("dairy", 2999), ("unknown", 1)]
+    assert 0 < sum(read) < 300

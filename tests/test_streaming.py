@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from larder.settings import BATCH_BYTES
+from larder.settings import BATCH_BYTES, BUCKET_ROWS
 from larder.sources.deliveries import Deliveries
 from larder.staging.releases import broken_documents
 from larder.streaming import queries
@@ -44,7 +44,7 @@ def test_chunks_stops_and_replays_do_not_matter(spark, hostile, tmp_path, monkey
     inbox, real_store = tmp_path / "inbox", job.store
 
     def catch_up():
-        with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with configured(spark, {"spark.sql.shuffle.partitions": "2", BUCKET_ROWS.key: "20"}):
             return getattr(queries, name)(spark, str(inbox), str(tmp_path / "output"))
 
     def store_and_crash(self, batch, batch_id):
