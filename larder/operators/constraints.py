@@ -1,14 +1,15 @@
 """Relational constraints, checked as queries because Parquet tables cannot enforce them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from larder.functions.literals import constant, quote, quote_all
-from larder.operators.columns import stack, summarize, with_columns
-
-_CHECKS = " checks"
+from larder.functions.literals import quote, quote_all
+from larder.operators.columns import stack, summarize
 
 
 class ConstraintViolation(ValueError):
@@ -69,60 +70,71 @@ def count_violations(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) ->
     Every rule is about a subject: a key column, or the list of checks that a row fails. The values
     of all subjects are counted in one aggregation, in which a frequent key costs a row per task.
     """
-    values = stack(_subject_values(name, *table) for name, table in tables.items())
-    counted = summarize(values, ["subject", "value"], "sum(own) AS copies", "min(own) = 0 AS known")
-    tallies = summarize(
-        with_columns(counted, failed=f"if(endswith(subject, '{_CHECKS}'), value, NULL)"),
-        ["subject", "failed"],
-        "sum(copies) AS copies",
-        "sum(if(value IS NULL, 0, greatest(copies - 1, 0))) AS repeats",
-        "sum(if(value IS NULL OR known, 0, copies)) AS orphans",
-    )
-    described = [
-        {"table_name": name, "rule": r.name, "kind": type(r).__name__, "subject": _subject(name, r)}
-        for name, (_, rules) in tables.items()
-        for r in rules
-    ]
-    kind = "array<struct<table_name: string, rule: string, kind: string, subject: string>>"
-    rules = values.sparkSession.sql(f"SELECT inline({constant(described, kind)})")
-    return summarize(
-        rules.join(tallies, "subject", "left"),
-        ["table_name", "rule"],
-        "nvl(sum(copies), 0) AS rows_checked",
-        "nvl(sum(CASE WHEN kind = 'Unique' THEN repeats WHEN kind = 'ForeignKey' THEN orphans"
-        " WHEN find_in_set(rule, failed) > 0 THEN copies END), 0) AS violations",
+    named = [(name, rule) for name, (_, rules) in tables.items() for rule in rules]
+    subjects = list(dict.fromkeys(_subject(*each) for each in named))
+    values = stack(_subject_values(name, *table, subjects) for name, table in tables.items())
+    counted = summarize(
+        values, ["subject", "number", "text"], "sum(own) AS copies", "min(own) = 0 AS known"
     )
+    tallies = (_tally(name, rule, subjects.index(_subject(name, rule))) for name, rule in named)
+    return counted.selectExpr(f"inline(array({', '.join(tallies)}))")
 
 
 def enforce(tables: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> None:
     """Raise ``ConstraintViolation`` if any of the named tables breaks one of its rules."""
-    broken = [
-        f"{row.table_name}.{row.rule} ({row.violations} rows)"
-        for row in count_violations(tables).collect()
-        if row.violations
-    ]
-    if broken:
+    counts = count_violations(tables).collect()
+    _refuse({f"{row.table_name}.{row.rule}": row.violations for row in counts})
+
+
+@contextmanager
+def checking(table: str, frame: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """Enforce rules on single rows during the one write of the frame that the block makes."""
+    seen = Observation()
+    counts = (F.expr(f"count_if({each.broken})").alias(each.name) for each in checks)
+    yield frame.observe(seen, *counts)
+    _refuse({f"{table}.{rule}": violations for rule, violations in seen.get.items()})
+
+
+def _refuse(violations: Mapping[str, int]) -> None:
+    if broken := [f"{rule} ({count} rows)" for rule, count in violations.items() if count]:
         raise ConstraintViolation(f"Broken constraints: {', '.join(broken)}")
 
 
-def _subject(table: str, rule: Rule) -> str:
-    return table + (_CHECKS if isinstance(rule, Check) else f".{rule.column}")
+def _subject(table: str, rule: Rule) -> tuple[str, str | None]:
+    return table, None if isinstance(rule, Check) else rule.column
+
+
+def _tally(table: str, rule: Rule, subject: int) -> str:
+    has_value = "(number IS NOT NULL OR text IS NOT NULL)"
+    violations = {
+        Check: f"if(find_in_set({quote(rule.name)}, text) > 0, copies, 0)",
+        Unique: f"if({has_value}, greatest(copies - 1, 0), 0)",
+        ForeignKey: f"if({has_value} AND NOT known, copies, 0)",
+    }
+    return f"""struct(
+        {quote(table)} AS table_name, {quote(rule.name)} AS rule,
+        nvl(sum(if(subject = {subject}, copies, 0)), 0) AS rows_checked,
+        nvl(sum(if(subject = {subject}, {violations[type(rule)]}, 0)), 0) AS violations)"""
 
 
-def _subject_values(table: str, frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _subject_values(
+    table: str, frame: DataFrame, rules: Sequence[Rule], subjects: list[tuple]
+) -> DataFrame:
     """The table's ``own`` values of each subject from one scan, and those its parents offer."""
     failures = [f"if({r.broken}, {quote(r.name)}, NULL)" for r in rules if isinstance(r, Check)]
-    failed = f"concat_ws(',', {', '.join(failures)})"
-    subjects = {_subject(table, r): failed if isinstance(r, Check) else r.column for r in rules}
-    cells = ", ".join(f"{quote(subject)}, string({value})" for subject, value in subjects.items())
-    own = frame.selectExpr(f"stack({len(subjects)}, {cells}) AS (subject, value)", "1 AS own")
-    offered = (
-        rule.parent.selectExpr(
-            f"{quote(_subject(table, rule))} AS subject",
-            f"string({rule.column}) AS value",
-            "0 AS own",
-        )
-        for rule in rules
-        if isinstance(rule, ForeignKey)
-    )
-    return stack([own, *offered])
+
+    def cell(rule: Rule) -> str:
+        if isinstance(rule, Check):
+            value = f"bigint(NULL), concat_ws(',', {', '.join(failures)})"
+        elif isinstance(frame.schema[rule.column].dataType, IntegralType):
+            value = f"bigint({rule.column}), string(NULL)"
+        else:
+            value = f"bigint(NULL), string({rule.column})"
+        return f"{subjects.index(_subject(table, rule))}, {value}"
+
+    def unfold(rows: DataFrame, cells: set[str], own: int) -> DataFrame:
+        values = f"stack({len(cells)}, {', '.join(sorted(cells))}) AS (subject, number, text)"
+        return rows.selectExpr(values, f"{own} AS own")
+
+    offered = (unfold(r.parent, {cell(r)}, 0) for r in rules if isinstance(r, ForeignKey))
+    return stack([unfold(frame, set(map(cell, rules)), 1), *offered])

@@ -14,6 +14,7 @@ Order = Sequence[str | Column]
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
+FIRST_IN_PARTITION = f"monotonically_increasing_id() & {2**_ROW_BITS - 1} = 0"
 
 # Sampled rows expected within the head of a table; enough that twice as many all but never are.
 _CUTOFF_SAMPLE = 50
@@ -42,24 +43,31 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
-def number_rows(frame: DataFrame, order: Order, name: str, *, after: int = 0) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Order, name: str, *, after: int = 0, **subsets: str
+) -> DataFrame:
     """Number the rows without gaps from ``after + 1``; ``order`` must leave no ties.
 
     Each task numbers one sorted range. Only one count per range is collected, to shift the ranges
-    into place.
+    into place. Each of ``subsets`` is a further column that numbers only the rows on which its
+    condition holds, and is null on the others; it needs no further shuffle.
     """
-    ranges = materialize_measured(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id()),
-        last=f"coalesce(max({name}) >> {_ROW_BITS}, 0)",
-    )
-    last = ranges.totals["last"]
+    position = F.monotonically_increasing_id()
+    ranked = frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, position)
+    for column, condition in subsets.items():
+        members_first = ranked.sortWithinPartitions(F.expr(condition).desc(), name)
+        ranked = members_first.withColumn(column, F.when(F.expr(condition), position))
+    ranges = materialize_measured(ranked, last=f"coalesce(max({name}) >> {_ROW_BITS}, 0)")
+    last, columns = ranges.totals["last"], [name, *subsets]
     range_no = f"int({name} >> {_ROW_BITS})"
-    sizes = dict(ranges.frame.groupBy(F.expr(range_no)).count().collect()) if last else {}
-    starts = list(accumulate((sizes.get(each, 0) for each in range(last)), initial=after + 1))
-    number = f"{constant(starts, 'array<bigint>')}[{range_no}] + ({name} & {2**_ROW_BITS - 1})"
-    return ranges.frame.withColumn(name, F.expr(number))
+    counts = ranges.frame.groupBy(F.expr(range_no)).agg(F.array(*map(F.count, columns)))
+    sizes = dict(counts.collect()) if last else {}
+    numbers = {}
+    for no, column in enumerate(columns):
+        own = (sizes[each][no] if each in sizes else 0 for each in range(last))
+        starts = constant(list(accumulate(own, initial=after + 1)), "array<bigint>")
+        numbers[column] = F.expr(f"{starts}[{range_no}] + ({column} & {2**_ROW_BITS - 1})")
+    return ranges.frame.withColumns(numbers)
 
 
 def head_rows(frame: DataFrame, position: str, count: int, name: str = "row_no") -> DataFrame:

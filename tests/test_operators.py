@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from larder.operators import kdtree
+from larder.operators import kdtree, similarity
 from larder.operators.components import connected_components
 from larder.operators.constraints import (
     ConstraintViolation,
@@ -292,3 +292,54 @@ def test_nearest_neighbours_with_a_crowded_spot_and_a_radius(spark, large):
         for query, distance, target in nearest
         if distance < 2
     ]
+
+
+def test_nearest_neighbours_below_a_level_that_rises_with_an_axis(spark, large):
+    chance = random.Random(6)
+    spots = [(chance.randint(0, 30) / 1, chance.uniform(0, 30) // 3) for _ in range(400)]
+    targets = [(no, x, y, x + chance.random()) for no, (x, y) in enumerate(spots)]
+    queries = [(no, x, y, 0.75 * amount) for no, x, y, amount in targets]
+    tables = (frame(spark, "id int, x double, y double, a double", t) for t in (queries, targets))
+    distances = {q: [math.dist(q[1:3], t[1:3]) for t in targets if t[3] <= q[3]] for q in queries}
+    assert rows(nearest_neighbours(*tables, ["x", "y"], level="a"), "id", "distance") == [
+        (query[0], pytest.approx(min(found))) for query, found in distances.items() if found
+    ]
+
+
+def test_best_matches_among_long_names_of_common_words_are_exact_and_grow_linearly(
+    spark, monkeypatch
+):
+    draw, weights = np.random.default_rng(7), 1 / np.arange(1, 61)
+    verify, compared = similarity._verified, []
+
+    def counting(pairs, *arguments):
+        compared[-1] += pairs.count()
+        return verify(pairs, *arguments)
+
+    def names(count):
+        drawn = (draw.choice(60, 10, False, weights / weights.sum()) for _ in range(count))
+        return [set(map(str, words)) for words in drawn]
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    for count in (250, 2000):
+        compared.append(0)
+        lefts, rights = names(count), names(count)
+        tables = (
+            frame(spark, "id int, tokens array<string>", list(enumerate(map(sorted, side))))
+            for side in (lefts, rights)
+        )
+        found = rows(best_matches(*tables, Fraction(3, 10)))
+        overlaps = [max(len(left & right) for right in rights) for left in lefts]
+        assert [(a, len(lefts[a] & rights[b]), value) for a, b, value in found] == [
+            (no, most, most / (20 - most)) for no, most in enumerate(overlaps) if most >= 5
+        ]
+    assert compared[1] < 8**1.35 * compared[0]
+
+
+def test_a_subset_is_numbered_in_the_same_pass(spark, large):
+    numbered = number_rows(spark.range(40), [F.desc("id")], "no", third="nullif(id, 9) % 3 = 0")
+    thirds = [value for value in range(39, -1, -3) if value != 9]
+    assert rows(numbered) == [
+        (value, 40 - value, thirds.index(value) + 1 if value in thirds else None)
+        for value in range(40)
+    ]
