@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -21,6 +22,13 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
+# The SQL states with which PostgreSQL and Derby refuse to drop what other objects depend on.
+_DEPENDENCY_STATES = ("2BP01", "X0Y23", "X0Y25")
+
+
+class DependentObjects(RuntimeError):
+    """Raised if a table or view cannot be replaced because someone else's object needs it."""
+
 
 @dataclass(frozen=True)
 class TableDesign:
@@ -71,18 +79,33 @@ class Database:
         java_settings.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
         return cls(spark, f"jdbc:derby:{folder.path};create=true", connections=2)
 
-    def replace_tables(self, tables: Sequence[tuple[TableDesign, DataFrame]]) -> None:
+    def replace_tables(
+        self,
+        tables: Sequence[tuple[TableDesign, DataFrame]],
+        views: Mapping[str, str] | None = None,
+    ) -> None:
         """Replace the tables, which are listed parents first and are read more than once.
 
         The rows go into new tables without indexes. One transaction then puts those in place of
-        the old ones and adds the keys, so readers never see a partial load.
+        the old ones, adds the keys and defines the ``views`` anew from their queries, so readers
+        never see a partial load. Nothing else is dropped: if other objects depend on a table or a
+        view, ``DependentObjects`` is raised and the database stays as it was.
         """
         for design, frame in tables:
             self._load(design, frame)
-        designs = [design for design, _ in tables]
+        designs, views = [design for design, _ in tables], views or {}
         self._transaction(
-            drop=[design.name for design in reversed(designs)],
-            statements=[each for design in designs for each in self.switch_statements(design)],
+            dict.fromkeys(views, "VIEW") | {design.name: "TABLE" for design in reversed(designs)},
+            *(each for design in designs for each in self.switch_statements(design)),
+            *(f"CREATE VIEW {name} AS {query}" for name, query in views.items()),
+        )
+
+    def read_view(self, name: str, spread_by: str | None = None) -> DataFrame:
+        """A view, read in parallel if an expression with values from 0 up can spread its rows."""
+        parts = [f"mod({spread_by}, {self.connections}) = {no}" for no in range(self.connections)]
+        properties = {"fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(
+            self.url, name, predicates=parts if spread_by else None, properties=properties
         )
 
     def read_table(self, design: TableDesign) -> DataFrame:
@@ -146,23 +169,25 @@ class Database:
         """A task that is lost just after its commit runs twice, so the rows are counted."""
         writer = frame.write.options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(_LOAD_ATTEMPTS):
-            self._transaction([design.incoming], [self.create_statement(design, frame)])
+            self._transaction({design.incoming: "TABLE"}, self.create_statement(design, frame))
             writer.jdbc(self.url, design.incoming, "append", dict(self.properties))
             loaded = self.query(f"SELECT count(*) AS loaded FROM {design.incoming}").first()[0]
             if loaded == frame.count():
                 return
         raise RuntimeError(f"Every attempt to load {design.name} left a wrong number of rows")
 
-    def _transaction(self, drop: Sequence[str], statements: Sequence[str]) -> None:
-        """Drop those of the named tables that exist and run the statements, all or nothing."""
+    def _transaction(self, drop: Mapping[str, str], *statements: str) -> None:
+        """Drop those of the named objects that exist and run the statements, all or nothing."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         connection.setAutoCommit(False)
         try:
-            drops = [f"DROP TABLE {name}" for name in drop if _has_table(connection, name)]
-            for statement in (*drops, *statements):
+            for name, kind in drop.items():
+                if _has_table(connection, name):
+                    _drop(connection, kind, name)
+            for statement in statements:
                 connection.createStatement().execute(statement)
             connection.commit()
         finally:
@@ -170,6 +195,16 @@ class Database:
             connection.close()
 
 
+def _drop(connection: Any, kind: str, name: str) -> None:
+    try:
+        connection.createStatement().execute(f"DROP {kind} {name}")
+    except Py4JJavaError as error:
+        if error.java_exception.getSQLState() not in _DEPENDENCY_STATES:
+            raise
+        reason = error.java_exception.getMessage()
+        raise DependentObjects(f"Drop what depends on {name} first: {reason}") from error
+
+
 def _has_table(connection: Any, name: str) -> bool:
     catalog = connection.getMetaData()
     stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name

@@ -99,6 +99,16 @@ def ask(question: str, facts: DataFrame) -> DataFrame:
     return facts.sparkSession.sql(question, facts=facts)
 
 
+class StoredMarts:
+    """This module's statements over a stored star schema."""
+
+    def __init__(self, star: Version) -> None:
+        self._plain, self._with_food = stored_facts(star), stored_facts(star, _FOOD_NAME)
+
+    def ask(self, question: str) -> DataFrame:
+        return ask(question, self._with_food if "food_name" in question else self._plain)
+
+
 def define_views(star: Version, database: str | None = None) -> dict[str, DataFrame]:
     """Make the stored tables and the marts available to ``spark.sql`` under their names.
 
@@ -109,10 +119,8 @@ def define_views(star: Version, database: str | None = None) -> dict[str, DataFr
         return _define_catalog_views(star, identifier(database))
     for table in TABLES:
         star.read(table.name).createOrReplaceTempView(table.name)
-    plain, with_food = stored_facts(star), stored_facts(star, _FOOD_NAME)
-    marts = {
-        name: ask(sql, with_food if "food_name" in sql else plain) for name, sql in MARTS.items()
-    }
+    stored = StoredMarts(star)
+    marts = {name: stored.ask(sql) for name, sql in MARTS.items()}
     for name, mart in marts.items():
         mart.createOrReplaceTempView(name)
     return marts

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import RUN_TIME, output_dataset, output_folder
+from larder.operators.checksums import column_totals
 from larder.operators.constraints import count_violations
 from larder.operators.ordering import number_rows
 from larder.sources.datasets import Version
@@ -21,7 +22,7 @@ from larder.warehouse.dimensions import (
     merge_new_foods,
     resolve_keys,
 )
-from larder.warehouse.export import export_star
+from larder.warehouse.export import export_star, exported_marts
 from larder.warehouse.intake import accepted, load_rules, named_facts
 from larder.warehouse.star import WAREHOUSE, described_facts, load_star, publish_long_facts
 
@@ -101,6 +102,19 @@ def export_star_to_database(
     return export_star(_star(spark, data_dir, None), database)
 
 
+def export_marts_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Export the warehouse, and again with its mart views in place; total each view's columns.
+
+    The database is found as for ``export_star_to_database``.
+    """
+    database, star = database or _configured_database(spark), _star(spark, data_dir, None)
+    for _ in range(2):
+        export_star(star, database)
+    return column_totals(exported_marts(database), "view_name")
+
+
 def mart_nutrient_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean energy, macronutrients and sodium per category and source."""
     return _ask(marts.NUTRIENT_BY_CATEGORY, spark, data_dir)

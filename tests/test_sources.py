@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from larder.session import run_together
-from larder.settings import Setting
+from larder.settings import BUCKET_ROWS, Setting
 from larder.sources import scratch
 from larder.sources.batches import AppendTable, UpsertTable
 from larder.sources.datasets import Dataset
 from larder.sources.expiring import ExpiringStore
-from larder.sources.jdbc import Database, TableDesign
+from larder.sources.jdbc import Database, DependentObjects, TableDesign
 from larder.sources.retention import obsolete_folders
 from larder.sources.snapshots import Snapshots
 from tests.catalogues import frame
@@ -181,3 +181,24 @@ def test_a_table_whose_task_ran_twice_is_loaded_again(spark, monkeypatch):
     database, design = Database.embedded(spark), TableDesign("numbers", "id")
     database.replace_tables([(design, spark.range(3))])
     assert rows(database.read_table(design)) == [(0,), (1,), (2,)]
+
+
+def test_own_views_are_replaced_and_foreign_ones_stop_the_export(spark):
+    database, design = Database.embedded(spark), TableDesign("numbers", "id")
+    views = {"doubled": 'SELECT 2 * "id" AS "twice" FROM numbers'}
+    for count in (1, 2):
+        database.replace_tables([(design, spark.range(count))], views)
+    with pytest.raises(DependentObjects, match="DOUBLED"):
+        database.replace_tables([(design, spark.range(3))])
+    assert rows(database.read_view("doubled")) == [(0,), (2,)]
+
+
+def test_one_key_reads_a_small_part_of_a_large_table_also_after_compaction(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", compact_every=2, bucket_by="id")
+    with configured(spark, {BUCKET_ROWS.key: "200"}):
+        for count in (3000, 500, 10):
+            table.append(spark.range(count))
+    for before, copies in ((2, 2), (None, 3), (1, 1)):
+        part = table.scan_for(spark.range(7, 8), before)
+        assert part.count() < 200 and part.where("id = 7").count() == copies
+    assert table.read().count() == 3510
