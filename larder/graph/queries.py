@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.defaults import RUN_TIME, output_dataset
+from larder.defaults import RUN_TIME, output_dataset, output_folder
 from larder.graph import questions, tags
+from larder.graph.export import export_graph, export_report
 from larder.graph.ingredients import common_combinations, publish_ingredient_graph
 from larder.graph.model import FOOD_GRAPH, DerivedGraph
 from larder.graph.statistics import STATISTICS, refresh_statistics
@@ -29,6 +30,15 @@ def validate_food_graph(
     return questions.validation_report(stored)
 
 
+def export_graph_for_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the food graph, write it as CSV for a graph database, and measure those files."""
+    folder = output_folder(spark, output_dir)
+    stored = _graph(spark, data_dir).publish(output_dataset(spark, folder, FOOD_GRAPH))
+    return export_report(export_graph(stored, output_dataset(spark, folder, "graph_import")))
+
+
 def preview_graph_size(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """The food graph, derived and stored, and the category statistics."""
 
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from larder.defaults import RUN_TIME
 from larder.graph import questions
+from larder.graph.export import FILE_SETS, export_graph, read_exported
 from larder.graph.model import DerivedGraph, StoredGraph, infer_unit
 from larder.graph.statistics import refresh_statistics
 from larder.operators.columns import with_columns
@@ -14,8 +17,9 @@ from larder.sources.datasets import Dataset
 from larder.sources.deliveries import Deliveries
 from larder.sources.expiring import ExpiringStore
 from larder.staging.views import enriched_foods
+from tests.catalogues import frame
 from tests.comparison import assert_matches_spec
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 QUESTIONS = {
     "top_protein_foods": questions.richest_foods,
@@ -83,3 +87,25 @@ def test_statistics_need_a_category_but_not_every_measure(spark, enriched, tmp_p
         ("category:fats and oils:avg_energy_kcal", 750),
         ("category:fats and oils:count", 2),
     ]
+
+
+def test_a_question_reads_only_the_edges_of_its_nutrient(published):
+    plan = physical_plan(questions.richest_foods(StoredGraph(published)))
+    assert re.search(r"PartitionFilters: .*target#\d+ = protein_g", plan)
+
+
+def test_every_text_survives_the_export_for_import(spark, enriched, tmp_path):
+    texts = ["", " x ", "a,b", '"', '""q"', "\\", '\\"', "a\nb", "a\r\nb", "\rb", "#", "\0", "Food"]
+    named = frame(spark, "food_id string, brands string", [(text, text) for text in texts])
+    foods = enriched.limit(1).drop("food_id", "brands").join(named)
+    graph = DerivedGraph.of(with_columns(foods, description="brands")).publish(
+        Dataset(spark, str(tmp_path / "graph"))
+    )
+    export = export_graph(graph, Dataset(spark, str(tmp_path / "export")))
+    for files in FILE_SETS:
+        exported = read_exported(export, files)
+        assert rows(exported) == rows(graph.tables[files.table], *exported.columns)
+    parts = Path(export.table_path("HAS_NUTRIENT")).glob("part-*")
+    assert {path.read_text().partition("\n")[0] for path in parts} == {
+        ":START_ID(Food),:END_ID(Nutrient),amount:double,:TYPE"
+    }
