@@ -1,3 +1,3 @@
 """Larder: cleaning, warehousing and analysis of food and nutrition catalogues on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,12 +9,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.catalog import all_queries
+from larder.graph.export import export_graph, export_report
 from larder.plans.all_stages import Zones, run_all
+from larder.plans.answers import QUESTIONS, answer
 from larder.plans.graph_load import cache_statistics, load_graph, stored_graph
 from larder.plans.ingestion import land, land_downloads
 from larder.plans.production import produce, warehouse
 from larder.plans.staging import stage
 from larder.session import build_session
+from larder.sources.datasets import Dataset
 from larder.sources.jdbc import Database
 from larder.sources.retention import obsolete_folders
 from larder.warehouse.export import export_star
@@ -56,45 +59,61 @@ def _land(spark: SparkSession, options: Options) -> DataFrame:
 def _land_downloads(spark: SparkSession, options: Options) -> DataFrame:
     """Land downloaded laboratory JSON files and a Parquet product export."""
     paths = (options.json, options.parquet, Zones.under(options.root).landing)
-    return land_downloads(spark, *paths, json_lines=options.json_lines)
+    return land_downloads(spark, *paths, **_chosen(options, "json_lines", "skip_broken"))
 
 
 def _stage(spark: SparkSession, options: Options) -> DataFrame:
     """Clean and merge the landed sources."""
     zones = Zones.under(options.root)
-    choices = {"max_products": options.max_products, "corrected": options.corrected}
+    choices = _chosen(options, "max_products", "corrected", "force")
     return stage(spark, zones.landing, zones.staging, **choices)
 
 
 def _produce(spark: SparkSession, options: Options) -> DataFrame:
     """Load the star schema, define the marts and take the snapshots."""
     zones = Zones.under(options.root)
-    return produce(spark, zones.staging, zones.production, options.at, database=options.database)
+    choices = _chosen(options, "database", "force")
+    return produce(spark, zones.staging, zones.production, options.at, **choices)
 
 
 def _load_graph(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild and validate the food graph, and refresh the category statistics."""
     zones = Zones.under(options.root)
-    return load_graph(spark, zones.staging, zones.graph, options.at, sample=options.sample)
+    choices = _chosen(options, "sample", "force")
+    return load_graph(spark, zones.staging, zones.graph, options.at, **choices)
 
 
 def _refresh_statistics(spark: SparkSession, options: Options) -> DataFrame:
     """Renew only the category statistics, which expire after an hour."""
     zones = Zones.under(options.root)
-    return cache_statistics(spark, zones.staging, zones.graph, options.at)
+    return cache_statistics(spark, zones.staging, zones.graph, options.at, force=options.force)
 
 
 def _run_all(spark: SparkSession, options: Options) -> DataFrame:
     """Run all four jobs on a folder of raw tables."""
-    return run_all(spark, options.raw, options.root, options.at, corrected=options.corrected)
+    choices = _chosen(options, "corrected", "force")
+    return run_all(spark, options.raw, options.root, options.at, **choices)
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
-    """Copy the stored star schema to a relational database."""
+    """Copy the stored star schema to a relational database, and define the marts there."""
     star = warehouse(spark, Zones.under(options.root).production).current()
     return export_star(star, Database.from_settings(spark))
 
 
+def _export_graph(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the stored graph as CSV files for the bulk import of a graph database."""
+    graph = stored_graph(spark, Zones.under(options.root).graph)
+    export = export_graph(graph, Dataset(spark, options.folder))
+    log.info("The files are in %s", export.path)
+    return export_report(export)
+
+
+def _ask(spark: SparkSession, options: Options) -> DataFrame:
+    """Answer a mart, warehouse or graph question from the stored tables."""
+    return answer(spark, options.root, options.question)[options.question]
+
+
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run Spark SQL on the stored star schema and its marts."""
     define_views(warehouse(spark, Zones.under(options.root).production).current())
@@ -120,6 +139,10 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return all_queries()[options.name](spark, options.raw, **outputs)
 
 
+def _chosen(options: Options, *names: str) -> dict[str, object]:
+    return {name: getattr(options, name) for name in names}
+
+
 def _stores_tables(query: str) -> bool:
     return "output_dir" in inspect.signature(all_queries()[query]).parameters
 
@@ -135,12 +158,16 @@ def _parser() -> argparse.ArgumentParser:
         "parquet": {"help": "file, folder or pattern of the product export"},
         "statement": {"help": "a Spark SQL query"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
+        "question": {"choices": QUESTIONS, "metavar": "question", "help": "%(choices)s"},
+        "folder": {"help": "folder for the exported files"},
         "--at": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc).replace(microsecond=0),
             "help": "run time in UTC (default: now); give the same one to resume a run",
         },
         "--json-lines": {"action": "store_true", "help": "the JSON has one record per line"},
+        "--skip-broken": {"action": "store_true", "help": "quarantine malformed JSON files"},
+        "--force": {"action": "store_true", "help": "also redo tasks whose output is up to date"},
         "--corrected": {"action": "store_true", "help": "true units, and no zero fill"},
         "--max-products": {"type": int, "default": 0, "help": "merge only the first products"},
         "--database": {"help": "catalog database in which to keep the views"},
@@ -158,14 +185,16 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*names, "--master", "--rows", "--save"):
             subparser.add_argument(argument, **arguments[argument])
 
-    add(_run_all, "raw", "root", "--at", "--corrected")
+    add(_run_all, "raw", "root", "--at", "--corrected", "--force")
     add(_land, "raw", "root")
-    add(_land_downloads, "json", "parquet", "root", "--json-lines")
-    add(_stage, "root", "--corrected", "--max-products")
-    add(_produce, "root", "--at", "--database")
-    add(_load_graph, "root", "--at", "--sample")
-    add(_refresh_statistics, "root", "--at")
+    add(_land_downloads, "json", "parquet", "root", "--json-lines", "--skip-broken")
+    add(_stage, "root", "--corrected", "--max-products", "--force")
+    add(_produce, "root", "--at", "--database", "--force")
+    add(_load_graph, "root", "--at", "--sample", "--force")
+    add(_refresh_statistics, "root", "--at", "--force")
     add(_export, "root")
+    add(_export_graph, "root", "folder")
+    add(_ask, "root", "question")
     add(_sql, "root", "statement")
     add(_graph_sql, "root", "statement")
     add(_obsolete, "root")

@@ -34,21 +34,30 @@ class Zones:
 
 
 def run_all(
-    spark: SparkSession, raw_dir: str, root: str, run_time: datetime, *, corrected: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    root: str,
+    run_time: datetime,
+    *,
+    corrected: bool = False,
+    force: bool = False,
 ) -> DataFrame:
     """Go from raw deliveries to warehouse, snapshots, graph and statistics, and reconcile them.
 
-    Production and the graph load both need only staging, so they run side by side.
+    Production and the graph load both need only staging, so they run side by side. Tasks whose
+    output is up to date are skipped, unless ``force`` is given.
     """
     zones = Zones.under(root)
     raw = Deliveries(spark, raw_dir)
     entries = raw.read("cache_entries") if raw.has("cache_entries") else None
-    land(spark, raw_dir, zones.landing)
-    stage(spark, zones.landing, zones.staging, corrected=corrected)
+    land(spark, raw_dir, zones.landing, force=force)
+    stage(spark, zones.landing, zones.staging, corrected=corrected, force=force)
     run_together(
         spark,
-        lambda: produce(spark, zones.staging, zones.production, run_time),
-        lambda: load_graph(spark, zones.staging, zones.graph, run_time, initial_statistics=entries),
+        lambda: produce(spark, zones.staging, zones.production, run_time, force=force),
+        lambda: load_graph(
+            spark, zones.staging, zones.graph, run_time, initial_statistics=entries, force=force
+        ),
     )
     return reconcile(spark, zones)
 

@@ -27,11 +27,13 @@ def load_graph(
     *,
     initial_statistics: DataFrame | None = None,
     sample: tuple[int, int] | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Publish the graph, the statistics and a validation report; returns the graph's size.
 
     ``initial_statistics`` are entries to take over from an earlier store. ``sample`` builds a
     preview graph from that many foods per source and in total; statistics always cover all foods.
+    Tables that are up to date are only written again with ``force``.
     """
     staged = staged_foods(spark, staging_dir)
     foods, validation = (Dataset(spark, f"{graph_dir}/{name}") for name in (FOOD_GRAPH, VALIDATION))
@@ -40,15 +42,15 @@ def load_graph(
         rows = preview_sample(staged.read(), *sample).drop("sample_no") if sample else staged.read()
         DerivedGraph.of(rows).publish(target)
 
-    built = ensure(foods, build, enriched=staged.path, sample=sample)
-    live_entries = cache_statistics(spark, staging_dir, graph_dir, run_time, initial_statistics)
+    built = ensure(foods, build, force, enriched=staged.path, sample=sample)
+    live = cache_statistics(spark, staging_dir, graph_dir, run_time, initial_statistics, force)
     graph = StoredGraph(built)
     report = ensure(
         validation, lambda target: target.publish(validation_report(graph)), graph=built.path
     )
     for answer in report.read().collect():
         log.info("%s finds %d rows; the largest value is %s", *answer)
-    return graph.size(live_cache_keys=live_entries)
+    return graph.size(live_cache_keys=live)
 
 
 def cache_statistics(
@@ -57,6 +59,7 @@ def cache_statistics(
     graph_dir: str,
     run_time: datetime,
     initial: DataFrame | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Renew the category statistics if there are staged foods; returns the store's live entries."""
     enriched = Dataset(spark, f"{staging_dir}/{ENRICHED}")
@@ -66,7 +69,7 @@ def cache_statistics(
         refresh_statistics(enriched.read(), ExpiringStore(target, initial), run_time)
 
     if enriched.exists() and "category" in enriched.read().columns:
-        ensure(statistics, refresh, enriched=enriched.current().path, run_time=run_time)
+        ensure(statistics, refresh, force, enriched=enriched.current().path, run_time=run_time)
     else:
         log.warning("No categorised foods are staged, so the statistics are left as they are")
     return ExpiringStore(statistics, initial).live(run_time)

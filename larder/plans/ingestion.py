@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators.columns import stack, with_columns
 from larder.plans.tasks import ensure
 from larder.session import run_together
-from larder.sources.datasets import Dataset, Version
+from larder.sources.datasets import QUARANTINE, Dataset, Version
 from larder.sources.deliveries import Deliveries
 from larder.sources.raw_files import read_documents, read_export
 from larder.staging.releases import ROOT, broken_documents, parse_records
@@ -24,10 +24,11 @@ _ACCOUNTS = {
 }
 
 
-def land(spark: SparkSession, raw_dir: str, landing_dir: str) -> DataFrame:
+def land(spark: SparkSession, raw_dir: str, landing_dir: str, *, force: bool = True) -> DataFrame:
     """Replace the landed tables with those in ``raw_dir``, and account for what arrived.
 
-    A delivered tag dictionary is landed with them, so that staging needs no other folder.
+    A delivered tag dictionary is landed with them, so that staging needs no other folder. Without
+    ``force``, copies of the same raw files are left as they are, as a resumed run needs.
     """
     raw = Deliveries(spark, raw_dir)
     raw.require(*_ACCOUNTS)
@@ -37,7 +38,7 @@ def land(spark: SparkSession, raw_dir: str, landing_dir: str) -> DataFrame:
         with target.publishing() as version:
             _write_all(version, {table: raw.read_as_delivered(table) for table in tables})
 
-    ensure(Dataset(spark, landing_dir), copy, files=raw.fingerprint(*tables))
+    ensure(Dataset(spark, landing_dir), copy, force, files=raw.fingerprint(*tables))
     return landing_report(Deliveries(spark, landing_dir))
 
 
@@ -48,12 +49,14 @@ def land_downloads(
     landing_dir: str,
     *,
     json_lines: bool = False,
+    skip_broken: bool = False,
 ) -> DataFrame:
     """Land the sources as they are downloaded: laboratory JSON files and a Parquet product export.
 
-    Each path is a file, a folder or a pattern. Rows get their ``file_pos`` here, while the order
-    of the files is still known. A malformed JSON file fails the job. With ``json_lines``, the
-    laboratory files hold one record per line, which suits deliveries too large for one task.
+    Each path is a file, a folder or a pattern. Rows get their ``source_file`` and ``file_pos``
+    here, while the order of the files is still known. A malformed JSON file fails the job, or with
+    ``skip_broken`` goes to a quarantine. With ``json_lines``, the laboratory files hold one record
+    per line, which suits deliveries too large for one task.
     """
     documents = read_documents(spark, usda_json, per_line=json_lines)
     if json_lines:
@@ -61,10 +64,13 @@ def land_downloads(
     export = read_export(spark, products_parquet)
     with Dataset(spark, landing_dir).publishing() as version:
         landed = version.write(documents, "usda_releases.parquet")
-        if broken := broken_documents(landed).select("file_name", "reason").first():
+        quarantine = version.write(broken_documents(landed), QUARANTINE)
+        if not skip_broken and (broken := quarantine.select("file_name", "reason").first()):
             raise ValueError(f"Cannot read {broken.file_name}: {broken.reason}")
-        records = parse_records(landed, "file_id").selectExpr(
-            f"(file_id << {_RECORD_BITS}) + record_no AS file_pos", "* EXCEPT (file_id, record_no)"
+        too_many = "raise_error(source_file || ' has too many records; deliver it as JSON Lines')"
+        place = f"if(record_no < {2**_RECORD_BITS}, record_no, {too_many})"
+        records = parse_records(landed, "file_id", "source_file").selectExpr(
+            f"(file_id << {_RECORD_BITS}) + {place} AS file_pos", "* EXCEPT (file_id)"
         )
         _write_all(version, {"usda_foods": records, "off_products": export})
     return landing_report(Deliveries(spark, landing_dir))

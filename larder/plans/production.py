@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.functions.literals import constant
 from larder.operators.columns import row_counts
 from larder.plans.staging import staged_foods
-from larder.plans.tasks import ensure
+from larder.plans.tasks import ensure, retry
 from larder.sources.datasets import Dataset, Version
 from larder.sources.snapshots import Snapshots
 from larder.staging.enrich import ENRICHED
@@ -23,21 +23,27 @@ def produce(
     run_time: datetime,
     *,
     database: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Publish the warehouse, its views and two snapshots; returns each object's row count.
 
-    The views are temporary unless a catalog ``database`` is named.
+    The views are temporary unless a catalog ``database`` is named. Tables that are up to date are
+    only written again with ``force``.
     """
     staged = staged_foods(spark, staging_dir)
 
     def load(target: Dataset) -> None:
         load_star(staged.read(), target, run_time, corrected=staged.notes["corrected"])
 
-    star = ensure(warehouse(spark, production_dir), load, enriched=staged.path, run_time=run_time)
-    marts = define_views(star, database)
+    def copy(original: Version, output: Dataset) -> Version:
+        return ensure(output, lambda to: to.publish(original.read()), force, original=original.path)
+
+    tables = warehouse(spark, production_dir)
+    star = ensure(tables, load, force, enriched=staged.path, run_time=run_time)
+    marts = retry(spark, "Defining the views", lambda: define_views(star, database))
     history = snapshots(spark, production_dir)
-    dated = _copy(staged, history.dataset(run_time))
-    latest = _copy(history.newest().current(), history.dataset())
+    dated = copy(staged, history.dataset(run_time))
+    latest = copy(history.newest().current(), history.dataset())
     return _report(
         table={design.name: star.read(design.name) for design in TABLES},
         view=marts,
@@ -55,10 +61,6 @@ def snapshots(spark: SparkSession, production_dir: str) -> Snapshots:
     return Snapshots(spark, production_dir, ENRICHED)
 
 
-def _copy(original: Version, output: Dataset) -> Version:
-    return ensure(output, lambda target: target.publish(original.read()), original=original.path)
-
-
 def _report(**objects_by_kind: dict[str, DataFrame]) -> DataFrame:
     kinds = {name: kind for kind, objects in objects_by_kind.items() for name in objects}
     counts = row_counts({name: objects_by_kind[kind][name] for name, kind in kinds.items()})

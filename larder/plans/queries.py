@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import RUN_TIME, output_folder
+from larder.operators.checksums import column_totals
 from larder.plans.all_stages import Zones, run_all
+from larder.plans.answers import GRAPH_QUESTIONS, WAREHOUSE_QUESTIONS, answer
 from larder.plans.graph_load import load_graph
 from larder.plans.ingestion import land
 from larder.plans.production import produce
 from larder.plans.staging import stage
+from larder.session import run_together
 from larder.sources.deliveries import Deliveries
 
 
@@ -43,5 +46,20 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run_all(spark, data_dir, output_folder(spark, output_dir), RUN_TIME)
 
 
+def answer_stored_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store warehouse and graph, then total each column of their answers to thirteen questions."""
+    root = output_folder(spark, output_dir)
+    zones = Zones.under(root)
+    stage(spark, data_dir, zones.staging)
+    run_together(
+        spark,
+        lambda: produce(spark, zones.staging, zones.production, RUN_TIME),
+        lambda: load_graph(spark, zones.staging, zones.graph, RUN_TIME),
+    )
+    return column_totals(answer(spark, root, *WAREHOUSE_QUESTIONS, *GRAPH_QUESTIONS), "question")
+
+
 def _zones(spark: SparkSession, output_dir: str | None) -> Zones:
     return Zones.under(output_folder(spark, output_dir))

@@ -21,8 +21,12 @@ def stage(
     *,
     max_products: int = 0,
     corrected: bool = False,
+    force: bool = False,
 ) -> DataFrame:
-    """Write both cleaned tables and then the enriched one; returns one account per source."""
+    """Write both cleaned tables and then the enriched one; returns one account per source.
+
+    Tables that are up to date are only written again with ``force``.
+    """
     landed = Deliveries(spark, landing_dir)
     landed.require("usda_foods", "off_products")
     usda, products, enriched = (
@@ -45,12 +49,11 @@ def stage(
 
     cleaned = run_together(
         spark,
-        lambda: ensure(usda, clean_laboratory_foods, **inputs("usda_foods")),
-        lambda: ensure(products, clean_export, **inputs("off_products", "tag_categories")),
-    )
-    merged = ensure(
-        enriched, merge, cleaned=[version.path for version in cleaned], max_products=max_products
+        lambda: ensure(usda, clean_laboratory_foods, force, **inputs("usda_foods")),
+        lambda: ensure(products, clean_export, force, **inputs("off_products", "tag_categories")),
     )
+    paths = [version.path for version in cleaned]
+    merged = ensure(enriched, merge, force, cleaned=paths, max_products=max_products)
     accounts = ", ".join(map(_account, SOURCES, cleaned))
     return merged.read().selectExpr(f"inline(array({accounts}))")
 

@@ -6,6 +6,9 @@ import time
 from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.sql import SparkSession
+
+import larder
 from larder.functions.literals import as_utc
 from larder.settings import RETRY_DELAY_SECONDS
 from larder.sources.datasets import Dataset, Version
@@ -16,24 +19,35 @@ log = logging.getLogger(__name__)
 RETRIES = 2
 
 
-def ensure(output: Dataset, build: Callable[[Dataset], object], **inputs: object) -> Version:
-    """Have ``build`` publish ``output``, unless its current version came from the same ``inputs``.
+def retry[Result](spark: SparkSession, name: str, task: Callable[[], Result]) -> Result:
+    """Run a task, and up to ``RETRIES`` times again if it fails."""
+    for _ in range(RETRIES):
+        try:
+            return task()
+        except Exception:
+            log.exception("%s failed and will be tried again", name)
+            time.sleep(RETRY_DELAY_SECONDS.get(spark))
+    return task()
+
+
+def ensure(
+    output: Dataset, build: Callable[[Dataset], object], force: bool = False, **inputs: object
+) -> Version:
+    """Have ``build`` publish ``output``, unless this release made it from the same ``inputs``.
 
     The inputs, plain values or times, are recorded in the same step that publishes the data. So a
     stopped job continues with its first unfinished task, and new input is never mistaken for done.
+    With ``force``, the output is built in any case.
     """
+    inputs["release"] = larder.__version__
     made_from = json.dumps(inputs, sort_keys=True, default=lambda moment: str(as_utc(moment)))
-    if output.exists() and (current := output.current()).notes["made_from"] == made_from:
+    if not force and output.exists() and output.current().notes["made_from"] == made_from:
         log.info("%s is up to date", output.folder)
-        return current
-    for retries_left in range(RETRIES, -1, -1):
-        try:
-            with scratch_scope(output.spark):
-                build(replace(output, made_from=made_from))
-            break
-        except Exception:
-            if not retries_left:
-                raise
-            log.exception("Writing %s failed and will be tried again", output.folder)
-            time.sleep(RETRY_DELAY_SECONDS.get(output.spark))
+        return output.current()
+
+    def attempt() -> None:
+        with scratch_scope(output.spark):
+            build(replace(output, made_from=made_from))
+
+    retry(output.spark, f"Writing {output.folder}", attempt)
     return output.current()

@@ -27,12 +27,17 @@ def read_documents(spark: SparkSession, path: str, *, per_line: bool = False) ->
     if per_line:
         texts = texts.where("trim(body) != ''")
     numbered = number_rows(texts, ["file_path", "file_block_start", "line"], "file_id")
-    return numbered.select("file_id", "file_name", "received_at", "body")
+    return numbered.selectExpr("file_id", "file_name", "received_at", "body", "file_path source_file")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet rows with their own ``file_pos``, or one that follows file paths and row order."""
+    """Parquet rows with their ``source_file`` and a ``file_pos`` by file path and row order.
+
+    An export that has either column keeps its own.
+    """
     export = spark.read.option("mergeSchema", "true").parquet(path)
+    if "source_file" not in export.columns:
+        export = export.selectExpr("*", "_metadata.file_path AS source_file")
     if "file_pos" in export.columns:
         return export
     rows = export.selectExpr("_metadata.file_path", "_metadata.row_index", "struct(*) AS listing")

@@ -12,8 +12,9 @@ import numpy as np
 import regex
 from pytest import approx
 
+from larder.specs import spec_sql
 from larder.vocabulary import COMMON_NUTRIENTS, MACRONUTRIENTS, OPEN_FOOD_FACTS, USDA
-from tests.comparison import expected_rows, table_rows
+from tests.comparison import expected_rows, run_sql, table_rows
 
 
 def grouped(rows, *keys):
@@ -142,8 +143,12 @@ def nested_dish_totals(rows, folder):
     resolved, cyclic = _resolved_recipes(folder)
     foods = keyed(expected_rows(folder, "clean_usda_foods"), "food_id")
     dishes = keyed(table_rows(folder, "dishes"), "dish_id")
-    assert keyed(rows, "dish_id").keys() == dishes.keys() - cyclic
+    assert keyed(rows, "dish_id").keys() == dishes.keys()
     for row in rows:
+        assert row["is_cyclic"] == (row["dish_id"] in cyclic)
+        if row["is_cyclic"]:
+            assert {row[name] for name in ("food_count", "total_grams", *COMMON_NUTRIENTS)} == {None}
+            continue
         reached = resolved.get(row["dish_id"], {})
         known = [(foods[food], grams) for food, (grams, _) in reached.items() if food in foods]
         assert (row["food_count"], row["known_foods"]) == (len(reached), len(known))
@@ -311,7 +316,7 @@ def _embedding(foods, folder):
     links, members = {}, defaultdict(list)
     for key, food in foods.items():
         label = listings[food["file_pos"]]["ingredients_tags"] if key[0] != USDA else []
-        links[key] = {("category", food["category"])}
+        links[key] = {("category", name) for name in {food["category"]} - {"", "unknown"}}
         links[key] |= {("brand", name) for name in labels([_normal(food["brands"])])}
         links[key] |= {("ingredient", name) for name in labels(label)}
         for link in links[key]:
@@ -320,8 +325,10 @@ def _embedding(foods, folder):
     points = {}
     for key, own in links.items():
         weights = [math.log(1 + len(foods) / len(members[link])) for link in own]
-        context = np.average([typical[link] for link in own], axis=0, weights=weights)
-        points[key] = (np.sqrt(_profile(foods[key])) + context) / 2
+        points[key] = np.sqrt(_profile(foods[key]))
+        if own:
+            context = np.average([typical[link] for link in own], axis=0, weights=weights)
+            points[key] = (points[key] + context) / 2
     return links, points
 
 
@@ -329,25 +336,28 @@ def suggest_food_substitutes(rows, folder):
     foods = {
         (food["source"], food["food_id"]): food
         for food in _profiled_foods(folder)
-        if food["food_id"] is not None and food["category"] not in ("", "unknown")
+        if food["food_id"] is not None
     }
     links, points = _embedding(foods, folder)
-    pools, wishes = defaultdict(list), {}
-    for key, food in foods.items():
-        for nutrient in ("sodium_mg", "sugar_g", "fat_g"):
-            if (amount := food[nutrient]) > 0:
-                kind = (food["category"], nutrient)
-                pools[*kind, math.floor(math.log2(amount))].append(key)
-                wishes[*key, nutrient] = (*kind, math.floor(math.log2(0.75 * amount)) - 1)
+    places = np.array([points[key] for key in foods])
+    kinds = {
+        name: np.array([name in ("", "unknown", food["category"]) for food in foods.values()])
+        for name in {food["category"] for food in foods.values()}
+    }
+    nearest = {}
+    for nutrient in ("sodium_mg", "sugar_g", "fat_g"):
+        amounts = np.array([food[nutrient] for food in foods.values()])
+        for key, food in foods.items():
+            lighter = kinds[food["category"]] & (amounts > 0) & (amounts <= 0.75 * food[nutrient])
+            if lighter.any():
+                nearest[*key, nutrient] = np.linalg.norm(places[lighter] - points[key], axis=1).min()
     actual = keyed(rows, "source", "food_id", "nutrient")
-    assert actual.keys() == {wish for wish, pool in wishes.items() if pool in pools}
-    pool_points = {pool: np.array([points[key] for key in keys]) for pool, keys in pools.items()}
+    assert actual.keys() == nearest.keys()
     for wish, row in actual.items():
         own, other = wish[:2], (row["substitute_source"], row["substitute_id"])
-        assert other in pools[wishes[wish]]
-        nearest = np.linalg.norm(pool_points[wishes[wish]] - points[own], axis=1).min()
+        assert foods[own]["category"] in ("", "unknown", foods[other]["category"])
         distances = [row["distance"], math.dist(points[own], points[other])]
-        assert distances == approx([nearest, nearest], abs=1e-5)
+        assert distances == approx([nearest[wish]] * 2, abs=1e-5)
         assert row["amount"] == foods[own][row["nutrient"]]
         assert row["substitute_amount"] == foods[other][row["nutrient"]] <= 0.75 * row["amount"]
         assert row["shared_links"] == len(links[own] & links[other])
@@ -441,3 +451,40 @@ def fit_energy_factors(rows, folder):
         factors = np.linalg.lstsq(np.vstack([x, np.eye(3)]), np.append(y, np.zeros(3)))[0]
         rmse = math.sqrt(np.square(y - x @ factors).mean())
         assert list(row.values())[2:] == approx([len(y), *factors, rmse], rel=1e-8, abs=1e-8)
+
+
+_MARTS = """mart_nutrient_by_category mart_sodium_analysis mart_vitamin_density
+    mart_magnesium_vitamin_c mart_nutrition_overview""".split()
+_QUESTIONS = """nutrient_comparison fat_gap_by_category sodium_comparison top_protein_foods
+    high_sodium_foods fats_and_oils_breakdown nutrient_gap_by_source foods_with_category""".split()
+
+
+def _assert_column_totals(rows, folder, name_column, names):
+    expected = {}
+    for name in names:
+        for column, cells in run_sql(folder, spec_sql(name)).to_pydict().items():
+            sizes = [len(v) if isinstance(v, str) else abs(v) for v in cells if v is not None]
+            expected[name, column] = (len(cells), len(sizes), approx(sum(sizes), rel=1e-9))
+    actual = keyed(rows, name_column, "column_name")
+    assert {key: tuple(row.values())[2:] for key, row in actual.items()} == expected
+
+
+def answer_stored_questions(rows, folder):
+    _assert_column_totals(rows, folder, "question", _MARTS + _QUESTIONS)
+
+
+def export_marts_to_database(rows, folder):
+    _assert_column_totals(rows, folder, "view_name", _MARTS)
+
+
+def export_graph_for_import(rows, folder):
+    nodes = grouped(expected_rows(folder, "food_graph_nodes"), "label")
+    edges = grouped(expected_rows(folder, "build_food_graph"), "edge_type")
+    assert len(rows) == 9 and {row["name"] for row in rows} >= nodes.keys() | edges.keys()
+    for row in rows:
+        members = (nodes if row["kind"] == "node" else edges).get(row["name"], [])
+        columns = "node_name description food_type category unit food_id target".split()
+        texts = [text for each in members for name in columns if (text := each.get(name)) is not None]
+        amounts = sum(abs(each.get("amount") or 0) for each in members)
+        expected = (len(members), len(texts), len("".join(texts)), approx(amounts, rel=1e-9))
+        assert tuple(row.values())[2:] == expected

@@ -6,13 +6,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
+import larder
 from larder import cli
 from larder.defaults import RUN_TIME
-from larder.plans import production, staging
+from larder.plans import ingestion, production, staging
 from larder.plans.all_stages import Zones, run_all
-from larder.plans.graph_load import cache_statistics
+from larder.plans.answers import answer
+from larder.plans.graph_load import cache_statistics, load_graph
 from larder.plans.ingestion import land, land_downloads
+from larder.plans.tasks import ensure
+from larder.sources.datasets import QUARANTINE, Dataset
 from larder.sources.deliveries import Deliveries
 from tests.catalogues import arrow_table, listing, worked_example
 from tests.support import configured, rows
@@ -176,3 +181,65 @@ def test_listing_and_running_a_query_on_the_command_line(spark, example, capsys)
     with pytest.raises(SystemExit):
         cli.main(["query", "fat_gap_by_category", example, "--output-dir", "anywhere"])
     assert "stores no tables" in capsys.readouterr().err
+
+
+def test_landing_again_mends_a_damaged_copy(spark, example, tmp_path):
+    first = rows(land(spark, example, str(tmp_path)))
+    # A landed file is corrupted on purpose.
+    next(tmp_path.rglob("off_products.parquet/*.parquet")).write_bytes(b"damaged")
+    assert rows(land(spark, example, str(tmp_path))) == first
+
+
+def test_a_task_is_redone_by_force_and_by_a_new_release(spark, tmp_path, monkeypatch):
+    def run(**options):
+        ensure(Dataset(spark, str(tmp_path)), lambda to: to.publish(spark.range(1)), **options)
+        return len(published(tmp_path))
+
+    assert [run(), run(), run(force=True), run()] == [1, 1, 2, 2]
+    monkeypatch.setattr(larder, "__version__", "next")
+    assert [run(), run()] == [3, 3]
+
+
+def test_stored_tables_answer_by_name_when_nothing_else_is_left(
+    spark, example, tmp_path, monkeypatch, capsys
+):
+    zones, elsewhere = Zones.under(str(tmp_path / "root")), str(tmp_path / "staging")
+    staging.stage(spark, example, elsewhere)
+    calls = fail(monkeypatch, production, "define_views", times=2)
+    production.produce(spark, elsewhere, zones.production, RUN_TIME)
+    assert len(calls) == 3
+
+    root, other = str(tmp_path / "root"), spark.newSession()
+    with pytest.raises(FileNotFoundError, match="food_graph"):
+        answer(other, root, "top_protein_foods")
+    with pytest.raises(LookupError, match="best_cake"):
+        answer(other, root, "best_cake")
+    load_graph(spark, elsewhere, zones.graph, RUN_TIME)
+    before = published(root)
+    answers = answer(other, root, "fat_gap_by_category", "validate_food_graph")
+    assert rows(answers["fat_gap_by_category"]) == [("fats and oils", 90, 80, -10)]
+    assert ("high_sodium_foods", 2, 500) in rows(answers["validate_food_graph"])
+    assert all(root in path for each in answers.values() for path in each.inputFiles())
+    cli.main(["ask", root, "foods_with_category"])
+    cli.main(["export-graph", root, str(tmp_path / "import")])
+    shown = capsys.readouterr().out
+    assert "olive oil" in shown and "MANUFACTURED_BY" in shown and published(root) == before
+
+
+def test_downloads_name_their_files_and_broken_ones_can_be_set_aside(spark, downloads, tmp_path):
+    # A download that was cut off, made up for the test.
+    (tmp_path / "cut.json").write_text('{"FoundationFoods": [')
+    landing = str(tmp_path / "landing")
+    land_downloads(spark, f"{tmp_path}/*.json", downloads[1], landing, skip_broken=True)
+    landed, name = Deliveries(spark, landing), "substring_index(source_file, '/', -1)"
+    assert rows(landed.read_as_delivered("usda_foods"), name) == [("foods.json",)] * 2
+    assert rows(landed.read_as_delivered("off_products"), name, "brands")[-1] == ("b.parquet", "Late")
+    assert rows(Dataset(spark, landing).read(QUARANTINE), "file_name") == [("cut.json",)]
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        land_downloads(spark, downloads[0], str(tmp_path / "nothing"), landing)
+
+
+def test_a_document_with_too_many_records_is_refused(spark, downloads, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "_RECORD_BITS", 1)
+    with pytest.raises(PySparkException, match="too many records"):
+        land_downloads(spark, *downloads, str(tmp_path / "landing"))
