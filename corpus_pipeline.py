@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row. Repeated rows get a slot each, null texts one byte."""
+    """Add ``shard`` and ``slot`` to every row, repeated ones too. A null text weighs one byte."""
     return assign_shards(
         docs.select(COLUMNS),
         tables.SHARD_DIMENSIONS,

@@ -27,7 +27,9 @@ def archive_pages(
     as ``about:blank``. A null id is smaller than any other. Repeated rows each get a record of
     the same type. Other columns play no part, and no rows leave an empty folder.
     """
-    rows = pages.selectExpr("page_id", "url", f"{utf8('html')} payload", f"{digest('html')} address")
+    rows = pages.selectExpr(
+        "page_id", "url", f"{utf8('html')} AS payload", f"{digest('html')} AS address"
+    )
     shared = summarize(
         rows.where(f"length(payload) >= {min_revisit_bytes}"),
         ["address"],
@@ -80,7 +82,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def _record_id(page_id: str) -> str:
     """A name-based UUID of id and payload, so that a revisit can name its response."""
     name = f"md5(concat_ws(':', {page_id}, hex(address)))"
-    return f"regexp_replace({name}, '(.{{8}})(....).(...).(...)(.+)', '<urn:uuid:$1-$2-3$3-8$4-$5>')"
+    fields, layout = "(.{8})(....).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    return f"regexp_replace({name}, '{fields}', '{layout}')"
 
 
 def _base32(sha1: str) -> str:

@@ -44,7 +44,7 @@ class Mixture:
     block_words: int
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per row: its ``size``, its source's size and ``target``, and the words ``taken``."""
         names = ["doc_id", "source_no", "offset", "size"]
         taken = summarize(self._pieces("left"), names, "sum(nvl2(slot, words, 0)) AS taken")
         wordless = self.layout.where("size = 0").selectExpr(*names, "0L AS taken")
@@ -118,9 +118,8 @@ def plan_mixture(
     play no part. The same rows and seed give the same mix, however they are partitioned.
     """
     spark = documents.sparkSession
-    sized = materialize(
-        documents.selectExpr("doc_id", "source", f"bigint(size({words('text')})) size", f"{_KEY} key")
-    )
+    size = f"bigint(size({words('text')})) AS size"
+    sized = materialize(documents.selectExpr("doc_id", "source", size, f"{_KEY} AS key"))
     totals = summarize(sized, ["source"], "sum(size)").orderBy(F.asc_nulls_last("source"))
     found = totals.limit(_MAX_SOURCES + 1).toArrow()
     if len(found) > _MAX_SOURCES:

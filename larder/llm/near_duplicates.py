@@ -160,7 +160,8 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], method: MinHash) -> Iterat
 
 
 def _by_estimate(signatures: list[bytes], method: MinHash) -> Callable:
-    planes = np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), method.bits, -1)
+    words = np.frombuffer(b"".join(signatures), np.uint64)
+    planes = words.reshape(len(signatures), method.bits, -1)
     return lambda one, others: others[method.estimate(planes[one], planes[others]) >= method.cutoff]
 
 

@@ -52,9 +52,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         shards=tables.SHARDS,
         group="struct(size, text_crc32)",
     )
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +97,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """The credentials in each document. With the same ``output_dir``, only new texts are scanned."""
+    """The credentials in each document. A rerun on one ``output_dir`` scans only new texts."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     ledger = BlobLedger(spark, f"{output_folder(spark, output_dir)}/secret_ledger")
     kinds = [rule.kind for rule in BASE_RULES]

@@ -123,7 +123,8 @@ def _versions(rules: Sequence[SecretRule]) -> str:
 
 def _scan_blobs(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Ledger entries. A match ends where the lengths of all gaps and matches up to it add up."""
-    matches = blobs.selectExpr("blob", "rules", f"inline_outer({' || '.join(map(_matches, rules))})")
+    found = " || ".join(map(_matches, rules))
+    matches = blobs.selectExpr("blob", "rules", f"inline_outer({found})")
     placed = with_columns(matches, stop="sum(step) OVER (PARTITION BY blob, rule ORDER BY no)")
     finding = "if(long_enough, struct(rule, stop - size AS start, stop), NULL)"
     return summarize(placed, ["blob", "rules"], f"collect_list({finding}) AS findings")

@@ -110,7 +110,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
     )
     verdict = "nvl(rule[1], if(score > 0.5, 'block', 'allow'))"
     judged = let(
-        f"struct(host AS host, path AS path, rule[0] AS rule, {verdict} AS verdict, score AS score)",
+        f"struct(host, path, rule[0] AS rule, {verdict} AS verdict, score)",
         host=_HOST,
         path=_PATH,
         rule=f"coalesce({fitting}array(string(NULL), NULL))",

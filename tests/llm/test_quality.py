@@ -21,7 +21,7 @@ def test_counts_match_brute_force_on_repetitive_texts(spark):
 
 def test_the_base_rules_at_their_limits(spark):
     twice = "a b c d e {} a b c d e"
-    texts = [prose(1, 9), prose(1, 10), twice.format(prose(1, 39)), twice.format(prose(1, 40)), None]
+    texts = [prose(1, 9), prose(1, 10), *(twice.format(prose(1, n)) for n in (39, 40)), None]
     judged = judge_quality(documents(spark, texts), rules=[])
     assert in_order(judged, "kept") == [False, True, False, True, False]
 

@@ -112,7 +112,7 @@ def test_quality_verdicts(corpus):
     assert_same_rows(rows, expected)
     assert not any(row.kept for row in rows if row.base_failed)
     good = {label.doc_id: label.quality for label in corpus.labels}
-    judged = [row.kept == good[row.doc_id] for row in rows if not row.base_failed and row[0] in good]
+    judged = [r.kept == good[r.doc_id] for r in rows if not r.base_failed and r.doc_id in good]
     assert sum(judged) >= 0.99 * len(judged)
 
 

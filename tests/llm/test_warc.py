@@ -103,7 +103,8 @@ def test_spark_pushes_header_predicates_and_applies_the_others(spark, tmp_path):
 
 
 def test_a_revisit_names_its_response_and_holds_no_payload(spark, tmp_path):
-    pages = [(1, "a://1", "same long"), (3, None, "same long"), (4, "a://\n", "s"), (5, "a://5", "s")]
+    pages = [(1, "a://1", "same long"), (3, None, "same long")]
+    pages += [(4, "a://\n", "s"), (5, "a://5", "s")]
     archive_pages(frame(spark, "pages", pages), str(tmp_path), datetime(2026, 1, 2), 5)
     stored = archived_pages(spark, str(tmp_path))
     assert rows(stored, "page_id", "url", "html", "payload_bytes", "refers_to") == [
