@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.literals import quote_all
 from larder.functions.numbers import positive_or_null
 from larder.functions.stats import correlation, sample_deviation
-from larder.operators.columns import summarize
+from larder.operators.columns import summarize, with_merge_group
 from larder.operators.ordering import top_per_group
 from larder.operators.quantiles import exact_quantiles
 from larder.sources.scratch import materialize
@@ -34,25 +34,30 @@ def density_distribution(enriched: DataFrame) -> DataFrame:
     return moments.join(percentiles, "food_type").select(*columns)
 
 
-def estimated_quantiles(enriched: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def estimated_quantiles(enriched: DataFrame, sketch_size: int = 2000) -> DataFrame:
     """Estimated median, 90th and 99th percentile of each nutrient per source and category.
 
-    One pass with mergeable sketches. Rows stay wide until they are aggregated.
+    One pass with KLL sketches, merged in two levels; the default size errs by about 0.15% in rank.
+    Rows stay wide until they are aggregated.
     """
-    accuracy = round(1 / rank_error)
     sketches = ", ".join(
         f"'{name}', count_if({name} > 0),"
-        f" percentile_approx({positive_or_null(name)}, array(0.5, 0.9, 0.99), {accuracy})"
+        f" kll_sketch_agg_double({positive_or_null(name)}, {sketch_size})"
         for name in COMMON_NUTRIENTS
     )
-    groups = summarize(
-        enriched,
-        ["source", "category"],
-        f"stack({len(COMMON_NUTRIENTS)}, {sketches}) AS (nutrient, value_count, at)",
+    parts = summarize(
+        with_merge_group(enriched.select("source", "category", *COMMON_NUTRIENTS)),
+        ["source", "category", "merge_group"],
+        f"stack({len(COMMON_NUTRIENTS)}, {sketches}) AS (nutrient, value_count, sketch)",
     )
-    return groups.where("value_count > 0").selectExpr(
-        "* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99"
+    merged = f"kll_merge_agg_double(sketch, {sketch_size})"
+    groups = summarize(
+        parts.where("value_count > 0"),
+        NUTRIENT_GROUP,
+        "sum(value_count) AS value_count",
+        f"kll_sketch_get_quantile_double({merged}, array(0.5d, 0.9d, 0.99d)) AS at",
     )
+    return groups.selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
 
 
 def nutrient_correlations(enriched: DataFrame, min_foods: int = 10) -> DataFrame:

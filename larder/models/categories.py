@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.literals import constant
 from larder.models.features import (
@@ -15,7 +17,7 @@ from larder.models.features import (
     labelled_token,
     word_tokens,
 )
-from larder.operators.columns import with_columns
+from larder.operators.columns import with_columns, with_merge_group
 from larder.sources.scratch import materialize_measured
 from larder.staging.dictionary import TagDictionary, first_category
 from larder.staging.products import ENTRY_NAMES, declared_amounts
@@ -73,5 +75,9 @@ def _classify(examples: DataFrame, classes: list[str]) -> DataFrame:
         vectors.where("known_category IS NOT NULL AND NOT held_out"),
         label=f"array_position({constant(classes, 'array<string>')}, known_category) - 1d",
     )
-    learner = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    return learner.fit(training).transform(vectors)
+    # The model depends only on sums, so it can as well be fitted to weighted means.
+    means = with_merge_group(training).groupBy("label", "merge_group").agg(
+        Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("weight")
+    )
+    learner = NaiveBayes(smoothing=0.1, weightCol="weight", rawPredictionCol="", probabilityCol="")
+    return learner.fit(means).transform(vectors)

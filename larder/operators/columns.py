@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.literals import identifier, quote
+from larder.settings import SHUFFLE_PARTITIONS
 
 
 def with_columns(frame: DataFrame, **expressions: str) -> DataFrame:
@@ -53,3 +55,12 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.selectExpr(
         *(f"count_if(_frame = {no}) AS {identifier(name)}" for no, name in enumerate(frames))
     )
+
+
+def with_merge_group(frame: DataFrame) -> DataFrame:
+    """Add ``merge_group``, a key under which large partial results are merged in a first level.
+
+    Without it, one task would receive a sketch or a model from every other task.
+    """
+    groups = isqrt(SHUFFLE_PARTITIONS.get(frame.sparkSession))
+    return with_columns(frame, merge_group=f"spark_partition_id() % {groups}")
