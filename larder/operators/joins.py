@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.session import run_together
 from larder.settings import BROADCAST_THRESHOLD, MIN_PART_ROWS, SHUFFLE_PARTITIONS
-from larder.sources.scratch import Measured
+from larder.sources.scratch import Measured, materialize_measured
 
 # Spark holds its broadcast threshold against Parquet sizes, which are a fraction of measured ones.
 _COMPRESSION = 4
@@ -36,11 +36,11 @@ class HotKeys:
         # The rollup's grand total has the highest count, and so comes first.
         counts = rows.select(self._key.alias("_hot_key")).rollup("_hot_key").count()
         largest = counts.where(f"count > {min_rows}").orderBy(F.desc("count"), "_hot_key")
-        found = largest.limit(shares + 1).toArrow()
+        found = materialize_measured(largest.limit(shares + 1), total="max(count)")
         self._hot = None
-        if found.num_rows > 1:
-            part_rows = max(min_rows, found["count"][0].as_py() // shares)
-            self._hot = rows.sparkSession.createDataFrame(found.slice(1)).selectExpr(
+        if found.rows > 1:
+            part_rows = max(min_rows, found.totals["total"] // shares)
+            self._hot = found.frame.dropna().selectExpr(
                 "_hot_key", f"int(ceil(count / {part_rows})) AS _parts"
             )
 
