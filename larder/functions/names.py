@@ -49,9 +49,8 @@ def name_from_text(text: str, *, keep_scalars: bool = False) -> str:
     members = parse_document(text, ", ".join(f"{key} variant" for key in ("text", *LANGUAGES)))
     by_language = ", ".join(json_string(f"members.{language}") for language in LANGUAGES)
     has_text = f"array_contains(json_object_keys({text}), 'text')"
-    from_object = _bind(
-        members, "members", f"if({has_text}, {json_string('members.text')}, coalesce({by_language}))"
-    )
+    chosen = f"if({has_text}, {json_string('members.text')}, coalesce({by_language}))"
+    from_object = _bind(members, "members", chosen)
     return (
         f"CASE WHEN NOT {is_json(text)} THEN {text} "
         f"WHEN {opens_with(text, '[')} THEN {from_list} "

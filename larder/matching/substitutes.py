@@ -88,8 +88,8 @@ def _embed(foods: Measured) -> DataFrame:
 
     This is one step of graph convolution. A link learns the mean profile of its foods, and counts
     by its inverse document frequency, so a niche ingredient says more than salt does. Profiles are
-    square roots of grams, which keeps the largest nutrient from deciding alone. A food without links
-    stays at its own profile.
+    square roots of grams, which keeps the largest nutrient from deciding alone. A food without
+    links stays at its own profile.
     """
     profile = (f"sqrt({name}) AS {name}" for name in MACRONUTRIENTS)
     edges = foods.frame.selectExpr("key", "explode_outer(links) AS link", *profile)

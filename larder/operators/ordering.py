@@ -53,7 +53,8 @@ def number_rows(
     condition holds, and is null on the others; it needs no further shuffle.
     """
     position = F.monotonically_increasing_id()
-    ranked = frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, position)
+    ranked = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranked = ranked.withColumn(name, position)
     for column, condition in subsets.items():
         members_first = ranked.sortWithinPartitions(F.expr(condition).desc(), name)
         ranked = members_first.withColumn(column, F.when(F.expr(condition), position))

@@ -27,7 +27,9 @@ def read_documents(spark: SparkSession, path: str, *, per_line: bool = False) ->
     if per_line:
         texts = texts.where("trim(body) != ''")
     numbered = number_rows(texts, ["file_path", "file_block_start", "line"], "file_id")
-    return numbered.selectExpr("file_id", "file_name", "received_at", "body", "file_path source_file")
+    return numbered.selectExpr(
+        "file_id", "file_name", "received_at", "body", "file_path AS source_file"
+    )
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -147,7 +147,7 @@ def nested_dish_totals(rows, folder):
     for row in rows:
         assert row["is_cyclic"] == (row["dish_id"] in cyclic)
         if row["is_cyclic"]:
-            assert {row[name] for name in ("food_count", "total_grams", *COMMON_NUTRIENTS)} == {None}
+            assert {row[key] for key in ("food_count", "total_grams", *COMMON_NUTRIENTS)} == {None}
             continue
         reached = resolved.get(row["dish_id"], {})
         known = [(foods[food], grams) for food, (grams, _) in reached.items() if food in foods]
@@ -350,7 +350,8 @@ def suggest_food_substitutes(rows, folder):
         for key, food in foods.items():
             lighter = kinds[food["category"]] & (amounts > 0) & (amounts <= 0.75 * food[nutrient])
             if lighter.any():
-                nearest[*key, nutrient] = np.linalg.norm(places[lighter] - points[key], axis=1).min()
+                gaps = places[lighter] - points[key]
+                nearest[*key, nutrient] = np.linalg.norm(gaps, axis=1).min()
     actual = keyed(rows, "source", "food_id", "nutrient")
     assert actual.keys() == nearest.keys()
     for wish, row in actual.items():
@@ -484,7 +485,7 @@ def export_graph_for_import(rows, folder):
     for row in rows:
         members = (nodes if row["kind"] == "node" else edges).get(row["name"], [])
         columns = "node_name description food_type category unit food_id target".split()
-        texts = [text for each in members for name in columns if (text := each.get(name)) is not None]
+        texts = [each[name] for each in members for name in columns if each.get(name) is not None]
         amounts = sum(abs(each.get("amount") or 0) for each in members)
         expected = (len(members), len(texts), len("".join(texts)), approx(amounts, rel=1e-9))
         assert tuple(row.values())[2:] == expected

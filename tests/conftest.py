@@ -1,5 +1,7 @@
 import os
+import threading
 from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -101,3 +103,22 @@ def dictionary(spark) -> TagDictionary:
 def hostile(tmp_path_factory) -> str:
     """The folder of a catalogue full of odd values and hot keys."""
     return HostileCatalogue(seed=1).write(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """Makes Spark forget all shuffle output again and again, as it does for a lost executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def forget():
+        for losses in count(1):
+            if finished.wait(0.03 * losses):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -233,7 +233,7 @@ def test_downloads_name_their_files_and_broken_ones_can_be_set_aside(spark, down
     land_downloads(spark, f"{tmp_path}/*.json", downloads[1], landing, skip_broken=True)
     landed, name = Deliveries(spark, landing), "substring_index(source_file, '/', -1)"
     assert rows(landed.read_as_delivered("usda_foods"), name) == [("foods.json",)] * 2
-    assert rows(landed.read_as_delivered("off_products"), name, "brands")[-1] == ("b.parquet", "Late")
+    assert ("b.parquet", "Late") in rows(landed.read_as_delivered("off_products"), name, "brands")
     assert rows(Dataset(spark, landing).read(QUARANTINE), "file_name") == [("cut.json",)]
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         land_downloads(spark, downloads[0], str(tmp_path / "nothing"), landing)

@@ -1,33 +1,11 @@
 """Keys, salts and sorted blocks must come out the same when Spark has to recompute them."""
 
-import threading
-from itertools import count
-
 import pytest
 
 from larder.catalog import all_queries
 from tests.comparison import assert_matches_spec
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    """Makes Spark forget all shuffle output again and again, as it does for a lost executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def forget():
-        for losses in count(1):
-            if finished.wait(0.03 * losses):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("name", ["load_star_schema", "product_history", "ingredient_contribution"])
 def test_results_survive_recomputation(spark, hostile, large, vanishing_shuffles, name):
     assert_matches_spec(all_queries()[name](spark, hostile), hostile, name)

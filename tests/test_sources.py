@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from larder.session import run_together
 from larder.settings import BUCKET_ROWS, Setting
@@ -68,6 +69,16 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert [path.exists() for path in (before, *inside, written())] == [True, False, False, True]
 
 
+def test_shuffles_are_only_released_within_the_block(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with configured(spark, {setting: "false"}):
+        with scratch.releasing_shuffles(spark):
+            with scratch.releasing_shuffles(spark):
+                counted = scratch.materialize(spark.range(9).groupBy(F.expr("id % 2")).count())
+            assert spark.conf.get(setting) == "true"
+        assert spark.conf.get(setting) == "false" and rows(counted) == [(0, 5), (1, 4)]
+
+
 def test_settings_take_numbers_and_sizes(spark):
     assert Setting("unset", "2MB").get(spark) == 2 * 1024**2
     assert Setting("unset", "-1").get(spark) == -1

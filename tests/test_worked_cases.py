@@ -138,7 +138,7 @@ def test_dish_types_match_whole_words_in_order(spark, tmp_path):
 
 def test_outliers_lie_beyond_three_quartile_ranges(spark, tmp_path):
     amounts = [6, 7, *[10] * 8, *[11] * 8, 14, 15]
-    products = [dairy(no, [("fat", grams), ("sugars", grams % 15)]) for no, grams in enumerate(amounts)]
+    products = [dairy(no, [("fat", g), ("sugars", g % 15)]) for no, g in enumerate(amounts)]
     result = run(spark, tmp_path, "category_outliers", off_products=products)
     assert rows(result, "nutrient", "amount", "q1", "q3", "side") == [
         ("fat_g", 6, 10, 11, "low"),
