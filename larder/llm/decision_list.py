@@ -55,41 +55,52 @@ def learn_rules(
 ) -> list[Rule]:
     """Ordered rules that pick out the ``targets``, which must come in an arbitrary order.
 
-    Learning ends at the first rule that is right for fewer than ``min_rows`` uncovered rows, for
-    less than ``min_precision`` of those it covers, or for no majority of the pruning rows.
+    Each step grows a rule from the best threshold on every statistic and keeps the most profitable,
+    where one of ``min_precision`` breaks even. Learning ends when no rule makes a profit and is
+    right for ``min_rows`` uncovered rows.
     """
+    error_cost = min_precision / (1 - min_precision)
+
+    def profit(rule: Rule) -> float:
+        return rule.correct - error_cost * (rule.covered - rule.correct) - 2 * len(rule.thresholds)
+
     rules = []
-    uncovered = np.ones(len(targets), bool)
-    while (targets & uncovered).sum() >= min_rows:
+    while True:
         pruning = np.zeros(len(targets), bool)
         for side in (targets, ~targets):
-            pruning[np.flatnonzero(side & uncovered)[2::3]] = True
-        thresholds = _prune(_grow(table, targets, uncovered & ~pruning), table, targets, pruning)
-        if not thresholds:
-            break
-        covered = uncovered & np.all([each.holds(table) for each in thresholds], axis=0)
-        rule = Rule(tuple(thresholds), int(covered.sum()), int((covered & targets).sum()))
-        if rule.correct < max(min_rows, min_precision * rule.covered):
-            break
-        rules.append(rule)
-        uncovered &= ~covered
-    return rules
-
-
-def _grow(table: Table, targets: np.ndarray, rows: np.ndarray) -> list[Threshold]:
-    """Add the threshold of highest gain until only targets are left, or nothing gains."""
-    thresholds = []
-    while (rows & targets).any() and (rows & ~targets).any():
-        offers = [
-            offer
-            for name, values in table.items()
-            for offer in _best_thresholds(name, values[rows], targets[rows])
-        ]
-        if not offers:
-            break
-        thresholds.append(max(offers, key=lambda offer: offer[0])[1])
-        rows = rows & thresholds[-1].holds(table)
-    return thresholds
+            pruning[np.flatnonzero(side)[2::3]] = True
+        candidates = []
+        for first in _gaining_thresholds(table, targets, ~pruning):
+            if pruned := _prune(_grow(first, table, targets, ~pruning), table, targets, pruning):
+                covered = _all_hold(pruned, table)
+                candidates.append(Rule(pruned, int(covered.sum()), int(targets[covered].sum())))
+        supported = (each for each in candidates if each.correct >= min_rows)
+        best = max(supported, key=profit, default=None)
+        if best is None or profit(best) <= 0:
+            return rules
+        rules.append(best)
+        rest = ~_all_hold(best.thresholds, table)
+        table, targets = {name: values[rest] for name, values in table.items()}, targets[rest]
+
+
+def _all_hold(thresholds: tuple[Threshold, ...], table: Table) -> np.ndarray:
+    return np.all([each.holds(table) for each in thresholds], axis=0)
+
+
+def _grow(first: Threshold, table: Table, targets: np.ndarray, rows: np.ndarray) -> list[Threshold]:
+    """Add the threshold of highest gain until nothing gains, as when only targets are left."""
+    rows = rows & first.holds(table)
+    further = _gaining_thresholds(table, targets, rows)
+    return [first, *(_grow(further[0], table, targets, rows) if further else ())]
+
+
+def _gaining_thresholds(table: Table, targets: np.ndarray, rows: np.ndarray) -> list[Threshold]:
+    offers = [
+        offer
+        for name, values in table.items()
+        for offer in _best_thresholds(name, values[rows], targets[rows])
+    ]
+    return [threshold for _, threshold in sorted(offers, key=lambda each: each[0], reverse=True)]
 
 
 def _best_thresholds(
@@ -97,7 +108,7 @@ def _best_thresholds(
 ) -> list[tuple[tuple[float, float], Threshold]]:
     """The best gaining threshold in each direction, rated by FOIL gain and then by its margin."""
     levels, numbers = np.unique(values, return_inverse=True)
-    if len(levels) < 2:
+    if len(levels) < 2 or not targets.any():
         return []
     rows_below = np.cumsum(np.bincount(numbers))[:-1]
     hits_below = np.cumsum(np.bincount(numbers, targets))[:-1]
@@ -123,7 +134,7 @@ def _between(low: float, high: float) -> float:
 
 def _prune(
     thresholds: list[Threshold], table: Table, targets: np.ndarray, rows: np.ndarray
-) -> list[Threshold]:
+) -> tuple[Threshold, ...]:
     """The shortest start of a rule that does best on ``rows``; none if none is mostly right."""
     best, best_worth = 0, 0.0
     for count, threshold in enumerate(thresholds, start=1):
@@ -132,4 +143,4 @@ def _prune(
         if worth > best_worth:
             best, best_worth = count, worth
     # A later threshold on the same side of a statistic is tighter, and makes the earlier idle.
-    return list({(each.statistic, each.above): each for each in thresholds[:best]}.values())
+    return tuple({(each.statistic, each.above): each for each in thresholds[:best]}.values())

@@ -87,3 +87,10 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, number):
 
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).isEmpty()
+
+
+def test_the_shards_are_the_same_when_shuffle_output_is_lost(spark, tmp_path, request):
+    folder = odd_folder(tmp_path)
+    undisturbed = Counter(corpus_pipeline.run(spark, folder).collect())
+    request.getfixturevalue("vanishing_shuffles")
+    assert Counter(corpus_pipeline.run(spark, folder).collect()) == undisturbed
