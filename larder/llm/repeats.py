@@ -7,6 +7,8 @@ per anchor. Neighbouring windows mostly share their anchor and travel together a
 1. Equal texts are collapsed, and only the hashes of the anchors are counted. An anchor that
    occurs once proves its windows unique, which spares most of the corpus the next step.
 2. The other segments are collapsed and suffix-sorted by anchor. Equal windows are then neighbours.
+   An anchor with too many segments, as at the edge of a common passage, is split by longer
+   anchors. The few windows that are crowded even then are counted one by one.
 3. Windows that were not proven unique are repeats, and their bytes are cut out.
 
 Both counts are plain aggregates that name the place of what occurs once, so a passage that a third
@@ -33,19 +35,22 @@ from larder.llm.arrays import (
 from larder.llm.expressions import digest, let, utf8
 from larder.llm.rows import pack, unpack
 from larder.llm.suffix_array import suffix_array
-from larder.operators.columns import summarize, with_columns
+from larder.operators.columns import stack, summarize, with_columns
 from larder.operators.joins import SkewedRows, lookup
 from larder.settings import SHUFFLE_PARTITIONS
 from larder.sources.scratch import Measured, materialize, materialize_measured, releasing_shuffles
 
 _WORD_BYTES = 8
 
+# The part of a window that its anchor takes: at first, and where that anchor is crowded.
+_ANCHOR_SHARES = (0.4, 0.92)
+
 # Bytes that a task cuts into segments, and that it suffix-sorts, at a time.
 _CUT_BYTES = 1 << 16
 _SORT_BYTES = 1 << 19
 
 # Windows ``start`` up to ``stop`` of a text, counted from 0 by their first byte.
-_WINDOWS = "text_no bigint, start bigint, stop bigint"
+_WINDOWS = "text_no bigint, start bigint, stop bigint, copies bigint"
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, max_segments: int = 128) -> DataFrame:
@@ -53,8 +58,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, max_segments: int =
 
     Texts are UTF-8 bytes. All occurrences go, also within one text and where they overlap, and no
     window crosses documents. Adds ``removed_spans``, the maximal removed byte ranges, and
-    ``kept_bytes``, the rest; a cut can fall inside a character. The windows of an anchor with more
-    than ``max_segments`` different segments are counted one by one, with the same result.
+    ``kept_bytes``, the rest; a cut can fall inside a character. ``max_segments`` bounds one suffix
+    array and does not change the result.
 
     Every row comes back once. Null texts count as empty, repeated rows as copies of each other,
     and ``doc_id`` only spreads the work, so it may be null. Columns named like the results are
@@ -66,7 +71,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, max_segments: int =
     with releasing_shuffles(documents.sparkSession):
         kept = _kept_ranges(rows, length, max_segments)
     joined = lookup(rows, kept, ["address"], spread_by=["spread"], how="left")
-    parts = "transform(kept, k -> string(substring(content, k.start + 1, k.stop - k.start)))"
+    part = "string(substring(whole, k.start + 1, k.stop - k.start))"
+    parts = let(f"transform(kept, k -> {part})", whole="content")
     return unpack(
         joined,
         removed_spans=f"nvl({_gaps('kept', 'length(content)')}, array())",
@@ -106,7 +112,7 @@ def _kept_ranges(rows: DataFrame, length: int, max_segments: int) -> Measured:
 def _doubtful_windows(texts: DataFrame, length: int) -> DataFrame:
     """Per text, the ranges of windows whose anchor occurs more than once."""
     whole = texts.selectExpr("text_no", "content", "0L AS start", "windows AS stop")
-    segments = _segments(whole, length, with_bytes=False)
+    segments = _segments(_pieces(whole, length), length, _ANCHOR_SHARES[0], with_bytes=False)
     lone = _per_text(_collapse(segments, "anchor").where("copies = 1"), "lone")
     doubtful = f"explode(array({_gaps('nvl(lone, array())', 'windows')})) AS doubtful"
     found = texts.join(lone, "text_no", "left").selectExpr("text_no", doubtful)
@@ -115,15 +121,22 @@ def _doubtful_windows(texts: DataFrame, length: int) -> DataFrame:
 
 def _unique_windows(stretches: DataFrame, length: int, max_segments: int) -> DataFrame:
     """The ranges of windows that occur once among the stretches."""
-    segments = _segments(stretches, length, with_bytes=True)
-    distinct = materialize(_collapse(segments, "anchor", "bytes"))
-    sizes = distinct.groupBy("anchor").count()
-    crowded = materialize_measured(sizes.where(f"count > {max_segments}").select("anchor"))
-    by_anchor = SkewedRows(distinct, ["anchor"], ["text_no", "start"])
+    sortable, rest = [], _pieces(stretches, length)
+    for anchor_share in _ANCHOR_SHARES:
+        segments = _segments(rest, length, anchor_share, with_bytes=True)
+        distinct = materialize(_collapse(segments, "anchor", "bytes"))
+        sizes = distinct.groupBy("anchor").count()
+        crowded = materialize_measured(sizes.where(f"count > {max_segments}").select("anchor"))
+        if not crowded.rows:
+            sortable, rest = [*sortable, distinct], distinct.limit(0)
+            break
+        by_anchor = SkewedRows(distinct, ["anchor"], ["text_no", "start"])
+        sortable.append(by_anchor.join(crowded, "anti"))
+        rest = by_anchor.join(crowded, "semi")
 
     tasks = SHUFFLE_PARTITIONS.get(stretches.sparkSession)
     grouped = with_columns(
-        by_anchor.join(crowded, "anti").repartition(tasks, "anchor"),
+        stack(sortable).repartition(tasks, "anchor"),
         fewest="min(copies) OVER (PARTITION BY anchor)",
         weight="sum(length(bytes)) OVER (PARTITION BY anchor)",
     )
@@ -131,9 +144,8 @@ def _unique_windows(stretches: DataFrame, length: int, max_segments: int) -> Dat
     ordered = grouped.where("fewest = 1").sortWithinPartitions("weight", "anchor")
     sorted_out = ordered.mapInArrow(partial(_sort_groups, length=length), _WINDOWS)
 
-    windows = with_columns(by_anchor.join(crowded, "semi"), at="explode(sequence(start, stop - 1))")
     single = with_columns(
-        windows,
+        with_columns(rest, at="explode(sequence(start, stop - 1))"),
         bytes=digest(f"substring(bytes, at - start + 1, {length})"),
         start="at",
         stop="at + 1",
@@ -142,14 +154,19 @@ def _unique_windows(stretches: DataFrame, length: int, max_segments: int) -> Dat
     return sorted_out.union(counted_out.select(sorted_out.columns))
 
 
-def _segments(stretches: DataFrame, length: int, with_bytes: bool) -> DataFrame:
-    """Cut ranges of windows of ``content`` into segments, a bounded piece at a time."""
+def _pieces(stretches: DataFrame, length: int) -> DataFrame:
+    """The ``bytes`` of ranges of windows of ``content``, in pieces of bounded size."""
     pieces = with_columns(stretches, start=f"explode(sequence(start, stop - 1, {_CUT_BYTES}))")
     size = f"least(stop - start, {_CUT_BYTES}) + {length - 1}"
-    pieces = pieces.selectExpr("text_no", "start", f"substring(content, start + 1, {size}) bytes")
-    schema = f"{_WINDOWS}, anchor bigint" + ", bytes binary" * with_bytes
-    segments = pieces.mapInArrow(partial(_cut_pieces, length=length, with_bytes=with_bytes), schema)
-    return with_columns(segments, copies="1")
+    return pieces.selectExpr(
+        "text_no", "start", "1L AS copies", f"substring(content, start + 1, {size}) AS bytes"
+    )
+
+
+def _segments(pieces: DataFrame, length: int, anchor_share: float, with_bytes: bool) -> DataFrame:
+    anchor_bytes = max(int(length * anchor_share) // _WORD_BYTES, 1) * _WORD_BYTES
+    cut = partial(_cut_pieces, length=length, anchor_bytes=anchor_bytes, with_bytes=with_bytes)
+    return pieces.mapInArrow(cut, f"{_WINDOWS}, anchor bigint" + ", bytes binary" * with_bytes)
 
 
 def _collapse(windows: DataFrame, *keys: str) -> DataFrame:
@@ -170,14 +187,15 @@ def _gaps(spans: str, end: str) -> str:
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], length: int, with_bytes: bool
+    batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int, with_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         all_sizes = byte_sizes(batch["bytes"])
         for portion in portions(all_sizes, _CUT_BYTES):
             pieces, sizes = batch[portion], all_sizes[portion]
             data = joined_bytes(pieces["bytes"])
-            firsts, counts, anchors = _anchored_runs(data, _window_starts(sizes, length), length)
+            windows = _window_starts(sizes, length)
+            firsts, counts, anchors = _anchored_runs(data, windows, length, anchor_bytes)
             columns = {**_locate(pieces, sizes, firsts, counts), "anchor": anchors}
             if with_bytes:
                 bounds = zip(firsts.tolist(), (firsts + counts + length - 1).tolist())
@@ -186,13 +204,12 @@ def _cut_pieces(
 
 
 def _anchored_runs(
-    data: bytes, windows: np.ndarray, length: int
+    data: bytes, windows: np.ndarray, length: int, anchor_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and anchor hash of each run of windows with one anchor.
 
-    The anchor is about two fifths of a window, and starts at the word that hashes lowest.
+    Of all places where an anchor fits into a window, it starts at the one whose word hashes lowest.
     """
-    anchor_bytes = max(length * 2 // 5 // _WORD_BYTES, 1) * _WORD_BYTES
     words = np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=1).copy()
     # The low bits carry the position through the sliding minimum and break its ties.
     lowest = words * np.uint64(0x9E3779B97F4A7C15) >> 32 << 32 | np.arange(len(words), dtype="u8")
@@ -251,5 +268,6 @@ def _locate(
     """Turn runs of positions in the joined bytes of ``rows`` into windows of their texts."""
     offsets = np.cumsum(sizes) - sizes
     owners = np.searchsorted(offsets, firsts, side="right") - 1
-    starts = rows["start"].to_numpy()[owners] + firsts - offsets[owners]
-    return {"text_no": rows["text_no"].to_numpy()[owners], "start": starts, "stop": starts + counts}
+    texts, starts, copies = (rows[key].to_numpy()[owners] for key in ("text_no", "start", "copies"))
+    starts += firsts - offsets[owners]
+    return {"text_no": texts, "start": starts, "stop": starts + counts, "copies": copies}
