@@ -56,12 +56,11 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring each source to its weight: a document comes up to three times, in part or not at all.
+    """Bring each source to its weight: a document comes whole, up to three times, or not at all.
 
     Texts without words go. A null source is one more source; repeated rows count separately.
     """
-    mixed = plan_mixture(docs.select(COLUMNS), tables.source_weights).documents()
-    return with_columns(mixed, n_chars="bigint(length(text))").select(COLUMNS)
+    return plan_mixture(docs.select(COLUMNS), tables.source_weights).documents().select(COLUMNS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

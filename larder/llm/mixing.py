@@ -29,7 +29,7 @@ Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[flo
 # Each source needs a weight, so their number is that of a setting. More are refused.
 _MAX_SOURCES = 100_000
 
-_SWAP_ROUNDS = 32
+_SWAPS = 32
 _KEY = "unhex(md5(to_json(struct(doc_id, source, xxhash64(text) AS text))))"
 
 
@@ -52,19 +52,14 @@ class Mixture:
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
-        """Each document once per ``epoch`` that takes from it, with only the words taken."""
-        uses = summarize(
-            self._pieces("inner"),
-            ["key", "offset", "epoch"],
-            "sum(words) = min(size) AS whole",
-            "sort_array(collect_list(struct(first, words))) AS pieces",
-        )
-        cut = let(
-            "concat_ws('', flatten(transform(pieces, p -> slice(tokens, p.first, p.words))))",
-            tokens=r"regexp_extract_all(row.text, r'\S+\s*', 0)",
-        )
-        joined = self._rows().join(uses, "key")
-        return unpack(joined, text=f"if(whole, row.text, {cut})", epoch="epoch")
+        """The mix in whole rows: each once per ``epoch`` that draws the block of its middle word.
+
+        No text is cut, so a source meets its target on average rather than to within a block.
+        """
+        middle = f"(offset + size div 2) div {self.block_words}"
+        placed = with_columns(self.layout.where("size > 0"), block=middle)
+        uses = placed.join(self.slots, ["source_no", "block"]).select("key", "epoch")
+        return unpack(self._rows().join(uses, "key"), epoch="epoch")
 
     def blocks(self) -> DataFrame:
         """The mix itself: ``shard``, ``slot``, ``source``, ``epoch``, ``block`` and ``tokens``."""
@@ -168,7 +163,7 @@ def permute(indices: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nda
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway, which needs no table.
     """
     indices, counts, keys = (each.astype(np.uint64) for each in (indices, counts, keys))
-    for _ in range(_SWAP_ROUNDS):
+    for _ in range(_SWAPS):
         keys = scramble(keys + np.uint64(1))
         partners = (keys % counts + counts - indices) % counts
         indices = np.where(scramble(keys ^ np.maximum(indices, partners)) & 1, partners, indices)

@@ -59,11 +59,16 @@ def test_no_block_is_used_again_before_all_are(blocks):
     assert Counter(block.epoch for block in blocks if block.source is None) == {0: 25, 1: 22}
 
 
-def test_blocks_documents_and_usage_tell_the_same(mixture, blocks):
+def test_a_document_comes_whole_whenever_its_middle_word_is_drawn(mixture, blocks):
+    middles = {f"{no}:{size // 2}": DOCS[no][:2] for no, (_, size) in enumerate(SIZES)}
+    drawn = [(*middles[word], b.epoch) for b in blocks for word in b.tokens if word in middles]
+    docs = mixture.documents()
+    assert rows(docs, "doc_id", "text", "epoch") == sorted(drawn)
+    assert set(rows(docs, "key")) == {("extra",)}
+
+
+def test_usage_counts_the_words_in_the_blocks(mixture, blocks):
     tokens = Counter(token for block in blocks for token in block.tokens)
-    docs = mixture.documents().collect()
-    assert Counter(word for doc in docs for word in doc.text.split()) == tokens
-    assert {doc.key for doc in docs} == {"extra"}
     per_document = Counter(int(token.partition(":")[0]) for token in tokens.elements())
     assert rows(mixture.usage(), "doc_id", "taken") == [(d[0], per_document[d[0]]) for d in DOCS]
 

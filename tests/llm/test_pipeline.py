@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -42,13 +43,19 @@ def check_decontamination(before, after, items):
 
 
 def check_mixing(before, after, items):
-    sizes, taken = Counter(), Counter()
-    for docs, totals in ((before, sizes), (after, taken)):
-        for doc in docs:
-            totals[doc.source] += len(brute_force.words(doc.text))
-    targets = brute_force.source_targets(sizes)
-    assert all(abs(taken[source] - target) <= 128 for source, target in targets.items())
-    assert not Counter(doc.doc_id for doc in after) - Counter([doc.doc_id for doc in before] * 3)
+    """Every document comes once per whole epoch of its source, and by chance once more."""
+    words = {doc: len(brute_force.words(doc.text)) for doc in before}
+    given, taken, sizes = Counter(before), Counter(after), Counter()
+    for doc in before:
+        sizes[doc.source] += words[doc]
+    assert taken.keys() <= {doc for doc in given if words[doc]}
+    for source, target in brute_force.source_targets(sizes).items():
+        own = [doc for doc in before if doc.source == source and words[doc]]
+        epochs, chance = divmod(target / sizes[source], 1)
+        assert all(epochs <= taken[doc] / given[doc] <= epochs + (chance > 0) for doc in own)
+        deviation = math.sqrt(chance * (1 - chance) * sum(words[doc] ** 2 for doc in own))
+        total = sum(words[doc] for doc in after if doc.source == source)
+        assert abs(total - target) <= 128 + 3 * deviation
 
 
 def check_sharding(before, after, items):
