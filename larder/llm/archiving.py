@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     The size and digest of a response are those of the payload as read; a revisit states its own.
     """
-    records = read_warc(spark, folder).where("record_type IN ('response', 'revisit')")
+    records = read_warc(spark, folder, where="record_type IN ('response', 'revisit')")
     records = with_columns(records, stored="record_type = 'response'", sha1="sha1(payload)")
     return records.selectExpr(
         "bigint(headers['page-id']) AS page_id",

@@ -61,21 +61,22 @@ _BATCH_BYTES = 4 << 20
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 
-def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: str = "true", **options: object) -> DataFrame:
     """One row per record of a file, or of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     Besides the header columns and ``headers``, a row has the ``payload`` as it was stored: the
-    block after its ``http_head``, or the whole block if that is no HTTP message. Options:
+    block after its ``http_head``, or the whole block if that is no HTTP message. What ``where``
+    asks of the header columns is pushed down. Options:
 
     - ``payloads=False`` reads headers only
     - ``partition_bytes`` is the size up to which files share a partition
     - ``skip_corrupt=True`` keeps the records before the damage in a file, instead of failing
-
-    Spark keeps pushed predicates with the DataFrame, so call this again for each query.
     """
     _register(spark)
     reader = spark.read.format("warc").option("tasks", spark.sparkContext.defaultParallelism)
-    return reader.options(**options).load(path)
+    # Spark 4.1 lets all uses of a Python source share the predicates that were pushed last. No
+    # filter moves past a condition on the partition, so each use pushes the same ones.
+    return reader.options(**options).load(path).where(where).where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, folder: str, **options: object) -> None:

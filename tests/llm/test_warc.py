@@ -97,11 +97,19 @@ def test_spark_pushes_header_predicates_and_applies_the_others(spark, tmp_path):
     write_warc(records.coalesce(1), str(tmp_path), file_bytes=1000)
     assert [path.suffixes for path in tmp_path.iterdir()] == [[".warc", ".gz"]] * 3
     wanted = "record_type IN ('response', 'resource') AND length(payload) < 9"
-    found = read_warc(spark, str(tmp_path)).where(wanted)
+    found = read_warc(spark, str(tmp_path), wanted)
     assert rows(found, "http_head", "string(payload)") == [("HTTP/1.1 200 OK", "body")] * 2
     assert "In(record_type" in physical_plan(found)
 
 
+def test_one_table_of_records_can_be_filtered_in_several_ways(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(PLAIN)
+    records = read_warc(spark, str(tmp_path), "content_length > 0")
+    first, second = (records.where(f"record_type = '{kind}'") for kind in ("metadata", "response"))
+    assert rows(first.union(second), "record_type") == [("metadata",), ("response",)]
+    assert records.count() == 3
+
+
 def test_a_revisit_names_its_response_and_holds_no_payload(spark, tmp_path):
     pages = [(1, "a://1", "same long"), (3, None, "same long")]
     pages += [(4, "a://\n", "s"), (5, "a://5", "s")]
