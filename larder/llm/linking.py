@@ -26,6 +26,9 @@ Matcher = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _BLOCK_BYTES = 2 << 20
 
+# Up to this many blocks of strays, testing them costs less than looking for isolated nodes.
+_FEW_BLOCKS = 8
+
 # The pivot comes first in this order, and so is the root of all that it is connected to.
 _ORDER = "struct(xxhash64(node, group), node)"
 
@@ -60,7 +63,7 @@ def _link_strays(
     crowd: DataFrame, matcher: Matcher, isolated: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     strays = _stray_blocks(crowd)
-    if strays.totals["most"] > 1:
+    if strays.totals["most"] > _FEW_BLOCKS:
         hopeless = materialize_measured(isolated(crowd.select("node").distinct()))
         crowd = lookup(crowd, hopeless, ["node"], spread_by=["group"], how="anti")
         strays = _stray_blocks(crowd)

@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
 
+from larder.llm import near_duplicates
 from larder.llm.linking import connect_within_groups
 from larder.llm.minhash import MinHash
 from larder.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from larder.settings import MIN_PART_ROWS
+from larder.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, frame, in_order, prose
 from tests.support import configured, rows
@@ -38,14 +40,22 @@ def test_links_hold_exactly_from_the_threshold_and_chains_connect(spark):
     assert in_order(result, "component_id") == [0, 0, 0, 3, 4, 5, 6, 6, 8, 9]
 
 
-def test_crowded_bands_and_clusters_lose_no_link(spark):
+def test_crowded_bands_and_clusters_lose_no_link(spark, monkeypatch):
+    find_isolated, isolated = near_duplicates._mostly_private, []
+
+    def recording(*arguments):
+        isolated.append(materialize(find_isolated(*arguments)))
+        return isolated[-1]
+
+    monkeypatch.setattr(near_duplicates, "_mostly_private", recording)
     base, passage = prose(1, 200), prose(2, 60)
     texts = [edited(base, seed, 1 + seed % 7) for seed in range(70)]
-    texts += [f"{passage} {prose(seed // 2, 25)} {seed}" for seed in range(100, 130, 1)]
+    texts += [f"{passage} {prose(seed // 2, 25)} {seed}" for seed in range(100, 130)]
     texts += [f"{passage} {prose(seed, 22)}" for seed in range(200, 240)]
-    with configured(spark, {MIN_PART_ROWS.key: "6"}):
+    with configured(spark, {MIN_PART_ROWS.key: "3"}):
         found = in_order(find_near_duplicates(documents(spark, texts)), "component_id")
     assert found == [min(group) for group in brute_force.near_copy_groups(texts, 5)]
+    assert any(nodes.count() for nodes in isolated)
 
 
 def test_a_huge_group_of_copies_takes_a_linear_number_of_tests(spark):
