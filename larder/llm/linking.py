@@ -29,8 +29,9 @@ _BLOCK_BYTES = 2 << 20
 # Up to this many blocks of strays, testing them costs less than looking for isolated nodes.
 _FEW_BLOCKS = 8
 
-# The pivot comes first in this order, and so is the root of all that it is connected to.
-_ORDER = "struct(xxhash64(node, group), node)"
+# The pivot comes first in this order, and so is the root of all that it is connected to. The order
+# is the same in all groups, so groups with much the same members yield much the same links.
+_ORDER = "struct(xxhash64(node), node)"
 
 
 def connect_within_groups(
