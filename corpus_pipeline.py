@@ -2,11 +2,13 @@
 
     spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 
-Each stage takes all that the one before it kept, and all but the last return the columns of the
-documents. Further input columns are dropped, and an empty table gives an empty result.
+Each stage takes all that the one before it kept, and all but the last return the columns that they
+were given, whatever further ones there are. An empty table gives an empty result.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,50 +25,66 @@ from larder.sources.scratch import materialize, releasing_shuffles
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def with_same_columns(stage: Stage) -> Stage:
+    """Have a stage return its input's columns. Further ones travel under harmless names."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        safe = [name if name in COLUMNS else f"other_{no}" for no, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*safe), folder).select(safe).toDF(*docs.columns)
+
+    return run_stage
+
+
+@with_same_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the base rules or the rules learned from ``labels`` reject.
 
     Null and empty texts go. Nulls in other columns and repeated rows pass as they are.
     """
     rules = learn_quality_rules(docs, read_table(spark, folder, "labels"))
-    return judge_quality(docs.select(COLUMNS), rules).where("kept").select(COLUMNS)
+    return judge_quality(docs, rules).where("kept")
 
 
+@with_same_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, a null id last.
 
     Of repeated rows one stays. Texts without words are copies of nothing and all stay.
     """
-    return drop_near_duplicates(docs.select(COLUMNS))
+    return drop_near_duplicates(docs)
 
 
+@with_same_columns
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop contaminated documents, and cut the benchmark passages out of the others.
 
     Rows without a passage pass as they are, null texts and repeated rows included.
     """
-    checked = find_contamination(docs.select(COLUMNS), read_table(spark, folder, "benchmark"))
-    cleaned = with_columns(
+    checked = find_contamination(docs, read_table(spark, folder, "benchmark"))
+    return with_columns(
         checked.where("NOT contaminated"),
         text="clean_text",
         n_chars="if(n_hit > 0, length(clean_text), n_chars)",
     )
-    return cleaned.select(COLUMNS)
 
 
+@with_same_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring each source to its weight: a document comes whole, up to three times, or not at all.
 
     Texts without words go. A null source is one more source; repeated rows count separately.
     """
-    return plan_mixture(docs.select(COLUMNS), tables.source_weights).documents().select(COLUMNS)
+    return plan_mixture(docs, tables.source_weights).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row, repeated ones too. A null text weighs one byte."""
     return assign_shards(
-        docs.select(COLUMNS),
+        docs,
         tables.SHARD_DIMENSIONS,
         size=tables.DOCUMENT_BYTES,
         identity=["doc_id", "text"],

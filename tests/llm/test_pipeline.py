@@ -59,10 +59,10 @@ def check_mixing(before, after, items):
 
 
 def check_sharding(before, after, items):
-    assert Counter(doc[:5] for doc in after) == Counter(map(tuple, before))
+    assert Counter(doc[:-2] for doc in after) == Counter(map(tuple, before))
     counts = Counter(doc.shard for doc in after)
     places = [(shard, slot) for shard in range(8) for slot in range(counts[shard])]
-    assert sorted(doc[5:] for doc in after) == places
+    assert sorted(doc[-2:] for doc in after) == places
 
 
 CHECKS = [check_quality, check_near_duplicates, check_decontamination, check_mixing, check_sharding]
@@ -71,8 +71,9 @@ CHECKS = [check_quality, check_near_duplicates, check_decontamination, check_mix
 def run_checked(spark, number, docs, folder):
     """Run one stage, hold its rows against its own input, and return them."""
     result = materialize(corpus_pipeline.STAGES[number][1](spark, docs, folder))
-    before = docs.select(corpus_pipeline.COLUMNS)
-    assert result.dtypes == before.dtypes + [("shard", "int"), ("slot", "bigint")] * (number == 4)
+    added = {"shard": "int", "slot": "bigint"} if CHECKS[number] is check_sharding else {}
+    before = docs.drop(*added)
+    assert result.dtypes == [*before.dtypes, *added.items()]
     items = pq.read_table(f"{folder}/benchmark.parquet").to_pylist()
     CHECKS[number](before.collect(), result.collect(), [(i["item_id"], i["text"]) for i in items])
     return result
