@@ -69,7 +69,7 @@ def land_downloads(
             raise ValueError(f"Cannot read {broken.file_name}: {broken.reason}")
         too_many = "raise_error(source_file || ' has too many records; deliver it as JSON Lines')"
         place = f"if(record_no < {2**_RECORD_BITS}, record_no, {too_many})"
-        records = parse_records(landed, "file_id", "source_file").selectExpr(
+        records = parse_records(landed, "file_id", "source_file", broken=quarantine).selectExpr(
             f"(file_id << {_RECORD_BITS}) + {place} AS file_pos", "* EXCEPT (file_id)"
         )
         _write_all(version, {"usda_foods": records, "off_products": export})

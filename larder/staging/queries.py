@@ -73,8 +73,8 @@ def read_usda_releases(
 ) -> DataFrame:
     """Flatten the laboratory JSON documents into nutrient rows, quarantining broken files."""
     documents = Deliveries(spark, data_dir).read("usda_releases")
-    output_dataset(spark, output_dir, "broken_releases").publish(broken_documents(documents))
-    return nutrient_rows(documents)
+    quarantine = output_dataset(spark, output_dir, "broken_releases")
+    return nutrient_rows(documents, quarantine.publish(broken_documents(documents)))
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

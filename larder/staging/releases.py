@@ -13,6 +13,8 @@ from larder.functions.json_text import (
 )
 from larder.functions.literals import identifier, quote
 from larder.operators.columns import with_columns
+from larder.operators.joins import lookup
+from larder.sources.scratch import measure
 
 ROOT = "FoundationFoods"
 
@@ -36,14 +38,20 @@ def broken_documents(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("*", f"explode(array_compact(array({_PROBLEM}))) AS reason")
 
 
-def parse_records(documents: DataFrame, *keep: str, root: str = ROOT) -> DataFrame:
+def parse_records(
+    documents: DataFrame, *keep: str, root: str = ROOT, broken: DataFrame | None = None
+) -> DataFrame:
     """One row per element of each sound document's ``root`` array, shaped like ``usda_foods``.
 
-    ``record_no`` counts from 1. Absent keys and values of the wrong type are null.
+    ``record_no`` counts from 1. Absent keys and values of the wrong type are null. Where the
+    ``broken`` documents are already stored, their ids save testing every body again.
     """
     array = identifier(root)
     schema = f"{array} array<{_RECORD.format(entry=_ENTRY)}>, _misfit string"
     sound = f"if({_PROBLEM} IS NULL, body, NULL)"
+    if broken is not None:
+        ids, sound = measure(broken.select("file_id")), "body"
+        documents = lookup(documents, ids, ["file_id"], spread_by=["file_id"], how="anti")
     options = "map('columnNameOfCorruptRecord', '_misfit')"
     parsed = with_columns(documents, _whole=f"from_json({sound}, {quote(schema)}, {options})")
     found = f"if(_whole._misfit IS NULL, _whole.{array}, {_records_one_by_one(array)})"
@@ -63,9 +71,9 @@ def parse_records(documents: DataFrame, *keep: str, root: str = ROOT) -> DataFra
     )
 
 
-def nutrient_rows(documents: DataFrame) -> DataFrame:
+def nutrient_rows(documents: DataFrame, broken: DataFrame | None = None) -> DataFrame:
     """One flat row per nutrient entry; a record without entries gives one with ``entry_no`` 0."""
-    entries = parse_records(documents, "file_id").selectExpr(
+    entries = parse_records(documents, "file_id", broken=broken).selectExpr(
         "*", "posexplode_outer(food_nutrients) AS (_index, entry)"
     )
     return entries.selectExpr(
