@@ -106,7 +106,9 @@ def materialize_measured(frame: DataFrame, **totals: str) -> Measured:
 
 def measure(frame: DataFrame, **totals: str) -> Measured:
     """Measure a table that is cheap to scan again, such as a stored one."""
-    return _measured(frame, frame.agg(*_metrics(frame, totals)).first().asDict())
+    observation = Observation()
+    frame.observe(observation, *_metrics(frame, totals)).write.format("noop").mode("append").save()
+    return _measured(frame, observation.get)
 
 
 def _application_folder(spark: SparkSession) -> str:
