@@ -17,7 +17,7 @@ from larder.models.features import (
     labelled_token,
     word_tokens,
 )
-from larder.operators.columns import with_columns, with_merge_group
+from larder.operators.columns import merge_groups, with_columns, with_merge_group
 from larder.sources.scratch import materialize_measured
 from larder.staging.dictionary import TagDictionary, first_category
 from larder.staging.products import ENTRY_NAMES, declared_amounts
@@ -75,9 +75,11 @@ def _classify(examples: DataFrame, classes: list[str]) -> DataFrame:
         vectors.where("known_category IS NOT NULL AND NOT held_out"),
         label=f"array_position({constant(classes, 'array<string>')}, known_category) - 1d",
     )
-    # The model depends only on sums, so it can as well be fitted to weighted means.
-    means = with_merge_group(training).groupBy("label", "merge_group").agg(
-        Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("weight")
-    )
-    learner = NaiveBayes(smoothing=0.1, weightCol="weight", rawPredictionCol="", probabilityCol="")
-    return learner.fit(means).transform(vectors)
+    learner = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
+    if merge_groups(training) > 1:
+        # The model depends only on sums, so it can as well be fitted to weighted means.
+        groups = with_merge_group(training).groupBy("label", "merge_group")
+        mean = Summarizer.mean(F.col("features")).alias("features")
+        training = groups.agg(mean, F.count("*").alias("weight"))
+        learner.setWeightCol("weight")
+    return learner.fit(training).transform(vectors)

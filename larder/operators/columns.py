@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 from larder.functions.literals import identifier, quote
 from larder.settings import SHUFFLE_PARTITIONS
 
+_MERGE_FAN_IN = 256
+
 
 def with_columns(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
@@ -57,10 +58,11 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def with_merge_group(frame: DataFrame) -> DataFrame:
-    """Add ``merge_group``, a key under which large partial results are merged in a first level.
+def merge_groups(frame: DataFrame) -> int:
+    """In how many groups large partial results, like sketches or models, should first be merged."""
+    return SHUFFLE_PARTITIONS.get(frame.sparkSession) // _MERGE_FAN_IN + 1
 
-    Without it, one task would receive a sketch or a model from every other task.
-    """
-    groups = isqrt(SHUFFLE_PARTITIONS.get(frame.sparkSession))
-    return with_columns(frame, merge_group=f"spark_partition_id() % {groups}")
+
+def with_merge_group(frame: DataFrame) -> DataFrame:
+    """Add the key ``merge_group``, so that no task receives a partial result from every other."""
+    return with_columns(frame, merge_group=f"spark_partition_id() % {merge_groups(frame)}")

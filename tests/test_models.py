@@ -3,11 +3,13 @@
 import pytest
 from pytest import approx
 
+from larder.analytics.queries import approx_nutrient_quantiles
 from larder.matching.queries import suggest_food_substitutes
 from larder.models.categories import predict_categories
 from larder.models.estimates import impute_nutrients, predict_scores
 from larder.models.features import HELD_OUT
-from larder.models.queries import impute_missing_nutrients
+from larder.models.queries import impute_missing_nutrients, predict_category
+from larder.operators import columns
 from larder.operators.columns import with_columns
 from larder.staging.products import clean_products
 from tests import brute_force
@@ -103,3 +105,12 @@ def test_every_imputed_nutrient_beats_the_median_on_enough_held_out_rows(spark,
     folder = str(sample_tables / "sf0.1")
     estimates = impute_missing_nutrients(spark, folder).toArrow().to_pylist()
     assert len(brute_force.impute_missing_nutrients(estimates, folder)) == 3
+
+
+def test_merging_partial_results_in_two_levels_changes_nothing(spark, hostile, large, monkeypatch):
+    def results():
+        return [rows(ask(spark, hostile)) for ask in (predict_category, approx_nutrient_quantiles)]
+
+    direct = results()
+    monkeypatch.setattr(columns, "_MERGE_FAN_IN", 2)
+    assert results() == direct
