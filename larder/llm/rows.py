@@ -33,8 +33,9 @@ def tie_breakers(packed: DataFrame) -> list[Column]:
     """An order among packed rows with one text: by ``doc_id``, then by the other plain columns."""
     fields = packed.schema["row"].dataType
     plain = [each.name for each in fields if isinstance(each.dataType, NumericType | StringType)]
-    names = ["doc_id", *_others(plain, ["doc_id", "text"])]
-    return [F.expr(f"row.{name}").asc_nulls_last() for name in names]
+    # One struct, since Spark's constraint inference doubles its work with each sort key here.
+    others = ", ".join(f"row.{name}" for name in _others(plain, ["text"]))
+    return [F.expr("row.doc_id").asc_nulls_last(), F.expr(f"struct({others})")]
 
 
 def _others(columns: list[str], replaced: list[str]) -> list[str]:
