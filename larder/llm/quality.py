@@ -18,14 +18,14 @@ _WINDOW = 5
 
 _BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-# What rules can test besides ``n_words``, each as a count divided by another.
+# What rules can test besides ``n_words``, each as a count divided by another. The length of words
+# is not among them, as a rule on it rejects sound texts in some languages.
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeat_share": ("n_repeat_words", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
 
