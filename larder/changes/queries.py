@@ -4,14 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.changes.edits import (
-    PRODUCT_VALUES,
-    current_products,
-    latest_versions,
-    merge_edits,
-    publish_merge,
-    without_withdrawn,
-)
+from larder.changes.edits import PRODUCT_VALUES, latest_versions, publish_merge, without_withdrawn
 from larder.changes.history import product_versions
 from larder.changes.ledger import CategoryLedger
 from larder.defaults import RUN_TIME, output_dataset, output_folder
@@ -40,9 +33,8 @@ def apply_product_edits(
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the feed adds, removes or changes, with the columns that differ."""
     products, edits, dictionary = _inputs(spark, data_dir)
-    old = products.where("food_id IS NOT NULL")
-    new = current_products(merge_edits(old, edits, dictionary))
-    return diff_tables(old, new, "food_id", PRODUCT_VALUES)
+    old, updates = products.where("food_id IS NOT NULL"), latest_versions(edits, dictionary)
+    return diff_tables(old, updates, "food_id", PRODUCT_VALUES, deleted="is_deleted")
 
 
 def product_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

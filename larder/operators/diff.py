@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame
 from larder.functions.literals import identifier, quote
 
 
-def diff_tables(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def diff_tables(
+    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], *, deleted: str | None = None
+) -> DataFrame:
     """One row per key that was ``added``, ``removed`` or ``changed`` in any of ``columns``.
 
     The key must be unique and not null. Null equals null. For changed rows, ``changed_columns``
     lists the differing columns in alphabetical order.
+
+    With the condition ``deleted``, ``new`` holds only updates: a key that it lacks is unchanged,
+    and a row that meets the condition removes its key.
     """
     fields = {name: identifier(name) for name in sorted(columns)}
     values = f"struct({', '.join(fields.values())})"
+    remaining = f"if({deleted or 'false'}, NULL, {values})"
     both = old.selectExpr(key, f"{values} AS old").join(
-        new.selectExpr(key, f"{values} AS new"), key, "full"
+        new.selectExpr(key, f"{remaining} AS new"), key, "right" if deleted else "full"
     )
     differing = ", ".join(
         f"if(old.{field} <=> new.{field}, NULL, {quote(name)})" for name, field in fields.items()

@@ -214,6 +214,17 @@ def test_diff_treats_nulls_and_signed_zeros_as_equal(spark):
     ]
 
 
+def test_a_diff_against_updates_leaves_other_keys_alone(spark):
+    old = frame(spark, "id int, a string", [(no, "old") for no in range(1, 5)])
+    updates = [(1, "old", False), (2, "new", False), (3, "old", True), (5, None, False)]
+    new = frame(spark, "id int, a string, gone boolean", [*updates, (6, "never seen", True)])
+    assert rows(diff_tables(old, new, "id", ["a"], deleted="gone")) == [
+        (2, "changed", "a"),
+        (3, "removed", None),
+        (5, "added", None),
+    ]
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     pick = random.Random(3).randrange
     edges = [(node, node + 1) for node in range(600)] + [(1000, 1001 + leaf) for leaf in range(300)]
