@@ -2,41 +2,71 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from larder.functions.literals import constant, quote
 from larder.functions.numbers import finite_or, positive_or_null
-from larder.operators.columns import stack, summarize
+from larder.operators.columns import summarize, with_columns
 from larder.operators.joins import lookup
+from larder.settings import INLINE_ENTRIES
 from larder.sources.scratch import Measured, measure
 from larder.vocabulary import KJ_PER_KCAL, OPEN_FOOD_FACTS, UNITS_PER_GRAM, USDA
 
 # How many of each unit make one gram, and one kilocalorie.
 _SCALES = ({**UNITS_PER_GRAM, "µg": UNITS_PER_GRAM["ug"]}, {"kcal": 1, "kj": KJ_PER_KCAL})
 
+# The unit of an entry that states none. Stated units are lowered, so none can equal it.
+_UNSTATED = "'UNSTATED'"
+
+_CONVERSION = "struct<nutrient: string, times: double, per: double, in_kj: boolean>"
+
 
 def harmonize(usda: DataFrame, export: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per raw row and nutrient that it reports in a usable form; nothing is zero-filled.
 
-    Of several usable entries, one that is not in kJ wins, and then the last in the list.
+    Of several usable entries, one that is not in kJ wins, and then the last in the list. Aliases
+    of an ordinary number become a constant in the plan, which needs no shuffle; more are joined.
     """
-    conversions = measure(_conversions(aliases))
-    # Grouping the rows before their lists are unpacked shuffles each row once, not once per entry.
-    return stack(
-        _best_values(entries(rows.repartition("file_pos")), conversions)
-        for entries, rows in ((_usda_entries, usda), (_product_entries, export))
+    rows = _usda_entries(usda).union(_product_entries(export))
+    conversions, limit = _conversions(aliases), INLINE_ENTRIES.get(aliases.sparkSession)
+    listed = conversions.take(limit + 1)
+    if len(listed) <= limit:
+        return _best_within_rows(rows, listed)
+    return _best_by_join(rows, measure(conversions))
+
+
+def _best_within_rows(rows: DataFrame, conversions: list[Row]) -> DataFrame:
+    by_name = {}
+    for name, unit, conversion in conversions:
+        by_name.setdefault(name, {})[unit] = conversion.asDict()
+    table = constant(by_name, f"map<string, map<string, {_CONVERSION}>>")
+    known = f"transform(entries, e -> struct(e.quantity, {table}[e.name][e.unit] AS conversion))"
+    usable = (
+        f"filter(entries, e -> e.quantity IS NOT NULL AND e.conversion.in_kj = {in_kj})"
+        for in_kj in ("true", "false")
+    )
+    best_first = with_columns(
+        with_columns(rows, entries=known), entries=f"reverse({' || '.join(usable)})"
+    )
+    # An inner explode would add a filter for empty lists, which Spark computes all over again.
+    entries = with_columns(best_first, nutrients="entries.conversion.nutrient").selectExpr(
+        "source", "file_pos", "nutrients", "posexplode_outer(entries) AS (place, e)"
+    )
+    return entries.where("array_position(nutrients, e.conversion.nutrient) = place + 1").selectExpr(
+        "source",
+        "file_pos",
+        "e.conversion.nutrient",
+        "e.quantity * e.conversion.times / e.conversion.per AS value_per_100g",
     )
 
 
-def _best_values(entries: DataFrame, conversions: Measured) -> DataFrame:
-    usable = lookup(
-        entries.where("quantity IS NOT NULL"),
-        conversions,
-        ["entry_name", "unit", "stated"],
-        spread_by=["file_pos"],
-    )
+def _best_by_join(rows: DataFrame, conversions: Measured) -> DataFrame:
+    # Grouping the rows before their lists are unpacked shuffles each row once, not once per entry.
+    unpacked = rows.repartition("file_pos").selectExpr("*", "posexplode(entries) AS (place, e)")
+    entries = unpacked.select("source", "file_pos", "place", "e.*").where("quantity IS NOT NULL")
+    usable = lookup(entries, conversions, ["name", "unit"], spread_by=["file_pos"])
     return summarize(
-        usable,
+        usable.select("*", "conversion.*"),
         ["source", "file_pos", "nutrient"],
         f"max_by(quantity * times / per, if(in_kj, place, place + {2**31}L)) AS value_per_100g",
     )
@@ -57,46 +87,30 @@ def _conversions(aliases: DataFrame) -> DataFrame:
     options = aliases.selectExpr("*", f"inline({constant(factors, kind)})").where(
         "wanted = substring_index(nutrient, '_', -1)"
     )
-    ways = f"if(given = {_ascii_lower('default_unit')}, array(true, false), array(true))"
-    return options.selectExpr("*", f"explode({ways}) AS stated").selectExpr(
-        "entry_name",
-        "if(stated, given, '') AS unit",
-        "stated",
-        "nutrient",
-        "times",
-        "per",
-        "given = 'kj' AS in_kj",
+    units = f"if(given = {_ascii_lower('default_unit')}, array(given, {_UNSTATED}), array(given))"
+    return options.selectExpr(
+        "entry_name AS name",
+        f"explode({units}) AS unit",
+        "struct(nutrient, times, per, given = 'kj' AS in_kj) AS conversion",
     )
 
 
 def _usda_entries(records: DataFrame) -> DataFrame:
-    entries = records.selectExpr("file_pos", "posexplode(food_nutrients) AS (place, entry)")
-    return entries.selectExpr(
-        f"{quote(USDA)} AS source",
-        "file_pos",
-        "place",
-        "entry.nutrient.name AS entry_name",
-        f"nvl({_ascii_lower('entry.nutrient.unit_name')}, '') AS unit",
-        "entry.nutrient.unit_name IS NOT NULL AS stated",
-        f"{finite_or('entry.amount')} AS quantity",
-    )
+    unit = f"nvl({_ascii_lower('e.nutrient.unit_name')}, {_UNSTATED})"
+    entry = f"e.nutrient.name AS name, {unit} AS unit, {finite_or('e.amount')} AS quantity"
+    return _with_entries(records, USDA, "food_nutrients", entry)
 
 
 def _product_entries(export: DataFrame) -> DataFrame:
     serving = positive_or_null(finite_or("serving_quantity"))
-    entries = export.selectExpr(
-        "file_pos", f"{serving} AS serving_g", "posexplode(nutriments) AS (place, entry)"
-    )
-    from_serving = finite_or("entry.serving * 100 / serving_g")
-    return entries.selectExpr(
-        f"{quote(OPEN_FOOD_FACTS)} AS source",
-        "file_pos",
-        "place",
-        "entry.name AS entry_name",
-        "'' AS unit",
-        "false AS stated",
-        f"{finite_or('entry.`100g`', from_serving)} AS quantity",
-    )
+    quantity = finite_or("e.`100g`", finite_or(f"e.serving * 100 / {serving}"))
+    entry = f"e.name AS name, {_UNSTATED} AS unit, {quantity} AS quantity"
+    return _with_entries(export, OPEN_FOOD_FACTS, "nutriments", entry)
+
+
+def _with_entries(rows: DataFrame, source: str, listed: str, entry: str) -> DataFrame:
+    entries = f"transform({listed}, e -> struct({entry})) AS entries"
+    return rows.selectExpr(f"{quote(source)} AS source", "file_pos", entries)
 
 
 def _ascii_lower(text: str) -> str:

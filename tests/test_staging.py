@@ -193,3 +193,9 @@ def test_the_manifest_grows_without_repeating_files(spark, tmp_path):
         (3, "new"),
         (4, "missing"),
     ]
+
+
+def test_units_are_harmonized_without_a_shuffle(spark, hostile):
+    result = queries.harmonize_nutrient_units(spark, hostile)
+    assert "Exchange" not in physical_plan(result)
+    assert_matches_spec(result, hostile, "harmonize_nutrient_units")
