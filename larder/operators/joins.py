@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.literals import identifier
 from larder.session import run_together
 from larder.settings import BROADCAST_THRESHOLD, MIN_PART_ROWS, SHUFFLE_PARTITIONS
 from larder.sources.scratch import Measured, materialize_measured
@@ -20,6 +21,11 @@ _PARTS_PER_TASK = 32
 _MAX_PARTS = 200_000
 
 
+def fits_broadcast(table: Measured) -> bool:
+    """Whether the measured size allows sending the whole table to every executor."""
+    return table.size <= _COMPRESSION * BROADCAST_THRESHOLD.get(table.frame.sparkSession)
+
+
 class HotKeys:
     """The keys of a table that are too large for one task, and the parts each is cut into.
 
@@ -30,11 +36,11 @@ class HotKeys:
     def __init__(
         self, rows: DataFrame, on: Sequence[str], part: str, min_rows: int, shares: int = _MAX_PARTS
     ) -> None:
-        self._key = F.xxhash64(*on)
+        self._key = f"xxhash64({', '.join(map(identifier, on))})"
         self._key_types = {name: rows.schema[name].dataType.simpleString() for name in on}
         self._part = part
         # The rollup's grand total has the highest count, and so comes first.
-        counts = rows.select(self._key.alias("_hot_key")).rollup("_hot_key").count()
+        counts = rows.selectExpr(f"{self._key} AS _hot_key").rollup("_hot_key").count()
         largest = counts.where(f"count > {min_rows}").orderBy(F.desc("count"), "_hot_key")
         found = materialize_measured(largest.limit(shares + 1), total="max(count)")
         self._hot = None
@@ -57,11 +63,20 @@ class HotKeys:
             raise TypeError(f"Keys only hash alike if both sides have the types {self._key_types}")
         return self._assign(partners, "explode(sequence(0, nvl(_parts, 1) - 1))")
 
+    def parts_sql(self) -> str:
+        """A key's number of parts, rounded up to a power of two, as SQL that lists the hot keys."""
+        if self._hot is None:
+            return "1"
+        by_parts = self._hot.groupBy(F.expr("1 << int(ceil(log2(_parts)))"))
+        listed = by_parts.agg(F.expr("array_join(collect_list(_hot_key || 'L'), ', ')")).collect()
+        cases = (f"WHEN {self._key} IN ({keys}) THEN {parts}" for parts, keys in listed)
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
     def _assign(self, frame: DataFrame, part: str) -> DataFrame:
         if self._hot is None:
             return frame.withColumn(self._part, F.lit(0))
         return (
-            frame.join(F.broadcast(self._hot), self._key == F.col("_hot_key"), "left")
+            frame.join(F.broadcast(self._hot), F.expr(f"{self._key} = _hot_key"), "left")
             .withColumn(self._part, F.expr(part))
             .drop("_hot_key", "_parts")
         )
@@ -90,12 +105,25 @@ class SkewedRows:
 
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
         """
-        if table.size <= _COMPRESSION * BROADCAST_THRESHOLD.get(self._rows.sparkSession):
+        if fits_broadcast(table):
             return self._rows.join(F.broadcast(table.frame), self._on, how)
         scattered = self._hot_keys.scatter(self._rows, self._spread_by)
         replicated = self._hot_keys.replicate(table.frame).hint("merge")
         return scattered.join(replicated, [*self._on, "_part"], how).drop("_part")
 
+    def join_sql(self, rows_name: str, table: Measured, table_name: str) -> str:
+        """The inner join as the ``FROM`` clause of a stored view over tables that never change."""
+        keys = ", ".join(map(identifier, self._on))
+        if fits_broadcast(table):
+            return f"{rows_name} JOIN (SELECT /*+ BROADCAST */ * FROM {table_name}) USING ({keys})"
+        parts = self._hot_keys.parts_sql()
+        own_part = f"int(pmod(xxhash64({', '.join(self._spread_by)}), {parts})) AS _part"
+        every_part = f"explode(sequence(0, {parts} - 1)) AS _part"
+        return (
+            f"(SELECT *, {own_part} FROM {rows_name})"
+            f" JOIN (SELECT /*+ MERGE */ *, {every_part} FROM {table_name}) USING ({keys}, _part)"
+        )
+
 
 def lookup(
     rows: DataFrame,

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from larder.functions.literals import identifier
 from larder.functions.stats import correlation, means, sample_deviation
+from larder.operators.joins import SkewedRows
 from larder.sources.datasets import Version
+from larder.sources.scratch import measure
 from larder.vocabulary import OPEN_FOOD_FACTS, USDA
 from larder.warehouse.design import FACT, TABLES
 from larder.warehouse.star import stored_facts
@@ -127,17 +129,18 @@ def define_views(star: Version, database: str | None = None) -> dict[str, DataFr
 
 
 def _define_catalog_views(star: Version, database: str) -> dict[str, DataFrame]:
-    """A stored view is plain SQL, so here a hot category is left to Spark's adaptive skew join."""
+    """The views name one version's files, so the sizes and hot categories found now stay true."""
 
     def define(name: str, sql: str) -> None:
         star.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
 
     for table in TABLES:
         define(table.name, f"SELECT * FROM parquet.{identifier(star.table_path(table.name))}")
-    plain = (
-        f"{database}.{FACT.name} JOIN {database}.dim_category USING (category_key)"
-        f" JOIN (SELECT /*+ BROADCAST */ * FROM {database}.dim_source) USING (source_key)"
+    categorized = SkewedRows(star.read(FACT.name), ["category_key"], [FACT.primary_key]).join_sql(
+        f"{database}.{FACT.name}", measure(star.read("dim_category")), f"{database}.dim_category"
     )
+    sources = f"SELECT /*+ BROADCAST */ * FROM {database}.dim_source"
+    plain = f"{categorized} JOIN ({sources}) USING (source_key)"
     foods = f"SELECT food_key, {_FOOD_NAME} FROM {database}.dim_food"
     with_food = f"{plain} JOIN ({foods}) USING (food_key)"
     for name, sql in MARTS.items():

@@ -1,5 +1,6 @@
 """Loading the star schema and querying it."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,14 +10,16 @@ from pytest import approx
 from larder.defaults import RUN_TIME
 from larder.operators.columns import with_columns
 from larder.operators.constraints import ConstraintViolation
+from larder.operators.joins import SkewedRows
 from larder.sources.datasets import QUARANTINE, Dataset
 from larder.sources.deliveries import Deliveries
+from larder.sources.scratch import measure
 from larder.staging.views import enriched_foods
 from larder.warehouse import marts, queries
 from larder.warehouse.intake import named_facts
 from larder.warehouse.star import load_star
 from tests.comparison import assert_matches_spec, expected_rows
-from tests.support import rows
+from tests.support import largest_partition, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,22 @@ def test_catalog_views_over_the_stored_tables_serve_other_sessions(spark, star,
         assert_matches_spec(other.table(f"nutrition.{name}"), hostile, name)
 
 
+def test_catalog_views_split_hot_categories_that_cannot_be_broadcast(spark, star, hostile, large):
+    spark.sql("CREATE DATABASE salted")
+    for name, mart in marts.define_views(star, "salted").items():
+        assert re.search(r"hashpartitioning\(category_key#\w+, _part#", physical_plan(mart))
+        assert_matches_spec(mart, hostile, name)
+
+
+def test_a_join_in_a_stored_view_spreads_a_hot_key(spark, large):
+    facts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    keys = measure(spark.range(-1, 3000).toDF("key"))
+    clause = SkewedRows(facts, ["key"], ["id"]).join_sql("{facts}", keys, "{keys}")
+    joined = spark.sql(f"SELECT id, key FROM {clause}", facts=facts, keys=keys.frame)
+    assert rows(joined) == rows(facts)
+    assert largest_partition(joined) < 1100
+
+
 def test_temporary_views_hold_the_marts_even_without_broadcasts(spark, star, hostile, large):
     marts.define_views(star)
     for name in marts.MARTS:
