@@ -22,7 +22,8 @@ _SHORT = 8
 # Right sets that a left set is compared with under one signature.
 _LISTED = 4
 
-# A signature can grow in 2 ** n ways if n tokens follow it. Beyond this many it is joined in full.
+# A signature can grow in 2 ** n ways if n tokens follow it. Beyond this many tokens it is joined in
+# full instead, unless it has even more right sets than that.
 _MAX_REST = 10
 
 
@@ -189,11 +190,11 @@ def _signature_search(left: Measured, right: Measured, threshold: Fraction) -> D
         if not undecided.rows:
             return matches[0]
 
-        growing = f"left_best - {length} <= {_MAX_REST}"
+        wanted = undecided.frame
         if undecided.totals["longest"] > _MAX_REST:
-            others = _all_meetings(undecided.frame.where(f"NOT {growing}"), offered)
+            wanted, joinable = _split_by_cost(wanted, offered, length)
+            others = _all_meetings(joinable, offered)
             matches.append(_verified(_candidates(others, threshold), left, right, threshold))
-        wanted = undecided.frame.where(growing)
         asking = _longer(wanted, left, "left", length).where(promising).select(asking.columns)
         signatures = undecided.narrowed(wanted.dropDuplicates(["signature"])).select("signature")
         kept = lookup(offered, signatures, ["signature"], spread_by=["right_id"], how="semi")
@@ -201,6 +202,17 @@ def _signature_search(left: Measured, right: Measured, threshold: Fraction) -> D
         offered = materialize(longer.where(f"right_best / right_size >= {float(threshold)}D"))
 
 
+def _split_by_cost(
+    asking: DataFrame, offered: DataFrame, length: int
+) -> tuple[DataFrame, DataFrame]:
+    """The signatures of ``length`` tokens that are cheaper to grow, and those cheaper to join."""
+    sizes = summarize(offered, ["signature"], "log2(count(*)) AS affordable_rest")
+    crowds = materialize_measured(sizes.where(f"affordable_rest > {_MAX_REST}"))
+    sized = lookup(asking, crowds, ["signature"], spread_by=["left_id"], how="left")
+    growing = f"left_best - {length} <= nvl(affordable_rest, {_MAX_REST})"
+    return sized.where(growing), sized.where(f"NOT {growing}")
+
+
 def _subset_join(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Matches for each left set, the best of which is its true best, with its true similarity.
 
