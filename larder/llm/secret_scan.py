@@ -10,12 +10,13 @@ from dataclasses import astuple, dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.literals import quote, quote_all
 from larder.llm.expressions import digest, let
 from larder.llm.rows import pack, unpack
 from larder.operators.columns import summarize, with_columns
-from larder.operators.joins import lookup
+from larder.operators.joins import fits_broadcast, lookup
 from larder.sources.batches import AppendTable
 from larder.sources.scratch import Measured, materialize_measured, releasing_shuffles
 
@@ -92,7 +93,8 @@ class BlobLedger:
         rules = list(dict.fromkeys(rules))
         rows = pack(versions, blob=digest("text"), content="nvl(text, '')", spread="doc_id")
         with releasing_shuffles(versions.sparkSession):
-            self._entries.append(_scan_blobs(self._unseen(rows, rules), rules))
+            unseen = self._unseen(self._texts_to_shuffle(rows, rules), rules)
+            self._entries.append(_scan_blobs(unseen, rules))
         joined = lookup(rows, self._findings(rules), ["blob"], spread_by=["spread"], how="left")
         return unpack(joined, findings="nvl(findings, array())")
 
@@ -100,10 +102,18 @@ class BlobLedger:
         """One row per ``blob`` and ``rule`` version that has been scanned."""
         return self._entries.read().selectExpr("blob", "explode(rules) AS rule")
 
+    def _texts_to_shuffle(self, rows: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+        """If a pass over the hashes finds few blobs to scan, the rest drop as they are read."""
+        texts = rows.select("blob", "content")
+        if self._entries.read().isEmpty():
+            return texts
+        new = materialize_measured(self._unseen(rows.select("blob"), rules).select("blob"))
+        return texts.join(F.broadcast(new.frame), "blob", "semi") if fits_broadcast(new) else texts
+
     def _unseen(self, rows: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         """Each blob once, with the ``rules`` that it still needs."""
         seen = summarize(self._entries.read(), ["blob"], "flatten(collect_list(rules)) AS seen")
-        blobs = rows.select("blob", "content").dropDuplicates(["blob"]).join(seen, "blob", "left")
+        blobs = rows.dropDuplicates(["blob"]).join(seen, "blob", "left")
         needed = f"array_except({_versions(rules)}, nvl(seen, array()))"
         return with_columns(blobs, rules=needed).where("size(rules) > 0")
 
