@@ -1,17 +1,19 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER [--work-dir FOLDER]
 
 Each stage takes all that the one before it kept, and all but the last return the columns that they
 were given, whatever further ones there are. An empty table gives an empty result.
 """
 
 import argparse
+import logging
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.defaults import output_dataset
 from larder.llm import tables
 from larder.llm.decontamination import find_contamination
 from larder.llm.mixing import plan_mixture
@@ -20,8 +22,13 @@ from larder.llm.quality import judge_quality, learn_quality_rules
 from larder.llm.sharding import assign_shards, write_shards
 from larder.llm.tables import read_table
 from larder.operators.columns import with_columns
+from larder.plans.tasks import ensure
 from larder.session import build_session
-from larder.sources.scratch import materialize, releasing_shuffles
+from larder.sources.datasets import Dataset
+from larder.sources.deliveries import Deliveries
+from larder.sources.scratch import releasing_shuffles
+
+log = logging.getLogger("larder.corpus_pipeline")
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -101,21 +108,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result for the next to read."""
+def run(
+    spark: SparkSession, folder: str, work_dir: str | None = None, *, force: bool = False
+) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, storing each result for the next to read.
+
+    A failed stage is tried twice more, and a stage's scratch tables go when it ends. With a
+    ``work_dir`` the results stay, so that a stopped run continues with its first unfinished stage.
+    Changed input files, another release of the library or ``force`` start from the beginning.
+    """
     docs = read_table(spark, folder, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, folder))
+    origin = Deliveries(spark, folder).fingerprint("documents", "labels", "benchmark")
+    for name, stage in STAGES:
+        build = partial(_publish_stage, stage, docs, folder)
+        result = ensure(output_dataset(spark, work_dir, name), build, force, origin=origin)
+        log.info("%s leaves %d rows", name, result.notes["rows"])
+        docs, origin = result.read(), result.path
     return docs
 
 
+def _publish_stage(stage: Stage, docs: DataFrame, folder: str, target: Dataset) -> None:
+    with releasing_shuffles(target.spark), target.publishing() as version:
+        version.notes["rows"] = version.write(stage(target.spark, docs, folder)).count()
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result, to resume from")
+    parser.add_argument("--force", action="store_true", help="also redo the finished stages")
     arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.tables), arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("larder").setLevel(logging.INFO)
+    sharded = run(build_session(), arguments.tables, arguments.work_dir, force=arguments.force)
+    write_shards(sharded, arguments.output)
 
 
 if __name__ == "__main__":

@@ -97,6 +97,36 @@ def test_no_documents_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).isEmpty()
 
 
+def test_a_stopped_run_continues_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    started, failing = [], {"second"}
+
+    def stage(name):
+        def apply(spark, docs, folder):
+            started.append(name)
+            if name in failing:
+                raise RuntimeError(name)
+            return docs
+
+        return name, apply
+
+    def stages_of_a_run(count, **options):
+        started.clear()
+        assert corpus_pipeline.run(spark, folder, work_dir, **options).count() == count
+        return started
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    folder, work_dir = write_folder(tmp_path, documents=[(1, "one")]), str(tmp_path / "stages")
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, folder, work_dir)
+    assert started == ["first", "second", "second", "second"]
+    failing.clear()
+    assert stages_of_a_run(1) == ["second"]
+    assert stages_of_a_run(1) == []
+    assert stages_of_a_run(1, force=True) == ["first", "second"]
+    write_folder(tmp_path, documents=[(1, "one"), (2, "two")])
+    assert stages_of_a_run(2) == ["first", "second"]
+
+
 def test_the_shards_are_the_same_when_shuffle_output_is_lost(spark, tmp_path, request):
     folder = odd_folder(tmp_path)
     undisturbed = Counter(corpus_pipeline.run(spark, folder).collect())
