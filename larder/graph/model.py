@@ -21,6 +21,8 @@ FOOD_GRAPH = "food_graph"
 
 _DESCRIPTION_LENGTH = 200
 _FOOD_PROPERTIES = ("description", "food_type")
+_EDGE_DETAILS = ("source",)
+_HAS_AMOUNT = "amount IS NOT NULL AND NOT isnan(amount)"
 
 
 class Link(NamedTuple):
@@ -129,7 +131,7 @@ class DerivedGraph(FoodGraph):
             f"cast(array({values}) AS array<double>) AS cells",
         )
         cells = wide.selectExpr("*", "posexplode_outer(cells) AS (place, amount)")
-        return cells.where("amount IS NOT NULL AND NOT isnan(amount)").selectExpr(
+        return cells.where(_HAS_AMOUNT).selectExpr(
             "food_id", f"{constant(known, 'array<string>')}[place] AS nutrient", "amount", *details
         )
 
@@ -143,25 +145,34 @@ class DerivedGraph(FoodGraph):
 
     def publish(self, target: Dataset) -> "StoredGraph":
         """Replace the whole stored graph, provided that node names are unique per label."""
-        tables = DerivedGraph(materialize(self._rows), self._nutrients)._tables()
+        graph = DerivedGraph(materialize(self._rows), self._nutrients)
         with target.publishing() as version:
-            writes = (
-                partial(version.write, table, name, "target" if name == NUTRIENT_EDGES else None)
-                for name, table in tables.items()
-            )
-            run_together(self.spark, *writes)
+            writes = (partial(version.write, rows, name) for name, rows in graph._tables().items())
+            run_together(self.spark, partial(graph._write_amounts, version), *writes)
             stored = StoredGraph(version)
             names = stored.nodes().selectExpr("concat(label, ':', node_name) AS name")
             enforce({"nodes": (names, [unique("name")])})
         return stored
 
+    def _write_amounts(self, version: Version) -> None:
+        """Each nutrient's edges come from its own column; split by Spark, all would be sorted."""
+
+        def edges(amount: str) -> DataFrame:
+            rows = self._rows.selectExpr(
+                "food_id",
+                "string(NULL) AS target",
+                f"double({amount}) AS amount",
+                *self._expressions(_EDGE_DETAILS),
+            )
+            return rows.where(_HAS_AMOUNT)
+
+        if parts := {name: edges(identifier(name)) for name in self._nutrients}:
+            version.write_parts(parts, NUTRIENT_EDGES, "target")
+        else:
+            version.write(edges("NULL"), NUTRIENT_EDGES, "target")
+
     def _tables(self) -> dict[str, DataFrame]:
-        amounts = self.amounts(self._nutrients, "source")
-        tables = {
-            NUTRIENT_EDGES: amounts.withColumnRenamed("nutrient", "target"),
-            FOOD_NODES: self._food_nodes(),
-            NUTRIENT_NODES: self.nutrient_nodes(),
-        }
+        tables = {FOOD_NODES: self._food_nodes(), NUTRIENT_NODES: self.nutrient_nodes()}
         for link in LINKS:
             edges = self.foods(link.name).toDF("food_id", "target").dropna()
             tables[link.edge_table] = edges

@@ -1,5 +1,7 @@
 """Small helpers for looking at sessions, results and plans."""
 
+import re
+import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -37,3 +39,21 @@ def physical_plan(frame: DataFrame) -> str:
 def largest_partition(frame: DataFrame) -> int:
     sizes = frame.selectExpr("spark_partition_id() AS part").groupBy("part").count()
     return max(row["count"] for row in sizes.collect())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the plans of all queries and writes run within the block."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+    began = time.time() * 1000
+    yield plans
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = history.executionsList().reverseIterator()
+    while runs.hasNext() and (run := runs.next()).submissionTime() >= began:
+        plans.append(run.physicalPlanDescription())
+
+
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The columns that each shuffle of a formatted plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

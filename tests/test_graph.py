@@ -19,7 +19,7 @@ from larder.sources.expiring import ExpiringStore
 from larder.staging.views import enriched_foods
 from tests.catalogues import frame
 from tests.comparison import assert_matches_spec
-from tests.support import physical_plan, rows
+from tests.support import executed_plans, physical_plan, rows
 
 QUESTIONS = {
     "top_protein_foods": questions.richest_foods,
@@ -109,3 +109,19 @@ def test_every_text_survives_the_export_for_import(spark, enriched, tmp_path):
     assert {path.read_text().partition("\n")[0] for path in parts} == {
         ":START_ID(Food),:END_ID(Nutrient),amount:double,:TYPE"
     }
+
+
+def test_nutrient_edges_are_stored_without_sorting_them(spark, enriched, tmp_path):
+    with executed_plans(spark) as plans:
+        DerivedGraph.of(enriched).publish(Dataset(spark, str(tmp_path)))
+    writes = [plan for plan in plans if re.search(r"Arguments: \S*/has_nutrient_edges", plan)]
+    assert writes and not [plan for plan in writes if ") Sort" in plan]
+
+
+@pytest.mark.parametrize("names", [[], ["a/b=c: 5%41 [µg]*", "007"]])
+def test_any_nutrient_names_are_stored(spark, enriched, tmp_path, names):
+    texts = enriched.select([name for name, kind in enriched.dtypes if kind == "string"])
+    derived = DerivedGraph.of(with_columns(texts, **dict.fromkeys(names, "length(food_id)")))
+    stored = derived.publish(Dataset(spark, str(tmp_path)))
+    assert rows(stored.amounts(names, "source")) == rows(derived.amounts(names, "source"))
+    assert stored.edges().where("edge_type = 'HAS_NUTRIENT'").count() == 6 * len(names)
