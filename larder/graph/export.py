@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from larder.functions.literals import identifier, quote
 from larder.graph.model import FOOD_NODES, LINKS, NUTRIENT_EDGES, NUTRIENT_NODES, StoredGraph
 from larder.operators.columns import stack
-from larder.operators.ordering import FIRST_IN_PARTITION
+from larder.operators.ordering import ROW_IN_PARTITION
 from larder.session import run_together
+from larder.settings import EXPORT_FILE_ROWS
 from larder.sources.datasets import Dataset, Version
 
 
@@ -54,11 +55,15 @@ FILE_SETS = (
 
 
 def export_graph(graph: StoredGraph, target: Dataset) -> Version:
-    """Replace the whole export. The files of a set are in ``table_path(name)`` of the result."""
+    """Replace the whole export. The files of a set are in ``table_path(name)`` of the result.
+
+    A file whose texts may span lines can only be read whole, so a long set is cut into many.
+    """
+    file_rows = EXPORT_FILE_ROWS.get(graph.spark)
 
     def write(files: FileSet) -> None:
-        lines = _lines(graph.tables[files.table], files)
-        lines.write.option("maxRecordsPerFile", 0).text(version.table_path(files.name))
+        lines = _lines(graph.tables[files.table], files, file_rows)
+        lines.write.option("maxRecordsPerFile", file_rows).text(version.table_path(files.name))
 
     with target.publishing() as version:
         run_together(graph.spark, *(partial(write, files) for files in FILE_SETS))
@@ -96,13 +101,14 @@ def export_report(export: Version) -> DataFrame:
     )
 
 
-def _lines(table: DataFrame, files: FileSet) -> DataFrame:
-    """The rows as lines, each task's first after a header, and one header alone for an empty set.
+def _lines(table: DataFrame, files: FileSet, file_rows: int) -> DataFrame:
+    """The rows as lines, each file's first after a header, and one header alone for an empty set.
 
     Spark's CSV writer quotes either nulls as well or not every text that needs it.
     """
     texts = (f"""nvl('"' || replace({identifier(n)}, '"', '""') || '"', '')""" for n in files.texts)
     fields = [*texts, *["nvl(string(amount), '')"] * files.has_amount, quote(files.name)]
     header = quote(files.header)
-    line = rf"if({FIRST_IN_PARTITION}, {header} || '\n', '') || concat_ws(',', {', '.join(fields)})"
+    opens_file = f"{ROW_IN_PARTITION} % {file_rows} = 0"
+    line = rf"if({opens_file}, {header} || '\n', '') || concat_ws(',', {', '.join(fields)})"
     return table.selectExpr(line).union(table.sparkSession.sql(f"SELECT {header}"))

@@ -19,7 +19,7 @@ from larder.sources.expiring import ExpiringStore
 from larder.staging.views import enriched_foods
 from tests.catalogues import frame
 from tests.comparison import assert_matches_spec
-from tests.support import executed_plans, physical_plan, rows
+from tests.support import configured, executed_plans, physical_plan, rows
 
 QUESTIONS = {
     "top_protein_foods": questions.richest_foods,
@@ -125,3 +125,14 @@ def test_any_nutrient_names_are_stored(spark, enriched, tmp_path, names):
     stored = derived.publish(Dataset(spark, str(tmp_path)))
     assert rows(stored.amounts(names, "source")) == rows(derived.amounts(names, "source"))
     assert stored.edges().where("edge_type = 'HAS_NUTRIENT'").count() == 6 * len(names)
+
+
+def test_a_long_export_is_cut_into_files_that_each_have_the_header(spark, published, tmp_path):
+    graph, files = StoredGraph(published), FILE_SETS[-1]
+    with configured(spark, {"spark.larder.exportFileRows": "100"}):
+        export = export_graph(graph, Dataset(spark, str(tmp_path)))
+    texts = [path.read_text() for path in Path(export.table_path(files.name)).glob("part-*")]
+    assert max(text.count(f",{files.name}\n") for text in texts) == 100
+    assert {text.rfind(files.header) for text in texts} == {0}
+    exported = read_exported(export, files)
+    assert rows(exported) == rows(graph.tables[files.table], *exported.columns)
