@@ -15,13 +15,13 @@ from larder.operators.constraints import enforce, unique
 from larder.session import run_together
 from larder.sources.datasets import Dataset, Version
 from larder.sources.scratch import materialize
-from larder.staging.enrich import one_row_per_id
+from larder.staging.enrich import one_row_per_id, one_stored_row_per_id
 
 FOOD_GRAPH = "food_graph"
 
 _DESCRIPTION_LENGTH = 200
 _FOOD_PROPERTIES = ("description", "food_type")
-_EDGE_DETAILS = ("source",)
+_EDGE_DETAILS = ("source", "category")
 _HAS_AMOUNT = "amount IS NOT NULL AND NOT isnan(amount)"
 
 
@@ -109,9 +109,11 @@ class DerivedGraph(FoodGraph):
         self._nutrients = nutrients
 
     @classmethod
-    def of(cls, enriched: DataFrame) -> "DerivedGraph":
+    def of(cls, enriched: DataFrame, *, stored: bool = False) -> "DerivedGraph":
+        """If the table is ``stored``, its ids are read ahead to save a shuffle of its rows."""
         numeric = [each.name for each in enriched.schema if isinstance(each.dataType, NumericType)]
-        foods = one_row_per_id(enriched.where("food_id IS NOT NULL"))
+        first_rows = one_stored_row_per_id if stored else one_row_per_id
+        foods = first_rows(enriched.where("food_id IS NOT NULL"))
         nutrients = [name for name in numeric if name != "file_pos"]
         return cls(foods.drop("file_pos", "categories_tags"), nutrients)
 
@@ -196,8 +198,8 @@ class StoredGraph(FoodGraph):
     """A published graph. Paths are joins on ``food_id``, where no key has more than a few rows.
 
     The nutrient edges, by far the longest table, are stored by nutrient, so a question reads only
-    its own. They repeat their food's ``source``, which takes next to no space and lets the sources
-    be compared without shuffling every edge.
+    its own. They repeat their food's ``source`` and ``category``, which take little space and let
+    sources be compared and categories be chosen without shuffling every edge.
     """
 
     def __init__(self, version: Version) -> None:

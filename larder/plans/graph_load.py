@@ -40,7 +40,7 @@ def load_graph(
 
     def build(target: Dataset) -> None:
         rows = preview_sample(staged.read(), *sample).drop("sample_no") if sample else staged.read()
-        DerivedGraph.of(rows).publish(target)
+        DerivedGraph.of(rows, stored=True).publish(target)
 
     built = ensure(foods, build, force, enriched=staged.path, sample=sample)
     live = cache_statistics(spark, staging_dir, graph_dir, run_time, initial_statistics, force)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.literals import identifier, quote, quote_all
 from larder.operators.columns import stack, with_columns
-from larder.operators.joins import without_keys
+from larder.operators.joins import lookup, without_keys
 from larder.operators.ordering import balanced_head, head_rows
 from larder.sources.datasets import Dataset
+from larder.sources.scratch import materialize_measured
 from larder.vocabulary import SOURCES, USDA, VITAMINS
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,18 @@ def one_row_per_id(foods: DataFrame) -> DataFrame:
     return laboratory.unionByName(without_keys(others, laboratory, "food_id"))
 
 
+def one_stored_row_per_id(foods: DataFrame) -> DataFrame:
+    """Like ``one_row_per_id``, for a table that is cheap to scan but not partitioned by id.
+
+    The ids that both sources have are found first; while they are few, no whole row moves.
+    """
+    laboratory = foods.where(f"source = {quote(USDA)}")
+    others = foods.where(f"source != {quote(USDA)}")
+    shared = materialize_measured(others.join(laboratory, "food_id", "semi").select("food_id"))
+    unshared = lookup(others, shared, ["food_id"], spread_by=["file_pos"], how="anti")
+    return laboratory.unionByName(unshared)
+
+
 def total_vitamins(*, corrected: bool = False) -> str:
     """The sum of vitamins C, A, D and E, each in its own unit.
 

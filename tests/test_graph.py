@@ -13,13 +13,15 @@ from larder.graph.model import DerivedGraph, StoredGraph, infer_unit
 from larder.graph.statistics import refresh_statistics
 from larder.operators.columns import with_columns
 from larder.operators.constraints import ConstraintViolation
+from larder.plans.graph_load import load_graph
 from larder.sources.datasets import Dataset
 from larder.sources.deliveries import Deliveries
 from larder.sources.expiring import ExpiringStore
+from larder.staging.enrich import ENRICHED
 from larder.staging.views import enriched_foods
 from tests.catalogues import frame
 from tests.comparison import assert_matches_spec
-from tests.support import configured, executed_plans, physical_plan, rows
+from tests.support import configured, executed_plans, physical_plan, rows, shuffled_columns
 
 QUESTIONS = {
     "top_protein_foods": questions.richest_foods,
@@ -136,3 +138,18 @@ def test_a_long_export_is_cut_into_files_that_each_have_the_header(spark, publis
     assert {text.rfind(files.header) for text in texts} == {0}
     exported = read_exported(export, files)
     assert rows(exported) == rows(graph.tables[files.table], *exported.columns)
+
+
+def test_the_graph_job_shuffles_no_whole_foods(spark, enriched, tmp_path):
+    Dataset(spark, str(tmp_path / ENRICHED)).publish(enriched)
+    only_few_ids = {"spark.sql.autoBroadcastJoinThreshold": "50"}
+    with configured(spark, only_few_ids), executed_plans(spark) as plans:
+        size = load_graph(spark, str(tmp_path), str(tmp_path / "graph"), RUN_TIME)
+    moved = [columns for plan in plans for columns in shuffled_columns(plan)]
+    assert moved and not [columns for columns in moved if {"description", "fat_g"} <= columns]
+    assert rows(size, "foods") == [(6,)]
+
+
+def test_the_edges_of_a_category_are_chosen_as_they_are_read(published):
+    plan = physical_plan(questions.category_breakdown(StoredGraph(published)))
+    assert re.search(r"PartitionFilters: .*target.*\nPushedFilters: .*EqualTo\(category,", plan)
