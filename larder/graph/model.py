@@ -2,10 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from copy import copy
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from larder.functions.literals import constant, identifier, quote, quote_all
@@ -91,6 +93,10 @@ class FoodGraph(ABC):
     def amounts(self, nutrients: Sequence[str], *details: str) -> DataFrame:
         """The edges to these nutrients: ``food_id``, ``nutrient``, ``amount`` and the details."""
 
+    def largest_amounts(self, nutrient: str, count: int, *details: str) -> DataFrame:
+        """The ``count`` rows of ``amounts`` with the most of a nutrient; smaller ids win ties."""
+        return _largest(self.amounts([nutrient], *details), count)
+
     def nutrient_nodes(self) -> DataFrame:
         units = constant(self.units, "map<string, string>")
         return self.spark.sql(f"SELECT explode({units}) AS (name, unit)")
@@ -221,6 +227,16 @@ class StoredGraph(FoodGraph):
             edges = edges.join(self.tables[FOOD_NODES].select("food_id", *properties), "food_id")
         return self._with_links(edges, details).select("food_id", "nutrient", "amount", *details)
 
+    def largest_amounts(self, nutrient: str, count: int, *details: str) -> DataFrame:
+        """The edges are ranked alone, so only the details of the chosen foods are joined."""
+        edges = _largest(self.amounts([nutrient]), count)
+        chosen = copy(self)
+        chosen.tables = self.tables | {
+            name: self.tables[name].join(edges.select("food_id"), "food_id", "semi")
+            for name in (FOOD_NODES, *EDGE_TABLES.values())
+        }
+        return chosen.amounts([nutrient], *details)
+
     def nodes(self) -> DataFrame:
         """All nodes under one schema; a property that a label lacks is null."""
         linked = stack(
@@ -258,6 +274,10 @@ class StoredGraph(FoodGraph):
         return rows
 
 
+def _largest(edges: DataFrame, count: int) -> DataFrame:
+    return edges.orderBy(F.desc("amount"), "food_id").limit(count)
+
+
 def _all_nodes(foods: DataFrame, linked: DataFrame, nutrients: DataFrame) -> DataFrame:
     return stack(
         [

@@ -28,7 +28,7 @@ BREAKDOWN_NUTRIENTS = (
 
 def richest_foods(graph: FoodGraph, nutrient: str = "protein_g", count: int = 50) -> DataFrame:
     """The foods with the most of a nutrient, with their brand and source."""
-    foods = graph.amounts([nutrient], "description", "brand", "source")
+    foods = graph.largest_amounts(nutrient, count, "description", "brand", "source")
     foods = foods.select("food_id", "description", "amount", "brand", "source")
     return foods.orderBy(F.desc("amount"), "food_id").limit(count)
 

@@ -153,3 +153,8 @@ def test_the_graph_job_shuffles_no_whole_foods(spark, enriched, tmp_path):
 def test_the_edges_of_a_category_are_chosen_as_they_are_read(published):
     plan = physical_plan(questions.category_breakdown(StoredGraph(published)))
     assert re.search(r"PartitionFilters: .*target.*\nPushedFilters: .*EqualTo\(category,", plan)
+
+
+def test_the_richest_foods_are_chosen_before_their_details_are_joined(published):
+    steps = physical_plan(questions.richest_foods(StoredGraph(published))).partition("\n\n")[2]
+    assert re.search(r"TakeOrderedAndProject|Join", steps)[0] == "TakeOrderedAndProject"
