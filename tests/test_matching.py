@@ -1,11 +1,12 @@
 """Matching long names whose every word is common."""
 
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 
 from larder.operators import similarity
-from larder.operators.similarity import best_matches
+from larder.operators.similarity import best_matches, similar_pairs
 from tests.support import rows
 
 
@@ -32,3 +33,24 @@ def test_a_signature_is_joined_in_full_only_if_that_is_less_work_than_growing(sp
         (no, most / (18 - most)) for no, most in enumerate(overlaps)
     ]
     assert excess and not any(excess)
+
+
+def test_sets_that_meet_by_chance_are_not_kept_as_candidates(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    sets = [set(map(str, draw.choice(30, 9, False))) for _ in range(1500)]
+    sets += [tokens | {"extra"} for tokens in sets[:50]]
+    verify, kept = similarity._verified, []
+
+    def counting(pairs, *arguments):
+        kept.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    table = spark.createDataFrame([*enumerate(map(sorted, sets))], "id int, tokens array<string>")
+    expected = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if 5 * len(x & y) >= 4 * len(x | y)
+    ]
+    assert rows(similar_pairs(table, Fraction(4, 5))) == expected
+    assert sum(kept) < len(sets)
