@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.text import label_set, normalize
+from larder.functions.literals import quote_all
+from larder.functions.text import normalize
 from larder.operators.columns import summarize, with_columns
 from larder.operators.joins import lookup
 from larder.operators.neighbours import nearest_neighbours
@@ -16,12 +18,13 @@ from larder.vocabulary import MACRONUTRIENTS, OPEN_FOOD_FACTS, UNKNOWN_CATEGORY
 _AXES = [f"axis_{name}" for name in MACRONUTRIENTS]
 _CATEGORY = f"nullif(nullif(category, ''), '{UNKNOWN_CATEGORY}')"
 
-# Foods are compared within pools. Those of the empty category hold all foods.
-_POOL = ["category", "nutrient"]
-
-# Farther than any two foods can be apart, since each axis runs from 0 to 10.
+# Foods are compared within pools, one per category; that of the empty category holds all foods.
+# Pools are farther apart than any two foods can be, since each axis runs from 0 to 10.
 _POOL_SPACING = 100
 
+# At most this many of the most used links, a few megabytes, are sent to every executor.
+_COMMON_LINKS = 100_000
+
 
 def lighter_substitutes(
     enriched: DataFrame,
@@ -35,27 +38,32 @@ def lighter_substitutes(
     without a category chooses among all foods. Foods need an id and a plausible profile.
     """
     foods = _linked_foods(enriched, export, nutrients)
-    points = foods.frame.join(_embed(foods), "key")
-    amounts = materialize(reported_amounts(points, "key", "category", *_AXES, nutrients=nutrients))
+    points = materialize(_embed(foods).select("key", "category", *_AXES, *nutrients))
+    amounts = reported_amounts(points, "key", "category", *_AXES, nutrients=nutrients)
     own_pool = f"nvl({_CATEGORY}, '')"
     offers = with_columns(
-        amounts, id="key", category=f"explode(array_distinct(array({own_pool}, '')))"
+        points,
+        id="key",
+        category=f"explode(array_distinct(array({own_pool}, '')))",
+        **{name: f"if({name} > 0, {name}, NULL)" for name in nutrients},
     )
     wishes = with_columns(
         amounts,
         id="concat(nutrient, ' ', key)",
         category=own_pool,
+        kind=f"array_position(array({quote_all(nutrients)}), nutrient) - 1",
         amount=f"amount * {1 - least_saving}d",
     )
-    pools = measure(number_rows(wishes.select(_POOL).distinct(), _POOL, "pool"))
+    categories = points.selectExpr(f"{own_pool} AS category").distinct()
+    pools = measure(number_rows(categories, ["category"], "pool"))
 
     def in_pools(rows: DataFrame) -> DataFrame:
         """One more axis sets the pools far apart, so that one search serves them all."""
-        numbered = lookup(rows, pools, _POOL, spread_by=["key"])
+        numbered = lookup(rows, pools, ["category"], spread_by=["key"])
         return with_columns(numbered, pool=f"pool * {2 * _POOL_SPACING}d")
 
     found = nearest_neighbours(
-        in_pools(wishes), in_pools(offers), [*_AXES, "pool"], _POOL_SPACING, level="amount"
+        in_pools(wishes), in_pools(offers), [*_AXES, "pool"], _POOL_SPACING, "amount", nutrients
     )
     return _describe(found, foods, nutrients)
 
@@ -63,13 +71,17 @@ def lighter_substitutes(
 def _linked_foods(enriched: DataFrame, export: DataFrame, nutrients: Sequence[str]) -> Measured:
     """The foods that take part, with a ``key`` and hashed category, brand and ingredient links."""
     foods = with_plausible_profile(enriched).where("food_id IS NOT NULL")
-    labels = export.selectExpr(f"'{OPEN_FOOD_FACTS}' AS source", "file_pos", "ingredients_tags")
+    labels = export.selectExpr(
+        f"'{OPEN_FOOD_FACTS}' AS source",
+        "file_pos",
+        "transform(filter(ingredients_tags, tag -> tag != ''), tag -> xxhash64(2, tag)) AS hashes",
+    )
     brand = f"nullif({normalize('brands')}, '')"
-    named = (f"nvl2({to}, xxhash64({no}, {to}), NULL)" for no, to in enumerate((_CATEGORY, brand)))
-    links = (
-        f"array_compact(array({', '.join(named)}))"
-        f" || transform({label_set('ingredients_tags')}, ingredient -> xxhash64(2, ingredient))"
+    named = (
+        f"nvl2({to}, array(xxhash64({no}, {to})), array())"
+        for no, to in enumerate((_CATEGORY, brand))
     )
+    links = f"concat({', '.join(named)}, nvl(array_distinct(hashes), array()))"
     return materialize_measured(
         foods.join(labels, ["source", "file_pos"], "left").selectExpr(
             "concat(left(source, 1), file_pos) AS key",
@@ -79,7 +91,8 @@ def _linked_foods(enriched: DataFrame, export: DataFrame, nutrients: Sequence[st
             "category",
             *dict.fromkeys([*MACRONUTRIENTS, *nutrients]),
             f"{links} AS links",
-        )
+        ),
+        edges="nvl(sum(size(links)), 0)",
     )
 
 
@@ -90,24 +103,32 @@ def _embed(foods: Measured) -> DataFrame:
     by its inverse document frequency, so a niche ingredient says more than salt does. Profiles are
     square roots of grams, which keeps the largest nutrient from deciding alone. A food without
     links stays at its own profile.
+
+    Most edges lead to a few common links, and are added up in place. Only the others are shuffled.
     """
-    profile = (f"sqrt({name}) AS {name}" for name in MACRONUTRIENTS)
-    edges = foods.frame.selectExpr("key", "explode_outer(links) AS link", *profile)
-    learned = summarize(
-        edges.where("link IS NOT NULL"),
-        ["link"],
-        f"ln(1 + {foods.rows} / count(*)) AS weight",
-        *(f"avg({name}) AS typical_{name}" for name in MACRONUTRIENTS),
+    edges = foods.frame.selectExpr("key", "explode(links) AS link", *MACRONUTRIENTS)
+    weight = f"ln(1 + {foods.rows} / count(*))"
+    pulls = {f"pull_{name}": f"{weight} * avg(sqrt({name}))" for name in MACRONUTRIENTS}
+    terms = {"weight": weight, **pulls}
+    learned = materialize_measured(
+        summarize(
+            edges,
+            ["link"],
+            f"count(*) > {foods.totals['edges'] // _COMMON_LINKS} AS common",
+            *(f"{term} AS {name}" for name, term in terms.items()),
+        )
     )
-    return summarize(
-        lookup(edges, materialize_measured(learned), ["link"], spread_by=["key"], how="left"),
-        ["key"],
-        *(
-            f"round((max({name}) + nvl(sum(weight * typical_{name}) / sum(weight), max({name})))"
-            f" / 2, 6) AS {axis}"
-            for name, axis in zip(MACRONUTRIENTS, _AXES)
-        ),
+    ends, common = edges.select("key", "link"), learned.frame.where("common")
+    others = ends.join(F.broadcast(common.select("link")), "link", "anti")
+    weighted = ends.join(F.broadcast(common), "link").unionByName(
+        lookup(others, learned, ["link"], spread_by=["key"])
     )
+    sums = summarize(weighted, ["key"], *(f"sum({name}) AS {name}" for name in terms))
+    axes = {
+        axis: f"round((sqrt({name}) + nvl(pull_{name} / weight, sqrt({name}))) / 2, 6)"
+        for name, axis in zip(MACRONUTRIENTS, _AXES)
+    }
+    return with_columns(foods.frame.join(sums, "key", "left"), **axes)
 
 
 def _describe(found: DataFrame, foods: Measured, nutrients: Sequence[str]) -> DataFrame:
@@ -119,23 +140,29 @@ def _describe(found: DataFrame, foods: Measured, nutrients: Sequence[str]) -> Da
             "distance",
         )
     )
-    substitutes = foods.narrowed(foods.frame.selectExpr("key AS neighbour", "struct(*) AS other"))
-    both = lookup(pairs, substitutes, ["neighbour"], spread_by=["key"]).join(foods.frame, "key")
-
-    def amount(prefix: str) -> str:
-        return f"CASE nutrient {' '.join(f'WHEN {n!r} THEN {prefix}{n}' for n in nutrients)} END"
-
-    return both.selectExpr(
+    amount = f"CASE nutrient {' '.join(f'WHEN {n!r} THEN {n}' for n in nutrients)} END"
+    substitutes = foods.narrowed(foods.frame.withColumnRenamed("key", "neighbour"))
+    described = lookup(pairs, substitutes, ["neighbour"], spread_by=["key"]).selectExpr(
+        "key",
+        "nutrient",
+        "distance",
+        "source AS substitute_source",
+        "food_id AS substitute_id",
+        "description AS substitute_description",
+        f"{amount} AS substitute_amount",
+        "links AS substitute_links",
+    )
+    return described.join(foods.frame, "key").selectExpr(
         "source",
         "food_id",
         "description",
         "category",
         "nutrient",
-        f"{amount('')} AS amount",
-        "other.source AS substitute_source",
-        "other.food_id AS substitute_id",
-        "other.description AS substitute_description",
-        f"{amount('other.')} AS substitute_amount",
-        "size(array_intersect(links, other.links)) AS shared_links",
+        f"{amount} AS amount",
+        "substitute_source",
+        "substitute_id",
+        "substitute_description",
+        "substitute_amount",
+        "size(array_intersect(links, substitute_links)) AS shared_links",
         "distance",
     )

@@ -1,9 +1,11 @@
-"""A k-d tree over NumPy arrays, used inside tasks to route and search a batch of points."""
+"""K-d trees over NumPy arrays, used inside tasks to route and search a batch of points."""
 
 import numpy as np
 
-_LEAF_POINTS = 64
-_BLOCK_PAIRS = 1 << 18
+_LEAF_POINTS = 16
+
+# Pairs of a query and a node that are handled at once. This bounds the memory of a search.
+_BLOCK_PAIRS = 1 << 14
 
 
 class KdTree:
@@ -65,6 +67,95 @@ class KdTree:
         return rows[other], nodes[other]
 
 
+class BoxTree:
+    """Points halved by rank into equal leaves. A node knows its points' box and least level.
+
+    Nodes are numbered as in ``KdTree``. Coordinates are held axis by axis.
+    """
+
+    def __init__(self, points: np.ndarray, levels: np.ndarray) -> None:
+        rows = _one_per_spot(points, levels)
+        self.depth = ((len(rows) - 1) // _LEAF_POINTS).bit_length()
+        leaves = 2**self.depth
+        # Some points are listed twice, which fills the leaves and changes no answer.
+        rows = np.resize(rows, (1, -(-len(rows) // leaves) * leaves))
+        columns = np.ascontiguousarray(points.T)
+        for _ in range(self.depth):
+            axes = np.ptp(columns.take(rows[:, :: rows.shape[1] // 32 + 1].T, 1), axis=1).argmax(0)
+            order = columns[axes[:, None], rows].argpartition(rows.shape[1] // 2, axis=1)
+            rows = np.take_along_axis(rows, order, axis=1).reshape(2 * len(rows), -1)
+        self.rows = np.sort(rows, axis=1)
+        self.points, self.levels = columns.take(self.rows, 1), levels[self.rows]
+        across = columns.take(self.rows.T, 1)
+        self.lows = _per_node(np.minimum, across.min(axis=1))
+        self.highs = _per_node(np.maximum, across.max(axis=1))
+        self.floors = _per_node(np.minimum, self.levels.min(axis=1))
+
+
+class _Search:
+    """The best point so far for each of a batch of queries, with its squared distance."""
+
+    def __init__(
+        self, tree: BoxTree, queries: np.ndarray, radii: np.ndarray, limits: np.ndarray
+    ) -> None:
+        self.tree, self.queries, self.limits = tree, np.ascontiguousarray(queries.T), limits
+        self.found, self.squares = np.full(len(queries), -1), np.square(radii)
+
+    def run(self) -> None:
+        """Descend into the nearer box, then go back up through the boxes that were passed by."""
+        rows, nodes = np.arange(len(self.found)), np.ones(len(self.found), dtype=np.int64)
+        passed = []
+        for _ in range(self.tree.depth):
+            low, high = self._gaps(rows, 2 * nodes), self._gaps(rows, 2 * nodes + 1)
+            nodes = 2 * nodes + (high < low)
+            passed.append((rows, nodes ^ 1, np.maximum(low, high)))
+            rows, nodes = self._in_reach(rows, nodes, np.minimum(low, high))
+        self._explore(rows, nodes, 0)
+        for height, others in enumerate(reversed(passed)):
+            self._explore(*self._in_reach(*others), height)
+
+    def _explore(self, rows: np.ndarray, nodes: np.ndarray, height: int) -> None:
+        block = _BLOCK_PAIRS if height else _BLOCK_PAIRS // 4
+        for start in range(0, len(rows), block):
+            some, at = rows[start : start + block], nodes[start : start + block]
+            if height:
+                some, at = some.repeat(2), (2 * at).repeat(2)
+                at[1::2] += 1
+                self._explore(*self._in_reach(some, at, self._gaps(some, at)), height - 1)
+            else:
+                self._compare(some, at - 2**self.tree.depth)
+
+    def _gaps(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Squared distances to the boxes; infinite where all levels are above the limit."""
+        gaps = np.where(self.tree.floors.take(nodes) <= self.limits.take(rows), 0.0, np.inf)
+        for values, lows, highs in zip(self.queries, self.tree.lows, self.tree.highs):
+            own, steps = values.take(rows), lows.take(nodes)
+            np.minimum(np.maximum(steps, own, out=steps), highs.take(nodes), out=steps)
+            steps -= own
+            gaps += np.square(steps, out=steps)
+        return gaps
+
+    def _in_reach(
+        self, rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.flatnonzero((gaps <= self.squares.take(rows)) & (gaps < np.inf))
+        return rows.take(kept), nodes.take(kept)
+
+    def _compare(self, rows: np.ndarray, leaves: np.ndarray) -> None:
+        too_high = self.tree.levels.take(leaves, 0) > self.limits.take(rows)[:, None]
+        squares = np.where(too_high, np.inf, 0.0)
+        for values, points in zip(self.queries, self.tree.points):
+            steps = points.take(leaves, 0)
+            steps -= values.take(rows)[:, None]
+            squares += np.square(steps, out=steps)
+        places = squares.argmin(axis=1)
+        least, found = squares[np.arange(len(rows)), places], self.tree.rows[leaves, places]
+        self.found[rows[least < self.squares[rows]]] = np.iinfo(self.found.dtype).max
+        np.minimum.at(self.squares, rows, least)
+        best = least == self.squares[rows]
+        np.minimum.at(self.found, rows[best], found[best])
+
+
 def nearest(
     queries: np.ndarray,
     targets: np.ndarray,
@@ -74,35 +165,34 @@ def nearest(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's nearest target and its distance, or -1 and the radius if none is nearer.
 
-    Only targets whose level is at most the query's limit count.
+    Only targets whose level is at most the query's limit count. Of those at one spot the lowest
+    is chosen, and other ties go to the first.
     """
     limits, levels = np.broadcast_to(limits, len(queries)), np.broadcast_to(levels, len(targets))
-    tree = KdTree(targets, (len(targets) // _LEAF_POINTS).bit_length())
-    homes = tree.leaves(targets)
-    tree.set_floors(homes, levels)
-    members = dict(_grouped(np.arange(len(targets)), homes))
+    tree = BoxTree(targets, levels)
     found, distances = np.full(len(queries), -1), radii.copy()
-
-    def search(rows: np.ndarray, leaves: np.ndarray) -> None:
-        for leaf, visitors in _grouped(rows, leaves):
-            candidates = members[leaf]
-            blocks = len(visitors) * len(candidates) // _BLOCK_PAIRS + 1
-            for block in np.array_split(visitors, blocks):
-                steps = queries[block, None] - targets[candidates]
-                squares = np.einsum("qtd,qtd->qt", steps, steps)
-                squares[levels[candidates] > limits[block, None]] = np.inf
-                least = np.sqrt(squares.min(axis=1))
-                better = least < distances[block]
-                found[block[better]] = candidates[squares.argmin(axis=1)[better]]
-                distances[block[better]] = least[better]
-
     hopeful = np.flatnonzero(limits >= levels.min())
-    search(hopeful, tree.leaves(queries[hopeful], limits[hopeful]))
-    search(*tree.other_leaves(queries, distances, limits))
+    for rows in np.array_split(hopeful, len(hopeful) // _BLOCK_PAIRS + 1):
+        search = _Search(tree, queries[rows], radii[rows], limits[rows])
+        search.run()
+        least = np.sqrt(search.squares)
+        better = (search.found >= 0) & (least < radii[rows])
+        found[rows[better]], distances[rows[better]] = search.found[better], least[better]
     return found, distances
 
 
-def _grouped(rows: np.ndarray, leaves: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    order = np.argsort(leaves, kind="stable")
-    distinct, starts = np.unique(leaves[order], return_index=True)
-    return list(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
+def _one_per_spot(points: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The lowest row at each spot. Sorting along a slanted line brings equal points together."""
+    slanted = sum(values * np.sqrt(axis + np.pi) for axis, values in enumerate(points.T))
+    order = np.lexsort((levels, slanted))
+    first = np.ones(len(points), dtype=bool)
+    first[order[1:]] = np.diff(points.take(order, 0), axis=0).any(axis=1)
+    return np.flatnonzero(first)
+
+
+def _per_node(merge: np.ufunc, leaves: np.ndarray) -> np.ndarray:
+    """Values by node number along the last axis, merged upwards from those of the leaves."""
+    layers = [leaves]
+    while layers[0].shape[-1] > 1:
+        layers.insert(0, merge(layers[0][..., ::2], layers[0][..., 1::2]))
+    return np.concatenate([layers[0], *layers], axis=-1)

@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Sequence
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from larder.functions.literals import constant
 from larder.operators import kdtree
-from larder.operators.columns import summarize, with_columns
+from larder.operators.columns import stack, summarize, with_columns
 from larder.operators.joins import TILE, tile
 from larder.operators.kdtree import KdTree, nearest
 from larder.operators.ordering import keep_first
-from larder.settings import MIN_PART_ROWS
+from larder.settings import MIN_PART_ROWS, SHUFFLE_PARTITIONS
 from larder.sources.scratch import materialize, materialize_measured
 
 # Tasks receive the search code along with their work, so executors need only NumPy and Arrow.
@@ -25,6 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 32
 
+# The larger a cell, the fewer queries look beyond it. So cells grow while each task gets several.
+_CELLS_PER_TASK = 4
+_MAX_CELL_ROWS = 1 << 17
+
 # A tile has room for several average cells, so that only crowded ones are split. Cells grow once
 # the tree is at full depth, and tiles grow with them for as long as they fit a task's memory.
 _PARTS_PER_CELL = 4
@@ -38,76 +43,113 @@ def nearest_neighbours(
     axes: Sequence[str],
     within: float = math.inf,
     level: str | None = None,
+    kinds: Sequence[str] = (),
 ) -> DataFrame:
     """For each query ``id``, the nearest target as ``neighbour`` and its Euclidean ``distance``.
 
     Both tables have a unique ``id`` and finite ``axes``; ``queries`` is read twice. A query with
     no target nearer than ``within`` gets no row. With ``level``, a column of both tables, a target
-    only counts if its value is at most that of the query.
+    only counts if its value is at most that of the query. Targets may instead have several
+    levels, in the columns ``kinds``. A query's ``kind`` then says from 0 which of them it limits,
+    and targets where that is null do not count.
 
     A sample of the targets cuts space into cells of even load. Each query first searches its own
     cell, and then only the cells that are nearer than what it found there; cells whose least level
     is too high are passed over. Targets at one point count once, and a crowded cell is tiled.
     """
-    cell_rows = _PARTS_PER_CELL * MIN_PART_ROWS.get(queries.sparkSession)
-    height = f"double({level or 0})"
-    lowest = f"min(struct({height}, id)).id" if level else "min(id)"
-    points = materialize_measured(
-        summarize(targets, axes, f"{lowest} AS id", f"min({height}) AS level")
-    )
+    spark, height = queries.sparkSession, f"double({level or 0})"
+    levels = {f"level_{no}": f"double({name})" for no, name in enumerate(kinds or [height])}
+    points = materialize_measured(with_columns(targets, **levels).select("id", *axes, *levels))
+    even_share = points.rows // (_CELLS_PER_TASK * SHUFFLE_PARTITIONS.get(spark))
+    cell_rows = max(_PARTS_PER_CELL * MIN_PART_ROWS.get(spark), min(even_share, _MAX_CELL_ROWS))
     depth = min((points.rows // cell_rows).bit_length(), _MAX_DEPTH)
     tile_rows = min(_CELLS_PER_TILE * max(cell_rows, points.rows >> depth), _MAX_TILE_ROWS)
     share = min(_SAMPLE_PER_CELL * 2**depth / max(points.rows, 1), 1.0)
     sample = points.frame.select(*axes).sample(share, seed=0).toArrow()
-    cells = KdTree(_coordinates(sample, axes), depth)
-    placed = _with_cell(points.frame, axes, cells)
-    if level and depth:
-        floors = placed.groupBy("cell").min("level").toArrow()
-        cells.set_floors(*(column.to_numpy() for column in floors.columns))
-
-    def visit(visitors: DataFrame, onward: KdTree | None) -> DataFrame:
+    cells = KdTree(np.unique(_coordinates(sample, axes), axis=0), depth)
+    placed = _with_cell(points.frame, axes, [cells])
+    trees = [deepcopy(cells) for _ in levels]
+    if depth:
+        lowest = (f"nvl(min({name}), double('inf'))" for name in levels)
+        loads = summarize(placed, ["cell"], "count(*)", *lowest).toArrow()
+        numbers, sizes, *floors = (column.to_numpy() for column in loads.columns)
+        for tree, least in zip(trees, floors):
+            tree.set_floors(numbers, least)
+        placed = _without_copies(placed, axes, list(levels), numbers[sizes > tile_rows].tolist())
+
+    def visit(visitors: DataFrame, onward: Sequence[KdTree | None]) -> DataFrame:
         sides = tile(visitors, placed, ["cell"], left_id="id", right_id="id", side=tile_rows)
         asking, offered = (side.groupBy("cell", *TILE) for side in sides)
+        columns = [*visitors.dtypes, ("neighbour", dict(targets.dtypes)["id"])]
         return asking.cogroup(offered).applyInArrow(
-            lambda left, right: _search(left.drop_columns(list(TILE)), right, axes, onward),
-            f"{visitors.schema.toDDL()}, neighbour {targets.schema['id'].dataType.simpleString()}",
+            lambda left, right: pa.concat_tables(
+                _search(left, right, axes, kind, tree) for kind, tree in enumerate(onward)
+            ),
+            ", ".join(map(" ".join, columns)),
         )
 
-    unanswered = queries.selectExpr("id", *axes, f"{height} level", f"double('{within}') distance")
-    first = materialize(visit(_with_cell(unanswered, axes, cells), onward=cells))
-    second = visit(first.where("cell IS NOT NULL").drop("neighbour"), onward=None)
+    limit = (f"{height} AS level", f"int({'kind' if kinds else 0}) AS kind")
+    unanswered = queries.selectExpr("id", *axes, *limit, f"double('{within}') AS distance")
+    first = materialize(visit(_with_cell(unanswered, axes, trees), onward=trees))
+    second = visit(first.where("cell IS NOT NULL").drop("neighbour"), onward=[None] * len(trees))
     answers = first.unionByName(second).select("id", "neighbour", "distance")
     return keep_first(answers.where("neighbour IS NOT NULL"), ["id"], ["distance", "neighbour"])
 
 
-def _with_cell(points: DataFrame, axes: Sequence[str], tree: KdTree) -> DataFrame:
-    """Walk the tree in SQL, which saves the rows a trip to Python."""
-    axis = f"{constant(tree.axes.tolist(), 'array<int>')}[node]"
-    cut = f"{constant(tree.cuts.tolist(), 'array<double>')}[node]"
-    child = f"(2 * node + int(array({', '.join(axes)})[{axis}] > {cut}))"
-    if tree.floors.max() > -np.inf:
-        child += f" ^ int({constant(tree.floors.tolist(), 'array<double>')}[{child}] > level)"
-    step = f"(node, step) -> {child}"
-    return with_columns(points, cell=f"bigint(aggregate(array_repeat(0, {tree.depth}), 1, {step}))")
+def _with_cell(points: DataFrame, axes: Sequence[str], trees: Sequence[KdTree]) -> DataFrame:
+    """Walk in SQL, which saves the rows a trip to Python. The kinds' trees differ only in floors.
+
+    Each step is a projection, since Spark compiles those but interprets lambdas; ``_node`` counts
+    within its layer. The closing ``explode`` keeps filters on the cell from inlining all steps.
+    """
+    tree, kept = trees[0], [*points.columns, "_spot"]
+    walked = points.selectExpr("*", f"array({', '.join(axes)}) AS _spot", "0 AS _node")
+    for layer in range(tree.depth):
+        nodes, children = slice(1 << layer, 2 << layer), slice(2 << layer, 4 << layer)
+        axis = f"get({constant(tree.axes[nodes].tolist(), 'array<int>')}, _node)"
+        cut = f"get({constant(tree.cuts[nodes].tolist(), 'array<double>')}, _node)"
+        walked = walked.selectExpr(*kept, f"(_node << 1) | int(get(_spot, {axis}) > {cut}) _node")
+        if any(each.floors[children].max() > each.floors[1] for each in trees):
+            floors = np.concatenate([each.floors[children] for each in trees]).tolist()
+            floor = f"get({constant(floors, 'array<double>')}, (kind << {layer + 1}) | _node)"
+            walked = walked.selectExpr(*kept, f"_node ^ int({floor} > level) AS _node")
+    return walked.selectExpr(*points.columns, f"explode(array(_node + {2**tree.depth}L)) AS cell")
+
+
+def _without_copies(
+    placed: DataFrame, axes: Sequence[str], levels: Sequence[str], cells: list[int]
+) -> DataFrame:
+    """Keep one target per point and kind in these cells, so that copies make no further tiles."""
+    if not cells:
+        return placed
+    crowded = placed["cell"].isin(cells)
+    by_kind = {name: placed.where(crowded).select("id", *axes, name, "cell") for name in levels}
+    single = stack(keep_first(rows.dropna(), axes, [name, "id"]) for name, rows in by_kind.items())
+    return placed.where(~crowded).unionByName(materialize(single))
 
 
 def _search(
-    asking: pa.Table, offered: pa.Table, axes: Sequence[str], onward: KdTree | None
+    asking: pa.Table, offered: pa.Table, axes: Sequence[str], kind: int, onward: KdTree | None
 ) -> pa.Table:
-    """Each query's answer in this tile, with a null cell, and a row per cell still to visit."""
+    """For queries of a kind, the answer in this tile with a null cell, and the cells to visit."""
+    asking = asking.filter(asking["kind"].to_numpy() == kind)
+    offered = offered.filter(offered[f"level_{kind}"].is_valid())
     origins, limits = _coordinates(asking, axes), asking["level"].to_numpy()
     found, distances = np.full(len(origins), -1), asking["distance"].to_numpy()
     if asking.num_rows and offered.num_rows:
         offered = offered.sort_by("id")
-        points, levels = _coordinates(offered, axes), offered["level"].to_numpy()
+        points, levels = _coordinates(offered, axes), offered[f"level_{kind}"].to_numpy()
         found, distances = nearest(origins, points, distances, limits, levels)
     rows, cells = onward.other_leaves(origins, distances, limits) if onward else (found[:0],) * 2
-    neighbours = np.concatenate([found, np.full(len(rows), -1)])
-    cells = np.concatenate([np.full(len(found), -1), cells])
-    rows = np.concatenate([np.arange(len(found)), rows])
+    answered = np.flatnonzero(found >= 0)
+    neighbours = np.concatenate([found[answered], np.full(len(rows), -1)])
+    cells = np.concatenate([np.full(len(answered), -1), cells])
+    rows = np.concatenate([answered, rows])
+    travelling = pa.array(rows, mask=cells < 0)
     return pa.table(
         {
-            **{name: asking[name].take(rows) for name in ("id", *axes, "level")},
+            "id": asking["id"].take(rows),
+            **{name: asking[name].take(travelling) for name in (*axes, "level", "kind")},
             "distance": distances[rows],
             "cell": pa.array(cells, mask=cells < 0),
             "neighbour": offered["id"].take(pa.array(neighbours, mask=neighbours < 0)),
